@@ -2,16 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 
-from wardlens.errors import InvalidModel
 from wardlens.functions.columns import literal, named
 from wardlens.functions.measures import sigmoid
+from wardlens.model.newton import Derivatives, minimise
 from wardlens.operators.frames import small_table
 from wardlens.schema import LABEL
 from wardlens.sources.workspace import checkpoint
 
-_MAX_PASSES = 200
 _SCHEMA = (
     "rows_used bigint, intercept double, slope double, observed_rate double, "
     "mean_before double, mean_after double, brier_before double, brier_after double"
@@ -26,58 +26,37 @@ def recalibrate(scored: DataFrame) -> DataFrame:
     correction and the figures after it are null.
     """
     points = checkpoint(scored.selectExpr("log_odds AS z", f"{LABEL} AS y"))
-    before = points.agg(
-        *named(
-            rows="count(*)",
-            rate="avg(y)",
-            middle="avg(z)",
-            mean=f"avg({sigmoid('z')})",
-            brier=f"avg(pow({sigmoid('z')} - y, 2))",
-            overlap="max(if(y = 0, z, NULL)) > min(if(y = 1, z, NULL)) "
-            "AND max(if(y = 1, z, NULL)) > min(if(y = 0, z, NULL))",
-        )
-    ).first()
+    overlap = (
+        "max(if(y = 0, z, NULL)) > min(if(y = 1, z, NULL)) "
+        "AND max(if(y = 1, z, NULL)) > min(if(y = 0, z, NULL))"
+    )
+    summary = named(rows="count(*)", rate="avg(y)", middle="avg(z)", overlap=overlap, **_fit_of("z"))
+    before = points.agg(*summary).first()
     intercept = slope = mean = brier = None
     if before.overlap:
+        # MLlib's solver stops near 1e-8, short of making the mean equal the observed rate.
         centred = points.selectExpr(f"z - {literal(before.middle)} AS x", "y")
-        level, slope, after = _maximise(centred, math.log(before.rate / (1 - before.rate)))
-        intercept, mean, brier = level - slope * before.middle, after.mean, after.brier
+        start = np.array([math.log(before.rate / (1 - before.rate)), 0.0])
+        ((level, slope),) = minimise(lambda line: {0: _loss(centred, *line[0])}, [start], 1e-13)
+        intercept = level - slope * before.middle
+        corrected = f"{literal(intercept)} + {literal(slope)} * z"
+        mean, brier = points.agg(*named(**_fit_of(corrected))).first()
     row = (before.rows, intercept, slope, before.rate, before.mean, mean, before.brier, brier)
     return small_table(scored.sparkSession, [row], _SCHEMA)
 
 
-def _maximise(points: DataFrame, level: float) -> tuple[float, float, Row]:
-    """Newton steps on level and slope, halved if they overshoot; each is one aggregation.
-
-    MLlib's quasi-Newton solver stops near 1e-8, short of making the mean equal the observed rate.
-    """
-    slope, stride = 0.0, 1.0
-    at = _measure(points, level, slope)
-    for _ in range(_MAX_PASSES):
-        determinant = at.w * at.wxx - at.wx**2
-        level_step = stride * (at.wxx * at.r - at.wx * at.rx) / determinant
-        slope_step = stride * (at.w * at.rx - at.wx * at.r) / determinant
-        if level_step * at.r + slope_step * at.rx < 1e-24:
-            return level, slope, at
-        trial = _measure(points, level + level_step, slope + slope_step)
-        if trial.loss > at.loss * (1 + 1e-10):
-            stride /= 2
-        else:
-            level, slope, at, stride = level + level_step, slope + slope_step, trial, 1.0
-    raise InvalidModel(f"The calibration did not converge in {_MAX_PASSES} passes")
+def _fit_of(log_odds: str) -> dict[str, str]:
+    return {"mean": f"avg({sigmoid(log_odds)})", "brier": f"avg(pow({sigmoid(log_odds)} - y, 2))"}
 
 
-def _measure(points: DataFrame, level: float, slope: float) -> Row:
-    """Mean loss, residuals `r` (the gradient) and variances `w` (the curvature) at one line."""
+def _loss(points: DataFrame, level: float, slope: float) -> Derivatives:
+    """The mean logistic loss of `level + slope * x` with its derivatives, in one aggregation."""
     predicted = points.selectExpr("*", f"{literal(level)} + {literal(slope)} * x AS t")
     moments = named(
         loss="avg(greatest(t, 0D) - y * t + log1p(exp(-abs(t))))",
-        r="avg(y - p)",
-        rx="avg((y - p) * x)",
-        w="avg(p * (1 - p))",
-        wx="avg(p * (1 - p) * x)",
-        wxx="avg(p * (1 - p) * x * x)",
-        mean="avg(p)",
-        brier="avg((p - y) * (p - y))",
+        gradient="array(avg(p - y), avg((p - y) * x))",
+        curvature="array(avg(p * (1 - p)), avg(p * (1 - p) * x), avg(p * (1 - p) * x * x))",
     )
-    return predicted.selectExpr("*", f"{sigmoid('t')} AS p").agg(*moments).first()
+    found = predicted.selectExpr("*", f"{sigmoid('t')} AS p").agg(*moments).first()
+    hessian = np.array([found.curvature[:2], found.curvature[1:]])
+    return Derivatives(found.loss, np.array(found.gradient), hessian)

@@ -21,6 +21,7 @@ METRICS = ("roc_auc", "accuracy", "precision", "recall", "f1_score")
 
 # Scores in one of this many equal bins differ by less than 0.001.
 _SCORE_BINS = 2048
+_STRETCHES = 256
 
 _LABEL_COUNTS = {"positives": f"count_if({LABEL} = 1)", "negatives": f"count_if({LABEL} = 0)"}
 _TIED_PAIRS = "0.5D * positives * negatives"
@@ -45,8 +46,11 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
             ordered_pairs=_TIED_PAIRS,
         ),
     )
-    slices = _merge_ranges(slice_by(ties, [*by, "probability"]), [*by, SLICE], "probability")
-    return _merge_ranges(slices, by, SLICE).select(
+    # Slices bound a task's work whatever the scores are. Cutting them finer spreads them evenly.
+    stretch = f"{SLICE} * {_STRETCHES + 1}L + floor(probability * {_STRETCHES}) AS stretch"
+    sliced = slice_by(ties, [*by, "probability"]).selectExpr(*ties.columns, stretch)
+    stretches = _merge_ranges(sliced, ["stretch", *by], "probability")
+    return _merge_ranges(stretches, by, "stretch").select(
         *by,
         *named(
             rows_used="positives + negatives",

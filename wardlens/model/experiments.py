@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 from typing import Any
 
@@ -10,18 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from wardlens.functions.columns import literal, named
+from wardlens.functions.columns import named
 from wardlens.functions.measures import sigmoid
 from wardlens.model.evaluation import METRICS, classification_metrics
 from wardlens.model.risk_model import RiskModel
-from wardlens.model.training import fit_model, fit_models
+from wardlens.model.training import Fit, fit_model, fit_models
 from wardlens.operators.frames import small_table
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.sampling import stratified_folds, stratified_split
 from wardlens.schema import (
     BIGINT,
     CATEGORICAL_FEATURES,
-    DATE,
     DOUBLE,
     FEATURES,
     INT,
@@ -36,9 +34,6 @@ from wardlens.sources.workspace import checkpoint
 C_VALUES = (0.001, 0.01, 0.1, 1.0, 10.0)
 MIN_ROWS_PER_LABEL = 100
 
-# Each training set is cached while it is fitted, so only a few are worked on at a time.
-_TRAINING_SETS_AT_ONCE = 5
-
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -75,12 +70,12 @@ def cross_validate(
 ) -> DataFrame:
     """The held-out ROC area of each penalty setting over shared folds, with the best one chosen."""
     folded = stratified_folds(rows, LABEL, seed, folds)
-    fits = [partial(fit_models, folded.where(f"fold != {fold}"), c_values) for fold in range(folds)]
-    models = {
-        (fold, float(c)): model
-        for fold, fitted in enumerate(run_together(rows.sparkSession, fits, _TRAINING_SETS_AT_ONCE))
-        for c, model in zip(c_values, fitted, strict=True)
+    fits = {
+        (fold, float(c)): Fit(frozenset(range(folds)) - {fold}, c)
+        for fold in range(folds)
+        for c in c_values
     }
+    models = dict(zip(fits, fit_models(folded, "fold", list(fits.values())), strict=True))
     scored = _score_by_key(folded, models, struct(fold=INT, c=DOUBLE), on="fold")
     summary = named(
         folds=str(folds),
@@ -100,32 +95,30 @@ def cross_validate(
 def quarterly_backtest(rows: DataFrame) -> DataFrame:
     """For each quarter with enough history: train on all earlier rows and measure on its own."""
     dated = rows.where("service_date IS NOT NULL")
-    dated = checkpoint(
-        dated.selectExpr("trunc(service_date, 'quarter') AS quarter_start", *FEATURES, LABEL)
-    )
-    history = _history_by_quarter(dated)
-    fits = [partial(fit_model, dated.where(f"quarter_start < {literal(day)}")) for day in history]
-    fitted = run_together(rows.sparkSession, fits, _TRAINING_SETS_AT_ONCE)
-    models = dict(zip(history.items(), fitted, strict=True))
-    keys = struct(quarter_start=DATE, train_rows=BIGINT)
-    scored = _score_by_key(dated, models, keys, on="quarter_start")
+    quarter = "unix_date(trunc(service_date, 'quarter')) AS quarter"
+    dated = checkpoint(dated.selectExpr(quarter, *FEATURES, LABEL))
+    fits = _fits_by_quarter(dated)
+    models = dict(zip(fits, fit_models(dated, "quarter", list(fits.values())), strict=True))
+    keys = struct(quarter=INT, train_rows=BIGINT)
+    scored = _score_by_key(dated, models, keys, on="quarter")
     return classification_metrics(scored, keys.names).selectExpr(
-        *keys.names,
+        "date_from_unix_date(quarter) AS quarter_start",
+        "train_rows",
         "rows_used AS test_rows",
         "(true_positives + false_negatives) / rows_used AS test_prevalence",
         "roc_auc",
     )
 
 
-def _history_by_quarter(dated: DataFrame) -> dict[date, int]:
-    """The number of earlier rows, for the quarters that have enough of each label before them."""
+def _fits_by_quarter(dated: DataFrame) -> dict[tuple[int, int], Fit]:
+    """By quarter and number of earlier rows: a fit on those, if they have enough of each label."""
     counts = named(ones=f"count_if({LABEL} = 1)", zeros=f"count_if({LABEL} = 0)")
-    history, positives, negatives = {}, 0, 0
-    for quarter, ones, zeros in sorted(dated.groupBy("quarter_start").agg(*counts).collect()):
+    fits, earlier, positives, negatives = {}, frozenset(), 0, 0
+    for quarter, ones, zeros in sorted(dated.groupBy("quarter").agg(*counts).collect()):
         if min(positives, negatives) >= MIN_ROWS_PER_LABEL:
-            history[quarter] = positives + negatives
-        positives, negatives = positives + ones, negatives + zeros
-    return history
+            fits[quarter, positives + negatives] = Fit(earlier)
+        earlier, positives, negatives = earlier | {quarter}, positives + ones, negatives + zeros
+    return fits
 
 
 def _score_by_key(

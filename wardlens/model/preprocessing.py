@@ -1,10 +1,12 @@
 """What is learned from training rows before a fit: scaling, class weights and categories."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from wardlens.functions.columns import literal, named, record
+from wardlens.functions.columns import literal, literals, named, record
 from wardlens.operators.frames import small_table
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.ranking import number_rows
@@ -44,28 +46,50 @@ class ClassBalance:
     rows: int
     positives: int
 
+    @property
+    def weights(self) -> tuple[float, float]:
+        """The weight of a row labelled 0 and of one labelled 1: each label carries half of all."""
+        half = self.rows / 2
+        return half / max(self.rows - self.positives, 1), half / max(self.positives, 1)
+
     def weight(self) -> str:
-        """An expression for a row's weight, such that each label carries half of the total."""
-        same_label = f"if({LABEL} = 1, {self.positives}, {self.rows - self.positives})"
-        return f"try_divide({self.rows}D, 2D * {same_label})"
+        """An expression for a row's weight."""
+        return f"array({literals(self.weights)})[{LABEL}]"
 
 
 def learn_scaling(rows: DataFrame) -> tuple[Scaling, ClassBalance]:
-    """Learn both in one pass. A constant feature gets the spread 1."""
-    # Merging partial means can leave a constant feature a deviation of 1e-17, so compare the ends.
+    """Learn both from all rows, in one pass."""
+    return pool_moments(segment_moments(rows.selectExpr("*", "0 AS segment")))
+
+
+def segment_moments(rows: DataFrame) -> list[Row]:
+    """Per value of `segment`, such as a fold or a quarter: the counts and moments to pool."""
     moments = {
         name: record(
-            center=f"coalesce(if(min({name}) < max({name}), avg({name}), min({name})), 0D)",
-            spread=f"if(min({name}) < max({name}), stddev_pop({name}), 1D)",
+            low=f"min({name})", high=f"max({name})", mean=f"avg({name})", var=f"var_pop({name})"
         )
         for name in NUMERIC_FEATURES
     }
-    found = rows.agg(*named(rows="count(*)", positives=f"count_if({LABEL} = 1)", **moments)).first()
-    scaling = Scaling(
-        {name: found[name].center for name in moments},
-        {name: found[name].spread for name in moments},
-    )
-    return scaling, ClassBalance(found.rows, found.positives)
+    measures = named(rows="count(*)", positives=f"count_if({LABEL} = 1)", **moments)
+    return rows.groupBy("segment").agg(*measures).collect()
+
+
+def pool_moments(segments: Sequence[Row]) -> tuple[Scaling, ClassBalance]:
+    """What the segments' rows give together. A constant feature gets the spread 1."""
+    rows = sum(segment.rows for segment in segments)
+    centers, spreads = {}, {}
+    for name in NUMERIC_FEATURES:
+        parts = [(segment.rows / rows, segment[name]) for segment in segments]
+        # Merging means can leave a constant feature a deviation of 1e-17, so compare its ends.
+        ends = {end for _, part in parts for end in (part.low, part.high)}
+        if len(ends) <= 1:
+            centers[name], spreads[name] = float(min(ends, default=0)), 1.0
+            continue
+        center = centers[name] = math.fsum(share * part.mean for share, part in parts)
+        variances = (share * (part.var + (part.mean - center) ** 2) for share, part in parts)
+        spreads[name] = math.sqrt(math.fsum(variances))
+    positives = sum(segment.positives for segment in segments)
+    return Scaling(centers, spreads), ClassBalance(rows, positives)
 
 
 def count_categories(rows: DataFrame) -> DataFrame:

@@ -1,106 +1,201 @@
-"""Fitting the class-balanced logistic regression with MLlib.
+"""Fitting the class-balanced logistic regression.
 
-The fit minimises the sum over rows of class weight times logistic loss, plus 1 / (2c) times the sum
+A fit minimises the sum over rows of class weight times logistic loss, plus 1 / (2c) times the sum
 of squared weights, intercept excluded. Numeric features are standardized first, and every category
 that occurs gets an indicator.
+
+What a fit costs is its passes over the rows. With the usual hundred or so terms, Newton's method
+needs about six, and all models of a cross-validation or backtest can share them. MLlib's L-BFGS
+needs about fifty for each model but no Hessian, so it takes over when there are many categories.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.errors import InvalidModel
-from wardlens.functions.columns import lookup, named
-from wardlens.model.preprocessing import ClassBalance, Scaling, count_categories, learn_scaling
+from wardlens.errors import InvalidModel, InvalidSetting
+from wardlens.functions.columns import lookup, named, one_of
+from wardlens.model import logistic_loss, newton
+from wardlens.model.preprocessing import (
+    ClassBalance,
+    Scaling,
+    count_categories,
+    pool_moments,
+    segment_moments,
+)
 from wardlens.model.risk_model import INTERCEPT, MAX_TERMS, RiskModel, Term
 from wardlens.schema import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES
 from wardlens.session import run_together
 from wardlens.sources.workspace import cached
 
-MAX_ITERATIONS = 2000
-TOLERANCE = 1e-6
+# The most Hessian entries that a task adds up in one pass, over all models: 8 MB.
+MAX_HESSIAN_ENTRIES = 2**20
 
-# Each iteration is a Spark job, so small inputs are packed into few tasks.
-_MIN_ROWS_PER_TASK = 50_000
+_LEADING_TERMS = 1 + len(NUMERIC_FEATURES)
 
 Categories = dict[str, list[str]]
 
 
+class Fit(NamedTuple):
+    """A model to fit: the segments whose rows train it, and c. A larger c penalises less."""
+
+    segments: frozenset[int]
+    c: float = 1.0
+
+
+class _Problem(NamedTuple):
+    """A fit with what has been learned from its own training rows."""
+
+    fit: Fit
+    scaling: Scaling
+    balance: ClassBalance
+
+
 def fit_model(rows: DataFrame, c: float = 1.0) -> RiskModel:
     """Fit the model to rows with the 13 features and a 0/1 label. They are read three times."""
-    return fit_models(rows, [c])[0]
+    return fit_models(rows, "0L", [Fit(frozenset([0]), c)])[0]
+
 
+def fit_models(rows: DataFrame, segment: str, fits: Sequence[Fit]) -> list[RiskModel]:
+    """Fit models to different parts of the rows. `segment` is a whole-number expression.
 
-def fit_models(rows: DataFrame, c_values: Sequence[float]) -> list[RiskModel]:
-    """Fit one model per penalty setting, sharing the preprocessing. A larger c penalises less."""
-    spark = rows.sparkSession
-    (scaling, balance), categories = run_together(
-        spark, [partial(learn_scaling, rows), partial(_learn_categories, rows)]
+    Scaling and class weights come from a model's own rows, and a category that only other rows
+    have gets the weight 0.
+    """
+    if any(not fit.c > 0 for fit in fits):
+        raise InvalidSetting("c must be positive")
+    rows = rows.selectExpr(f"{segment} AS segment", LABEL, *FEATURES)
+    moments, categories = run_together(
+        rows.sparkSession, [partial(segment_moments, rows), partial(_learn_categories, rows)]
     )
-    if not 0 < balance.positives < balance.rows:
+    problems = [
+        _Problem(fit, *pool_moments([part for part in moments if part.segment in fit.segments]))
+        for fit in fits
+    ]
+    if not all(0 < balance.positives < balance.rows for _, _, balance in problems):
         raise InvalidModel("Training needs both readmitted and not readmitted claims")
-    tasks = math.ceil(balance.rows / _MIN_ROWS_PER_TASK)
-    with cached(_encode(rows, scaling, balance, categories).coalesce(tasks)) as encoded:
-        fits = [partial(_solve, encoded, penalty=1 / (c * balance.rows)) for c in c_values]
-        solutions = run_together(spark, fits)
-    return [_as_model(weights, scaling, categories) for weights in solutions]
+
+    width = _LEADING_TERMS + sum(map(len, categories.values()))
+    if width**2 <= MAX_HESSIAN_ENTRIES:
+        solutions = _solve_by_newton(rows, pool_moments(moments)[0], categories, problems)
+    else:
+        solutions = [_solve_by_mllib(rows, categories, problem) for problem in problems]
+    return [
+        _as_model(weights, problem.scaling, categories)
+        for weights, problem in zip(solutions, problems, strict=True)
+    ]
 
 
 def _learn_categories(rows: DataFrame) -> Categories:
     """Each feature's values, commonest first, which keeps lookups short."""
     counts = count_categories(rows).orderBy(F.desc("count"), "value").take(MAX_TERMS)
-    if len(counts) + len(NUMERIC_FEATURES) >= MAX_TERMS:
+    if _LEADING_TERMS + len(counts) > MAX_TERMS:
         raise InvalidModel(f"The categorical features have too many values for {MAX_TERMS} terms")
     return {
         name: [row.value for row in counts if row.feature == name] for name in CATEGORICAL_FEATURES
     }
 
 
-def _encode(
-    rows: DataFrame, scaling: Scaling, balance: ClassBalance, categories: Categories
-) -> DataFrame:
-    """Label, class weight and the sparse vector of scaled numbers and indicators."""
+def _position(feature: str, values: list[str], first: int = 0) -> Column:
+    return F.expr(lookup({value: place for place, value in enumerate(values, first)}, feature))
+
+
+def _solve_by_newton(
+    rows: DataFrame, common: Scaling, categories: Categories, problems: Sequence[_Problem]
+) -> list[np.ndarray]:
+    """Each problem's weights. The rows are stored once, in `common` units, for all of them."""
+    positions, width = [], _LEADING_TERMS
+    for name, values in categories.items():
+        positions.append(_position(name, values, first=width).alias(name))
+        width += len(values)
+    encoded = rows.select("segment", LABEL, *named(intercept="1D", **common.scaled()), *positions)
+    at_once, solutions = MAX_HESSIAN_ENTRIES // width**2, []
+    partitions = rows.rdd.getNumPartitions()
+    with cached(logistic_loss.pack(encoded)) as blocks:
+        for first in range(0, len(problems), at_once):
+            group = problems[first : first + at_once]
+            evaluate = partial(_penalised_losses, blocks, partitions, common, group)
+            solutions += newton.minimise(evaluate, [np.zeros(width)] * len(group), tolerance=1e-8)
+    return solutions
+
+
+def _penalised_losses(
+    blocks: DataFrame,
+    partitions: int,
+    common: Scaling,
+    problems: Sequence[_Problem],
+    trials: Mapping[int, np.ndarray],
+) -> dict[int, newton.Derivatives]:
+    """One pass: each trial's objective and derivatives, in the units of its own scaling."""
+    converters, candidates = {}, {}
+    for number, weights in trials.items():
+        fit, scaling, balance = problems[number]
+        converters[number] = _unit_converter(scaling, common, len(weights))
+        candidates[number] = logistic_loss.Candidate(
+            converters[number] @ weights, fit.segments, balance.weights
+        )
+    results = {}
+    for number, found in logistic_loss.derivatives(
+        blocks, partitions, _LEADING_TERMS, candidates
+    ).items():
+        weights, convert = trials[number], converters[number]
+        penalty = np.r_[0, np.full(len(weights) - 1, 1 / problems[number].fit.c)]
+        results[number] = newton.Derivatives(
+            found.loss + penalty @ weights**2 / 2,
+            convert.T @ found.gradient + penalty * weights,
+            convert.T @ found.hessian @ convert + np.diag(penalty),
+        )
+    return results
+
+
+def _unit_converter(own: Scaling, common: Scaling, width: int) -> np.ndarray:
+    """The matrix that turns weights for `own` units into equivalent ones for `common` units."""
+    converter = np.identity(width)
+    for term, name in enumerate(NUMERIC_FEATURES, start=1):
+        converter[term, term] = common.spreads[name] / own.spreads[name]
+        converter[0, term] = (common.centers[name] - own.centers[name]) / own.spreads[name]
+    return converter
+
+
+def _solve_by_mllib(rows: DataFrame, categories: Categories, problem: _Problem) -> np.ndarray:
+    fit, scaling, balance = problem
     # Stating the number of values spares the encoder a pass of its own over the rows.
     indexes = [
-        F.expr(lookup({value: index for index, value in enumerate(values)}, name)).alias(
+        _position(name, values).alias(
             f"{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": len(values)}}
         )
         for name, values in categories.items()
     ]
-    numbers = named(label=LABEL, weight=balance.weight(), **scaling.scaled())
-    indexed = rows.select(*numbers, *indexes)
+    indexed = rows.where(one_of("segment", fit.segments)).select(
+        *named(label=LABEL, weight=balance.weight(), **scaling.scaled()), *indexes
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{name}_index" for name in categories],
         outputCols=list(categories),
         dropLast=False,
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    encoded = assembler.transform(encoder.fit(indexed).transform(indexed))
-    return encoded.select("label", "weight", "features")
-
-
-def _solve(encoded: DataFrame, penalty: float) -> list[float]:
-    """The intercept and the weights. MLlib averages the loss, so `penalty` is per row."""
+    # MLlib averages the loss over the rows, so its penalty is per row too.
     fitted = LogisticRegression(
         weightCol="weight",
-        family="binomial",
-        regParam=penalty,
+        regParam=1 / (fit.c * balance.rows),
         standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-    ).fit(encoded)
-    return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+        maxIter=newton.MAX_ITERATIONS,
+        tol=1e-8,
+    ).fit(assembler.transform(encoder.fit(indexed).transform(indexed)))
+    return np.r_[fitted.intercept, fitted.coefficients.toArray()]
 
 
-def _as_model(weights: list[float], scaling: Scaling, categories: Categories) -> RiskModel:
+def _as_model(weights: np.ndarray, scaling: Scaling, categories: Categories) -> RiskModel:
     inputs = [
         (INTERCEPT, 0.0, 1.0),
         *((name, scaling.centers[name], scaling.spreads[name]) for name in NUMERIC_FEATURES),
         *((f"{name}={value}", 0.0, 1.0) for name in categories for value in categories[name]),
     ]
-    return RiskModel(Term(*term, weight) for term, weight in zip(inputs, weights, strict=True))
+    return RiskModel(Term(*term, float(weight)) for term, weight in zip(inputs, weights, strict=True))

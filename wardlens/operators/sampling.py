@@ -11,7 +11,8 @@ from wardlens.errors import InvalidSetting
 from wardlens.functions.columns import named
 from wardlens.functions.draws import Draws
 from wardlens.operators.ranking import ORIGIN, number_rows, with_origin
-from wardlens.sources.workspace import checkpoint
+from wardlens.session import shuffle_partitions
+from wardlens.sources.workspace import stage
 
 _COPIES_PER_TASK = 50_000
 _DRAW_BITS = 60
@@ -20,20 +21,23 @@ _BITS_PER_PASS = 10
 PartSizes = Callable[[Mapping[int, int]], Mapping[int, Sequence[int]]]
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
-    """Add `_copy`, which numbers identical rows from 1, so that each can draw for itself.
+def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
+    """Stage the rows and add `_draw`, a random number that differs even between identical rows.
 
-    Copies are counted, not gathered, and a large group is multiplied out again by many tasks.
+    A row draws from its content and its number among its copies. Copies are counted, not gathered,
+    and a large group of them is multiplied out again by many tasks.
     """
-    groups = rows.groupBy(*rows.columns).agg(*named(_copies="count(*)"))
-    small = groups.where(f"_copies <= {_COPIES_PER_TASK}").selectExpr("*", "1L AS _first")
-    large = (
-        groups.where(f"_copies > {_COPIES_PER_TASK}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_TASK}L)) AS _first")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first")
-    )
-    numbers = f"sequence(_first, least(_first + {_COPIES_PER_TASK - 1}, _copies))"
-    return small.union(large).selectExpr(*rows.columns, f"explode({numbers}) AS _copy")
+    content = Draws(seed, ", ".join(rows.columns)).bits("content")
+    groups = stage(rows.groupBy(*rows.columns).agg(*named(_copies="count(*)", _content=content)))
+    runs = groups.where(f"_copies <= {_COPIES_PER_TASK}").selectExpr("*", "1L AS _first")
+    large = groups.where(f"_copies > {_COPIES_PER_TASK}")
+    if large.count():
+        starts = f"explode(sequence(1L, _copies, {_COPIES_PER_TASK}L)) AS _first"
+        tasks = shuffle_partitions(rows.sparkSession)
+        runs = runs.union(large.selectExpr("*", starts).repartition(tasks, "_first"))
+    numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK - 1}, _copies))) AS _copy"
+    draw = f"shiftrightunsigned(xxhash64(_content, _copy), {64 - _DRAW_BITS}) AS _draw"
+    return runs.selectExpr("*", numbers).selectExpr(*rows.columns, draw)
 
 
 def random_parts(rows: DataFrame, stratum: str, sizes: PartSizes, seed: int) -> DataFrame:
@@ -43,9 +47,7 @@ def random_parts(rows: DataFrame, stratum: str, sizes: PartSizes, seed: int) ->
     stratum's part sizes. Every row gets a random number, and the numbers at which the parts end
     are found by counting; the rows are never sorted.
     """
-    bits = Draws(seed, ", ".join([*rows.columns, "_copy"])).bits("part")
-    draw = f"shiftrightunsigned({bits}, {64 - _DRAW_BITS}) AS _draw"
-    drawn = checkpoint(number_copies(rows).selectExpr(*rows.columns, draw))
+    drawn = _with_draw(rows, seed)
     passed = [
         f"int({stratum} = {cut.stratum} AND _draw >= {cut.prefix << cut.open_bits}L)"
         for cut in _find_cuts(drawn, stratum, sizes)
