@@ -202,3 +202,15 @@ def assert_matches_sql(result, connection, sql, ordered=False):
             rows.sort(key=lambda row: repr(_coarse(row)))
     assert len(actual) == len(expected)
     assert [pair for pair in zip(actual, expected) if not _close(*pair)][:3] == []
+
+
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def read_json(path):
+    return json.loads(Path(path).read_text())
+
+
+def part_files(folder):
+    return sorted(Path(folder).glob("part-*"))

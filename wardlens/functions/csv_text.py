@@ -7,7 +7,7 @@ expressions refuse both, so that such lines and cells can be reported.
 
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType
 
-from wardlens.functions.columns import literal, one_of
+from wardlens.functions.columns import literal
 
 # Cell contents that stand for a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>")
@@ -42,7 +42,7 @@ def unescape(field: str) -> str:
 
 def unless_missing(cell: str) -> str:
     """The cell's text, or null for a missing mark."""
-    return f"if({one_of(cell, MISSING_MARKS)}, NULL, {cell})"
+    return f"if(find_in_set({cell}, {literal(','.join(MISSING_MARKS))}) > 0, NULL, {cell})"
 
 
 def is_number(cell: str) -> str:

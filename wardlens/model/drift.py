@@ -1,17 +1,23 @@
 """How far the features of scoring requests have moved away from the training data."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from wardlens.functions.columns import literal, literals, named, record
 from wardlens.operators.frames import union
 from wardlens.operators.ranking import running_totals
 from wardlens.schema import FEATURES, NUMERIC_FEATURES
+from wardlens.session import run_together
+from wardlens.sources.workspace import checkpoint
 
 BINS = 10
 
 # Shares are raised to this, so that an empty bin doesn't make the index infinite.
 MIN_SHARE = 0.0001
 
+_VALUE = ("feature_no", "number", "category")
+
 
 def population_stability(baseline: DataFrame, current: DataFrame, period: str) -> DataFrame:
     """The population stability index of each feature, per value of the column `period`.
@@ -19,13 +25,14 @@ def population_stability(baseline: DataFrame, current: DataFrame, period: str) -
     Numeric features are binned at the baseline's exact deciles; each category is a bin. The index
     sums (c - b) * ln(c / b) over the bins' shares of the period and of the baseline.
     """
-    values = _cells(baseline).groupBy("feature_no", "number", "category").count()
-    ranked, overall = running_totals(values, ["feature_no", "number", "category"], reach="count")
-    size = overall["reach"] // len(FEATURES)
-    bin_key = named(bin=f"coalesce(category, string({_bin_number(ranked, size)}))")
+    (known_values, size, bin_number), seen_values = run_together(
+        baseline.sparkSession,
+        [partial(_learn_bins, baseline), partial(checkpoint, _count_values(current, period))],
+    )
+    bin_key = named(bin=f"coalesce(category, string({bin_number}))")
+    expected = known_values.groupBy("feature_no", *bin_key).agg(*named(known="sum(count)"))
+    seen = seen_values.groupBy(period, "feature_no", *bin_key).agg(*named(count="sum(count)"))
 
-    expected = ranked.groupBy("feature_no", *bin_key).agg(*named(known="sum(count)"))
-    seen = _cells(current, period).groupBy(period, "feature_no", *bin_key).count()
     floor = literal(MIN_SHARE)
     known = "max(known) OVER (PARTITION BY feature_no, bin)"
     records = f"sum(count) OVER (PARTITION BY feature_no, {period})"
@@ -49,8 +56,8 @@ def population_stability(baseline: DataFrame, current: DataFrame, period: str) -
     )
 
 
-def _cells(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per row and feature: `feature_no` and either its `number` or its `category`."""
+def _count_values(rows: DataFrame, *keys: str) -> DataFrame:
+    """The `count` of rows per keys, `feature_no` and value, which is a `number` or a `category`."""
     cells = ", ".join(
         record(
             feature_no=str(number),
@@ -59,11 +66,13 @@ def _cells(rows: DataFrame, *keys: str) -> DataFrame:
         )
         for number, name in enumerate(FEATURES)
     )
-    return rows.selectExpr(*keys, f"inline(array({cells}))")
+    return rows.selectExpr(*keys, f"inline(array({cells}))").groupBy(*keys, *_VALUE).count()
 
 
-def _bin_number(ranked: DataFrame, size: int) -> str:
-    """An expression that counts the cut points of the cell's feature below its number."""
+def _learn_bins(baseline: DataFrame) -> tuple[DataFrame, int, str]:
+    """The baseline's value counts, its size, and an expression for the cuts below a `number`."""
+    ranked, overall = running_totals(_count_values(baseline), _VALUE, reach="count")
+    size = overall["reach"] // len(FEATURES)
     places = [-(-step * size // BINS) for step in range(1, BINS)]
     # Every feature has `size` values, so a feature's own places follow from the overall reach.
     last = f"reach - feature_no * {size}L"
@@ -78,4 +87,4 @@ def _bin_number(ranked: DataFrame, size: int) -> str:
         own = (cut for cut in cuts if cut.feature_no == feature_no)
         passed = [f"if(number > {literal(cut.number)}, {cut.cuts}, 0)" for cut in own]
         cases.append(f"WHEN {feature_no} THEN {' + '.join(['0', *passed])}")
-    return f"CASE feature_no {' '.join(cases)} END"
+    return ranked, size, f"CASE feature_no {' '.join(cases)} END"

@@ -29,7 +29,7 @@ from wardlens.schema import (
     struct,
 )
 from wardlens.session import run_together
-from wardlens.sources.workspace import checkpoint
+from wardlens.sources.workspace import stage
 
 C_VALUES = (0.001, 0.01, 0.1, 1.0, 10.0)
 MIN_ROWS_PER_LABEL = 100
@@ -96,7 +96,7 @@ def quarterly_backtest(rows: DataFrame) -> DataFrame:
     """For each quarter with enough history: train on all earlier rows and measure on its own."""
     dated = rows.where("service_date IS NOT NULL")
     quarter = "unix_date(trunc(service_date, 'quarter')) AS quarter"
-    dated = checkpoint(dated.selectExpr(quarter, *FEATURES, LABEL))
+    dated = stage(dated.selectExpr(quarter, *FEATURES, LABEL))
     fits = _fits_by_quarter(dated)
     models = dict(zip(fits, fit_models(dated, "quarter", list(fits.values())), strict=True))
     keys = struct(quarter=INT, train_rows=BIGINT)

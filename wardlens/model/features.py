@@ -13,22 +13,15 @@ from wardlens.schema import CLAIM_FEATURES, FEATURES, LABEL, MEMBER_FEATURES, ME
 HAS_BINARY_LABEL = f"{LABEL} IN (0, 1)"
 
 
-def needed_columns(keep: Sequence[str] = ()) -> tuple[list[str], list[str]]:
-    """The columns of members and of claims that `claim_features` needs."""
-    wanted = [name for name in dict.fromkeys([*keep, *FEATURES]) if name != "member_id"]
-    return (
-        ["member_id", *(name for name in wanted if name in MEMBERS.names)],
-        ["member_id", *(name for name in wanted if name not in MEMBERS.names)],
-    )
-
-
 def claim_features(members: DataFrame, claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each claim paired with every members row of its id, where all 13 features are present.
 
     Returns `member_id`, the features and the columns of either table named in `keep`. Nothing else
     is cleaned: repeated rows stay and ranges go unchecked.
     """
-    of_member, of_claim = needed_columns(keep)
+    wanted = [name for name in dict.fromkeys([*keep, *FEATURES]) if name != "member_id"]
+    of_member = ["member_id", *(name for name in wanted if name in MEMBERS.names)]
+    of_claim = ["member_id", *(name for name in wanted if name not in MEMBERS.names)]
     missing = [name for name in of_member if name not in members.columns]
     missing += [name for name in of_claim if name not in claims.columns]
     if missing:

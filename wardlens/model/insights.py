@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.errors import InvalidSetting
 from wardlens.functions.bands import HIGH_RISK, RISK_BUCKETS, age_band, chronic_band, risk_bucket
 from wardlens.functions.columns import literal, literals, named, record
 from wardlens.functions.measures import total
 from wardlens.model.risk_model import RiskModel, prediction
+from wardlens.operators.frames import split_generated_code
 from wardlens.operators.marts import COHORT_KEYS, MIN_PROVIDER_CLAIMS
 from wardlens.operators.ranking import number_rows
 from wardlens.schema import FEATURES, LABEL
@@ -19,6 +21,9 @@ def explain_scores(rows: DataFrame, model: RiskModel, top: int = 3) -> DataFrame
     A feature's effect is its contribution minus its mean contribution over all rows, so a row's
     13 effects add up to its distance from the mean log-odds. Ties follow the feature order.
     """
+    if not 1 <= top <= len(FEATURES):
+        raise InvalidSetting(f"top must be between 1 and {len(FEATURES)}")
+    shown = ["claim_id", "member_id", "risk_bucket"]
     contributions = {f"{name}_part": model.contribution(name) for name in FEATURES}
     parts = model.score(rows).select(
         "claim_id", "member_id", *named(risk_bucket=risk_bucket(), **contributions)
@@ -28,18 +33,21 @@ def explain_scores(rows: DataFrame, model: RiskModel, top: int = 3) -> DataFrame
         part: f"if(min({part}) = max({part}), min({part}), avg({part}))" for part in contributions
     }
     means = parts.agg(*named(**centres)).first()
-    effects = ", ".join(
-        record(negated=f"{literal(means[part])} - {part}", feature_no=str(number))
-        for number, part in enumerate(contributions)
-    )
-    names = (f"array({literals(FEATURES)})[ranked[{place}].feature_no]" for place in range(top))
-    sizes = (f"0D - ranked[{place}].negated" for place in range(top))
-    return parts.selectExpr("*", f"sort_array(array({effects})) AS ranked").selectExpr(
-        "claim_id",
-        "member_id",
-        "risk_bucket",
+    # Negated, so that the greatest effects sort first. An array without nulls sorts much faster.
+    negated = (f"coalesce({literal(means[part])} - {part}, 0D)" for part in contributions)
+    ranked = parts.selectExpr(*shown, f"array({', '.join(negated)}) AS negated")
+    ranked = split_generated_code(ranked).selectExpr("*", "sort_array(negated) AS ranked")
+    for place in range(top):
+        # After a tie, the search for the feature goes on behind the one just found.
+        skip = f"if(ranked[{place}] = ranked[{place - 1}], feature_{place - 1}, 0)" if place else "0"
+        found = f"array_position(slice(negated, {skip} + 1, {len(FEATURES)}), ranked[{place}])"
+        ranked = ranked.selectExpr("*", f"int({skip} + {found}) AS feature_{place}")
+    names = (f"element_at(array({literals(FEATURES)}), feature_{place})" for place in range(top))
+    effects = (f"0D - ranked[{place}]" for place in range(top))
+    return ranked.selectExpr(
+        *shown,
         f"array({', '.join(names)}) AS top_features",
-        f"array({', '.join(sizes)}) AS top_effects",
+        f"array({', '.join(effects)}) AS top_effects",
     )
 
 

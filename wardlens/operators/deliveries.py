@@ -19,8 +19,9 @@ from wardlens.functions.csv_text import (
     unless_missing,
     well_quoted,
 )
-from wardlens.operators.frames import union, use_all_cores
+from wardlens.operators.frames import split_generated_code, union, use_all_cores
 from wardlens.operators.joins import lookup_join, with_known_size
+from wardlens.schema import TEXT
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -63,11 +64,12 @@ def text_cells(split: DataFrame, schema: StructType) -> DataFrame:
 
     `split` must have been made for the schema's columns.
     """
-    cells = {
-        name: unescape(unless_missing(f"get(fields, positions[{number}])"))
-        for number, name in enumerate(schema.names)
-    }
-    return split.where("reason IS NULL").select(*LINE_KEY, *named(**cells))
+    cells = {}
+    for number, column in enumerate(schema):
+        cell = unless_missing(f"get(fields, get(positions, {number}))")
+        # In a number or a date a quote is unreadable, doubled or not.
+        cells[column.name] = unescape(cell) if column.dataType == TEXT else cell
+    return split_generated_code(split.where("reason IS NULL").select(*LINE_KEY, *named(**cells)))
 
 
 def typed_rows(split: DataFrame, schema: StructType) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from wardlens.errors import MissingColumns
+from wardlens.functions.columns import named, once
 from wardlens.operators.joins import estimated_bytes
 
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -38,10 +39,14 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """Merge frames of at most one row each into a single row with all their columns."""
+def side_by_side(*summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merge frames that have at most one row per key into one row per key with all their columns.
+
+    Unlike a join, this matches null keys, and needs no cross join when there is no key.
+    """
     rows = union(summaries)
-    return rows.selectExpr(*(f"max({name}) AS {name}" for name in rows.columns))
+    figures = {name: f"max({name})" for name in rows.columns if name not in by}
+    return rows.groupBy(*by).agg(*named(**figures))
 
 
 def cast_to(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -63,6 +68,15 @@ def as_doubles(frame: DataFrame) -> DataFrame:
     )
 
 
+def split_generated_code(frame: DataFrame) -> DataFrame:
+    """The same rows, but what follows is compiled into a Java method of its own.
+
+    Spark fuses consecutive projections into one method. Beyond 8,000 bytes the JVM only interprets
+    it, which is several times slower. Handing each row on as one struct starts a new method.
+    """
+    return frame.selectExpr(f"{once('struct(*)')} AS packed").select("packed.*")
+
+
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Spread a modest table over the cores ahead of costly parsing.
 

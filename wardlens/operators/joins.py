@@ -1,10 +1,11 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only where both sides come straight from a shuffle, and
 never on the right side of a left join. Many lookups here are aggregates, so hot keys are found and
 salted explicitly whenever a join has to shuffle.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,12 @@ from wardlens.sources.workspace import stage
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 10
 
+# Salts land on tasks at random, so a hot key is cut into pieces well below a task's worth of rows.
+_SALTS_PER_TASK = 64
+
+# The number of salts of each hot key, by the key's 64-bit fingerprint.
+HotKeys = dict[int, int]
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of the frame's size. Runs no job."""
@@ -47,7 +54,8 @@ def lookup_join(
     `how` is inner, left, left_semi or left_anti.
     """
     if fits_broadcast(lookup):
-        return facts.join(lookup, list(on), how)
+        # Without the hint, adaptive execution may turn this into an unsalted shuffle join.
+        return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how)
 
 
@@ -58,23 +66,22 @@ def flag_matches(facts: DataFrame, lookup: DataFrame, key: str, flag: str) -> Da
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that deals a hot key's rows out over all tasks and copies their partners."""
+    """A shuffle join that deals a hot key's rows out over many tasks and copies their partners."""
     right = right.where(none_null(on))
-    fingerprint = f"xxhash64({', '.join(on)})"
-    hot_left, hot_right = _hot_keys(left, fingerprint), set()
+    hot_left, hot_right = _hot_keys(left, on), {}
     if how in ("left_semi", "left_anti"):
         right = right.select(*on).distinct()
     else:
-        hot_right = _hot_keys(right, fingerprint) - hot_left
+        hot_right = {key: n for key, n in _hot_keys(right, on).items() if key not in hot_left}
     if not hot_left and not hot_right:
         return left.join(right.hint("merge"), list(on), how)
 
-    left = _with_salt(left, fingerprint, dealt=hot_left, copied=hot_right)
-    right = _with_salt(right, fingerprint, dealt=hot_right, copied=hot_left)
+    left = _with_salt(left, on, dealt=hot_left, copied=hot_right)
+    right = _with_salt(right, on, dealt=hot_right, copied=hot_left)
     joined = left.join(right.withColumn("_matched", F.lit(True)).hint("merge"), [*on, "_salt"], how)
     if how == "left":
         # A copied row has partners under some salt, so its unmatched copies are not results.
-        joined = joined.where(f"_matched OR NOT {one_of(fingerprint, hot_right)}")
+        joined = joined.where(f"_matched OR NOT {_is_among(on, hot_right)}")
     return joined.drop("_salt", "_matched")
 
 
@@ -82,16 +89,15 @@ def next_occurrence(rows: DataFrame, key: str, of: str, after: str, name: str) -
     """An as-of self-join: add the earliest `of` among the key's rows that lies beyond `after`.
 
     Rows and occurrences are merged into one timeline per key and read backwards, so no pairs are
-    formed. A hot key's rows are dealt out over all tasks, each with its distinct occurrences.
+    formed. A hot key's rows are dealt out over many tasks, each with its distinct occurrences.
     """
-    fingerprint = f"xxhash64({key})"
-    hot = _hot_keys(rows, fingerprint)
-    is_hot = one_of(fingerprint, hot)
+    hot = _hot_keys(rows, [key])
+    is_hot = _is_among([key], hot)
     events = rows.selectExpr(key, f"{of} AS _at", f"{of} AS _event").where("_event IS NOT NULL")
     events = events.where(f"NOT {is_hot}").union(events.where(is_hot).distinct())
-    timeline = _with_salt(rows.selectExpr("*", f"{after} AS _at"), fingerprint, dealt=hot)
-    timeline = timeline.unionByName(
-        _with_salt(events, fingerprint, copied=hot), allowMissingColumns=True
+    probes = _with_salt(rows.selectExpr("*", f"{after} AS _at"), [key], dealt=hot, copied={})
+    timeline = probes.unionByName(
+        _with_salt(events, [key], dealt={}, copied=hot), allowMissingColumns=True
     )
     earliest_later = (
         f"min(_event) OVER (PARTITION BY {key}, _salt "
@@ -101,26 +107,46 @@ def next_occurrence(rows: DataFrame, key: str, of: str, after: str, name: str) -
     return answered.where("_event IS NULL").select(*rows.columns, name)
 
 
-def _hot_keys(frame: DataFrame, fingerprint: str) -> set[int]:
-    """The keys that alone would fill half an average task: at most two per shuffle partition."""
-    most = 2 * shuffle_partitions(frame.sparkSession)
-    probe = frame.selectExpr(f"{fingerprint} AS key").sample(_PROBE_FRACTION, seed=0)
-    hits = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
-    enough = max(hits.pop(None, 0) / most, _MIN_PROBE_HITS)
-    return {key for key, count in hits.items() if count >= enough}
+def _hot_keys(frame: DataFrame, on: Sequence[str]) -> HotKeys:
+    """The keys that alone would fill half an average task: at most two per shuffle partition.
 
+    A key's salts are in proportion to its rows, which bounds the copies of all partners together.
+    """
+    tasks = shuffle_partitions(frame.sparkSession)
+    probe = frame.selectExpr(f"{_fingerprint(on)} AS key").sample(_PROBE_FRACTION, seed=0)
+    hits = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(2 * tasks + 1))
+    per_task = hits.pop(None, 0) / tasks
+    return {
+        key: 2 ** math.ceil(math.log2(_SALTS_PER_TASK * count / per_task))
+        for key, count in hits.items()
+        if count >= max(per_task / 2, _MIN_PROBE_HITS)
+    }
+
+
+def _with_salt(frame: DataFrame, on: Sequence[str], dealt: HotKeys, copied: HotKeys) -> DataFrame:
+    """Add `_salt`: one of the key's salts if it is dealt, each of them if it is copied, else 0.
+
+    A dealt row's salt comes from its input partition and one of its values. A retried task repeats
+    it, unlike a random one, and it parts even identical rows.
+    """
+    value = next((name for name in frame.columns if name not in on), "0")
+    own = f"pmod(hash(spark_partition_id(), {value}), {_salt_count(on, dealt)})"
+    every = f"explode(sequence(_salt, _salt + {_salt_count(on, copied)} - 1))"
+    salted = frame.withColumn("_salt", F.expr(own if dealt else "0"))
+    return salted.withColumn("_salt", F.expr(every)) if copied else salted
 
-def _with_salt(
-    frame: DataFrame, fingerprint: str, dealt: Iterable[int] = (), copied: Iterable[int] = ()
-) -> DataFrame:
-    """Salt by input partition: a retried task repeats it, and it parts even identical rows."""
-    salts = shuffle_partitions(frame.sparkSession)
-    choices = (
-        f"CASE WHEN {one_of(fingerprint, dealt)} THEN array(pmod(spark_partition_id(), {salts})) "
-        f"WHEN {one_of(fingerprint, copied)} THEN sequence(0, {salts - 1}) ELSE array(0) END"
-    )
-    return (
-        frame.selectExpr("*", f"{choices} AS _salts")
-        .selectExpr("*", "explode(_salts) AS _salt")
-        .drop("_salts")
+
+def _salt_count(on: Sequence[str], hot: HotKeys) -> str:
+    cases = " ".join(
+        f"WHEN {_is_among(on, [key for key in hot if hot[key] == count])} THEN {count}"
+        for count in sorted(set(hot.values()))
     )
+    return f"CASE {cases} ELSE 1 END" if hot else "1"
+
+
+def _fingerprint(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(on)})"
+
+
+def _is_among(on: Sequence[str], fingerprints: Iterable[int]) -> str:
+    return one_of(_fingerprint(on), fingerprints)

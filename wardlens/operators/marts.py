@@ -16,7 +16,7 @@ from wardlens.functions.bands import age_band, chronic_band
 from wardlens.functions.columns import named, none_null
 from wardlens.functions.dates import month_label, month_start
 from wardlens.functions.measures import mean, rate, total
-from wardlens.operators.frames import union
+from wardlens.operators.frames import side_by_side, union
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.ranking import ORIGIN, with_origin
 from wardlens.schema import BIGINT, MEMBERS, TEXT, struct
@@ -135,23 +135,34 @@ MARTS = (UTILIZATION_MONTHLY, COST_DRIVERS, PROVIDER_PERFORMANCE, MEMBER_ROLLUP,
 
 MONTHLY_MEASURES = {
     "total_claims": "count(claim_id)",
-    "unique_members": "count(DISTINCT member_id)",
     "avg_length_of_stay": mean("length_of_stay"),
     "readmission_rate": rate("readmitted_30d"),
     "total_paid": total("paid_amount"),
 }
 
 
+def monthly_totals(claims: DataFrame) -> DataFrame:
+    """The monthly mart without its one costly figure, the distinct members."""
+    return (
+        claims.groupBy(*named(month=month_start("service_date")))
+        .agg(*named(**MONTHLY_MEASURES))
+        .selectExpr(f"{month_label('month')} AS service_month", *MONTHLY_MEASURES)
+    )
+
+
 def utilization_monthly(claims: DataFrame) -> DataFrame:
     """Volume, distinct members, stay, readmissions and spend per month of service.
 
     Claims without a date form one row with a null month, so the mart accounts for all spend.
     """
-    return (
+    # In one aggregation with the other figures, their sums would be shuffled along with every id.
+    members = (
         claims.groupBy(*named(month=month_start("service_date")))
-        .agg(*named(**MONTHLY_MEASURES))
-        .selectExpr(f"{month_label('month')} AS service_month", *MONTHLY_MEASURES)
+        .agg(*named(unique_members="count(DISTINCT member_id)"))
+        .selectExpr(f"{month_label('month')} AS service_month", "unique_members")
     )
+    months = side_by_side(monthly_totals(claims), members, by=["service_month"])
+    return months.selectExpr(*UTILIZATION_MONTHLY.schema.names)
 
 
 def cost_drivers(claims: DataFrame, by: Sequence[str] = ("diagnosis_group",)) -> DataFrame:

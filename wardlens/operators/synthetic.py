@@ -11,7 +11,7 @@ from wardlens.functions.columns import lookup, named
 from wardlens.functions.draws import DEFAULT_SEED, Draws
 from wardlens.functions.measures import clamp, sigmoid
 from wardlens.model.risk_model import RiskModel, Term
-from wardlens.operators.frames import cast_to
+from wardlens.operators.frames import cast_to, split_generated_code
 from wardlens.operators.ranking import in_file_order
 from wardlens.schema import CATEGORIES, CLAIMS, MEMBERS
 
@@ -105,7 +105,7 @@ def claims(
         f"+ {lookup(BASE_COSTS, 'diagnosis_group')} + {draw.normal('cost', 0, 500)}"
     )
     followup_chance = "0.85D - 0.04D * prior_ed_visits_6m - 0.03D * chronic_conditions_count"
-    treated = _with_provider(_with_member(stays, seed), seed).select(
+    treated = _with_provider(_with_member(split_generated_code(stays), seed), seed).select(
         "*",
         *named(
             discharge_date="service_date + length_of_stay",

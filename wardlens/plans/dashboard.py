@@ -9,7 +9,7 @@ from wardlens.sources.tables import Source, read_table, read_tables
 from wardlens.sources.workspace import output_folder
 
 
-def kpis_from_marts(spark: SparkSession, marts_folder: str) -> DataFrame:
+def kpis_from_marts(spark: SparkSession, *, marts_folder: str) -> DataFrame:
     """The headline figures from marts published earlier. Stops if any of the five is missing."""
     published = read_marts(spark, marts_folder)
     monthly, rollup = published["utilization_monthly"], published["member_rollup"]
@@ -20,12 +20,12 @@ def executive_kpis(spark: SparkSession, source: Source, output: str | None = Non
     """Publish the marts, then derive the headline figures, their labels and the latest month."""
     folder = output_folder(spark, output, "marts")
     publish_marts(*read_tables(spark, source, "members", "claims"), folder)
-    return kpis_from_marts(spark, folder)
+    return kpis_from_marts(spark, marts_folder=folder)
 
 
 def monthly_trend_series(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly series of spend and readmission rate behind the trend charts."""
-    monthly = marts.utilization_monthly(read_table(spark, source, "claims"))
+    monthly = marts.monthly_totals(read_table(spark, source, "claims"))
     return as_doubles(dashboard.monthly_trend_series(monthly))
 
 

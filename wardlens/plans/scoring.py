@@ -12,7 +12,7 @@ from wardlens.model import calibration, evaluation, features, insights
 from wardlens.model.risk_model import RiskModel, prediction
 from wardlens.schema import LABEL
 from wardlens.session import run_together
-from wardlens.sources.tables import Source, read_table, write_table
+from wardlens.sources.tables import Source, read_tables, write_table
 from wardlens.sources.workspace import output_folder
 
 
@@ -81,10 +81,9 @@ def followup_opportunity(spark: SparkSession, source: Source) -> DataFrame:
     return insights.followup_opportunity(rows, model)
 
 
-def read_feature_tables(spark: SparkSession, source: Source, *keep: str) -> list[DataFrame]:
-    """Members and claims with the features and the `keep` columns. They need have no others."""
-    needed = zip(("members", "claims"), features.needed_columns(keep), strict=True)
-    return run_together(spark, [partial(read_table, spark, source, *table) for table in needed])
+def read_feature_tables(spark: SparkSession, source: Source) -> list[DataFrame]:
+    """Members and claims for the model, which checks for just the columns that it needs."""
+    return read_tables(spark, source, "members", "claims", whole=False)
 
 
 def claim_scores(spark: SparkSession, source: Source, model: RiskModel) -> DataFrame:
@@ -94,7 +93,7 @@ def claim_scores(spark: SparkSession, source: Source, model: RiskModel) -> DataF
 
 
 def _feature_rows(spark: SparkSession, source: Source, *keep: str) -> DataFrame:
-    return features.claim_features(*read_feature_tables(spark, source, *keep), keep)
+    return features.claim_features(*read_feature_tables(spark, source), keep)
 
 
 def _model_and_rows(spark: SparkSession, source: Source, *keep: str) -> tuple[RiskModel, DataFrame]:

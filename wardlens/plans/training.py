@@ -18,7 +18,7 @@ from wardlens.plans.scoring import claim_scores, read_feature_tables
 from wardlens.schema import CATEGORICAL_FEATURES, LABEL
 from wardlens.sources import files
 from wardlens.sources.tables import Source, write_table
-from wardlens.sources.workspace import checkpoint, output_folder
+from wardlens.sources.workspace import output_folder, stage
 
 MODEL_FOLDER = "readmission_model"
 METRICS_FILE = "model_metrics.json"
@@ -32,7 +32,7 @@ _METRIC_COLUMNS = (
 
 def training_frame(spark: SparkSession, source: Source) -> DataFrame:
     """The training table: each complete claim with its member's features and the label."""
-    return features.training_frame(*read_feature_tables(spark, source, "claim_id", LABEL))
+    return features.training_frame(*read_feature_tables(spark, source))
 
 
 def stratified_split(
@@ -56,7 +56,7 @@ def standardize_features(
 
 def one_hot_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Learn and write the vocabulary of categories; encode every claim, complete or not, by it."""
-    members, claims = read_feature_tables(spark, source, "claim_id", LABEL)
+    members, claims = read_feature_tables(spark, source)
     vocabulary = write_table(
         preprocessing.learn_vocabulary(features.labelled_rows(members, claims)),
         f"{output_folder(spark, output, 'features')}/vocabulary",
@@ -96,7 +96,7 @@ def train_readmission_model(
 ) -> DataFrame:
     """Train on 80% of the claims, measure on the rest, and save model, metrics and a sample."""
     metrics = train_and_save(
-        *read_feature_tables(spark, source, "claim_id", LABEL),
+        *read_feature_tables(spark, source),
         output_folder(spark, output, "model"),
         seed,
         model_path=model_path,
@@ -139,9 +139,8 @@ def train_and_save(
 
 
 def _labelled_rows(spark: SparkSession, source: Source, keep: Sequence[str] = ()) -> DataFrame:
-    members, claims = read_feature_tables(spark, source, "claim_id", LABEL, *keep)
-    return features.labelled_rows(members, claims, keep)
+    return features.labelled_rows(*read_feature_tables(spark, source), keep)
 
 
 def _fit_on_all(spark: SparkSession, source: Source, c: float = 1.0) -> RiskModel:
-    return fit_model(checkpoint(_labelled_rows(spark, source).drop("claim_id")), c)
+    return fit_model(stage(_labelled_rows(spark, source).drop("claim_id")), c)

@@ -28,10 +28,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files in a folder and below it."""
-    file_system, location = _resolve(spark, folder)
-    return file_system.getContentSummary(location).getFileCount()
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder, leaving out the hidden ones that Spark ignores."""
+    file_system, pattern = _resolve(spark, f"{folder}/[^._]*")
+    return len(file_system.globStatus(pattern) or [])
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

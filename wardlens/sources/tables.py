@@ -28,35 +28,30 @@ def locate(spark: SparkSession, source: Source, name: str) -> str:
     raise MissingInput(f"Table {name} not found in {source}")
 
 
-def read_table(
-    spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None = None
-) -> DataFrame:
-    """Read a declared table, or some of its columns, in the declared types.
+def read_table(spark: SparkSession, source: Source, name: str, whole: bool = True) -> DataFrame:
+    """Read a declared table's columns in their declared order and types.
 
     A path that ends in .csv is read as CSV and any other as Parquet; either may be one file or a
-    folder of files. A column that the table lacks is an error.
+    folder of files. An absent column is an error, or is left out if the table need not be `whole`.
     """
     path, declared = locate(spark, source, name), TABLES[name]
-    schema = StructType([declared[column] for column in columns or declared.names])
-    if not path.endswith(".csv"):
-        return _conform(spark.read.parquet(path), schema)
-    if declared is FILE_LINES:
+    is_csv = path.endswith(".csv")
+    if is_csv and declared is FILE_LINES:
         return csv_files.read_lines(spark, path)
-    cells = csv_files.read_cells(spark, path)
-    require_columns(cells, schema.names)
-    return csv_files.typed(cells, schema)
-
-
-def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    stored = csv_files.read_cells(spark, path) if is_csv else spark.read.parquet(path)
+    if whole:
+        require_columns(stored, declared.names)
+    schema = StructType([column for column in declared if column.name in stored.columns])
+    if is_csv:
+        return csv_files.typed(stored, schema)
+    return stored if stored.schema == schema else cast_to(stored, schema)
+
+
+def read_tables(
+    spark: SparkSession, source: Source, *names: str, whole: bool = True
+) -> list[DataFrame]:
     """Read several declared tables."""
-    return run_together(spark, [partial(read_table, spark, source, name) for name in names])
-
-
-def _conform(frame: DataFrame, schema: StructType) -> DataFrame:
-    if frame.schema.simpleString() == schema.simpleString():
-        return frame
-    require_columns(frame, schema.names)
-    return cast_to(frame, schema)
+    return run_together(spark, [partial(read_table, spark, source, name, whole) for name in names])
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

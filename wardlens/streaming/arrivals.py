@@ -11,6 +11,8 @@ from wardlens.sources.tables import Source, locate, read_table
 # However large the backlog, one batch takes no more files than this.
 MAX_FILES_PER_BATCH = 1000
 
+_MIN_ROWS_PER_FILE = 2000
+
 
 def stream_table(
     spark: SparkSession, source: Source, name: str, folder: str, batches: int = 3
@@ -24,11 +26,20 @@ def stream_table(
     if path.endswith(".csv") or not files.is_folder(spark, path):
         path = f"{folder}/{name}_replay"
         if not files.is_complete(spark, path):
-            log = read_table(spark, source, name)
-            rows_per_file = max(1, math.ceil(log.count() / batches))
-            writer = log.write.options(maxRecordsPerFile=rows_per_file, **files.MARK_SUCCESS)
-            writer.parquet(path, mode="overwrite")
-    per_batch = min(max(1, files.count_files(spark, path) // batches), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(TABLES[name])
-    # By default, Spark would ignore a file that lands with a time a week before the newest one's.
-    return reader.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d").parquet(path)
+            _cut_into_files(read_table(spark, source, name), path, batches)
+    per_batch = math.ceil(files.count_data_files(spark, path) / batches)
+    reader = spark.readStream.schema(TABLES[name]).options(
+        maxFilesPerTrigger=min(per_batch or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH),
+        # By default, Spark ignores a file that lands with a time a week before the newest one's.
+        maxFileAge="36500d",
+    )
+    return reader.parquet(path)
+
+
+def _cut_into_files(log: DataFrame, path: str, batches: int) -> None:
+    """Write enough files for several batches, and for each batch to keep the cores busy."""
+    rows, cores = log.count(), log.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = max(1, min(cores, rows // batches // _MIN_ROWS_PER_FILE))
+    rows_per_file = max(1, math.ceil(rows / (batches * files_per_batch)))
+    writer = log.write.options(maxRecordsPerFile=rows_per_file, **files.MARK_SUCCESS)
+    writer.parquet(path, mode="overwrite")

@@ -88,6 +88,6 @@ def track_utilization(claims: DataFrame, folder: str, every: str | None = None)
     """
     dated = claims.select("*", *named(service_month=month_label("service_date")))
     newcomers = dated.select("service_month", "member_id").dropDuplicates()
-    measures = named(**{**MONTHLY_MEASURES, "unique_members": "count(member_id)"})
+    measures = named(**MONTHLY_MEASURES, unique_members="count(member_id)")
     months = union([dated.drop("member_id"), newcomers]).groupBy("service_month").agg(*measures)
     return maintain(monthly_mart(claims.sparkSession, folder), months, every)
