@@ -48,6 +48,7 @@ def _member(rng, number):
         age=rng.randint(16, 102),
         chronic_conditions_count=rng.randint(0, 6),
         risk_score_baseline=Decimal(rng.randint(0, 9999)) / 10000,
+        enrollment_date=date(2023, 1, 1) + timedelta(number * 37 % 700),
         **_categories(rng, MEMBERS),
     )
     return row if row["member_id"] == HOT_MEMBER else _dirty(rng, row)

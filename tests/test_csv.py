@@ -147,3 +147,10 @@ def test_a_csv_file_serves_as_a_table(spark, tmp_path):
         read_table(spark, {"claims": f"{tmp_path}/members.csv"}, "claims")
     with pytest.raises(MissingInput, match="claims"):
         read_table(spark, str(tmp_path), "claims")
+
+
+def test_types_are_inferred_from_every_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,with gap,a.b,day,stray\n1,2,1.5,2025-01-02,3\n 2,NA,2,,x\n")
+    found = csv_files.read_inferred(spark, f"{tmp_path}/a.csv")
+    assert [kind for _, kind in found.dtypes] == ["bigint", "double", "double", "string", "string"]
+    assert found.collect() == [(1, 2.0, 1.5, "2025-01-02", "3"), (2, None, 2.0, None, "x")]

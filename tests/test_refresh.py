@@ -94,7 +94,9 @@ def test_the_command_line_runs_a_job_with_its_options(spark, tiny_tables, tmp_pa
 
 
 def test_the_command_line_reports_a_failed_gate(spark, tiny_tables, tmp_path, capsys):
-    arguments = ["--source", tiny_tables, "--output", str(tmp_path), "--fail-on-error"]
+    arguments = ["--source", tiny_tables, "--output", str(tmp_path)]
+    assert cli.main(["validation-report", *arguments]) == 0
+    assert cli.main(["validation-report", *arguments, "--fail-on-error"]) == 1
     assert cli.main(["gated-refresh", *arguments]) == 1
     assert "Validation failed" in capsys.readouterr().err
 

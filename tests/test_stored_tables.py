@@ -40,13 +40,22 @@ def test_patches_replace_and_remove_by_key(spark, tmp_path):
 
 def test_many_patches_are_folded_into_a_snapshot(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, "key")
-    last = versioned_table.MAX_PATCHES
+    last = versioned_table.PATCHES_TO_COMPACT
     for number in range(last + 1):
         table.upsert(pairs(spark, (str(number % 2), number)))
     assert sorted(row.value for row in table.read().collect()) == [last - 1, last]
     assert "Join" not in physical_plan(table.read())
 
 
+def test_small_patches_never_rewrite_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, "key")
+    table.upsert(spark.range(200_000).toDF("value").selectExpr("md5(string(value)) key", "value"))
+    for number in range(versioned_table.PATCHES_TO_COMPACT):
+        table.upsert(pairs(spark, ("a", number)))
+    assert [folder.name for folder in (tmp_path / "snapshots").iterdir()] == ["version=0"]
+    assert table.read().count() == 200_001
+
+
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, "key")
     table.upsert(pairs(spark, ("a", 1)))

@@ -150,6 +150,20 @@ def test_the_loaded_model_scores_as_the_exact_minimiser(spark, tiny_tables, tmp_
     assert len(RiskModel.load(spark).terms) == len(best)
 
 
+def test_released_and_retrained_model_meet_the_same_rows(spark, tiny_tables):
+    found = {row.model: row for row in training.compare_retrained_model(spark, tiny_tables).collect()}
+    rows = training.stratified_split(spark, tiny_tables).toPandas()
+    test = rows[rows.split_name == "test"]
+    models = {
+        "released": read_table(spark, tiny_tables, "risk_model").toPandas(),
+        "retrained": brute_force.best_terms(rows[rows.split_name == "train"]),
+    }
+    assert set(found) == set(models)
+    for name, terms in models.items():
+        area = brute_force.roc_auc(brute_force.probabilities(test, terms), test[LABEL])
+        assert (found[name].rows_used, found[name].roc_auc) == (len(test), pytest.approx(area))
+
+
 def test_cross_validation_equals_separate_fits(spark, tiny_tables):
     found = training.cross_validate_penalty(spark, tiny_tables).orderBy("c").collect()
     rows = stratified_folds(labelled(spark, tiny_tables), LABEL, seed=42, folds=5).toPandas()

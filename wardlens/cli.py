@@ -15,6 +15,9 @@ from wardlens.session import start_session
 
 Job = Callable[..., DataFrame]
 
+# A scheduler must see a closed gate in the exit status, without having to ask for it.
+_COMMAND_DEFAULTS = {"gated-refresh": {"fail_on_error": True}}
+
 
 def find_jobs() -> dict[str, Job]:
     """The jobs in `wardlens.plans`, by command name."""
@@ -46,9 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
+        command.set_defaults(job=job, **_COMMAND_DEFAULTS.get(name, {}))
         command.add_argument("--save", metavar="PATH", help="write the result as new Parquet table")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -64,7 +67,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             "--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="one table's path"
         )
     elif parameter.annotation is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, required=True)
     else:

@@ -13,7 +13,12 @@ Value = str | int | float | Decimal | date | None
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for `select` and `agg`."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
+
+
+def identifier(name: str) -> str:
+    """A column or table name, quoted so that it may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def literal(value: Value) -> str:

@@ -21,6 +21,7 @@ _TEXT_BEFORE_COMMA = f'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 _NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++(?:\.0++)? *+\z"
+_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -45,11 +46,6 @@ def unless_missing(cell: str) -> str:
     return f"if(find_in_set({cell}, {literal(','.join(MISSING_MARKS))}) > 0, NULL, {cell})"
 
 
-def is_number(cell: str) -> str:
-    """Whether the text is an optional sign, digits and an optional fraction, amid spaces."""
-    return f"({cell} RLIKE {literal(_NUMBER)})"
-
-
 def read_as(cell: str, kind: DataType) -> str:
     """The cell's value in the given type, or null if it is unreadable as that type.
 
@@ -65,3 +61,24 @@ def read_as(cell: str, kind: DataType) -> str:
     else:
         pattern, text = _NUMBER, cell
     return f"if({cell} RLIKE {literal(pattern)}, try_cast({text} AS {kind.simpleString()}), NULL)"
+
+
+def type_evidence(cell: str) -> dict[str, str]:
+    """Aggregates that count a column's cells: `present`, `numbers` and 64-bit `integers`."""
+    integer = f"try_cast(if({cell} RLIKE {literal(_INTEGER)}, {cell}, NULL) AS BIGINT)"
+    return {
+        "present": f"count({cell})",
+        "numbers": f"count_if({cell} RLIKE {literal(_NUMBER)})",
+        "integers": f"count({integer})",
+    }
+
+
+def inferred_type(rows: str, present: str, numbers: str, integers: str) -> str:
+    """The narrowest of bigint, double and string that fits a column, given its `type_evidence`.
+
+    A whole-number column with gaps is double, as in tools whose integers can't be null.
+    """
+    return (
+        f"CASE WHEN {rows} = 0 OR {numbers} < {present} THEN 'string' "
+        f"WHEN {integers} = {rows} THEN 'bigint' ELSE 'double' END"
+    )

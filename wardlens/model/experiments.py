@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from wardlens.functions.columns import named
+from wardlens.functions.columns import literal, named
 from wardlens.functions.measures import sigmoid
 from wardlens.model.evaluation import METRICS, classification_metrics
 from wardlens.model.risk_model import RiskModel
 from wardlens.model.training import Fit, fit_model, fit_models
-from wardlens.operators.frames import small_table
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.frames import small_table, union
 from wardlens.operators.sampling import stratified_folds, stratified_split
 from wardlens.schema import (
     BIGINT,
@@ -29,7 +28,7 @@ from wardlens.schema import (
     struct,
 )
 from wardlens.session import run_together
-from wardlens.sources.workspace import stage
+from wardlens.sources.workspace import checkpoint, stage
 
 C_VALUES = (0.001, 0.01, 0.1, 1.0, 10.0)
 MIN_ROWS_PER_LABEL = 100
@@ -37,9 +36,10 @@ MIN_ROWS_PER_LABEL = 100
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A fitted model, its figures on the held-out rows, and one such row as a sample request."""
+    """A fitted model, the held-out rows, its figures on them, and one as a sample request."""
 
     model: RiskModel
+    test_rows: DataFrame
     metrics: dict[str, Any]
     sample_request: dict[str, Any]
 
@@ -47,14 +47,15 @@ class TrainingRun:
 def train_and_test(rows: DataFrame, seed: int) -> TrainingRun:
     """Fit on a stratified 80% of the labelled rows, and measure on the other 20%."""
     split = stratified_split(rows, LABEL, seed)
-    test = split.where("split_name = 'test'")
     counts = split.selectExpr("count_if(split_name = 'train') AS train", f"avg({LABEL}) AS rate")
+    train, held_out = (split.where(f"split_name = '{side}'") for side in ("train", "test"))
+    model, test, overall = run_together(
+        rows.sparkSession, [partial(fit_model, train), partial(checkpoint, held_out), counts.first]
+    )
     sample = test.select(*FEATURES).orderBy(F.xxhash64(*FEATURES))
-    model, overall, example = run_together(
-        rows.sparkSession,
-        [partial(fit_model, split.where("split_name = 'train'")), counts.first, sample.first],
+    measured, example = run_together(
+        rows.sparkSession, [classification_metrics(model.score(test)).first, sample.first]
     )
-    measured = classification_metrics(model.score(test)).first()
     metrics = {
         "rows_used_for_training": overall.train,
         "rows_used_for_testing": measured.rows_used,
@@ -62,7 +63,16 @@ def train_and_test(rows: DataFrame, seed: int) -> TrainingRun:
         **{name: measured[name] for name in METRICS},
         "feature_columns": list(FEATURES),
     }
-    return TrainingRun(model, metrics, example.asDict())
+    return TrainingRun(model, test, metrics, example.asDict())
+
+
+def compare_models(rows: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
+    """The classification metrics of each named model on the same labelled rows."""
+    scored = union(
+        model.score(rows).selectExpr(f"{literal(name)} AS model", "probability", LABEL)
+        for name, model in models.items()
+    )
+    return classification_metrics(scored, ["model"])
 
 
 def cross_validate(
@@ -145,6 +155,7 @@ def _score_by_key(
         *(f"{name}_slope * {name}" for name in NUMERIC_FEATURES),
         *(f"coalesce(try_element_at({name}_effects, {name}), 0D)" for name in CATEGORICAL_FEATURES),
     ]
-    return lookup_join(rows, table, [on]).select(
+    # One row per fold or quarter and setting, each within a model's bound on its terms.
+    return rows.join(F.broadcast(table), on).select(
         *keys.names, LABEL, *named(probability=sigmoid(" + ".join(parts)))
     )

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.functions.columns import literal, literals, named, record
+from wardlens.model.risk_model import MAX_TERMS
 from wardlens.operators.frames import small_table
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, with_known_size
 from wardlens.operators.ranking import number_rows
 from wardlens.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
@@ -111,15 +113,19 @@ def learn_vocabulary(rows: DataFrame) -> DataFrame:
 def one_hot(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add `width` and `active_indexes`, the sparse form of each row's indicators.
 
-    A null or unseen value sets no indicator. The vocabulary is joined, so it may be of any size.
+    A null or unseen value sets no indicator. The vocabulary may be of any size; it is broadcast if
+    it is no larger than a model may be.
     """
-    encoded = rows
+    encoded, width = rows, vocabulary.count()
     for name in CATEGORICAL_FEATURES:
         known = vocabulary.where(f"feature = '{name}'")
         known = known.selectExpr(f"value AS {name}", f"position AS {name}_position")
-        encoded = lookup_join(encoded, known, [name], "left")
+        if width <= MAX_TERMS:
+            encoded = encoded.join(F.broadcast(known), name, "left")
+        else:
+            encoded = lookup_join(encoded, with_known_size(known), [name], "left")
     positions = ", ".join(f"{name}_position" for name in CATEGORICAL_FEATURES)
     return encoded.select(
         *rows.columns,
-        *named(width=str(vocabulary.count()), active_indexes=f"array_compact(array({positions}))"),
+        *named(width=str(width), active_indexes=f"array_compact(array({positions}))"),
     )

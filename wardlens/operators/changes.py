@@ -2,38 +2,45 @@
 
 from pyspark.sql import DataFrame
 
+from wardlens.functions.columns import named
+from wardlens.functions.dates import month_label, month_start
+from wardlens.functions.measures import quotient, total
 from wardlens.operators.frames import union
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import flag_matches, lookup_join
 
 # Any change but a void carries a full claim.
 IS_LIVE = "change_type IS DISTINCT FROM 'void'"
 
 
-def winning_changes(feed: DataFrame, applied: DataFrame) -> DataFrame:
+def winning_changes(feed: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """Per claim id, the feed's last change, unless the same or a later one was `applied` before.
 
     Changes are ordered by `changed_at`, then `feed_id`. Spark keeps only each task's last change of
     a claim before it shuffles, so a claim with very many changes doesn't crowd one task.
     """
-    changes = feed.where("claim_id IS NOT NULL")
-    rivals = lookup_join(
-        applied.selectExpr("claim_id", "changed_at", "feed_id", "true AS applied"),
-        changes.select("claim_id"),
-        ["claim_id"],
-        "left_semi",
+    changes = feed.where("claim_id IS NOT NULL").selectExpr("*", "false AS applied")
+    if applied is not None:
+        marks = applied.selectExpr("claim_id", "changed_at", "feed_id", "true AS applied")
+        rivals = lookup_join(marks, changes.select("claim_id"), ["claim_id"], "left_semi")
+        changes = union([changes, rivals])
+    recency = "PARTITION BY claim_id ORDER BY changed_at DESC, feed_id DESC, applied DESC"
+    ranked = changes.selectExpr("*", f"row_number() OVER ({recency}) AS place")
+    return ranked.where("place = 1 AND NOT applied").selectExpr(*feed.columns)
+
+
+def restatements(claims: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per month that the feed touches: the rows it would remove and add, and the shift in spend."""
+    narrow = ["claim_id", "service_date", "paid_amount"]
+    stored = flag_matches(claims.select(*narrow), feed, "claim_id", "removed")
+    added = winning_changes(feed).where(IS_LIVE).selectExpr(*narrow, "true AS added")
+    sums = named(
+        rows_removed="count_if(removed)",
+        rows_added="count_if(added)",
+        paid_before=total("if(added, NULL, paid_amount)"),
+        paid_after=total("if(removed, NULL, paid_amount)"),
     )
-    recency = "ORDER BY changed_at DESC, feed_id DESC, applied DESC NULLS LAST"
-    return (
-        union([changes, rivals])
-        .selectExpr("*", f"row_number() OVER (PARTITION BY claim_id {recency}) AS place")
-        .where("place = 1 AND applied IS NULL")
-        .selectExpr(*feed.columns)
+    months = union([stored, added]).groupBy(*named(month=month_start("service_date"))).agg(*sums)
+    change = quotient("100 * (paid_after - paid_before)", "if(paid_before > 0, paid_before, NULL)")
+    return months.where("rows_removed + rows_added > 0").selectExpr(
+        f"{month_label('month')} AS service_month", "* EXCEPT (month)", f"{change} AS paid_change_pct"
     )
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each submission and correction once, however often it is delivered. Voids are skipped.
-
-    On a stream this remembers every `feed_id`. A watermark would let late copies through.
-    """
-    return feed.where(IS_LIVE).dropDuplicates(["feed_id"])

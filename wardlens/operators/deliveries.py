@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import literals, named, null_count, once
 from wardlens.functions.csv_text import (
-    is_number,
+    inferred_type,
     read_as,
     split_fields,
+    type_evidence,
     unescape,
     unless_missing,
     well_quoted,
@@ -84,10 +85,7 @@ def typed_rows(split: DataFrame, schema: StructType) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
-    """Per header field of each file: the narrowest of bigint, double and string that fits it.
-
-    A whole-number column with gaps is double, as in tools whose integers can't be null.
-    """
+    """Per header field of each file: the narrowest of bigint, double and string that fits it."""
     column = ["file_name", "column_no"]
     cells = (
         split_lines(lines)
@@ -95,23 +93,13 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         .selectExpr("file_name", "posexplode(fields) AS (place, field)")
         .selectExpr("file_name", "place + 1 AS column_no", f"{unless_missing('field')} AS cell")
     )
-    seen = cells.groupBy(*column).agg(
-        *named(
-            reached="count(*)",
-            present="count(cell)",
-            numbers=f"count_if({is_number('cell')})",
-            integers="count(try_cast(if(cell RLIKE '^ *[+-]?[0-9]+ *$', cell, NULL) AS BIGINT))",
-        )
-    )
+    seen = cells.groupBy(*column).agg(*named(reached="count(*)", **type_evidence("cell")))
     declared = (
         _headers(lines)
         .selectExpr("file_name", "posexplode(header) AS (place, field)")
         .selectExpr("file_name", "place + 1 AS column_no", f"{unescape('field')} AS column_name")
     )
     counts = {name: f"coalesce(sum({name}), 0)" for name in seen.columns if name not in column}
-    inferred_type = """CASE WHEN data_rows = 0 OR numbers < present THEN 'string'
-                            WHEN integers = data_rows THEN 'bigint'
-                            ELSE 'double' END"""
     return (
         union([seen, declared])
         .groupBy(*column)
@@ -121,7 +109,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         .selectExpr(
             *column,
             "column_name",
-            f"{inferred_type} AS inferred_type",
+            f"{inferred_type('data_rows', 'present', 'numbers', 'integers')} AS inferred_type",
             "data_rows",
             "data_rows - present AS missing_cells",
         )

@@ -68,7 +68,9 @@ def running_totals(
         name: F.expr(before[name]) + F.expr(f"sum({amount})").over(so_far)
         for name, amount in amounts.items()
     }
-    return sliced.withColumns(sums).drop(SLICE), totals
+    # Hashing the slice number, as the window would, can put several slices into one task.
+    one_per_task = sliced.repartitionById(shuffle_partitions(frame.sparkSession), SLICE)
+    return one_per_task.withColumns(sums).drop(SLICE), totals
 
 
 def _slice_offsets(

@@ -1,4 +1,4 @@
-"""Where the money goes: by procedure, over time, and to the costliest members."""
+"""Where the money goes: by procedure, over time, per head, and to the costliest members."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import literal, named, none_null
 from wardlens.functions.dates import month_label, month_start
 from wardlens.functions.measures import quotient, total
+from wardlens.operators.frames import union
 from wardlens.operators.marts import cost_drivers
 from wardlens.operators.ranking import running_totals
 
@@ -65,3 +66,40 @@ def high_cost_members(claims: DataFrame, percent: int = 1) -> DataFrame:
     return ranked.where(f"place <= {kept}").select(
         "place", "member_id", "total_claims", "total_paid", *named(cumulative_share=share)
     )
+
+
+def cost_per_member_month(members: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per plan and month with claims: enrolled members, paid per member, and claims per thousand.
+
+    This tells growth of the membership from growth of the cost per head. A member counts from the
+    month of their earliest enrollment, under that row's plan; claims of earlier months don't count.
+    """
+    cover = (
+        members.where(none_null(["member_id", "plan_type", "enrollment_date"]))
+        .groupBy("member_id")
+        .agg(*named(earliest="min(struct(enrollment_date, plan_type))"))
+        .select("member_id", "earliest.*")
+        .selectExpr("member_id", "plan_type", f"{month_start('enrollment_date')} AS since")
+    )
+    usage = claims.groupBy("member_id", *named(month=month_start("service_date"))).agg(
+        *named(claim_count="count(claim_id)", paid="sum(paid_amount)")
+    )
+    covered_usage = usage.join(cover, "member_id").where("month >= since")
+    joiners = cover.selectExpr("plan_type", "since AS month", "true AS joined")
+    months = (
+        union([covered_usage, joiners])
+        .groupBy("plan_type", "month")
+        .agg(*named(new="count(joined)", claim_count="sum(claim_count)", total_paid=total("paid")))
+        .selectExpr("*", "sum(new) OVER (PARTITION BY plan_type ORDER BY month) AS enrolled")
+    )
+    return months.where("claim_count IS NOT NULL").select(
+        "plan_type",
+        *named(
+            service_month=month_label("month"),
+            enrolled_members="enrolled",
+            claim_count="claim_count",
+            total_paid="total_paid",
+            paid_per_member=quotient("total_paid", "enrolled"),
+            claims_per_thousand=quotient("1000 * claim_count", "enrolled"),
+        ),
+    )

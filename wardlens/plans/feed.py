@@ -6,7 +6,7 @@ what is stored there, so a stopped run can simply be started again.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators import marts
+from wardlens.operators import changes, marts
 from wardlens.operators.frames import as_doubles
 from wardlens.sources import stored_marts
 from wardlens.sources.claim_store import ClaimStore
@@ -15,6 +15,11 @@ from wardlens.sources.tables import Source, read_tables
 from wardlens.sources.workspace import output_folder
 
 
+def preview_feed_restatements(spark: SparkSession, source: Source) -> DataFrame:
+    """Before a feed is merged: which months it would restate, and by how much. Writes nothing."""
+    return as_doubles(changes.restatements(*read_tables(spark, source, "claims", "claim_feed")))
+
+
 def merge_claim_feed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Upsert new, corrected and voided claims into the stored claims, and return the table."""
     claims, feed = read_tables(spark, source, "claims", "claim_feed")

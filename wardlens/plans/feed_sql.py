@@ -1,6 +1,6 @@
 """The claims and marts after the change feed is applied, rebuilt from scratch in DuckDB SQL."""
 
-from wardlens.plans.marts_sql import MEMBER_ROLLUP, UTILIZATION_MONTHLY
+from wardlens.plans.marts_sql import MEMBER_ROLLUP, UTILIZATION_MONTHLY, two_places
 
 _MERGE = """
 WITH added AS (
@@ -29,3 +29,24 @@ REFRESHED_MEMBER_ROLLUP = f"""
 SELECT *, (member_id IN (SELECT member_id FROM changed)) IS TRUE AS touched
 FROM (WITH claims AS (FROM merged) {MEMBER_ROLLUP})
 """
+
+FEED_RESTATEMENTS = f"""
+{_MERGE},
+months AS (
+    SELECT strftime(service_date, '%Y-%m') AS service_month,
+           count(*) FILTER (side = 'changed') AS changes,
+           count(*) FILTER (side = 'added') AS rows_added,
+           coalesce(sum(paid_amount) FILTER (side = 'before'), 0) AS earlier,
+           coalesce(sum(paid_amount) FILTER (side = 'after'), 0) AS later
+    FROM (
+        SELECT 'before' AS side, * FROM claims UNION ALL SELECT 'after', * FROM merged
+        UNION ALL SELECT 'changed', * FROM changed UNION ALL SELECT 'added', * FROM added
+    )
+    GROUP BY 1
+)
+SELECT service_month, changes - rows_added AS rows_removed, rows_added,
+       earlier::DOUBLE AS paid_before, later::DOUBLE AS paid_after,
+       if(earlier > 0, {two_places("100 * (later - earlier)", "earlier")}, NULL) AS paid_change_pct
+FROM months
+WHERE changes > 0
+"""

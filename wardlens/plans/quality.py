@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import ValidationFailed
-from wardlens.operators import profiling, quarantine
+from wardlens.operators import profiling, quarantine, stays
 from wardlens.operators.frames import small_table, union
 from wardlens.operators.validation import ValidationReport, validate
 from wardlens.schema import PRIMARY_KEYS
@@ -65,7 +65,7 @@ def provider_data_quality(spark: SparkSession, source: Source) -> DataFrame:
 
 def readmission_flag_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The reported 30-day readmission label against the dates of the member's later claims."""
-    return profiling.readmission_flag_audit(read_table(spark, source, "claims"))
+    return stays.readmission_flag_audit(read_table(spark, source, "claims"))
 
 
 def file_report(

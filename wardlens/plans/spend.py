@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators import estimates, spend
+from wardlens.operators import estimates, spend, stays
 from wardlens.operators.frames import as_doubles
-from wardlens.sources.tables import Source, read_table
+from wardlens.sources.tables import Source, read_table, read_tables
 
 
 def procedure_cost_drivers(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,6 +22,18 @@ def high_cost_members(spark: SparkSession, source: Source, *, percent: int = 1)
     return as_doubles(spend.high_cost_members(read_table(spark, source, "claims"), percent))
 
 
+def cost_per_member_month(spark: SparkSession, source: Source) -> DataFrame:
+    """Each plan's monthly spend and claims per enrolled member, claimant or not."""
+    return as_doubles(spend.cost_per_member_month(*read_tables(spark, source, "members", "claims")))
+
+
+def care_episodes(
+    spark: SparkSession, source: Source, *, max_stay_days: int = stays.MAX_STAY_DAYS
+) -> DataFrame:
+    """Each member's episodes of continuous care, with their cost and the gap to the next one."""
+    return as_doubles(stays.care_episodes(read_table(spark, source, "claims"), max_stay_days))
+
+
 def approx_unique_members(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct members by month, by diagnosis group, by both and overall."""
     return estimates.approx_unique_members(read_table(spark, source, "claims"))

@@ -50,3 +50,49 @@ FROM (
 WINDOW costliest AS (ORDER BY paid DESC, member_id)
 QUALIFY place <= ceil(count(*) OVER () / 100)
 """
+
+COST_PER_MEMBER_MONTH = f"""
+WITH cover AS (
+    SELECT member_id, plan_type, date_trunc('month', enrollment_date) AS since
+    FROM members
+    WHERE member_id IS NOT NULL AND plan_type IS NOT NULL AND enrollment_date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY enrollment_date, plan_type) = 1
+),
+months AS (
+    SELECT plan_type, date_trunc('month', service_date) AS began,
+           count(claim_id) AS claim_count, coalesce(sum(paid_amount), 0) AS paid
+    FROM claims JOIN cover USING (member_id)
+    WHERE service_date >= since
+    GROUP BY 1, 2
+)
+SELECT plan_type, strftime(began, '%Y-%m') AS service_month, count(*) AS enrolled_members,
+       claim_count, paid::DOUBLE AS total_paid,
+       {two_places("paid", "count(*)")} AS paid_per_member,
+       {two_places("1000 * claim_count", "count(*)")} AS claims_per_thousand
+FROM months JOIN cover USING (plan_type)
+WHERE since <= began
+GROUP BY plan_type, began, claim_count, paid
+"""
+
+CARE_EPISODES = """
+WITH stays AS (
+    FROM claims WHERE member_id IS NOT NULL AND discharge_date - service_date BETWEEN 0 AND 365
+),
+starts AS (
+    SELECT DISTINCT member_id, service_date AS start_date
+    FROM stays own
+    WHERE NOT EXISTS (
+        FROM stays other
+        WHERE other.member_id = own.member_id
+          AND other.service_date < own.service_date AND other.discharge_date >= own.service_date
+    )
+)
+SELECT stays.member_id, (row_number() OVER timeline)::INT AS episode_no, start_date,
+       max(discharge_date) AS end_date, count(*) AS claim_rows,
+       coalesce(sum(paid_amount), 0)::DOUBLE AS total_paid,
+       (lead(start_date) OVER timeline - end_date)::INT AS days_to_next,
+       coalesce(days_to_next <= 30, false) AS readmitted
+FROM stays ASOF JOIN starts ON stays.member_id = starts.member_id AND service_date >= start_date
+GROUP BY stays.member_id, start_date
+WINDOW timeline AS (PARTITION BY stays.member_id ORDER BY start_date)
+"""

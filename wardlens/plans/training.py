@@ -106,6 +106,15 @@ def train_readmission_model(
     return small_table(spark, [list(metrics.values())], _METRIC_COLUMNS)
 
 
+def compare_retrained_model(
+    spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Whether retraining pays: a fresh model against the released one, on the same held-out rows."""
+    released = RiskModel.load(spark, source)
+    run = experiments.train_and_test(_labelled_rows(spark, source), seed)
+    return experiments.compare_models(run.test_rows, {"released": released, "retrained": run.model})
+
+
 def cross_validate_penalty(
     spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED, folds: int = 5
 ) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.functions.columns import named
-from wardlens.functions.csv_text import read_as, unless_missing
+from wardlens.functions.columns import identifier, named
+from wardlens.functions.csv_text import inferred_type, read_as, type_evidence, unless_missing
 from wardlens.operators.joins import lookup_join, with_known_size
 from wardlens.operators.ranking import running_totals
 from wardlens.sources.files import MARK_SUCCESS
@@ -72,6 +72,15 @@ def typed(cells: DataFrame, schema: StructType) -> DataFrame:
     return cells.select(*named(**values))
 
 
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files without a declared schema. Columns of numbers are typed; dates stay text."""
+    stored = read_cells(spark, path)
+    cells = {name: unless_missing(identifier(name)) for name in stored.columns}
+    rules = (inferred_type("count(*)", **type_evidence(cell)) for cell in cells.values())
+    kinds = dict(zip(cells, stored.selectExpr(*rules).first(), strict=True))
+    return stored.select(*named(**{name: f"cast({cells[name]} AS {kinds[name]})" for name in cells}))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as rows of `file_name`, `line_no` (from 1) and `line_text`.
 

@@ -15,13 +15,15 @@ from pyspark.sql.types import BooleanType, StructType
 
 from wardlens.errors import MissingInput
 from wardlens.operators.frames import cast_to, union
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import estimated_bytes, lookup_join
 from wardlens.schema import BIGINT, struct
 from wardlens.sources import files
 from wardlens.sources.tables import write_table
 
-# After this many patches, the table is written out as a new snapshot to keep reads cheap.
-MAX_PATCHES = 16
+# Patches are folded into a new snapshot once they are this many and this large beside the old one.
+# A trickle of small changes therefore never causes a large table to be rewritten.
+PATCHES_TO_COMPACT = 16
+SHARE_TO_COMPACT = 0.2
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ class VersionedTable:
         if also_remove is not None:
             parts.append(also_remove.selectExpr(self.key, "true AS is_marker"))
         write_table(union(parts), self._path("patches", version))
-        if len(self._parts(version)[1]) >= MAX_PATCHES:
+        if self._worth_compacting():
             self.compact()
 
     def compact(self) -> None:
@@ -86,6 +88,13 @@ class VersionedTable:
         if patches:
             self._write_snapshot(self.read(patches[-1]), patches[-1])
 
+    def _worth_compacting(self) -> bool:
+        snapshot, patches = self._parts(None)
+        if len(patches) < PATCHES_TO_COMPACT:
+            return False
+        patched = estimated_bytes(self._without_markers(self._patches(patches)))
+        return patched >= SHARE_TO_COMPACT * estimated_bytes(self._snapshot(snapshot))
+
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/{kind}/version={version}"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
-from wardlens.functions.columns import literal
+from wardlens.functions.columns import identifier, literal
 from wardlens.schema import MAX_LENGTHS, PRIMARY_KEYS, TABLES
 
 
@@ -11,8 +11,7 @@ class Warehouse:
     """A catalog database whose tables are stored under `folder`."""
 
     def __init__(self, spark: SparkSession, database: str, folder: str):
-        self.spark, self.folder = spark, folder
-        self.database = "`" + database.replace("`", "``") + "`"
+        self.spark, self.database, self.folder = spark, identifier(database), folder
 
     def declare(self) -> None:
         """Create the database and both tables where they are absent."""

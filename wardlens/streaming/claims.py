@@ -8,7 +8,7 @@ from wardlens.functions.columns import named
 from wardlens.functions.dates import month_label
 from wardlens.model.features import claim_features
 from wardlens.model.risk_model import RiskModel, prediction
-from wardlens.operators.changes import first_deliveries
+from wardlens.operators.changes import IS_LIVE
 from wardlens.operators.frames import union
 from wardlens.operators.marts import MONTHLY_MEASURES, UTILIZATION_MONTHLY
 from wardlens.operators.quarantine import IS_ACCEPTED, check_changes
@@ -16,6 +16,7 @@ from wardlens.schema import BIGINT, CLAIM_FEED, PREDICTION, TEXT, struct
 from wardlens.sources.claim_store import ClaimStore
 from wardlens.sources.versioned_table import VersionedTable
 from wardlens.sources.workspace import cached
+from wardlens.streaming.repeats import first_of_each
 from wardlens.streaming.sinks import append_batches, maintain, read_appended, start
 
 _CHANGE_KEYS = struct(feed_id=BIGINT, claim_id=TEXT, member_id=TEXT)
@@ -42,7 +43,7 @@ def validate_feed(
             }
             append_batches(tables, folder, batch_no)
 
-    return start(first_deliveries(feed), write_batch, f"{folder}/validation_progress", every)
+    return start(_first_deliveries(feed), write_batch, f"{folder}/validation_progress", every)
 
 
 def accepted_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +67,7 @@ def score_feed(
             published = scored.select(*_CHANGE_KEYS.names, *named(**prediction()))
             append_batches({"scored_changes": published}, folder, batch_no)
 
-    return start(first_deliveries(feed), write_batch, f"{folder}/scored_changes_progress", every)
+    return start(_first_deliveries(feed), write_batch, f"{folder}/scored_changes_progress", every)
 
 
 def scored_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +88,13 @@ def track_utilization(claims: DataFrame, folder: str, every: str | None = None)
     that holds only the id, and counting those rows gives the exact number of members.
     """
     dated = claims.select("*", *named(service_month=month_label("service_date")))
-    newcomers = dated.select("service_month", "member_id").dropDuplicates()
+    visit = ["service_month", "member_id"]
+    newcomers = first_of_each(dated.select(*visit), visit)
     measures = named(**MONTHLY_MEASURES, unique_members="count(member_id)")
     months = union([dated.drop("member_id"), newcomers]).groupBy("service_month").agg(*measures)
     return maintain(monthly_mart(claims.sparkSession, folder), months, every)
+
+
+def _first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each submission and correction once, however often it is delivered. Voids are skipped."""
+    return first_of_each(feed.where(IS_LIVE), ["feed_id"])

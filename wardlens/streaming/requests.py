@@ -13,6 +13,7 @@ from wardlens.operators.requests import assess_requests, rejected_input, scored_
 from wardlens.schema import BIGINT, DOUBLE, INT, PREDICTION, TEXT, TIMESTAMP, struct
 from wardlens.sources.versioned_table import VersionedTable
 from wardlens.sources.workspace import cached
+from wardlens.streaming.repeats import first_of_each
 from wardlens.streaming.sinks import append_batches, maintain, read_appended, start
 
 _RECORD_KEY = struct(request_id=BIGINT, record_no=INT)
@@ -83,5 +84,5 @@ def track_hourly_risk(
         **{name: f"coalesce(sum({name}), 0)" for name in _HOURLY_COUNTS},
         mean_probability=f"try_divide(sum(risk), sum({scored}))",
     )
-    hours = counted.dropDuplicates(["request_id"]).groupBy("hour_start").agg(*measures)
+    hours = first_of_each(counted, ["request_id"]).groupBy("hour_start").agg(*measures)
     return maintain(hourly_table(requests.sparkSession, folder), hours, every)
