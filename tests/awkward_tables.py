@@ -20,8 +20,8 @@ from tests.support import (
 from wardlens.schema import CATEGORIES, CLAIMS, FEATURES, MEMBERS, NUMERIC_FEATURES
 
 HOT_MEMBER = "M7"
-ODD_TEXT = ["", " ", "gold", " Gold", "Gold ", "O'Neil, \"Jr\"", "a\\b", "${x}", "a=b", "é😀"]
-ODD_TEXT += ["￿", "x" * 130]
+ODD_TEXT = ["", " ", "gold", " Gold", "Gold\xa0", "O'Neil, \"Jr\"", "a\\b", "${x}", "a=b", "é😀"]
+ODD_TEXT += ["\uffff", "x" * 130]
 ODD_CELLS = ["NA", "", "null", "3.0", " 4 ", "+2", "3.5", "1e3", "$9", "1,5", "2025-02-30", ".5"]
 ODD_CELLS += ["2025-1-2", "99999999999", "0.12345", "-0.0005", "9.99995", "na"]
 
@@ -133,7 +133,7 @@ def _model(rng):
     terms = [(name, 2.0, 5.0, rng.uniform(-0.3, 0.4)) for name in NUMERIC_FEATURES[1:6]]
     terms += [("intercept", 0.5, 2.0, -0.4), ("age", 55.0, 17.0, 0.3), ("unused", 0.0, 1.0, 9.0)]
     terms += [("paid_amount", 4000.0, 3000.0, 0.2), ("followup_within_7d", 0.5, 0.0, -0.6)]
-    terms += [(f"plan_type={value}", 0.25, 0.5, rng.uniform(-1, 1)) for value in ["Gold", *ODD_TEXT]]
+    terms += [(f"plan_type={plan}", 0.25, 0.5, rng.uniform(-1, 1)) for plan in ["Gold", *ODD_TEXT]]
     terms += [("admission_type=Urgent", 0.0, 1.0, 0.5), ("region=West", 0.0, 1.0, 3.0)]
     return [dict(zip(("term", "center", "spread", "weight"), term)) for term in terms]
 

@@ -8,6 +8,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     bag,
@@ -120,7 +121,7 @@ def test_raw_files_are_numbered_across_blocks(spark, tmp_path):
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         found = csv_files.read_lines(spark, str(tmp_path))
-    found = found.selectExpr("substring_index(file_name, '/', -1) file_name", "line_no", "line_text")
+    found = found.withColumn("file_name", F.substring_index("file_name", "/", -1))
     expected = [line for name, lines in contents.items() for line in file_lines(name, lines)]
     assert dicts(found.orderBy("file_name", "line_no")) == expected
 
@@ -132,7 +133,8 @@ def test_raw_files_ingest_like_their_line_table(spark, tiny_tables, tmp_path):
     for name, own in itertools.groupby(lines, key=lambda line: line.file_name):
         (folder / name).write_text("".join(f"{line.line_text}\n" for line in own), encoding="utf-8")
     from_files = deliveries.ingest_claim_files(spark, str(tmp_path)).drop("file_name")
-    assert bag(from_files) == bag(deliveries.ingest_claim_files(spark, tiny_tables).drop("file_name"))
+    from_table = deliveries.ingest_claim_files(spark, tiny_tables).drop("file_name")
+    assert bag(from_files) == bag(from_table)
 
 
 def test_a_csv_file_serves_as_a_table(spark, tmp_path):

@@ -35,7 +35,8 @@ def test_large_estimates_are_close_and_unmoved_by_repeats(spark):
     )
     found = estimates.approx_unique_members(claims).drop("claim_rows")
     for row in found.collect():
-        assert row.unique_members == pytest.approx(100_000 if row.diagnosis_group else 150_000, 0.05)
+        exact = 100_000 if row.diagnosis_group else 150_000
+        assert row.unique_members == pytest.approx(exact, rel=0.05)
     repeated = claims.union(claims.repartition(3)).coalesce(1)
     assert bag(estimates.approx_unique_members(repeated).drop("claim_rows")) == bag(found)
 

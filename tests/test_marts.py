@@ -72,7 +72,8 @@ def test_published_marts_keep_values_and_order(spark, awkward_tables, tiny_table
     publish_marts(*read_tables(spark, tiny_tables, "members", "claims"), str(tmp_path))
     members, claims = read_tables(spark, awkward_tables, "members", "claims")
     publish_marts(members, claims, str(tmp_path))
-    built, published = all_marts(claims, member_rollup(members, claims)), read_marts(spark, tmp_path)
+    built = all_marts(claims, member_rollup(members, claims))
+    published = read_marts(spark, str(tmp_path))
     for mart in MARTS:
         expected = mart.arrange(built[mart.name])
         assert bag(published[mart.name]) == bag(expected)

@@ -54,7 +54,7 @@ TRICKY_PAYLOADS = [
     '{},"\\u0065nd"]',
     "{} // note",
     " \n{}\t",
-    "﻿{}",
+    "\ufeff{}",
     "{age:1}",
     '"{}"',
     "null",
@@ -113,7 +113,8 @@ def test_rules_name_the_fields_at_fault(spark, tmp_path):
         (features(age="18", followup_within_7d=True, risk_score_baseline=1), []),
         (features(age=68.5), ["age"]),
         (features(length_of_stay=0, plan_type="gold"), ["length_of_stay", "plan_type"]),
-        (features(paid_amount=-0.01, followup_within_7d=0.5), ["paid_amount", "followup_within_7d"]),
+        (features(paid_amount=-0.01), ["paid_amount"]),
+        (features(followup_within_7d=0.5), ["followup_within_7d"]),
         ({}, list(FEATURES)),
     ]
     log = [request(number, body) for number, (body, _) in enumerate(cases)]
@@ -136,8 +137,8 @@ def service_log(spark, tmp_path):
 
 
 def json_lines(folder):
-    rows = [json.loads(line) for part in part_files(folder) for line in part.read_text().splitlines()]
-    return {row.pop("request_id"): row for row in rows}
+    lines = [line for part in part_files(folder) for line in part.read_text().splitlines()]
+    return {row.pop("request_id"): row for row in map(json.loads, lines)}
 
 
 def test_requests_are_answered_or_refused_as_a_whole(spark, service_log, tmp_path):

@@ -88,7 +88,8 @@ def test_a_score_on_a_threshold_is_flagged_there(spark):
 def test_tied_effects_follow_the_feature_order(spark, tmp_path):
     claims = [claim("C1", length_of_stay=1), claim("C2", length_of_stay=3)] * 7
     source = write_source(tmp_path, members=[member()], claims=claims)
-    RiskModel([Term("length_of_stay", 0.0, 1.0, 0.5), Term("age", 3.0, 7.0, 0.1)]).save(spark, source)
+    model = RiskModel([Term("length_of_stay", 0.0, 1.0, 0.5), Term("age", 3.0, 7.0, 0.1)])
+    model.save(spark, source)
     found = {row[0]: row[3:] for row in scoring.explain_claim_scores(spark, source).collect()}
     assert found == {
         "C1": (["age", "chronic_conditions_count", "risk_score_baseline"], [0, 0, 0]),

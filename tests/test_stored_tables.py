@@ -69,12 +69,18 @@ def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
 def test_the_last_change_wins_in_any_batch_order(spark, tmp_path, order):
-    batches = [
-        [change(1, 1, "submit", "new"), change(2, 1, "correct", "voided"), change(3, 0, "void", None)],
-        [change(4, 2, "void", "voided"), change(5, 2, "void", "revived"), change(6, 2, "void", "?")],
-        [change(7, 2, "submit", "revived", member_id="M7"), change(0, 3, "x", "new", member_id="M0")],
+    changes = [
+        change(1, 1, "submit", "new"),
+        change(2, 1, "correct", "voided"),
+        change(3, 0, "void", None),
+        change(4, 2, "void", "voided"),
+        change(5, 2, "void", "revived"),
+        change(6, 2, "void", "unknown"),
+        change(7, 2, "submit", "revived", member_id="M7"),
+        change(0, 3, "other", "new", member_id="M0"),
     ]
-    claims = [claim("voided"), claim("revived"), claim("revived"), claim(None), *[claim("kept")] * 2]
+    batches = [changes[:3], changes[3:6], changes[6:]]
+    claims = [claim(name) for name in ("voided", "revived", "revived", None, "kept", "kept")]
     store = ClaimStore(spark, str(tmp_path)).start_from(frame(spark, "claims", claims))
     for number in order:
         store.apply(frame(spark, "claim_feed", batches[number]))

@@ -151,7 +151,8 @@ def test_the_loaded_model_scores_as_the_exact_minimiser(spark, tiny_tables, tmp_
 
 
 def test_released_and_retrained_model_meet_the_same_rows(spark, tiny_tables):
-    found = {row.model: row for row in training.compare_retrained_model(spark, tiny_tables).collect()}
+    compared = training.compare_retrained_model(spark, tiny_tables)
+    found = {row.model: row for row in compared.collect()}
     rows = training.stratified_split(spark, tiny_tables).toPandas()
     test = rows[rows.split_name == "test"]
     models = {
@@ -189,7 +190,8 @@ def test_backtest_equals_separate_fits(spark, awkward_tables):
         if min((earlier[LABEL] == 0).sum(), earlier[LABEL].sum()) >= 100:
             scores = brute_force.probabilities(own, brute_force.best_terms(earlier))
             area = pytest.approx(brute_force.roc_auc(scores, own[LABEL]), abs=1e-4)
-            expected.append((quarter, len(earlier), len(own), pytest.approx(own[LABEL].mean()), area))
+            prevalence = pytest.approx(own[LABEL].mean())
+            expected.append((quarter, len(earlier), len(own), prevalence, area))
     assert len(expected) > 2
     assert sorted(training.quarterly_retrain_backtest(spark, awkward_tables).collect()) == expected
 

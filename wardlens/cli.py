@@ -72,7 +72,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True)
     else:
         kind = parameter.annotation if parameter.annotation in (int, float) else str
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        hint = None if parameter.default is None else f"default: {parameter.default}"
+        command.add_argument(flag, type=kind, default=parameter.default, help=hint)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

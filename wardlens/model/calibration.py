@@ -30,8 +30,8 @@ def recalibrate(scored: DataFrame) -> DataFrame:
         "max(if(y = 0, z, NULL)) > min(if(y = 1, z, NULL)) "
         "AND max(if(y = 1, z, NULL)) > min(if(y = 0, z, NULL))"
     )
-    summary = named(rows="count(*)", rate="avg(y)", middle="avg(z)", overlap=overlap, **_fit_of("z"))
-    before = points.agg(*summary).first()
+    summary = named(rows="count(*)", rate="avg(y)", middle="avg(z)", overlap=overlap)
+    before = points.agg(*summary, *named(**_fit_of("z"))).first()
     intercept = slope = mean = brier = None
     if before.overlap:
         # MLlib's solver stops near 1e-8, short of making the mean equal the observed rate.

@@ -78,7 +78,8 @@ def _merge_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFra
     and each range's positives against the negatives of all lower ranges.
     """
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    lower = f"sum(negatives) OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - negatives"
+    upward = f"{partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    lower = f"sum(negatives) OVER ({upward}) - negatives"
     counts = [name for name in ranges.columns if name not in (*keys, order)]
     sums = {name: f"coalesce(sum({name}), 0)" for name in counts}
     sums["ordered_pairs"] = "sum(ordered_pairs + double(positives) * lower)"

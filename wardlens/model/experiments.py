@@ -144,7 +144,7 @@ def _score_by_key(
         (
             *key,
             model.base - sum(term.slope * term.center for term in model.numeric.values()),
-            *(model.numeric[name].slope for name in NUMERIC_FEATURES),
+            *(model.slope(name) for name in NUMERIC_FEATURES),
             *(model.categorical[name] for name in CATEGORICAL_FEATURES),
         )
         for key, model in models.items()

@@ -1,4 +1,9 @@
-"""The rows that the model learns from and scores: claims with their members' features."""
+"""The rows that the model learns from and scores: claims with their members' features.
+
+Each claim is paired with every members row of its id, and the pair is kept if all 13 features are
+present. Nothing else is cleaned: repeated rows stay and ranges go unchecked. `keep` names further
+columns of either table to carry along.
+"""
 
 from collections.abc import Sequence
 
@@ -6,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from wardlens.errors import MissingColumns
 from wardlens.functions.columns import none_null
+from wardlens.functions.measures import sigmoid
+from wardlens.model.risk_model import RiskModel
 from wardlens.operators.frames import as_doubles
 from wardlens.operators.joins import lookup_join
 from wardlens.schema import CLAIM_FEATURES, FEATURES, LABEL, MEMBER_FEATURES, MEMBERS
@@ -14,32 +21,57 @@ HAS_BINARY_LABEL = f"{LABEL} IN (0, 1)"
 
 
 def claim_features(members: DataFrame, claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each claim paired with every members row of its id, where all 13 features are present.
+    """The `member_id` and the features of each complete pair."""
+    return _complete_pairs(members, claims, [*keep, *FEATURES])
+
 
-    Returns `member_id`, the features and the columns of either table named in `keep`. Nothing else
-    is cleaned: repeated rows stay and ranges go unchecked.
+def scored_claims(
+    members: DataFrame, claims: DataFrame, model: RiskModel, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The `member_id`, `log_odds` and unrounded `probability` of each complete pair.
+
+    Each table's features are reduced to one number before the join, so they are never shuffled.
     """
-    wanted = [name for name in dict.fromkeys([*keep, *FEATURES]) if name != "member_id"]
-    of_member = ["member_id", *(name for name in wanted if name in MEMBERS.names)]
-    of_claim = ["member_id", *(name for name in wanted if name not in MEMBERS.names)]
-    missing = [name for name in of_member if name not in members.columns]
-    missing += [name for name in of_claim if name not in claims.columns]
-    if missing:
-        raise MissingColumns(missing)
-    return lookup_join(
-        claims.selectExpr(*of_claim).where(none_null(CLAIM_FEATURES)),
-        members.selectExpr(*of_member).where(none_null(MEMBER_FEATURES)),
-        ["member_id"],
+    pairs = _complete_pairs(
+        members,
+        claims,
+        keep,
+        from_member=[f"{model.member_part()} AS member_part"],
+        from_claim=[f"{model.claim_part()} AS claim_part"],
+    )
+    summed = pairs.selectExpr(
+        "* EXCEPT (member_part, claim_part)", "member_part + claim_part AS log_odds"
     )
+    return summed.selectExpr("*", f"{sigmoid('log_odds')} AS probability")
 
 
 def training_frame(members: DataFrame, claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The claim id, the features and the label of each complete claim, with decimals as doubles."""
-    columns = ["claim_id", *FEATURES, LABEL, *keep]
-    pairs = claim_features(members, claims, columns).where(f"{LABEL} IS NOT NULL")
-    return as_doubles(pairs.selectExpr(*columns))
+    """The claim id, the features and the label of each labelled pair, with decimals as doubles."""
+    pairs = claim_features(members, claims, ["claim_id", LABEL, *keep])
+    labelled = pairs.where(f"{LABEL} IS NOT NULL")
+    return as_doubles(labelled.selectExpr("claim_id", *FEATURES, LABEL, *keep))
 
 
 def labelled_rows(members: DataFrame, claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of the training frame whose label is 0 or 1."""
     return training_frame(members, claims, keep).where(HAS_BINARY_LABEL)
+
+
+def _complete_pairs(
+    members: DataFrame,
+    claims: DataFrame,
+    columns: Sequence[str],
+    from_member: Sequence[str] = (),
+    from_claim: Sequence[str] = (),
+) -> DataFrame:
+    of_member = ["member_id", *(name for name in columns if name in MEMBERS.names)]
+    of_claim = ["member_id", *(name for name in columns if name not in MEMBERS.names)]
+    missing = [name for name in (*of_member, *MEMBER_FEATURES) if name not in members.columns]
+    missing += [name for name in (*of_claim, *CLAIM_FEATURES) if name not in claims.columns]
+    if missing:
+        raise MissingColumns(list(dict.fromkeys(missing)))
+    return lookup_join(
+        claims.where(none_null(CLAIM_FEATURES)).selectExpr(*from_claim, *of_claim),
+        members.where(none_null(MEMBER_FEATURES)).selectExpr(*from_member, *of_member),
+        ["member_id"],
+    )

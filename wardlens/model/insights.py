@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.errors import InvalidSetting
 from wardlens.functions.bands import HIGH_RISK, RISK_BUCKETS, age_band, chronic_band, risk_bucket
 from wardlens.functions.columns import literal, literals, named, record
-from wardlens.functions.measures import total
+from wardlens.functions.measures import sigmoid, total
 from wardlens.model.risk_model import RiskModel, prediction
 from wardlens.operators.frames import split_generated_code
 from wardlens.operators.marts import COHORT_KEYS, MIN_PROVIDER_CLAIMS
@@ -39,7 +39,8 @@ def explain_scores(rows: DataFrame, model: RiskModel, top: int = 3) -> DataFrame
     ranked = split_generated_code(ranked).selectExpr("*", "sort_array(negated) AS ranked")
     for place in range(top):
         # After a tie, the search for the feature goes on behind the one just found.
-        skip = f"if(ranked[{place}] = ranked[{place - 1}], feature_{place - 1}, 0)" if place else "0"
+        tied = f"ranked[{place}] = ranked[{place - 1}]"
+        skip = f"if({tied}, feature_{place - 1}, 0)" if place else "0"
         found = f"array_position(slice(negated, {skip} + 1, {len(FEATURES)}), ranked[{place}])"
         ranked = ranked.selectExpr("*", f"int({skip} + {found}) AS feature_{place}")
     names = (f"element_at(array({literals(FEATURES)}), feature_{place})" for place in range(top))
@@ -130,22 +131,19 @@ def cohort_risk_mix(scored: DataFrame) -> DataFrame:
     )
 
 
-def followup_opportunity(rows: DataFrame, model: RiskModel) -> DataFrame:
+def followup_opportunity(scored: DataFrame, model: RiskModel) -> DataFrame:
     """Stays without a follow-up, scored as they are and as if they had had one.
 
     The difference is the model's association, not a proven effect.
     """
-    both = rows.where("followup_within_7d = 0").select(
-        "diagnosis_group",
-        "admission_type",
-        *named(actual=model.probability(), followed=model.probability({"followup_within_7d": "1"})),
-    )
+    followed = sigmoid(f"log_odds + {literal(model.slope('followup_within_7d'))}")
+    both = scored.where("followup_within_7d = 0").select("*", *named(followed=followed))
     return both.groupBy("diagnosis_group", "admission_type").agg(
         *named(
             claim_rows="count(*)",
-            mean_probability="avg(actual)",
+            mean_probability="avg(probability)",
             mean_probability_with_followup="avg(followed)",
-            high_claims=f"count_if(actual >= {literal(HIGH_RISK)})",
+            high_claims=f"count_if(probability >= {literal(HIGH_RISK)})",
             high_claims_with_followup=f"count_if(followed >= {literal(HIGH_RISK)})",
         )
     )

@@ -6,6 +6,7 @@ NumPy and Arrow, so the executors don't need this package installed.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from itertools import islice
 from typing import NamedTuple
@@ -54,12 +55,17 @@ def pack(encoded: DataFrame) -> DataFrame:
 def derivatives(
     blocks: DataFrame, partitions: int, leading: int, candidates: Mapping[int, Candidate]
 ) -> dict[int, Derivatives]:
-    """Each candidate's unpenalised loss, gradient and Hessian. `leading` counts the dense terms."""
+    """Each candidate's unpenalised loss, gradient and Hessian.
+
+    `partitions` counts those that hold blocks, and `leading` the terms that aren't indicators.
+    """
     models = {number: tuple(candidate) for number, candidate in candidates.items()}
     width = len(next(iter(candidates.values())).weights)
 
-    def add_block(sums: np.ndarray, block: np.ndarray, weights: np.ndarray, by_label: tuple) -> None:
-        label, values, positions = block[0], block[1 : leading + 1], block[leading + 1 :].astype(int)
+    def add(sums: np.ndarray, block: np.ndarray, weights: np.ndarray, by_label: tuple) -> None:
+        """Add a block to `sums`: the loss, then the gradient, then the Hessian's upper half."""
+        label, values = block[0], block[1 : leading + 1]
+        positions = block[leading + 1 :].astype(int)
         gradient, upper = sums[1 : width + 1], sums[width + 1 :].reshape(width, width)
         row_weight = np.where(label == 1, by_label[1], by_label[0])
         log_odds = weights[:leading] @ values + weights[positions].sum(axis=0)
@@ -82,12 +88,12 @@ def derivatives(
             yield pa.record_batch({"model": [number], "sums": [sums.tobytes()]})
 
     def sum_blocks(batches: Batches) -> Batches:
-        totals = {number: np.zeros(1 + width + width * width) for number in models}
+        totals = defaultdict(lambda: np.zeros(1 + width + width * width))
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = np.frombuffer(row["block"]).reshape(-1, row["size"])
             for number, (weights, segments, by_label) in models.items():
                 if row["segment"] in segments:
-                    add_block(totals[number], block, weights, by_label)
+                    add(totals[number], block, weights, by_label)
         return emit(totals)
 
     def merge(batches: Batches) -> dict[int, np.ndarray]:

@@ -21,7 +21,9 @@ class Derivatives(NamedTuple):
 Evaluate = Callable[[Mapping[int, np.ndarray]], Mapping[int, Derivatives]]
 
 
-def minimise(evaluate: Evaluate, starts: Sequence[np.ndarray], tolerance: float) -> list[np.ndarray]:
+def minimise(
+    evaluate: Evaluate, starts: Sequence[np.ndarray], tolerance: float
+) -> list[np.ndarray]:
     """Minimise one objective per start. `evaluate` gets the unfinished ones together, by number.
 
     An objective is finished, after a last step, once that step promises to lower it by less than

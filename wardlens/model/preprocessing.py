@@ -95,7 +95,7 @@ def pool_moments(segments: Sequence[Row]) -> tuple[Scaling, ClassBalance]:
 
 
 def count_categories(rows: DataFrame) -> DataFrame:
-    """Per categorical `feature` (and its `feature_no`) and non-null `value`: the `count` of rows."""
+    """The `count` of rows per categorical `feature`, its `feature_no`, and non-null `value`."""
     cells = ", ".join(
         record(feature_no=str(number), feature=literal(name), value=name)
         for number, name in enumerate(CATEGORICAL_FEATURES)

@@ -10,7 +10,7 @@ which works on batches and streams and needs neither a join nor Python on the ex
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,14 @@ from wardlens.functions.bands import risk_bucket
 from wardlens.functions.columns import literal, lookup, named
 from wardlens.functions.measures import sigmoid
 from wardlens.operators.frames import require_columns, small_table
-from wardlens.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, RISK_MODEL
+from wardlens.schema import (
+    CATEGORICAL_FEATURES,
+    CLAIM_FEATURES,
+    FEATURES,
+    MEMBER_FEATURES,
+    NUMERIC_FEATURES,
+    RISK_MODEL,
+)
 from wardlens.sources.tables import Source, read_table, write_table
 
 MODEL_VERSION = "1.0.0"
@@ -94,9 +101,16 @@ class RiskModel:
         """The terms as rows of term, center, spread and weight."""
         return small_table(spark, self.terms, RISK_MODEL)
 
-    def contribution(self, feature: str, value: str | None = None) -> str:
-        """An expression for what the feature adds to `base`. `value` defaults to its column."""
-        value = value or feature
+    def slope(self, feature: str) -> float:
+        """What one more unit of a numeric feature adds to the log-odds."""
+        return self.numeric[feature].slope if feature in self.numeric else 0.0
+
+    def contribution(self, feature: str, prefix: str = "") -> str:
+        """An expression for what the feature adds to `base`.
+
+        Features are read from columns, or with a prefix such as "record." from a struct's fields.
+        """
+        value = prefix + feature
         if feature in self.categorical:
             return lookup(self.categorical[feature], value, 0.0)
         if feature not in self.numeric:
@@ -104,14 +118,22 @@ class RiskModel:
         term = self.numeric[feature]
         return f"{literal(term.slope)} * (double({value}) - {literal(term.center)})"
 
-    def log_odds(self, inputs: Mapping[str, str] | None = None) -> str:
-        """An expression for the log-odds. `inputs` replaces features' columns by expressions."""
-        parts = [self.contribution(name, (inputs or {}).get(name)) for name in FEATURES]
+    def member_part(self, prefix: str = "") -> str:
+        """An expression for `base` plus the contributions of the member's features."""
+        parts = (self.contribution(name, prefix) for name in MEMBER_FEATURES)
         return f"({' + '.join([literal(self.base), *parts])})"
 
-    def probability(self, inputs: Mapping[str, str] | None = None) -> str:
+    def claim_part(self, prefix: str = "") -> str:
+        """An expression for the contributions of the claim's own features."""
+        return f"({' + '.join(self.contribution(name, prefix) for name in CLAIM_FEATURES)})"
+
+    def log_odds(self, prefix: str = "") -> str:
+        """An expression for the log-odds of readmission."""
+        return f"({self.member_part(prefix)} + {self.claim_part(prefix)})"
+
+    def probability(self, prefix: str = "") -> str:
         """An expression for the unrounded probability of readmission."""
-        return sigmoid(self.log_odds(inputs))
+        return sigmoid(self.log_odds(prefix))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded `probability` to rows that hold the 13 features."""

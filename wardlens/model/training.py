@@ -116,8 +116,8 @@ def _solve_by_newton(
         width += len(values)
     encoded = rows.select("segment", LABEL, *named(intercept="1D", **common.scaled()), *positions)
     at_once, solutions = MAX_HESSIAN_ENTRIES // width**2, []
-    partitions = rows.rdd.getNumPartitions()
     with cached(logistic_loss.pack(encoded)) as blocks:
+        partitions = blocks.select(F.spark_partition_id()).distinct().count()
         for first in range(0, len(problems), at_once):
             group = problems[first : first + at_once]
             evaluate = partial(_penalised_losses, blocks, partitions, common, group)
@@ -198,4 +198,5 @@ def _as_model(weights: np.ndarray, scaling: Scaling, categories: Categories) ->
         *((name, scaling.centers[name], scaling.spreads[name]) for name in NUMERIC_FEATURES),
         *((f"{name}={value}", 0.0, 1.0) for name in categories for value in categories[name]),
     ]
-    return RiskModel(Term(*term, float(weight)) for term, weight in zip(inputs, weights, strict=True))
+    pairs = zip(inputs, weights.tolist(), strict=True)
+    return RiskModel(Term(*term, weight) for term, weight in pairs)

@@ -42,5 +42,7 @@ def restatements(claims: DataFrame, feed: DataFrame) -> DataFrame:
     months = union([stored, added]).groupBy(*named(month=month_start("service_date"))).agg(*sums)
     change = quotient("100 * (paid_after - paid_before)", "if(paid_before > 0, paid_before, NULL)")
     return months.where("rows_removed + rows_added > 0").selectExpr(
-        f"{month_label('month')} AS service_month", "* EXCEPT (month)", f"{change} AS paid_change_pct"
+        f"{month_label('month')} AS service_month",
+        "* EXCEPT (month)",
+        f"{change} AS paid_change_pct",
     )

@@ -178,7 +178,7 @@ def cost_drivers(claims: DataFrame, by: Sequence[str] = ("diagnosis_group",)) ->
 
 
 def provider_performance(claims: DataFrame, min_claims: int = MIN_PROVIDER_CLAIMS) -> DataFrame:
-    """Cost, stay, readmission and follow-up rates of the providers with enough claims to judge.
+    """Cost, stay, readmission and follow-up rates of the providers with enough claims.
 
     The two `unrounded_` columns only decide the published order.
     """

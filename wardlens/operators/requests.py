@@ -4,7 +4,7 @@ A request's records stay in an array on its row until a caller wants them one by
 shuffles or keeps state, so all of it runs unchanged on a stream.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,14 +76,13 @@ def one_row_per_record(parsed: DataFrame, keep: Sequence[str] = ("request_id",))
     return records.select(*keep, "record_no", "record.*")
 
 
-def invalid_fields(inputs: Mapping[str, str] | None = None) -> str:
+def invalid_fields(prefix: str = "") -> str:
     """An expression for the names of the features that are null or break their rule.
 
-    Paid above allowed is accepted. `inputs` replaces features' columns by expressions.
+    Paid above allowed is accepted. A prefix such as "record." reads a struct's fields.
     """
-    value = {name: (inputs or {}).get(name, name) for name in FEATURES}
-    rules = {name: _numeric_rule(name, value[name]) for name in NUMERIC_FEATURES}
-    rules |= {name: one_of(value[name], CATEGORIES[name]) for name in CATEGORICAL_FEATURES}
+    rules = {name: _numeric_rule(name, prefix + name) for name in NUMERIC_FEATURES}
+    rules |= {name: one_of(prefix + name, CATEGORIES[name]) for name in CATEGORICAL_FEATURES}
     return broken_rules(rules)
 
 
@@ -108,13 +107,12 @@ def assess_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
 
     The probability is null for an invalid record.
     """
-    inputs = {name: f"features.{name}" for name in FEATURES}
-    checked = record(invalid_fields=invalid_fields(inputs), score=model.probability(inputs))
+    checked = record(invalid_fields=invalid_fields("sent."), score=model.probability("sent."))
     verdict = record(
         invalid_fields="checked.invalid_fields",
         probability="if(size(checked.invalid_fields) = 0, checked.score, NULL)",
     )
-    verdicts = f"transform(transform(records, features -> {checked}), checked -> {verdict})"
+    verdicts = f"transform(transform(records, sent -> {checked}), checked -> {verdict})"
     return parse_requests(requests).select(*requests.columns, *named(records=once(verdicts)))
 
 
@@ -179,7 +177,11 @@ def response_bodies(decided: DataFrame) -> DataFrame:
 def refusals(decided: DataFrame) -> DataFrame:
     """The refused requests with their outcome and the fields at fault in each invalid record."""
     faults = record(record_no="place", invalid_fields="one.invalid_fields")
-    invalid = f"filter(transform(records, (one, place) -> {faults}), f -> size(f.invalid_fields) > 0)"
+    numbered = f"transform(records, (one, place) -> {faults})"
     return decided.where("outcome != 'scored'").selectExpr(
-        "request_id", "outcome AS reason", "record_count", f"{invalid} AS invalid_records", "payload"
+        "request_id",
+        "outcome AS reason",
+        "record_count",
+        f"filter({numbered}, one -> size(one.invalid_fields) > 0) AS invalid_records",
+        "payload",
     )

@@ -79,7 +79,7 @@ def _find_cuts(drawn: DataFrame, stratum: str, sizes: PartSizes) -> list[_Cut]:
 
     def count_prefixes(rows: DataFrame, open_bits: int) -> dict[tuple[int, int], int]:
         prefix = named(prefix=f"_draw >> {open_bits - _BITS_PER_PASS}")
-        return {(row[0], row[1]): row[2] for row in rows.groupBy(stratum, *prefix).count().collect()}
+        return {row[:2]: row[2] for row in rows.groupBy(stratum, *prefix).count().collect()}
 
     counts = count_prefixes(drawn, _DRAW_BITS)
     totals: dict[int, int] = {}
@@ -98,8 +98,11 @@ def _find_cuts(drawn: DataFrame, stratum: str, sizes: PartSizes) -> list[_Cut]:
         open_bits = unsettled[0].open_bits
         if not open_bits:
             raise InvalidSetting("Two rows drew the same number at a boundary; use another seed")
-        ranges = [f"{stratum} = {c.stratum} AND _draw >> {open_bits} = {c.prefix}" for c in unsettled]
-        counts = count_prefixes(drawn.where(" OR ".join(ranges)), open_bits)
+        ranges = " OR ".join(
+            f"({stratum} = {cut.stratum} AND _draw >> {open_bits} = {cut.prefix})"
+            for cut in unsettled
+        )
+        counts = count_prefixes(drawn.where(ranges), open_bits)
 
 
 def stratified_split(rows: DataFrame, label: str, seed: int, test_percent: int = 20) -> DataFrame:

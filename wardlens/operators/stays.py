@@ -1,4 +1,4 @@
-"""Readmissions as the dates of a member's stays show them, rather than as the source labels them."""
+"""Readmissions as the dates of a member's stays show them, whatever their labels say."""
 
 from pyspark.sql import DataFrame
 

@@ -54,12 +54,12 @@ TRUE_RISK = RiskModel(Term(name, 0.0, 1.0, weight) for name, weight in TRUE_WEIG
 def members(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Members M000001 and upward. Baseline risk rises with age and chronic conditions."""
     draw = Draws(seed, "member_no")
-    risk = f"0.12D + 0.004D * age + 0.08D * chronic_conditions_count + {draw.normal('risk', 0, 0.07)}"
+    trend = "0.12D + 0.004D * age + 0.08D * chronic_conditions_count"
     people = _with_member(spark.range(1, count + 1).toDF("member_no"), seed)
     details = named(
         gender=_category(draw, "gender"),
         region=_category(draw, "region"),
-        risk_score_baseline=clamp(risk, 0.05, 0.98),
+        risk_score_baseline=clamp(f"{trend} + {draw.normal('risk', 0, 0.07)}", 0.05, 0.98),
         enrollment_date=f"DATE'2021-01-01' + int({draw.below('enrollment', 1200)})",
     )
     return cast_to(people.select("*", *details), MEMBERS)

@@ -72,8 +72,10 @@ def infer_csv_schema(spark: SparkSession, source: Source) -> DataFrame:
 
 def schema_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """Per declared database constraint, the number of delivered rows that would violate it."""
-    cells = [deliveries.text_cells(_split(spark, source, name), TABLES[name]) for name in DELIVERIES]
-    return constraints.count_violations(*cells)
+    members, claims = (
+        deliveries.text_cells(_split(spark, source, table), TABLES[table]) for table in DELIVERIES
+    )
+    return constraints.count_violations(members, claims)
 
 
 def _split(spark: SparkSession, source: Source, table: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs on the log of requests to the scoring service."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.functions.columns import named
@@ -48,14 +50,12 @@ def answer_score_requests(
     """Replay the service: answer or refuse each request as a whole, and write both as JSON."""
     decided = requests.decide(_assessed(spark, source))
     folder = output_folder(spark, output, "answers")
-    answers, refusals = requests.response_bodies(decided), requests.refusals(decided)
-    run_together(
-        spark,
-        [
-            lambda: answers.write.json(f"{folder}/answers", mode="overwrite", ignoreNullFields=True),
-            lambda: refusals.write.json(f"{folder}/refusals", mode="overwrite"),
-        ],
-    )
+    outputs = {"answers": requests.response_bodies(decided), "refusals": requests.refusals(decided)}
+    writes = [
+        partial(rows.write.json, f"{folder}/{name}", mode="overwrite", ignoreNullFields=True)
+        for name, rows in outputs.items()
+    ]
+    run_together(spark, writes)
     return requests.answer_log(decided)
 
 

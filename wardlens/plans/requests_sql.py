@@ -46,7 +46,7 @@ WITH calls AS MATERIALIZED (
                 WHEN endpoint <> '/predict/batch' THEN [body]
                 WHEN json_type(body, '$.records') = 'ARRAY' THEN json_extract(body, '$.records[*]')
            END AS sent_records
-    FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS body FROM score_requests)
+    FROM (SELECT *, if(json_valid(payload), payload::JSON, NULL) AS body FROM score_requests)
 ),
 records AS MATERIALIZED (
     SELECT * EXCLUDE (sent), {", ".join(map(_feature, FEATURES))}
@@ -105,7 +105,9 @@ arrived AS (
 ),
 cuts AS (
     SELECT feature, list_transform(range(1, 10), lambda k: sorted[(k * n + 9) // 10]) AS points
-    FROM (SELECT feature, list(number ORDER BY number) AS sorted, count(*) n FROM baseline GROUP BY 1)
+    FROM (
+        SELECT feature, list_sort(list(number)) AS sorted, count(*) AS n FROM baseline GROUP BY 1
+    )
 ),
 expected AS (
     SELECT feature, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS b
@@ -126,7 +128,8 @@ shares AS (
 SELECT request_day, feature, records,
        CASE WHEN EXISTS (FROM baseline) THEN sum((c - b) * ln(c / b)) END AS psi
 FROM (
-    SELECT *, greatest(hits / records, 0.0001) AS c FROM shares JOIN days USING (request_day, feature)
+    SELECT *, greatest(hits / records, 0.0001) AS c
+    FROM shares JOIN days USING (request_day, feature)
 )
 GROUP BY 1, 2, 3
 """

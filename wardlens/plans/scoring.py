@@ -18,7 +18,7 @@ from wardlens.sources.workspace import output_folder
 
 def score_claims(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Score every complete claim, assign it a risk bucket, and write the scores."""
-    scores = claim_scores(spark, source, RiskModel.load(spark, source))
+    scores = claim_scores(*_inputs(spark, source))
     return write_table(scores, f"{output_folder(spark, output, 'scores')}/scored_claims")
 
 
@@ -39,7 +39,8 @@ def risk_decile_lift(spark: SparkSession, source: Source) -> DataFrame:
 
 def model_quality_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the model works equally well across plans, regions, genders and age bands."""
-    return evaluation.quality_by_segment(_labelled(spark, source, "region", "gender"))
+    scored = _labelled(spark, source, "plan_type", "region", "gender", "age")
+    return evaluation.quality_by_segment(scored)
 
 
 def approx_monthly_roc_auc(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,20 +50,20 @@ def approx_monthly_roc_auc(spark: SparkSession, source: Source) -> DataFrame:
 
 def recalibrate_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The correction that turns the class-balanced scores into true readmission probabilities."""
-    model, rows = _model_and_rows(spark, source, LABEL)
-    labelled = rows.where(features.HAS_BINARY_LABEL)
-    return calibration.recalibrate(labelled.select(LABEL, *named(log_odds=model.log_odds())))
+    return calibration.recalibrate(_labelled(spark, source))
 
 
 def explain_claim_scores(spark: SparkSession, source: Source, *, top: int = 3) -> DataFrame:
     """The features that raise each claim's risk score most."""
-    model, rows = _model_and_rows(spark, source, "claim_id")
+    members, claims, model = _inputs(spark, source)
+    rows = features.claim_features(members, claims, keep=["claim_id"])
     return insights.explain_scores(rows, model, top)
 
 
 def followup_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """The members to call first: their latest stay scores high and had no follow-up."""
-    return insights.followup_worklist(_scored(spark, source, "claim_id", "service_date"))
+    scored = _scored(spark, source, "claim_id", "service_date", "followup_within_7d")
+    return insights.followup_worklist(scored)
 
 
 def provider_risk_adjusted_readmissions(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,13 +73,17 @@ def provider_risk_adjusted_readmissions(spark: SparkSession, source: Source) ->
 
 def cohort_risk_mix(spark: SparkSession, source: Source) -> DataFrame:
     """How predicted risk and the spend on high-risk stays spread over member cohorts."""
-    return insights.cohort_risk_mix(_scored(spark, source, "region"))
+    cohort = ["plan_type", "region", "age", "chronic_conditions_count"]
+    return insights.cohort_risk_mix(_scored(spark, source, *cohort, "paid_amount"))
 
 
 def followup_opportunity(spark: SparkSession, source: Source) -> DataFrame:
     """Where, by the model, a seven-day follow-up for every patient would lower risk most."""
-    model, rows = _model_and_rows(spark, source)
-    return insights.followup_opportunity(rows, model)
+    members, claims, model = _inputs(spark, source)
+    keep = ["diagnosis_group", "admission_type", "followup_within_7d"]
+    # Filtered here too, as no filter is pushed down through a salted join.
+    scored = features.scored_claims(members, claims.where("followup_within_7d = 0"), model, keep)
+    return insights.followup_opportunity(scored, model)
 
 
 def read_feature_tables(spark: SparkSession, source: Source) -> list[DataFrame]:
@@ -86,25 +91,20 @@ def read_feature_tables(spark: SparkSession, source: Source) -> list[DataFrame]:
     return read_tables(spark, source, "members", "claims", whole=False)
 
 
-def claim_scores(spark: SparkSession, source: Source, model: RiskModel) -> DataFrame:
+def claim_scores(members: DataFrame, claims: DataFrame, model: RiskModel) -> DataFrame:
     """The published score of every complete claim under the given model."""
-    rows = _feature_rows(spark, source, "claim_id")
-    return model.score(rows).select("claim_id", "member_id", *named(**prediction()))
+    scored = features.scored_claims(members, claims, model, keep=["claim_id"])
+    return scored.select("claim_id", "member_id", *named(**prediction()))
 
 
-def _feature_rows(spark: SparkSession, source: Source, *keep: str) -> DataFrame:
-    return features.claim_features(*read_feature_tables(spark, source), keep)
-
-
-def _model_and_rows(spark: SparkSession, source: Source, *keep: str) -> tuple[RiskModel, DataFrame]:
-    reads = [partial(RiskModel.load, spark, source), partial(_feature_rows, spark, source, *keep)]
-    model, rows = run_together(spark, reads)
-    return model, rows
+def _inputs(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame, RiskModel]:
+    reads = [partial(read, spark, source) for read in (RiskModel.load, read_feature_tables)]
+    model, (members, claims) = run_together(spark, reads)
+    return members, claims, model
 
 
 def _scored(spark: SparkSession, source: Source, *keep: str) -> DataFrame:
-    model, rows = _model_and_rows(spark, source, *keep)
-    return model.score(rows)
+    return features.scored_claims(*_inputs(spark, source), keep)
 
 
 def _labelled(spark: SparkSession, source: Source, *keep: str) -> DataFrame:

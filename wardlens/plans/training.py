@@ -81,7 +81,7 @@ def fit_save_load_score(
     """
     folder = model_folder(model_path, f"{output_folder(spark, output, 'model')}/{MODEL_FOLDER}")
     _fit_on_all(spark, source).save(spark, folder)
-    return claim_scores(spark, source, RiskModel.load(spark, folder))
+    return claim_scores(*read_feature_tables(spark, source), RiskModel.load(spark, folder))
 
 
 def train_readmission_model(
@@ -109,7 +109,7 @@ def train_readmission_model(
 def compare_retrained_model(
     spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Whether retraining pays: a fresh model against the released one, on the same held-out rows."""
+    """Whether retraining pays: a new model against the released one on the same held-out rows."""
     released = RiskModel.load(spark, source)
     run = experiments.train_and_test(_labelled_rows(spark, source), seed)
     return experiments.compare_models(run.test_rows, {"released": released, "retrained": run.model})

@@ -21,7 +21,9 @@ class ClaimStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/claims", _STORED, "claim_id", ["service_month"])
+        self.table = VersionedTable(
+            spark, f"{folder}/claims", _STORED, "claim_id", partition_by=["service_month"]
+        )
         self.quarantine = VersionedTable(spark, f"{folder}/quarantined_feed", CLAIM_FEED, "feed_id")
 
     def start_from(self, claims: DataFrame) -> "ClaimStore":

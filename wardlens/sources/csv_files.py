@@ -78,7 +78,8 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     cells = {name: unless_missing(identifier(name)) for name in stored.columns}
     rules = (inferred_type("count(*)", **type_evidence(cell)) for cell in cells.values())
     kinds = dict(zip(cells, stored.selectExpr(*rules).first(), strict=True))
-    return stored.select(*named(**{name: f"cast({cells[name]} AS {kinds[name]})" for name in cells}))
+    values = {name: f"cast({cells[name]} AS {kinds[name]})" for name in cells}
+    return stored.select(*named(**values))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ Source = str | Mapping[str, str]
 def locate(spark: SparkSession, source: Source, name: str) -> str:
     """The path of a table. In a folder, that is NAME.parquet or else NAME.csv."""
     if isinstance(source, Mapping):
-        candidates = [source[name]] if name in source else []
+        candidates = [str(source[name])] if name in source else []
     else:
         candidates = [f"{source}/{name}.parquet", f"{source}/{name}.csv"]
     for path in candidates:

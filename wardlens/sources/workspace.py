@@ -3,7 +3,6 @@
 Everything goes to the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import InvalidSetting
+from wardlens.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise InvalidSetting("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
     return context.getCheckpointDir()

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wardlens.functions.columns import named
 from wardlens.functions.dates import month_label
-from wardlens.model.features import claim_features
+from wardlens.model.features import scored_claims
 from wardlens.model.risk_model import RiskModel, prediction
 from wardlens.operators.changes import IS_LIVE
 from wardlens.operators.frames import union
@@ -63,7 +63,7 @@ def score_feed(
 
     def write_batch(changes: DataFrame, batch_no: int) -> None:
         with cached(changes):
-            scored = model.score(claim_features(members, changes, keep=_CHANGE_KEYS.names))
+            scored = scored_claims(members, changes, model, keep=["feed_id", "claim_id"])
             published = scored.select(*_CHANGE_KEYS.names, *named(**prediction()))
             append_batches({"scored_changes": published}, folder, batch_no)
 

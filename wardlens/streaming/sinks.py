@@ -48,7 +48,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def maintain(table: VersionedTable, aggregate: DataFrame, every: str | None) -> StreamingQuery:
-    """After each batch, upsert the rows of a streaming aggregate by calendar period that changed."""
+    """After each batch, upsert the changed rows of an aggregate with one row per period."""
 
     def write_batch(changed: DataFrame, _: int) -> None:
         table.upsert(changed.repartition(1))
@@ -65,4 +65,6 @@ def append_batches(tables: Mapping[str, DataFrame], folder: str, batch_no: int)
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of all batches that `append_batches` has finished writing."""
     batches = [f"{path}/{name}" for name in files.complete_subfolders(spark, path)]
-    return spark.read.schema(schema).parquet(*batches) if batches else small_table(spark, [], schema)
+    if not batches:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*batches)
