@@ -12,8 +12,13 @@ from wardlens.sources import files
 from wardlens.sources.tables import write_table
 from wardlens.sources.versioned_table import VersionedTable
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark outgrows the heap, and is too large to upload in full for every batch.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(
@@ -30,21 +35,25 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=progress_folder)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state in RocksDB: it would outgrow the heap."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in state settings that the session leaves open. A query copies them as it starts."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each shuffle partition gets a state store, and adaptive execution can't merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def maintain(table: VersionedTable, aggregate: DataFrame, every: str | None) -> StreamingQuery:
