@@ -52,6 +52,16 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(spark):
         assert "Broadcast" in physical_plan(joins.lookup_join(facts, measured, ["id"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_facts_pick_their_partners_out_of_a_large_lookup(spark, how):
+    facts = spark.range(60).selectExpr(f"{LOPSIDED_KEY} AS key", "id AS a")
+    lookup = spark.range(50_000).selectExpr("id DIV 2 AS key", "id AS b")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        joined = joins.lookup_join(facts, lookup, ["key"], how)
+        assert "LeftSemi, BuildRight" in physical_plan(joined)
+        assert bag(joined) == bag(facts.join(lookup, "key", how))
+
+
 def test_next_occurrence_equals_a_search(spark):
     rows = spark.range(0, 9000, 1, 4).selectExpr(
         "id", "if(id % 3 = 0, 1, id % 700) AS key", "nullif(pmod(hash(id), 90), 3) AS began"

@@ -37,11 +37,11 @@ class Draws:
         """1 with the given chance, else 0."""
         return f"int({self.uniform(name)} < {chance})"
 
-    def normal(self, name: str, mean: float, deviation: float) -> str:
-        """A normal draw, by the Box-Muller transform."""
+    def normal(self, name: str, mean: str, deviation: float) -> str:
+        """A normal draw around the expression `mean`, by the Box-Muller transform."""
         radius = f"sqrt(-2 * ln({self.uniform(name + '.radius')}))"
         angle = f"2 * pi() * {self.uniform(name + '.angle')}"
-        return f"({mean}D + {deviation}D * {radius} * cos({angle}))"
+        return f"({mean} + {deviation}D * {radius} * cos({angle}))"
 
     def choice(
         self, name: str, values: Sequence[Value], chances: Sequence[float] | None = None

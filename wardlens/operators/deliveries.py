@@ -32,8 +32,13 @@ def _headers(lines: DataFrame) -> DataFrame:
     return readable.select("file_name", *named(header=split_fields("line_text")))
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither a header nor empty. Each becomes a row or is quarantined."""
+    return lines.where("line_no != 1 AND line_text != ''")
+
+
 def split_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The non-empty data lines with their `fields`, or the `reason` why they are malformed.
+    """The data lines with their `fields`, or the `reason` why they are malformed.
 
     `positions` says where the line's file has each of `columns`: at the first header field of
     exactly that name, or -1. `width` is the number of header fields.
@@ -43,7 +48,7 @@ def split_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         "name -> int(array_position(header, name)) - 1)"
     )
     layouts = _headers(lines).select("file_name", *named(width="size(header)", positions=positions))
-    data = use_all_cores(lines.where("line_no != 1 AND line_text != ''"))
+    data = use_all_cores(data_lines(lines))
     fields = once(f"if({well_quoted('line_text')}, {split_fields('line_text')}, NULL)")
     reason = """CASE WHEN fields IS NULL THEN 'broken_quoting'
                      WHEN width IS NULL THEN 'no_readable_header'

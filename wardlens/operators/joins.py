@@ -47,42 +47,30 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", unique: bool = False
 ) -> DataFrame:
     """Join without shuffling the facts if the lookup is small enough, else with hot keys salted.
 
-    `how` is inner, left, left_semi or left_anti.
+    `how` is inner, left, left_semi or left_anti. `unique` says that the lookup has one row per key,
+    which saves searching it for hot keys.
     """
     if fits_broadcast(lookup):
         # Without the hint, adaptive execution may turn this into an unsalted shuffle join.
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    lookup, wanted = lookup.where(none_null(on)), facts.select(*on)
+    if fits_broadcast(wanted):
+        # For a few facts, such as one batch of a stream, only their partners are shuffled.
+        lookup = lookup.join(F.broadcast(wanted), list(on), "left_semi")
+    if how in ("left_semi", "left_anti"):
+        lookup, unique = lookup.select(*on).distinct(), True
+    return _salted_join(facts, lookup, on, how, {} if unique else _hot_keys(lookup, on))
 
 
 def flag_matches(facts: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether the row's key occurs in the lookup. Null never does."""
     keys = lookup.select(key).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(facts, keys, [key], "left").withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
-
-
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that deals a hot key's rows out over many tasks and copies their partners."""
-    right = right.where(none_null(on))
-    hot_left, hot_right = _hot_keys(left, on), {}
-    if how in ("left_semi", "left_anti"):
-        right = right.select(*on).distinct()
-    else:
-        hot_right = {key: n for key, n in _hot_keys(right, on).items() if key not in hot_left}
-    if not hot_left and not hot_right:
-        return left.join(right.hint("merge"), list(on), how)
-
-    left = _with_salt(left, on, dealt=hot_left, copied=hot_right)
-    right = _with_salt(right, on, dealt=hot_right, copied=hot_left)
-    joined = left.join(right.withColumn("_matched", F.lit(True)).hint("merge"), [*on, "_salt"], how)
-    if how == "left":
-        # A copied row has partners under some salt, so its unmatched copies are not results.
-        joined = joined.where(f"_matched OR NOT {_is_among(on, hot_right)}")
-    return joined.drop("_salt", "_matched")
+    joined = lookup_join(facts, keys, [key], "left", unique=True)
+    return joined.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
 def next_occurrence(rows: DataFrame, key: str, of: str, after: str, name: str) -> DataFrame:
@@ -107,6 +95,23 @@ def next_occurrence(rows: DataFrame, key: str, of: str, after: str, name: str) -
     return answered.where("_event IS NULL").select(*rows.columns, name)
 
 
+def _salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot_right: HotKeys
+) -> DataFrame:
+    """A shuffle join that deals a hot key's rows out over many tasks and copies their partners."""
+    hot_left = _hot_keys(left, on)
+    hot_right = {key: salts for key, salts in hot_right.items() if key not in hot_left}
+    if not hot_left and not hot_right:
+        return left.join(right, list(on), how)
+    left = _with_salt(left, on, dealt=hot_left, copied=hot_right)
+    right = _with_salt(right, on, dealt=hot_right, copied=hot_left)
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, "_salt"], how)
+    if how == "left":
+        # A copied row has partners under some salt, so its unmatched copies are not results.
+        joined = joined.where(f"_matched OR NOT {_is_among(on, hot_right)}")
+    return joined.drop("_salt", "_matched")
+
+
 def _hot_keys(frame: DataFrame, on: Sequence[str]) -> HotKeys:
     """The keys that alone would fill half an average task: at most two per shuffle partition.
 

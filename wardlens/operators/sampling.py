@@ -148,4 +148,4 @@ def sample_with_replacement(rows: DataFrame, size: int, seed: int) -> DataFrame:
     numbered, row_count = number_rows(with_origin(rows), [*rows.columns, ORIGIN], "_row_no")
     pick = Draws(seed, "id").below("row", max(row_count, 1))
     draws = rows.sparkSession.range(1, size + 1).select(*named(draw_no="id", _row_no=f"{pick} + 1"))
-    return draws.join(numbered.hint("merge"), "_row_no").select("draw_no", *rows.columns)
+    return draws.join(numbered, "_row_no").select("draw_no", *rows.columns)

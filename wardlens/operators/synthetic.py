@@ -17,6 +17,28 @@ from wardlens.schema import CATEGORIES, CLAIMS, MEMBERS
 
 PROVIDER_COUNT = 80
 
+# Uniformly drawn dates: the first day and the number of days.
+PERIODS = {"enrollment_date": ("2021-01-01", 1200), "service_date": ("2023-01-01", 730)}
+
+# Poisson counts: the mean and the largest value. A stay lasts one day more than it has nights.
+COUNTS = {
+    "chronic_conditions_count": (2.2, 8),
+    "nights": (3.2, 20),
+    "prior_ed_visits_6m": (1.4, 12),
+}
+
+# Normal draws: the mean, which may depend on other columns, the deviation, and the two bounds.
+AMOUNTS = {
+    "age": ("57", 16, 18, 95),
+    "risk_score": ("0.12D + 0.004D * age + 0.08D * chronic_conditions_count", 0.07, 0.05, 0.98),
+    "medication_adherence": ("0.76D", 0.15, 0.2, 1),
+    "cost": ("850 + 520 * length_of_stay + 115 * prior_ed_visits_6m + base_cost", 500, 300, 50000),
+    "paid_share": ("0.79D", 0.09, 0.48, 0.98),
+}
+
+# The chance of a follow-up within a week, and its two bounds.
+FOLLOWUP = ("0.85D - 0.04D * prior_ed_visits_6m - 0.03D * chronic_conditions_count", 0.25, 0.93)
+
 # The chance of each value, in the order of `CATEGORIES`. Other categories are drawn uniformly.
 CHANCES = {
     "gender": (0.50, 0.48, 0.02),
@@ -50,17 +72,20 @@ TRUE_WEIGHTS = {
 }
 TRUE_RISK = RiskModel(Term(name, 0.0, 1.0, weight) for name, weight in TRUE_WEIGHTS.items())
 
+# The deviation of the noise on those log-odds, and the bounds of the chance that results.
+RISK_NOISE = 0.55
+RISK_BOUNDS = (0.01, 0.98)
+
 
 def members(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Members M000001 and upward. Baseline risk rises with age and chronic conditions."""
     draw = Draws(seed, "member_no")
-    trend = "0.12D + 0.004D * age + 0.08D * chronic_conditions_count"
     people = _with_member(spark.range(1, count + 1).toDF("member_no"), seed)
     details = named(
         gender=_category(draw, "gender"),
         region=_category(draw, "region"),
-        risk_score_baseline=clamp(f"{trend} + {draw.normal('risk', 0, 0.07)}", 0.05, 0.98),
-        enrollment_date=f"DATE'2021-01-01' + int({draw.below('enrollment', 1200)})",
+        risk_score_baseline=_amount(draw, "risk_score"),
+        enrollment_date=_date(draw, "enrollment_date"),
     )
     return cast_to(people.select("*", *details), MEMBERS)
 
@@ -83,8 +108,8 @@ def claims(
     if count > 0 and min(member_count, provider_count) < 1:
         raise InvalidSetting("Claims need at least one member and one provider")
     draw = Draws(seed, "claim_no")
-    dated = spark.range(1, count + 1).toDF("claim_no")
-    dated = dated.selectExpr("*", f"DATE'2023-01-01' + int({draw.below('day', 730)}) service_date")
+    numbers = spark.range(1, count + 1).toDF("claim_no")
+    dated = numbers.select("*", *named(service_date=_date(draw, "service_date")))
     # Only number and date are shuffled; every other column is drawn after the sort.
     stays = in_file_order(dated, ["service_date", "claim_no"]).select(
         "*",
@@ -95,26 +120,22 @@ def claims(
             diagnosis_group=_category(draw, "diagnosis_group"),
             procedure_group=_category(draw, "procedure_group"),
             admission_type=_category(draw, "admission_type"),
-            length_of_stay=f"1 + {draw.poisson('stay', 3.2, at_most=20)}",
-            prior_ed_visits_6m=draw.poisson("visits", 1.4, at_most=12),
-            medication_adherence=clamp(draw.normal("adherence", 0.76, 0.15), 0.2, 1),
+            length_of_stay=f"1 + {_count(draw, 'nights')}",
+            prior_ed_visits_6m=_count(draw, "prior_ed_visits_6m"),
+            medication_adherence=_amount(draw, "medication_adherence"),
         ),
     )
-    cost = (
-        "850 + 520 * length_of_stay + 115 * prior_ed_visits_6m "
-        f"+ {lookup(BASE_COSTS, 'diagnosis_group')} + {draw.normal('cost', 0, 500)}"
-    )
-    followup_chance = "0.85D - 0.04D * prior_ed_visits_6m - 0.03D * chronic_conditions_count"
+    stays = stays.select("*", *named(base_cost=lookup(BASE_COSTS, "diagnosis_group")))
     treated = _with_provider(_with_member(split_generated_code(stays), seed), seed).select(
         "*",
         *named(
             discharge_date="service_date + length_of_stay",
-            allowed_amount=clamp(cost, 300, 50000),
-            followup_within_7d=draw.flag("followup", clamp(followup_chance, 0.25, 0.93)),
+            allowed_amount=_amount(draw, "cost"),
+            followup_within_7d=draw.flag("followup", clamp(*FOLLOWUP)),
         ),
     )
     outcomes = named(
-        paid_amount=f"allowed_amount * {clamp(draw.normal('paid', 0.79, 0.09), 0.48, 0.98)}",
+        paid_amount=f"allowed_amount * {_amount(draw, 'paid_share')}",
         readmitted_30d=_readmission(draw),
     )
     return cast_to(treated.select("*", *outcomes), CLAIMS)
@@ -130,8 +151,8 @@ def readmissions(training_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
 
 def _readmission(draw: Draws) -> str:
     """The label. Noise stands for what the features don't tell about a patient."""
-    chance = sigmoid(f"{TRUE_RISK.log_odds()} + {draw.normal('unobserved', 0, 0.55)}")
-    return draw.flag("readmitted", clamp(chance, 0.01, 0.98))
+    chance = sigmoid(draw.normal("unobserved", TRUE_RISK.log_odds(), RISK_NOISE))
+    return draw.flag("readmitted", clamp(chance, *RISK_BOUNDS))
 
 
 def _with_member(rows: DataFrame, seed: int) -> DataFrame:
@@ -141,9 +162,9 @@ def _with_member(rows: DataFrame, seed: int) -> DataFrame:
         "*",
         *named(
             member_id=_numbered("M", "member_no", digits=6),
-            age=clamp(f"rint({draw.normal('age', 57, 16)})", 18, 95),
+            age=f"rint({_amount(draw, 'age')})",
             plan_type=_category(draw, "plan_type"),
-            chronic_conditions_count=draw.poisson("conditions", 2.2, at_most=8),
+            chronic_conditions_count=_count(draw, "chronic_conditions_count"),
         ),
     )
 
@@ -159,6 +180,20 @@ def _with_provider(rows: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _date(draw: Draws, name: str) -> str:
+    first_day, days = PERIODS[name]
+    return f"DATE'{first_day}' + int({draw.below(name, days)})"
+
+
+def _count(draw: Draws, name: str) -> str:
+    return draw.poisson(name, *COUNTS[name])
+
+
+def _amount(draw: Draws, name: str) -> str:
+    mean, deviation, *bounds = AMOUNTS[name]
+    return clamp(draw.normal(name, mean, deviation), *bounds)
+
+
 def _category(draw: Draws, column: str) -> str:
     return draw.choice(column, CATEGORIES[column], CHANCES.get(column))
 

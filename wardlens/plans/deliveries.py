@@ -8,10 +8,10 @@ from wardlens.operators import constraints, deliveries, validation
 from wardlens.operators.frames import as_doubles, union
 from wardlens.operators.marts import COHORT_ANALYSIS
 from wardlens.plans.quality import file_report, report_rows
-from wardlens.schema import TABLES
+from wardlens.schema import CLAIMS, MEMBERS, TABLES
 from wardlens.session import run_together
 from wardlens.sources.published_marts import publish_marts, read_marts
-from wardlens.sources.tables import Source, read_table, write_tables
+from wardlens.sources.tables import Source, read_table, read_tables, write_tables
 from wardlens.sources.workspace import checkpoint, output_folder
 
 # The delivery from which each table is read.
@@ -45,18 +45,22 @@ def validate_csv_files(
 
     A cell that is present but unreadable doesn't count as missing, yet fails the rules that use it.
     """
-    splits = {table: _split(spark, source, table) for table in DELIVERIES}
-    members, claims = (deliveries.typed_rows(splits[table], TABLES[table]) for table in DELIVERIES)
-    *findings, quarantined = run_together(
+    delivered = read_tables(spark, source, *DELIVERIES.values())
+    members, claims = (
+        deliveries.typed_rows(deliveries.split_lines(lines, schema.names), schema)
+        for lines, schema in zip(delivered, (MEMBERS, CLAIMS), strict=True)
+    )
+    *findings, line_count = run_together(
         spark,
         [
             partial(checkpoint, validation.member_findings(members, "missing_cells")),
             partial(checkpoint, validation.claim_findings(claims, "missing_cells")),
-            union(map(deliveries.malformed_lines, splits.values())).count,
+            union(map(deliveries.data_lines, delivered)).count,
         ],
     )
     report = validation.summarize(*findings)
     file_report(spark, report, output_folder(spark, output, "validation"), fail_on_error)
+    quarantined = line_count - report.member_rows - report.claim_rows
     return report_rows(spark, report).selectExpr("*", f"{quarantined}L AS quarantined_lines")
 
 

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach: local, HDFS or object store."""
 
 import json
+import re
 from datetime import datetime, timezone
 from typing import Any
 
@@ -42,8 +43,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders whose write ran to its end."""
     file_system, pattern = _resolve(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+    markers = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    # Fetched as one text: a long-lived stream has thousands, and each call into the JVM is slow.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers)
+    return re.findall(f"([^/]+)/{SUCCESS_MARKER}", listing)
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardlens.operators.frames import small_table
+from wardlens.session import SHUFFLE_PARTITIONS, is_local
 from wardlens.sources import files
 from wardlens.sources.tables import write_table
 from wardlens.sources.versioned_table import VersionedTable
@@ -45,7 +46,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = dict(_STATE_DEFAULTS)
     if is_local(spark):
         # Each shuffle partition gets a state store, and adaptive execution can't merge them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
