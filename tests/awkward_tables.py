@@ -16,6 +16,7 @@ from tests.support import (
     member,
     request,
     write_rows,
+    write_source,
 )
 from wardlens.schema import CATEGORIES, CLAIMS, FEATURES, MEMBERS, NUMERIC_FEATURES
 
@@ -160,3 +161,26 @@ def write_awkward_tables(folder):
         for part in range(3):
             write_rows(f"{folder}/{name}.parquet/part-{part}.parquet", name, rows[part::3])
     return str(folder)
+
+
+def write_extreme_tables(folder):
+    """Rows at the limits of their types, and rows that are null throughout."""
+    most, largest = 2**31 - 1, Decimal("9999999999.99")
+    members = [member("M1", age=most, chronic_conditions_count=-most), member("M2"), member("M3")]
+    claims = [{**dict.fromkeys(CLAIMS.names), "member_id": "M3", "diagnosis_group": "Oncology"}]
+    for number in range(64):
+        sign, day = (1, date.max) if number % 4 else (-1, date(1, 1, 3))
+        counts = dict.fromkeys(["length_of_stay", "followup_within_7d"], sign * most)
+        extremes = {"paid_amount": sign * largest, "service_date": day, "discharge_date": date.max}
+        label = [0, 1, most][number % 3]
+        claims.append(claim(f"C{number}", "M2", readmitted_30d=label, **counts, **extremes))
+    return write_source(
+        folder,
+        members=[*members, dict.fromkeys(MEMBERS.names)],
+        claims=[*claims, claim("C99", "M1"), dict.fromkeys(CLAIMS.names)],
+        claim_feed=[change(2**63 - 1, 0, "", "C1", service_date=None), change(-1, 0, "void", None)],
+        member_files=file_lines("", [",", ",", '""']),
+        claim_files=file_lines("a", ["paid_amount", "9999999999.994", "9999999999.995", "9" * 19]),
+        score_requests=[request(1, features(paid_amount=1e308)), request(2, None, minute=-(10**8))],
+        risk_model=[{"term": "paid_amount", "center": 0.0, "spread": 1e10, "weight": 1.0}],
+    )

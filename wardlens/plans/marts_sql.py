@@ -33,7 +33,7 @@ SELECT strftime(service_date, '%Y-%m') AS service_month,
        count(claim_id) AS total_claims,
        count(DISTINCT member_id) AS unique_members,
        {mean("length_of_stay")} AS avg_length_of_stay,
-       {mean("100 * readmitted_30d")} AS readmission_rate,
+       {mean("100 * readmitted_30d::BIGINT")} AS readmission_rate,
        coalesce(sum(paid_amount), 0)::DOUBLE AS total_paid
 FROM claims
 GROUP BY 1
@@ -44,7 +44,7 @@ COST_MEASURES = f"""count(claim_id) AS claim_count,
        coalesce(sum(allowed_amount), 0)::DOUBLE AS total_allowed,
        coalesce(sum(paid_amount), 0)::DOUBLE AS total_paid,
        {mean("paid_amount")} AS avg_paid_per_claim,
-       {mean("100 * readmitted_30d")} AS readmission_rate"""
+       {mean("100 * readmitted_30d::BIGINT")} AS readmission_rate"""
 
 COST_DRIVERS = f"""
 SELECT diagnosis_group, {COST_MEASURES}
@@ -59,8 +59,8 @@ SELECT provider_id, provider_name, provider_specialty,
        count(claim_id) AS claim_count,
        {mean("paid_amount")} AS avg_paid_per_claim,
        {mean("length_of_stay")} AS avg_length_of_stay,
-       {mean("100 * readmitted_30d")} AS readmission_rate,
-       {mean("100 * followup_within_7d")} AS followup_rate
+       {mean("100 * readmitted_30d::BIGINT")} AS readmission_rate,
+       {mean("100 * followup_within_7d::BIGINT")} AS followup_rate
 FROM claims
 WHERE provider_id IS NOT NULL AND provider_name IS NOT NULL AND provider_specialty IS NOT NULL
 GROUP BY 1, 2, 3
@@ -79,7 +79,7 @@ FROM (
            count(claim_id) AS total_claims,
            coalesce(sum(paid_amount), 0)::DOUBLE AS total_paid,
            {mean("length_of_stay")} AS avg_length_of_stay,
-           {mean("100 * readmitted_30d")} AS readmission_rate,
+           {mean("100 * readmitted_30d::BIGINT")} AS readmission_rate,
            {mean("prior_ed_visits_6m")} AS avg_prior_ed_visits
     FROM claims
     WHERE member_id IS NOT NULL

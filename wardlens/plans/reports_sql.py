@@ -10,7 +10,7 @@ SELECT date_trunc('month', service_date)::DATE AS service_month,
        count(*) AS total_claims,
        count(DISTINCT member_id) AS unique_members,
        {_mean("length_of_stay")} AS avg_length_of_stay,
-       {_mean("100 * readmitted_30d")} AS readmission_rate_pct,
+       {_mean("100 * readmitted_30d::BIGINT")} AS readmission_rate_pct,
        sum(paid_amount)::DOUBLE AS total_paid_amount
 FROM claims
 GROUP BY 1
@@ -22,7 +22,7 @@ SELECT diagnosis_group,
        count(*) AS claim_count,
        sum(paid_amount)::DOUBLE AS total_paid_amount,
        {_mean("paid_amount")} AS avg_paid_amount,
-       {_mean("100 * readmitted_30d")} AS readmission_rate_pct
+       {_mean("100 * readmitted_30d::BIGINT")} AS readmission_rate_pct
 FROM claims
 GROUP BY 1
 ORDER BY 3 DESC NULLS FIRST, 1 NULLS LAST
@@ -33,8 +33,8 @@ SELECT provider_id, provider_name, provider_specialty,
        count(*) AS claim_count,
        {_mean("paid_amount")} AS avg_paid_amount,
        {_mean("length_of_stay")} AS avg_length_of_stay,
-       {_mean("100 * followup_within_7d")} AS followup_rate_pct,
-       {_mean("100 * readmitted_30d")} AS readmission_rate_pct
+       {_mean("100 * followup_within_7d::BIGINT")} AS followup_rate_pct,
+       {_mean("100 * readmitted_30d::BIGINT")} AS readmission_rate_pct
 FROM claims
 GROUP BY 1, 2, 3
 HAVING claim_count >= 30
@@ -62,7 +62,7 @@ ORDER BY 5 DESC NULLS FIRST, 1 NULLS FIRST, 2 NULLS FIRST, 3
 FOLLOWUP_IMPACT = f"""
 SELECT followup_within_7d,
        count(*) AS claims,
-       {_mean("100 * readmitted_30d")} AS readmission_rate_pct,
+       {_mean("100 * readmitted_30d::BIGINT")} AS readmission_rate_pct,
        {_mean("length_of_stay")} AS avg_length_of_stay
 FROM claims
 GROUP BY 1

@@ -49,6 +49,12 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return re.findall(f"([^/]+)/{SUCCESS_MARKER}", listing)
 
 
+def remove_on_exit(spark: SparkSession, scratch_folder: str) -> None:
+    """Have a folder that this run has just made removed when the application ends."""
+    file_system, location = _resolve(spark, scratch_folder)
+    file_system.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write a small document as one JSON file, replacing an earlier one."""
     content = (json.dumps(document, indent=2, allow_nan=False) + "\n").encode()

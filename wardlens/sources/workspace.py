@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import InvalidSetting
 from wardlens.session import is_local
+from wardlens.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,10 +41,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute the frame once as a Parquet table, whose size is known and whose columns prune."""
-    folder = output_folder(frame.sparkSession, None, "staged")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    """Compute the frame once as a Parquet table, whose size is known and whose columns prune.
+
+    The table gets a new folder of its own, which lasts as long as the application.
+    """
+    spark = frame.sparkSession
+    folder = output_folder(spark, None, "staged")
+    frame.write.parquet(folder, mode="errorifexists")
+    files.remove_on_exit(spark, folder)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
