@@ -16,9 +16,11 @@ def design(rows, terms):
         feature, equals, value = term.term.partition("=")
         if term.term == "intercept":
             raw = np.ones(len(rows))
+        elif feature not in (CATEGORICAL_FEATURES if equals else NUMERIC_FEATURES):
+            raw = np.full(len(rows), term.center)
         else:
             raw = (rows[feature] == value if equals else rows[feature]).to_numpy(float)
-        columns.append((raw - term.center) / term.spread)
+        columns.append((raw - term.center) / (term.spread or 1))
     return np.column_stack(columns)
 
 

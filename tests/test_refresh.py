@@ -6,10 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests import brute_force
 from tests.support import duckdb_over, read_json
 from wardlens import cli
 from wardlens.errors import InvalidSetting
-from wardlens.plans import quality_sql, refresh
+from wardlens.plans import quality_sql, refresh, training
+from wardlens.schema import PRIMARY_KEYS
 from wardlens.sources.workspace import output_folder
 
 
@@ -63,8 +65,12 @@ def test_a_stopped_refresh_of_dirty_tables_ends_as_an_unbroken_one(
         refresh.quarantine_and_refresh(spark, tiny_tables, str(tmp_path))
     resumed = refresh.quarantine_and_refresh(spark, tiny_tables, str(tmp_path)).first()
     assert resumed.asDict() == pytest.approx(unbroken.asDict())
+    assert resumed.roc_auc > 0.65
 
-    exact = duckdb_over(tiny_tables).execute(f"""
+
+def test_a_refresh_of_dirty_tables_accounts_for_every_row(spark, awkward_tables, tmp_path):
+    figures = refresh.quarantine_and_refresh(spark, awkward_tables, str(tmp_path)).first().asDict()
+    exact = duckdb_over(awkward_tables).execute(f"""
         WITH bad_members AS ({quality_sql.QUARANTINED_MEMBERS}),
              bad_claims AS ({quality_sql.QUARANTINED_CLAIMS})
         SELECT (SELECT count(*) FROM members) - (SELECT count(*) FROM bad_members),
@@ -73,9 +79,12 @@ def test_a_stopped_refresh_of_dirty_tables_ends_as_an_unbroken_one(
                count(*), sum(paid_amount)::DOUBLE, count(DISTINCT member_id)
         FROM (FROM claims EXCEPT ALL SELECT * EXCLUDE (failed_checks) FROM bad_claims)
     """)
-    figures = resumed.asDict()
     assert figures.pop("status") == "PASS"
-    assert figures.pop("roc_auc") > 0.65
+    accepted = {name: f"{tmp_path}/checked_{name}/outcome=accepted" for name in PRIMARY_KEYS}
+    sides = dict(list(training.stratified_split(spark, accepted).toPandas().groupby("split_name")))
+    scores = brute_force.probabilities(sides["test"], brute_force.best_terms(sides["train"]))
+    area = brute_force.roc_auc(scores, sides["test"].readmitted_30d)
+    assert figures.pop("roc_auc") == pytest.approx(area)
     assert tuple(figures.values()) == pytest.approx(exact.fetchall()[0], rel=1e-12)
 
 

@@ -78,8 +78,8 @@ def test_copies_and_null_rows_are_drawn_like_any_other(spark):
     assert sampling.sample_with_replacement(frame(spark, "members", []), 5, seed=42).count() == 0
 
 
-def test_one_member_is_drawn_per_claim(spark, tiny_tables):
-    members, claims = read_tables(spark, tiny_tables, "members", "claims")
-    drawn = sorted(synthetic.sample_members_with_replacement(spark, tiny_tables).collect())
+def test_one_member_is_drawn_per_claim(spark, awkward_tables):
+    members, claims = read_tables(spark, awkward_tables, "members", "claims")
+    drawn = sorted(synthetic.sample_members_with_replacement(spark, awkward_tables).collect())
     assert [row.draw_no for row in drawn] == list(range(1, claims.count() + 1))
     assert {row[1:] for row in drawn} <= set(bag(members))

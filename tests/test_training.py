@@ -106,9 +106,9 @@ def test_learned_scaling_and_vocabulary_serve_other_rows(spark, tiny_tables, tmp
     assert preprocessing.one_hot(other, vocabulary).first().active_indexes == [gold]
 
 
-def test_holdout_metrics_are_the_saved_models_on_unseen_rows(spark, tiny_tables, tmp_path):
-    result = training.train_readmission_model(spark, tiny_tables, str(tmp_path)).first().asDict()
-    rows = training.stratified_split(spark, tiny_tables).toPandas()
+def test_holdout_metrics_are_the_saved_models_on_unseen_rows(spark, awkward_tables, tmp_path):
+    result = training.train_readmission_model(spark, awkward_tables, str(tmp_path)).first().asDict()
+    rows = training.stratified_split(spark, awkward_tables).toPandas()
     train, test = rows[rows.split_name == "train"], rows[rows.split_name == "test"]
     saved = RiskModel.load(spark, f"{tmp_path}/readmission_model").as_table(spark).toPandas()
     best = brute_force.best_terms(train)
@@ -137,12 +137,12 @@ def test_holdout_metrics_are_the_saved_models_on_unseen_rows(spark, tiny_tables,
     assert requests.request_records(spark, log).first()[2:] == tuple(sample.values())
 
 
-def test_the_loaded_model_scores_as_the_exact_minimiser(spark, tiny_tables, tmp_path, monkeypatch):
+def test_the_loaded_model_scores_as_the_minimiser(spark, awkward_tables, tmp_path, monkeypatch):
     monkeypatch.setenv("MODEL_PATH", str(tmp_path))
-    scores = training.fit_save_load_score(spark, tiny_tables).toPandas()
-    members, claims = (read_table(spark, tiny_tables, name) for name in ("members", "claims"))
+    scores = training.fit_save_load_score(spark, awkward_tables).toPandas()
+    members, claims = (read_table(spark, awkward_tables, name) for name in ("members", "claims"))
     complete = claims.join(members, "member_id").dropna(subset=FEATURES).toPandas()
-    best = brute_force.best_terms(labelled(spark, tiny_tables).toPandas())
+    best = brute_force.best_terms(labelled(spark, awkward_tables).toPandas())
     expected = complete.assign(risk_probability=brute_force.probabilities(complete, best))
     order = ["claim_id", "risk_probability"]
     found, expected = (part.sort_values(order).risk_probability for part in (scores, expected))
@@ -150,13 +150,13 @@ def test_the_loaded_model_scores_as_the_exact_minimiser(spark, tiny_tables, tmp_
     assert len(RiskModel.load(spark).terms) == len(best)
 
 
-def test_released_and_retrained_model_meet_the_same_rows(spark, tiny_tables):
-    compared = training.compare_retrained_model(spark, tiny_tables)
+def test_released_and_retrained_model_meet_the_same_rows(spark, awkward_tables):
+    compared = training.compare_retrained_model(spark, awkward_tables)
     found = {row.model: row for row in compared.collect()}
-    rows = training.stratified_split(spark, tiny_tables).toPandas()
+    rows = training.stratified_split(spark, awkward_tables).toPandas()
     test = rows[rows.split_name == "test"]
     models = {
-        "released": read_table(spark, tiny_tables, "risk_model").toPandas(),
+        "released": read_table(spark, awkward_tables, "risk_model").toPandas(),
         "retrained": brute_force.best_terms(rows[rows.split_name == "train"]),
     }
     assert set(found) == set(models)
@@ -165,9 +165,9 @@ def test_released_and_retrained_model_meet_the_same_rows(spark, tiny_tables):
         assert (found[name].rows_used, found[name].roc_auc) == (len(test), pytest.approx(area))
 
 
-def test_cross_validation_equals_separate_fits(spark, tiny_tables):
-    found = training.cross_validate_penalty(spark, tiny_tables).orderBy("c").collect()
-    rows = stratified_folds(labelled(spark, tiny_tables), LABEL, seed=42, folds=5).toPandas()
+def test_cross_validation_equals_separate_fits(spark, awkward_tables):
+    found = training.cross_validate_penalty(spark, awkward_tables).orderBy("c").collect()
+    rows = stratified_folds(labelled(spark, awkward_tables), LABEL, seed=42, folds=5).toPandas()
     assert [row[:3] for row in found] == [(c, 5, len(rows)) for c in experiments.C_VALUES]
     for row in found:
         areas = []

@@ -45,7 +45,10 @@ def refresh_monthly(table: VersionedTable, store: ClaimStore) -> None:
 
 
 def refresh_members(table: VersionedTable, store: ClaimStore, members: DataFrame) -> None:
-    """Build the member mart, or bring it up to date by summing the touched members' claims."""
+    """Build the member mart, or bring it up to date by summing the touched members' claims.
+
+    Other members keep the attributes that they had when their rows were last written.
+    """
     since, until = table.latest_version(), store.table.latest_version()
     if since is None:
         rows = marts.member_rollup(members, store.claims(until))

@@ -4,6 +4,9 @@ The table is a snapshot plus later patches, each in a numbered folder. A patch r
 the keys that it names. A folder counts only once its write has ended, and is never changed after
 that. So a stopped writer leaves the earlier version readable, and a change costs what it holds
 rather than what the table holds. There must be one writer at a time.
+
+Nothing is deleted here. Folders older than a snapshot may be expired once no reader, and no mart
+that follows the table, is still at a version before that snapshot.
 """
 
 from collections.abc import Sequence
