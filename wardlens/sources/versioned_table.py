@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, StructType
 from wardlens.errors import MissingInput
 from wardlens.operators.frames import cast_to, union
 from wardlens.operators.joins import estimated_bytes, lookup_join
+from wardlens.operators.ranking import ORIGIN, with_origin
 from wardlens.schema import BIGINT, struct
 from wardlens.sources import files
 from wardlens.sources.tables import write_table
@@ -116,8 +117,9 @@ class VersionedTable:
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:
         rows = cast_to(rows, self.schema)
         if self.partition_by:
-            # Rebalancing gathers each partition into few files, yet splits one that is too large.
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Ranges gather each partition into few files, yet spread a large one over many tasks.
+            ranges = with_origin(rows).repartitionByRange(*self.partition_by, self.key, ORIGIN)
+            rows = ranges.drop(ORIGIN)
         write_table(rows, self._path("snapshots", version), self.partition_by)
 
     def _snapshot(self, version: int) -> DataFrame:
