@@ -11,10 +11,10 @@ from tests.support import claim, member, read_json, request, write_source
 from wardlens.errors import InvalidModel, MissingColumns
 from wardlens.model import experiments, newton, preprocessing
 from wardlens.model import training as fitting
-from wardlens.model.risk_model import RiskModel
+from wardlens.model.risk_model import MAX_TERMS, RiskModel
 from wardlens.operators.sampling import stratified_folds
 from wardlens.plans import requests, training
-from wardlens.schema import FEATURES, LABEL
+from wardlens.schema import FEATURES, LABEL, NUMERIC_FEATURES
 from wardlens.sources.tables import read_table
 
 
@@ -106,6 +106,23 @@ def test_learned_scaling_and_vocabulary_serve_other_rows(spark, tiny_tables, tmp
     assert preprocessing.one_hot(other, vocabulary).first().active_indexes == [gold]
 
 
+def test_a_vocabulary_too_large_for_a_model_still_encodes(spark, without_broadcast):
+    size = MAX_TERMS + 1
+    rows = spark.range(size).selectExpr(
+        *(f"id AS {name}" for name in NUMERIC_FEATURES),
+        "'Urgent' AS admission_type",
+        "lpad(id, 6, '0') AS diagnosis_group",
+        "'Hospitalist' AS provider_specialty",
+        "'Gold' AS plan_type",
+        f"int(id % 2) AS {LABEL}",
+    )
+    encoded = preprocessing.one_hot(rows, preprocessing.learn_vocabulary(rows))
+    expected = f"active_indexes = array(0, int(age) + 1, {size + 1}, {size + 2})"
+    assert encoded.selectExpr("count(*)", f"count_if({expected})").first() == (size, size)
+    with pytest.raises(InvalidModel, match="too many values"):
+        fitting.fit_model(rows)
+
+
 def test_holdout_metrics_are_the_saved_models_on_unseen_rows(spark, awkward_tables, tmp_path):
     result = training.train_readmission_model(spark, awkward_tables, str(tmp_path)).first().asDict()
     rows = training.stratified_split(spark, awkward_tables).toPandas()
