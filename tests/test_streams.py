@@ -23,6 +23,8 @@ from tests.support import (
 from wardlens.plans import feed_sql, marts_sql, requests_sql, streams, streams_sql
 from wardlens.streaming import claims, requests
 from wardlens.streaming.arrivals import stream_table
+from wardlens.streaming.repeats import first_of_each
+from wardlens.streaming.sinks import start
 
 EXPECTED = {
     streams.score_request_stream: requests_sql.SCORED_RECORDS,
@@ -72,6 +74,22 @@ def test_files_that_land_later_are_taken_in_once(spark, tmp_path):
     assert bag(quarantined) == [(2, ["claims_member_fk_integrity"])]
 
 
+def test_a_hot_keys_repeats_are_dropped_before_the_shuffle(spark, tmp_path):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    rows.write.parquet(f"{tmp_path}/in")
+    arriving = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in")
+    sizes = []
+
+    def note_size(batch, _):
+        sizes.append(batch.count())
+
+    query = start(first_of_each(arriving, ["key"]), note_size, f"{tmp_path}/progress", every=None)
+    query.awaitTermination()
+    assert sizes == [20_001]
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] <= 2
+
+
 def test_a_running_stream_scores_and_quarantines_as_requests_arrive(spark, tmp_path):
     landing, output = f"{tmp_path}/score_requests.parquet", f"{tmp_path}/out"
     write_rows(f"{landing}/a.parquet", "score_requests", [request(1, "{")])
