@@ -55,9 +55,14 @@ def remove_on_exit(spark: SparkSession, scratch_folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Write a small document as one JSON file, replacing an earlier one."""
-    content = (json.dumps(document, indent=2, allow_nan=False) + "\n").encode()
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and root, so that it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -66,6 +71,21 @@ def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Write a small document as one JSON file, replacing an earlier one."""
+    write_bytes(spark, path, (json.dumps(document, indent=2, allow_nan=False) + "\n").encode())
+
+
 def write_report(spark: SparkSession, path: str, report: dict[str, Any]) -> None:
     """Write a JSON report, stamped with the current UTC time."""
     write_json(spark, path, {"generated_at_utc": datetime.now(timezone.utc).isoformat(), **report})
@@ -73,9 +93,4 @@ def write_report(spark: SparkSession, path: str, report: dict[str, Any]) -> None
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a small JSON document."""
-    file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))
