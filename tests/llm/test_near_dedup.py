@@ -77,7 +77,7 @@ def test_tables_without_candidates(spark, rows):
 
 
 @pytest.mark.parametrize("shift, agree", [(10, True), (100, True), (300, False)])
-def test_odd_sketches_estimate_similarity(shift, agree):
+def test_odd_sketches_are_unbiased_and_best_at_high_similarity(shift, agree):
     method, pairs = MinHash(), range(0, 200_000, 2000)
     texts = [numbered(first + step, first + step + 704) for first in pairs for step in (0, shift)]
     sketches = method.odd_sketches(method.sample(*method.shingle_sets(pa.array(texts))))
@@ -85,7 +85,8 @@ def test_odd_sketches_estimate_similarity(shift, agree):
     estimates = 1 + method.sketch_bits / (4 * method.samples) * np.log1p(-2.0 * odd / 1024)
     similarity = (700 - shift) / (700 + shift)
     assert estimates.mean() == pytest.approx(similarity, abs=0.012)
-    assert estimates.std() < 0.06 * (1 - similarity) ** 0.5
+    one_bit_per_sample = ((1 - similarity**2) / method.samples) ** 0.5
+    assert (estimates.std() < one_bit_per_sample) == agree
     payloads = pa.array([sketch.tobytes() for sketch in sketches])
     assert set(method.sketches_agree(payloads[::2], payloads[1::2]).diagonal()) == {agree}
 

@@ -2,11 +2,13 @@
 
 One Zstandard dictionary is trained on good texts and one on bad ones. A text's advantage is the
 bytes that the good dictionary saves over the bad one, per byte of text. A logistic curve, fitted on
-labelled texts that neither dictionary has seen, turns the advantage into a probability.
+labelled texts that neither dictionary has seen, turns the advantage into a probability. Several
+such judges, each calibrated on another part of the labelled texts, are averaged.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,83 +25,102 @@ from wardlens.operators.frames import require_columns
 _LEVEL = 3
 
 # A long text soon becomes its own best dictionary. In pieces, every length is measured alike.
-_PIECE_BYTES = 1024
+_PIECE_BYTES = 512
+
+# A text of few bytes says little, so it is measured as if it had this many usual bytes more.
+_PRIOR_BYTES = 256
 
 _NEWTON_STEPS = 50
 
 
+class Example(NamedTuple):
+    """A labelled text."""
+
+    text: bytes
+    good: bool
+
+
 @dataclass(frozen=True)
-class CompressionClassifier:
+class Judge:
     """Two dictionaries, and the curve from a text's advantage to the chance that it is good."""
 
-    good: bytes
-    bad: bytes
+    good: bytes = b""
+    bad: bytes = b""
+    usual_advantage: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
-    usual_advantage: float = 0.0
-    prior_bytes: int = 256
+
+    @classmethod
+    def fit(cls, training: list[Example], calibration: list[Example], size: int) -> "Judge":
+        """Train dictionaries of `size` bytes on some examples, and the curve on others."""
+        pieces = {True: [], False: []}
+        for example in training:
+            pieces[example.good] += _pieces(example.text)
+        good, bad = (train_dictionary(pieces[label], size, _LEVEL) for label in (True, False))
+        texts, labels = zip(*calibration)
+        usual = float(np.median(cls(good, bad).advantages(texts)))
+        curve = _fit_curve(cls(good, bad, usual).advantages(texts), np.array(labels))
+        return cls(good, bad, usual, *curve)
 
     def advantages(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Each text's advantage. One of few bytes says little, and leans to the usual advantage."""
+        """The bytes that the good dictionary saves on each text, per byte."""
         saved = _compressed_sizes(texts, self.bad) - _compressed_sizes(texts, self.good)
         sizes = np.array([len(text) for text in texts], np.int64)
-        return (saved + self.prior_bytes * self.usual_advantage) / (sizes + self.prior_bytes)
+        return (saved + _PRIOR_BYTES * self.usual_advantage) / (sizes + _PRIOR_BYTES)
+
+    def chances(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The chance that each text is good."""
+        return _sigmoid(self.slope * self.advantages(texts) + self.intercept)
+
+
+@dataclass(frozen=True)
+class CompressionClassifier:
+    """The judges whose chances are averaged."""
+
+    judges: tuple[Judge, ...]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For every row: `doc_id`, the `advantage` of its whole text, and its `score` from 0 to 1.
+        """For every row: `doc_id`, and the `score` of its whole text, from 0 to 1.
 
         Only the text counts. One that is null or empty gets the score of the usual advantage.
         """
-        schema = "doc_id long, advantage double, score double"
-        return map_slices(spread(texts_of(docs)), self._score_batch, schema)
+        return map_slices(spread(texts_of(docs)), self._score_batch, "doc_id long, score double")
 
     def _score_batch(self, batch: pa.RecordBatch) -> Columns:
-        advantages = self.advantages(as_bytes(batch["text"]).to_pylist())
-        scores = _sigmoid(self.slope * advantages + self.intercept)
-        return {"doc_id": batch["doc_id"], "advantage": advantages, "score": scores}
+        texts = as_bytes(batch["text"]).to_pylist()
+        scores = np.mean([judge.chances(texts) for judge in self.judges], axis=0)
+        return {"doc_id": batch["doc_id"], "score": scores}
 
 
 def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 6000,
-    max_text_bytes: int = 16 * 2**10,
-    dictionary_bytes: int = 16 * 2**10,
+    max_text_bytes: int = 8 * 2**10,
+    dictionary_bytes: int = 110 * 2**10,
     folds: int = 3,
 ) -> CompressionClassifier:
-    """Learn from `labels` (`doc_id`, `quality` 0 or 1). Other and contradictory labels are ignored.
+    """Learn from `labels` (`doc_id`, `quality` 0 or 1). Other and conflicting labels are ignored.
 
     At most `sample_rows` labelled documents are drawn, and those of over `max_text_bytes` are left
-    out, which bounds the training data. Each of `folds` parts is measured with dictionaries from
-    the other parts, and the curve is fitted to those measures. Without any labelled text, every
-    score is 0.5.
+    out, which bounds the training data. There is a judge for each of `folds` parts of it. Without
+    any labelled text, every score is 0.5.
     """
-    texts, good = _labelled_sample(docs, labels, sample_rows, max_text_bytes)
-
-    def trained_on(rows: Iterable[int]) -> CompressionClassifier:
-        pieces = {True: [], False: []}
-        for row in rows:
-            pieces[good[row]] += _pieces(texts[row])
-        return CompressionClassifier(
-            *(train_dictionary(pieces[label], dictionary_bytes, _LEVEL) for label in (True, False))
+    examples = _labelled_sample(docs, labels, sample_rows, max_text_bytes)
+    judges = [
+        Judge.fit(
+            [example for number, example in enumerate(examples) if number % folds != fold],
+            examples[fold::folds],
+            dictionary_bytes,
         )
-
-    classifier = trained_on(range(len(texts)))
-    if not texts:
-        return classifier
-    fold_of, advantages = np.arange(len(texts)) % folds, np.zeros(len(texts))
-    for fold in range(folds):
-        others = trained_on(np.flatnonzero(fold_of != fold))
-        advantages[fold::folds] = others.advantages(texts[fold::folds])
-    usual, prior = float(np.median(advantages)), classifier.prior_bytes
-    advantages += [usual * prior / (len(text) + prior) for text in texts]
-    slope, intercept = _fit_curve(advantages, np.array(good))
-    return replace(classifier, slope=slope, intercept=intercept, usual_advantage=usual)
+        for fold in range(min(folds, len(examples)))
+    ]
+    return CompressionClassifier(tuple(judges or [Judge()]))
 
 
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, sample_rows: int, max_text_bytes: int
-) -> tuple[list[bytes], list[bool]]:
+) -> list[Example]:
     require_columns(labels, ["doc_id", "quality"])
     labels = labels.where("quality IN (0, 1)").selectExpr("bigint(doc_id) AS doc_id", "quality")
     drawn = one_of("doc_id", sample_ids(labels, sample_rows))
@@ -107,7 +128,7 @@ def _labelled_sample(
     texts = texts_of(docs).where(f"{drawn} AND octet_length(text) BETWEEN 1 AND {max_text_bytes}")
     rows = texts.selectExpr("doc_id", "binary(text) AS text").distinct().orderBy("doc_id", "text")
     rows = [row for row in rows.take(sample_rows) if verdicts[row.doc_id] in (0, 1)]
-    return [bytes(row.text) for row in rows], [verdicts[row.doc_id] == 1 for row in rows]
+    return [Example(bytes(row.text), verdicts[row.doc_id] == 1) for row in rows]
 
 
 def _pieces(text: bytes) -> list[bytes]:

@@ -65,7 +65,7 @@ def quality_scores(spark: SparkSession, source: Source, *, threshold: float = 0.
     labels = read_corpus_table(spark, source, "labels").where(f"NOT ({HELD_OUT})")
     scores = fit_classifier(docs, labels).score(docs)
     predicted = f"int(score >= {literal(threshold)}) AS predicted"
-    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted, "advantage")
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted)
 
 
 def page_texts(spark: SparkSession, source: Source) -> DataFrame:

@@ -68,10 +68,11 @@ def fit_references(
     min_reference_words: int = 1000,
     max_languages: int = 1000,
 ) -> list[LanguageReference]:
-    """Count a reference per `lang` over all documents that pass the base rules.
+    """Count a reference per `lang` over all documents that look like prose.
 
-    A null or absent `lang` is a language of its own. A language needs `min_reference_words` words.
-    References go to every task, so only the `max_languages` largest get one.
+    Those pass the base rules and have at most one markup character in ten words. A null or absent
+    `lang` is a language of its own. A language needs `min_reference_words` words. References go to
+    every task, so only the `max_languages` largest get one.
     """
     tallies = map_partitions(
         spread(_with_language(docs)),
@@ -224,7 +225,8 @@ def _character_class(character: str) -> str:
 def _tally(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in slices(batches, "text"):
         measures = _Measures(batch, rules)
-        words, passed = measures.words, ~(measures.too_short | measures.repetitive)
+        words, markup = measures.words, measures.classes[:, CLASSES.index("markup")]
+        passed = ~(measures.too_short | measures.repetitive) & (10 * markup <= words.counts)
         languages = batch["lang"].dictionary_encode(null_encoding="encode")
         codes = languages.indices.to_numpy()
         for code in np.unique(codes[passed]):
