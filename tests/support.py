@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -208,6 +209,23 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured(spark):
+    """Afterwards, holds the rows that the block's jobs `read` from files and `shuffled`."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setJobGroup(group, "measured")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    work["read"] = sum(stage.inputRecords() for stage in stages)
+    work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def read_json(path):
     return json.loads(Path(path).read_text())
 

@@ -4,8 +4,18 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, settings
+from tests.support import (
+    claim,
+    constant_model,
+    measured,
+    member,
+    physical_plan,
+    settings,
+    write_source,
+)
+from wardlens.functions.columns import literal, named
 from wardlens.operators.changes import winning_changes
+from wardlens.operators.quarantine import check_claims
 from wardlens.plans import dashboard, marts, quality, requests, scoring, synthetic
 from wardlens.sources.tables import read_table
 
@@ -34,6 +44,38 @@ def test_claims_are_summed_before_they_meet_members(spark, tiny_tables, without_
     assert plan.index("SortMergeJoin") < plan.index("partial_sum")
 
 
+@pytest.mark.parametrize("job", [marts.member_rollup, scoring.score_claims])
+def test_member_joins_scan_claims_once(spark, sample_tables, without_broadcast, job):
+    claims = read_table(spark, sample_tables, "claims").count()
+    with measured(spark) as work:
+        result = job(spark, sample_tables)
+        rows = result.toArrow().num_rows
+    read_back = 0 if job is marts.member_rollup else rows
+    assert claims < work["read"] - read_back < 1.4 * claims
+
+
+def test_whole_claims_are_shuffled_once_for_their_checks(spark, tiny_tables, without_broadcast):
+    members, claims = (read_table(spark, tiny_tables, name) for name in ("members", "claims"))
+    assert physical_plan(check_claims(claims, members)).count("Join") == 1
+
+
+def test_a_hot_member_is_split_when_claims_are_scored(spark, tmp_path, without_broadcast):
+    cells = {name: literal(value) for name, value in claim().items()}
+    cells |= {"claim_id": "md5(string(id))", "member_id": "string(if(id % 3 = 0, 0, id % 900))"}
+    spark.range(0, 90_000, 1, 8).select(*named(**cells)).write.parquet(f"{tmp_path}/claims.parquet")
+    source = write_source(tmp_path, members=[member(str(number)) for number in range(900)])
+    small = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, small):
+        tables = scoring.read_feature_tables(spark, source)
+        scores = scoring.claim_scores(*tables, constant_model(0.5))
+        assert len(scores.collect()) == 90_000
+        assert "skew=true" in physical_plan(scores)
+
+
 def test_top_lists_sort_nothing_in_full(spark, tiny_tables):
     plan = physical_plan(dashboard.best_providers(spark, tiny_tables))
     assert "TakeOrderedAndProject" in plan

@@ -17,6 +17,10 @@ class MissingColumns(WardlensError, ValueError):
         self.names = names
 
 
+class ChangedInput(WardlensError, ValueError):
+    """An input's files or rows don't fit those that were read before them."""
+
+
 class InvalidSetting(WardlensError, ValueError):
     """A parameter or setting is absent or out of range."""
 

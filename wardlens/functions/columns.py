@@ -1,7 +1,7 @@
 """Building blocks for writing expressions as SQL text."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 from decimal import Decimal
 
@@ -47,6 +47,12 @@ def one_of(column: str, values: Iterable[Value]) -> str:
     return f"{column} IN ({listed})" if listed else "false"
 
 
+def among(column: str, values: Collection[Value]) -> str:
+    """Like `one_of`, but null matches a None among the values."""
+    or_null = f" OR {column} IS NULL" * (None in values)
+    return f"({one_of(column, sorted(set(values) - {None}))}{or_null})"
+
+
 def lookup(table: Mapping[str, Value], key: str, default: Value = None) -> str:
     """The value that a constant table holds for `key`. Earlier entries are found sooner."""
     if not table:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from wardlens.functions.columns import literal, named, none_null, record
 from wardlens.functions.csv_text import read_as
 from wardlens.operators.frames import side_by_side
-from wardlens.operators.quarantine import flag_enrolled, flag_repeats
+from wardlens.operators.quarantine import flag_claim_keys, flag_repeats
 from wardlens.operators.validation import key_counts
 from wardlens.schema import CLAIMS, MAX_LENGTHS, MEMBERS, PRIMARY_KEYS, TABLES
 from wardlens.sources.workspace import checkpoint
@@ -74,7 +74,7 @@ def admit_members(members: DataFrame) -> DataFrame:
 
 def admit_claims(claims: DataFrame, loaded_members: DataFrame) -> DataFrame:
     """Add `outcome`: the first constraint that the claim breaks, or loaded."""
-    flagged = flag_enrolled(flag_repeats(claims, "claim_id"), loaded_members)
+    flagged = flag_claim_keys(claims, loaded_members)
     return _with_outcome(flagged, CLAIMS, primary_key="repeated", foreign_key="NOT enrolled")
 
 

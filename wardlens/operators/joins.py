@@ -2,16 +2,16 @@
 
 Adaptive execution splits a skewed join only where both sides come straight from a shuffle, and
 never on the right side of a left join. Many lookups here are aggregates, so hot keys are found and
-salted explicitly whenever a join has to shuffle.
+salted explicitly unless the caller knows that a join needs no such help.
 """
 
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import none_null, one_of
+from wardlens.functions.columns import among, none_null, one_of
 from wardlens.session import shuffle_partitions
 from wardlens.sources.workspace import stage
 
@@ -22,6 +22,9 @@ _MIN_PROBE_HITS = 10
 # Salts land on tasks at random, so a hot key is cut into pieces well below a task's worth of rows.
 _SALTS_PER_TASK = 64
 
+# So many keys can be handed to a Parquet scan, which then skips the row groups without them.
+_MAX_LISTED_KEYS = 1000
+
 # The number of salts of each hot key, by the key's 64-bit fingerprint.
 HotKeys = dict[int, int]
 
@@ -47,12 +50,20 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", unique: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    unique: bool = False,
+    unique_facts: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
     """Join without shuffling the facts if the lookup is small enough, else with hot keys salted.
 
-    `how` is inner, left, left_semi or left_anti. `unique` says that the lookup has one row per key,
-    which saves searching it for hot keys.
+    `how` is inner, left, left_semi or left_anti. Finding a side's hot keys takes a pass over it.
+    `unique` and `unique_facts` save that for a side with one row per key. `splittable` saves both
+    for an inner join of two plain scans whose result isn't grouped by the key: adaptive execution
+    splits those.
     """
     if fits_broadcast(lookup):
         # Without the hint, adaptive execution may turn this into an unsalted shuffle join.
@@ -63,7 +74,25 @@ def lookup_join(
         lookup = lookup.join(F.broadcast(wanted), list(on), "left_semi")
     if how in ("left_semi", "left_anti"):
         lookup, unique = lookup.select(*on).distinct(), True
-    return _salted_join(facts, lookup, on, how, {} if unique else _hot_keys(lookup, on))
+    if splittable and _splits_skewed_joins(facts.sparkSession):
+        return facts.join(lookup, list(on), how)
+    hot_facts = {} if unique_facts else _hot_keys(facts, on)
+    return _salted_join(facts, lookup, on, how, hot_facts, {} if unique else _hot_keys(lookup, on))
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in `keys`, null included. A few keys filter the scan itself."""
+    listed = [value for (value,) in keys.select(key).take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return rows.where(among(key, listed))
+    return null_safe_join(rows, keys.select(key), [key], "left_semi")
+
+
+def null_safe_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A `lookup_join` in which null equals null. For a left or inner join, keys must not repeat."""
+    boxed = f"struct({', '.join(on)}) AS _key"
+    facts, lookup = facts.selectExpr("*", boxed), lookup.selectExpr("*", boxed).drop(*on)
+    return lookup_join(facts, lookup, ["_key"], how, unique=True).drop("_key")
 
 
 def flag_matches(facts: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
@@ -95,11 +124,20 @@ def next_occurrence(rows: DataFrame, key: str, of: str, after: str, name: str) -
     return answered.where("_event IS NULL").select(*rows.columns, name)
 
 
+def _splits_skewed_joins(spark: SparkSession) -> bool:
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)
+
+
 def _salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot_right: HotKeys
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot_left: HotKeys,
+    hot_right: HotKeys,
 ) -> DataFrame:
     """A shuffle join that deals a hot key's rows out over many tasks and copies their partners."""
-    hot_left = _hot_keys(left, on)
     hot_right = {key: salts for key, salts in hot_right.items() if key not in hot_left}
     if not hot_left and not hot_right:
         return left.join(right, list(on), how)

@@ -210,7 +210,7 @@ def member_rollup(members: DataFrame, claims: DataFrame) -> DataFrame:
     )
     totals = claims.where("member_id IS NOT NULL").groupBy("member_id").agg(*measures)
     attributes = members.select("member_id", *MEMBER_ATTRIBUTES)
-    return lookup_join(totals, attributes, ["member_id"], "left").select(
+    return lookup_join(totals, attributes, ["member_id"], "left", unique_facts=True).select(
         "*", *named(age_band=age_band(), chronic_band=chronic_band())
     )
 

@@ -6,7 +6,7 @@ Each function adds `failed_checks`, the names of the checks that the row fails i
 from pyspark.sql import DataFrame
 
 from wardlens.functions.columns import broken_rules, none_null
-from wardlens.operators.joins import flag_matches, with_known_size
+from wardlens.operators.joins import flag_matches, null_safe_join, with_known_size
 from wardlens.operators.validation import CLAIM_RULES, MEMBER_RULES
 from wardlens.schema import CLAIMS, MEMBERS
 
@@ -36,6 +36,19 @@ def flag_enrolled(claims: DataFrame, members: DataFrame) -> DataFrame:
     return flag_matches(claims, members, "member_id", "enrolled")
 
 
+def flag_claim_keys(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `repeated` and `enrolled`, which are worked out on the two id columns alone.
+
+    Whole rows then meet only the faulty pairs of ids, in a single join.
+    """
+    ids = ["claim_id", "member_id"]
+    flagged = flag_enrolled(flag_repeats(claims.select(*ids), "claim_id"), members)
+    faults = with_known_size(flagged.where("repeated OR NOT enrolled").distinct())
+    return null_safe_join(claims, faults, ids, "left").selectExpr(
+        *claims.columns, "repeated IS TRUE AS repeated", "enrolled IS NOT FALSE AS enrolled"
+    )
+
+
 def check_members(members: DataFrame) -> DataFrame:
     """Check each member. All rows of a repeated id fail, as none is known to be the right one."""
     rules = {
@@ -52,8 +65,7 @@ def check_claims(claims: DataFrame, accepted_members: DataFrame) -> DataFrame:
         "claims_unique_claim_id": "claim_id IS NOT NULL AND NOT repeated",
         **SINGLE_CLAIM_RULES,
     }
-    flagged = flag_enrolled(flag_repeats(claims, "claim_id"), accepted_members)
-    return _with_failed_checks(flagged, claims.columns, rules)
+    return _with_failed_checks(flag_claim_keys(claims, accepted_members), claims.columns, rules)
 
 
 def check_changes(changes: DataFrame, members: DataFrame) -> DataFrame:

@@ -17,17 +17,25 @@ Source = str | Mapping[str, str]
 
 
 def locate(spark: SparkSession, source: Source, name: str) -> str:
-    """The path of a table. In a folder, that is NAME.parquet or else NAME.csv."""
-    if isinstance(source, Mapping):
-        candidates = [str(source[name])] if name in source else []
-    else:
-        candidates = [f"{source}/{name}.parquet", f"{source}/{name}.csv"]
-    for path in candidates:
+    """The path of a table. In a folder: NAME.parquet, NAME.csv, or what an ingest job accepted."""
+    for path in _candidates(source, name):
         if files.exists(spark, path):
             return path
     raise MissingInput(f"Table {name} not found in {source}")
 
 
+def has_table(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether `locate` would find the table."""
+    return any(files.exists(spark, path) for path in _candidates(source, name))
+
+
+def _candidates(source: Source, name: str) -> list[str]:
+    if isinstance(source, Mapping):
+        return [str(source[name])] if name in source else []
+    entries = (f"{name}.parquet", f"{name}.csv", f"ingested_{name}/outcome=accepted")
+    return [f"{source}/{entry}" for entry in entries]
+
+
 def read_table(spark: SparkSession, source: Source, name: str, whole: bool = True) -> DataFrame:
     """Read a declared table's columns in their declared order and types.
 
@@ -54,9 +62,16 @@ def read_tables(
     return run_together(spark, [partial(read_table, spark, source, name, whole) for name in names])
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table, replacing an earlier one, and return it as stored."""
-    writer = frame.write.options(partitionOverwriteMode="static", **files.MARK_SUCCESS)
+def write_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), indexed: Sequence[str] = ()
+) -> DataFrame:
+    """Write a Parquet table, replacing an earlier one, and return it as stored.
+
+    The `indexed` columns get a Bloom filter in each row group.
+    """
+    filters = {f"parquet.bloom.filter.enabled#{name}": True for name in indexed}
+    filters["parquet.bloom.filter.adaptive.enabled"] = True
+    writer = frame.write.options(partitionOverwriteMode="static", **files.MARK_SUCCESS, **filters)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
