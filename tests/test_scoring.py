@@ -6,13 +6,26 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import claim, duckdb_over, evaluate, member, settings, write_source
+from tests.support import (
+    bag,
+    change,
+    claim,
+    constant_model,
+    duckdb_over,
+    evaluate,
+    features,
+    member,
+    physical_plan,
+    request,
+    settings,
+    write_source,
+)
 from wardlens.errors import InvalidModel, MissingColumns, MissingInput
 from wardlens.functions.columns import record
 from wardlens.model import calibration, evaluation
 from wardlens.model.risk_model import RiskModel, Term, model_folder, prediction
 from wardlens.operators.frames import small_table
-from wardlens.plans import scoring, scoring_sql
+from wardlens.plans import requests, scoring, scoring_sql, streams, training
 
 
 def scored_rows(spark, rows, score="probability"):
@@ -52,6 +65,50 @@ def test_the_model_folder_is_given_or_set_or_the_default(monkeypatch):
     assert (model_folder(), model_folder("given")) == ("set", "given")
 
 
+def test_a_trained_model_scores_where_it_lies(spark, tiny_tables, tmp_path, monkeypatch):
+    trained = f"{tmp_path}/trained"
+    expected = bag(training.fit_save_load_score(spark, tiny_tables, model_path=trained))
+    assert bag(scoring.score_claims(spark, tiny_tables)) != expected
+    assert bag(scoring.score_claims(spark, tiny_tables, model_path=trained)) == expected
+    monkeypatch.setenv("MODEL_PATH", trained)
+    assert bag(scoring.score_claims(spark, tiny_tables)) == expected
+    with pytest.raises(MissingInput, match="elsewhere"):
+        scoring.score_claims(spark, tiny_tables, model_path=f"{tmp_path}/elsewhere")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [requests.score_request_records, streams.score_request_stream, streams.stream_score_claims],
+    ids=lambda job: job.__name__,
+)
+def test_requests_and_streams_take_a_model_path(spark, tmp_path, job):
+    tables = {"score_requests": [request(1, features())], "claim_feed": [change(1, 0, "submit", "C")]}
+    source = write_source(tmp_path, members=[member()], **tables)
+    constant_model(0.85).save(spark, f"{tmp_path}/model")
+    scores = job(spark, source, model_path=f"{tmp_path}/model")
+    assert bag(scores.select("risk_probability", "risk_bucket")) == [(0.85, "high")]
+
+
+def test_an_infinite_amount_is_refused(spark, tmp_path):
+    body = request(1, features(allowed_amount=777, paid_amount=777))["payload"]
+    source = write_source(tmp_path, score_requests=[request(1, body.replace("777", "1e999"))])
+    constant_model(0.5).save(spark, source)
+    assert requests.answer_score_requests(spark, source).first().outcome == "invalid"
+    faults = requests.validate_requests(spark, source).first().invalid_fields
+    assert faults == ["allowed_amount", "paid_amount"]
+
+
+@pytest.mark.parametrize("limit, join", [("10m", "BroadcastHashJoin"), ("20k", "SortMergeJoin")])
+def test_many_categories_are_looked_up_by_a_size_checked_join(spark, tiny_tables, limit, join):
+    released = RiskModel.load(spark, tiny_tables)
+    tables = scoring.read_feature_tables(spark, tiny_tables)
+    strays = [Term(f"diagnosis_group=stray {number}", 0.0, 1.0, 9.0) for number in range(20_000)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        scores = scoring.claim_scores(*tables, RiskModel([*strays, *released.terms]))
+        assert f"{join} [diagnosis_group" in physical_plan(scores)
+        assert bag(scores) == bag(scoring.claim_scores(*tables, released))
+
+
 def test_buckets_use_the_unrounded_probability(spark):
     assert evaluate(spark, record(**prediction("x")), [0.29996, 0.3, 0.59996, 0.6], "double") == [
         (0.3, "low", "1.0.0"),

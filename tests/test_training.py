@@ -11,7 +11,7 @@ from tests.support import claim, member, read_json, request, write_source
 from wardlens.errors import InvalidModel, MissingColumns
 from wardlens.model import experiments, newton, preprocessing
 from wardlens.model import training as fitting
-from wardlens.model.risk_model import MAX_TERMS, RiskModel
+from wardlens.model.risk_model import RiskModel
 from wardlens.operators.sampling import stratified_folds
 from wardlens.plans import requests, training
 from wardlens.schema import FEATURES, LABEL, NUMERIC_FEATURES
@@ -40,7 +40,7 @@ def test_a_fit_with_very_many_categories_reaches_the_minimum(spark, tiny_tables)
     rows = labelled(spark, tiny_tables).fillna("none")
     rows = rows.drop("provider_specialty").withColumn("provider_specialty", rows.claim_id)
     fitted = fitting.fit_model(rows).as_table(spark).toPandas()
-    assert len(fitted) ** 2 > fitting.MAX_HESSIAN_ENTRIES
+    assert len(fitted) > 1024
     rows = rows.toPandas()
     minimum = brute_force.objective(rows, brute_force.best_terms(rows))
     assert brute_force.objective(rows, fitted) <= minimum * (1 + 1e-6)
@@ -106,8 +106,8 @@ def test_learned_scaling_and_vocabulary_serve_other_rows(spark, tiny_tables, tmp
     assert preprocessing.one_hot(other, vocabulary).first().active_indexes == [gold]
 
 
-def test_a_vocabulary_too_large_for_a_model_still_encodes(spark, without_broadcast):
-    size = MAX_TERMS + 1
+def test_a_vocabulary_too_large_to_broadcast_still_encodes(spark, without_broadcast):
+    size = 100_001
     rows = spark.range(size).selectExpr(
         *(f"id AS {name}" for name in NUMERIC_FEATURES),
         "'Urgent' AS admission_type",
@@ -119,8 +119,33 @@ def test_a_vocabulary_too_large_for_a_model_still_encodes(spark, without_broadca
     encoded = preprocessing.one_hot(rows, preprocessing.learn_vocabulary(rows))
     expected = f"active_indexes = array(0, int(age) + 1, {size + 1}, {size + 2})"
     assert encoded.selectExpr("count(*)", f"count_if({expected})").first() == (size, size)
-    with pytest.raises(InvalidModel, match="too many values"):
-        fitting.fit_model(rows)
+
+
+def test_over_a_hundred_thousand_categories_are_fitted_saved_and_scored(spark, tmp_path):
+    rows = spark.range(0, 220_000, 1, 4).selectExpr(
+        *(f"double(hash(id, '{name}') % 50) AS {name}" for name in NUMERIC_FEATURES),
+        "string(id % 3) AS admission_type",
+        "string(id DIV 2) AS diagnosis_group",
+        "string(id % 499) AS provider_specialty",
+        "'Gold' AS plan_type",
+        f"int(hash(id) % 100 + age > 30) AS {LABEL}",
+    )
+    fitting.fit_model(rows).save(spark, str(tmp_path))
+    model = RiskModel.load(spark, str(tmp_path))
+    assert len(model.terms) == 10 + 3 + 110_000 + 499 + 1
+    scored = model.score(rows).toPandas()
+    class_weights = len(scored) / 2 / scored.groupby(LABEL)[LABEL].transform("size")
+    residuals = class_weights * (scored.probability - scored[LABEL])
+    # At the minimum, the penalty on each category's weight balances its rows' residuals.
+    for name, weights in model.categorical.items():
+        gradient = residuals.groupby(scored[name]).sum() + pd.Series(weights)
+        assert (gradient.abs() / scored[name].value_counts() ** 0.5).max() < 1e-3
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_ITERATIONS", 2)
+    with pytest.raises(InvalidModel, match="did not converge"):
+        training.fit_readmission_coefficients(spark, tiny_tables)
 
 
 def test_holdout_metrics_are_the_saved_models_on_unseen_rows(spark, awkward_tables, tmp_path):

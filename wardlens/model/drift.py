@@ -44,15 +44,24 @@ def population_stability(baseline: DataFrame, current: DataFrame, period: str) -
     # A period starts as if all its bins were empty, and each bin that it has corrects its own term.
     # That spares pairing every period with every baseline bin.
     if_empty = f"({floor} - b) * ln({floor} / b)"
-    terms = shares.selectExpr(
-        "*",
-        f"sum(if(count IS NULL, {if_empty}, NULL)) OVER (PARTITION BY feature_no) AS all_empty",
-        f"(c - b) * ln(c / b) - {if_empty} AS correction",
+    all_empty = (
+        expected.selectExpr("feature_no", f"greatest(try_divide(known, {size}), {floor}) AS b")
+        .groupBy("feature_no")
+        .agg(*named(all_empty=f"sum({if_empty})"))
     )
     return (
-        terms.where("count IS NOT NULL")
-        .groupBy(period, *named(feature=f"array({literals(FEATURES)})[feature_no]"))
-        .agg(*named(records="sum(count)", psi="max(all_empty) + sum(correction)"))
+        shares.where("count IS NOT NULL")
+        .groupBy(period, "feature_no")
+        .agg(*named(records="sum(count)", correction=f"sum((c - b) * ln(c / b) - {if_empty})"))
+        .join(all_empty, "feature_no", "left")
+        .select(
+            period,
+            *named(
+                feature=f"array({literals(FEATURES)})[feature_no]",
+                records="records",
+                psi="all_empty + correction",
+            ),
+        )
     )
 
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import literal, named
 from wardlens.functions.measures import sigmoid
@@ -15,6 +15,7 @@ from wardlens.model.evaluation import METRICS, classification_metrics
 from wardlens.model.risk_model import RiskModel
 from wardlens.model.training import Fit, fit_model, fit_models
 from wardlens.operators.frames import small_table, union
+from wardlens.operators.joins import lookup_join, with_known_size
 from wardlens.operators.sampling import stratified_folds, stratified_split
 from wardlens.schema import (
     BIGINT,
@@ -24,7 +25,6 @@ from wardlens.schema import (
     INT,
     LABEL,
     NUMERIC_FEATURES,
-    TEXT,
     struct,
 )
 from wardlens.session import run_together
@@ -135,27 +135,37 @@ def _score_by_key(
     rows: DataFrame, models: Mapping[tuple, RiskModel], keys: StructType, on: str
 ) -> DataFrame:
     """Score each row, in one scan, with every fitted model whose key matches it in column `on`."""
-    coefficients = struct(
-        base=DOUBLE,
-        **{f"{name}_slope": DOUBLE for name in NUMERIC_FEATURES},
-        **{f"{name}_effects": MapType(TEXT, DOUBLE) for name in CATEGORICAL_FEATURES},
-    )
-    records = [
+    spark, slopes = rows.sparkSession, {f"{name}_slope": DOUBLE for name in NUMERIC_FEATURES}
+    numeric = [
         (
             *key,
+            number,
             model.base - sum(term.slope * term.center for term in model.numeric.values()),
             *(model.slope(name) for name in NUMERIC_FEATURES),
-            *(model.categorical[name] for name in CATEGORICAL_FEATURES),
         )
-        for key, model in models.items()
+        for number, (key, model) in enumerate(models.items())
     ]
-    table = small_table(rows.sparkSession, records, StructType(keys.fields + coefficients.fields))
+    layout = StructType(keys.fields + struct(model_no=INT, base=DOUBLE, **slopes).fields)
+    effects = _category_effects(spark, list(models.values()))
+    for name in CATEGORICAL_FEATURES:
+        own = effects.where(f"feature = '{name}'")
+        own = own.selectExpr(f"value AS {name}", f"effects AS {name}_effects")
+        rows = lookup_join(rows, with_known_size(own), [name], "left", unique=True)
     parts = [
         "base",
         *(f"{name}_slope * {name}" for name in NUMERIC_FEATURES),
-        *(f"coalesce(try_element_at({name}_effects, {name}), 0D)" for name in CATEGORICAL_FEATURES),
+        *(f"coalesce({name}_effects[model_no], 0D)" for name in CATEGORICAL_FEATURES),
     ]
-    # One row per fold or quarter and setting, each within a model's bound on its terms.
-    return rows.join(F.broadcast(table), on).select(
+    return lookup_join(rows, small_table(spark, numeric, layout), [on]).select(
         *keys.names, LABEL, *named(probability=sigmoid(" + ".join(parts)))
     )
+
+
+def _category_effects(spark: SparkSession, models: Sequence[RiskModel]) -> DataFrame:
+    """A stored table of each category's effect in every model, whose size is thus known."""
+    effects = [
+        (name, value, [model.categorical[name].get(value, 0.0) for model in models])
+        for name in CATEGORICAL_FEATURES
+        for value in set().union(*(model.categorical[name] for model in models))
+    ]
+    return stage(small_table(spark, effects, "feature string, value string, effects array<double>"))

@@ -26,19 +26,18 @@ def claim_features(members: DataFrame, claims: DataFrame, keep: Sequence[str] =
 
 
 def scored_claims(
-    members: DataFrame, claims: DataFrame, model: RiskModel, keep: Sequence[str] = ()
+    members: DataFrame,
+    claims: DataFrame,
+    model: RiskModel,
+    keep: Sequence[str] = (),
+    by_member: bool = False,
 ) -> DataFrame:
     """The `member_id`, `log_odds` and unrounded `probability` of each complete pair.
 
     Each table's features are reduced to one number before the join, so they are never shuffled.
+    Set `by_member` if the result is to be grouped by member: Spark then won't split a hot one.
     """
-    pairs = _complete_pairs(
-        members,
-        claims,
-        keep,
-        from_member=[f"{model.member_part()} AS member_part"],
-        from_claim=[f"{model.claim_part()} AS claim_part"],
-    )
+    pairs = _complete_pairs(members, claims, keep, model, by_member)
     summed = pairs.selectExpr(
         "* EXCEPT (member_part, claim_part)", "member_part + claim_part AS log_odds"
     )
@@ -61,8 +60,8 @@ def _complete_pairs(
     members: DataFrame,
     claims: DataFrame,
     columns: Sequence[str],
-    from_member: Sequence[str] = (),
-    from_claim: Sequence[str] = (),
+    model: RiskModel | None = None,
+    by_member: bool = False,
 ) -> DataFrame:
     of_member = ["member_id", *(name for name in columns if name in MEMBERS.names)]
     of_claim = ["member_id", *(name for name in columns if name not in MEMBERS.names)]
@@ -70,8 +69,12 @@ def _complete_pairs(
     missing += [name for name in (*of_claim, *CLAIM_FEATURES) if name not in claims.columns]
     if missing:
         raise MissingColumns(list(dict.fromkeys(missing)))
-    return lookup_join(
-        claims.where(none_null(CLAIM_FEATURES)).selectExpr(*from_claim, *of_claim),
-        members.where(none_null(MEMBER_FEATURES)).selectExpr(*from_member, *of_member),
-        ["member_id"],
-    )
+    members = members.where(none_null(MEMBER_FEATURES))
+    claims = claims.where(none_null(CLAIM_FEATURES))
+    if model:
+        members = model.with_effects(members, MEMBER_FEATURES)
+        claims = model.with_effects(claims, CLAIM_FEATURES)
+        of_member.append(f"{model.member_part()} AS member_part")
+        of_claim.append(f"{model.claim_part()} AS claim_part")
+    claims, members = claims.selectExpr(*of_claim), members.selectExpr(*of_member)
+    return lookup_join(claims, members, ["member_id"], splittable=not by_member)

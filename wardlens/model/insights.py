@@ -25,8 +25,9 @@ def explain_scores(rows: DataFrame, model: RiskModel, top: int = 3) -> DataFrame
         raise InvalidSetting(f"top must be between 1 and {len(FEATURES)}")
     shown = ["claim_id", "member_id", "risk_bucket"]
     contributions = {f"{name}_part": model.contribution(name) for name in FEATURES}
-    parts = model.score(rows).select(
-        "claim_id", "member_id", *named(risk_bucket=risk_bucket(), **contributions)
+    probability = sigmoid(f"{model.member_part()} + {model.claim_part()}")
+    parts = model.with_effects(rows).select(
+        "claim_id", "member_id", *named(risk_bucket=risk_bucket(probability), **contributions)
     )
     # A constant contribution must have an effect of exactly 0, which a summed mean can miss.
     centres = {

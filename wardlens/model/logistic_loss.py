@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 
 from wardlens.model.newton import Derivatives
 
+# The terms whose curvature is summed pair by pair. For rarer ones, the diagonal is a good guide.
+_PAIRED_TERMS = 128
+
 _BATCHES_PER_BLOCK = 5
 _SUMS_PER_MERGE = 16
 _SUMS = "model bigint, sums binary"
@@ -35,8 +38,8 @@ class Candidate(NamedTuple):
 def pack(encoded: DataFrame) -> DataFrame:
     """Turn rows into blocks that each hold one segment's rows as a matrix of doubles.
 
-    The columns must be: segment, label, the values of the leading terms, and then, in ascending
-    order, the positions of the indicator terms that are 1.
+    The columns must be: segment, label, the values of the leading terms, and then the
+    positions of the indicator terms that are 1.
     """
 
     def into_blocks(batches: Batches) -> Batches:
@@ -55,18 +58,21 @@ def pack(encoded: DataFrame) -> DataFrame:
 def derivatives(
     blocks: DataFrame, partitions: int, leading: int, candidates: Mapping[int, Candidate]
 ) -> dict[int, Derivatives]:
-    """Each candidate's unpenalised loss, gradient and Hessian.
+    """Each candidate's unpenalised loss, gradient and curvature.
 
     `partitions` counts those that hold blocks, and `leading` the terms that aren't indicators.
     """
     models = {number: tuple(candidate) for number, candidate in candidates.items()}
     width = len(next(iter(candidates.values())).weights)
+    paired = min(width, _PAIRED_TERMS)
+    side = paired + 1
 
     def add(sums: np.ndarray, block: np.ndarray, weights: np.ndarray, by_label: tuple) -> None:
-        """Add a block to `sums`: the loss, then the gradient, then the Hessian's upper half."""
+        """Add a block to `sums`: the loss, the gradient, the diagonal, and each pair once."""
         label, values = block[0], block[1 : leading + 1]
         positions = block[leading + 1 :].astype(int)
-        gradient, upper = sums[1 : width + 1], sums[width + 1 :].reshape(width, width)
+        gradient, diagonal = sums[1 : 2 * width + 1].reshape(2, width)
+        pairs = sums[2 * width + 1 :].reshape(side, side)
         row_weight = np.where(label == 1, by_label[1], by_label[0])
         log_odds = weights[:leading] @ values + weights[positions].sum(axis=0)
         softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
@@ -75,20 +81,23 @@ def derivatives(
         weighted = values * variance
         sums[0] += row_weight @ (softplus - label * log_odds)
         gradient[:leading] += values @ residual
-        upper[:leading, :leading] += weighted @ values.T
-        for feature, position in enumerate(positions):
+        diagonal[:leading] += (weighted * values).sum(axis=1)
+        pairs[:leading, :leading] += np.triu(weighted @ values.T, 1)
+        # All unpaired terms fall into one last row and column, which is thrown away.
+        slots = np.minimum(positions, paired)
+        for feature, (position, slot) in enumerate(zip(positions, slots)):
             gradient += np.bincount(position, residual, width)
-            upper[:leading] += [np.bincount(position, column, width) for column in weighted]
-            for other in positions[feature:]:
-                pairs = np.bincount(position * width + other, variance, width * width)
-                upper += pairs.reshape(width, width)
+            diagonal += np.bincount(position, variance, width)
+            pairs[:leading] += [np.bincount(slot, column, side) for column in weighted]
+            for other in slots[feature + 1 :]:
+                pairs += np.bincount(slot * side + other, variance, side**2).reshape(side, side)
 
     def emit(totals: dict[int, np.ndarray]) -> Batches:
         for number, sums in totals.items():
             yield pa.record_batch({"model": [number], "sums": [sums.tobytes()]})
 
     def sum_blocks(batches: Batches) -> Batches:
-        totals = defaultdict(lambda: np.zeros(1 + width + width * width))
+        totals = defaultdict(lambda: np.zeros(1 + 2 * width + side**2))
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = np.frombuffer(row["block"]).reshape(-1, row["size"])
             for number, (weights, segments, by_label) in models.items():
@@ -107,9 +116,11 @@ def derivatives(
         partitions = math.ceil(partitions / _SUMS_PER_MERGE)
         partial = partial.repartition(partitions).mapInArrow(lambda sums: emit(merge(sums)), _SUMS)
     totals = merge(iter(partial.toArrow().to_batches()))
-    return {number: _unpack(sums, width) for number, sums in totals.items()}
+    return {number: _unpack(sums, width, paired) for number, sums in totals.items()}
 
 
-def _unpack(sums: np.ndarray, width: int) -> Derivatives:
-    upper = np.triu(sums[width + 1 :].reshape(width, width))
-    return Derivatives(sums[0], sums[1 : width + 1], upper + np.triu(upper, 1).T)
+def _unpack(sums: np.ndarray, width: int, paired: int) -> Derivatives:
+    gradient, diagonal = sums[1 : 2 * width + 1].reshape(2, width)
+    pairs = sums[2 * width + 1 :].reshape(paired + 1, -1)[:paired, :paired]
+    hessian = pairs + pairs.T + np.diag(diagonal[:paired])
+    return Derivatives(sums[0], gradient, hessian, diagonal[paired:])

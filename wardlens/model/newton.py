@@ -1,5 +1,11 @@
-"""Damped Newton steps for small convex problems whose every evaluation is a pass over a table."""
+"""Damped Newton steps for convex problems whose every evaluation is a pass over a table.
 
+The curvature may be known only in part: in full for the first weights, and by its diagonal for the
+others. Once steps by that alone stop gaining fast, the L-BFGS update corrects them from the latest
+gradients. Memory is therefore linear in the number of weights.
+"""
+
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -9,13 +15,22 @@ from wardlens.errors import InvalidModel
 
 MAX_ITERATIONS = 2000
 
+_REMEMBERED_STEPS = 20
+_FAST_GAIN = 3
+
 
 class Derivatives(NamedTuple):
-    """An objective's value, gradient and Hessian at one point."""
+    """An objective's value and gradient, its leading Hessian block, and the remaining diagonal."""
 
     loss: float
     gradient: np.ndarray
     hessian: np.ndarray
+    diagonal: np.ndarray = np.zeros(0)
+
+    def solve(self, vector: np.ndarray) -> np.ndarray:
+        """Divide a vector by the known curvature."""
+        leading, rest = np.split(vector, [len(self.hessian)])
+        return np.r_[np.linalg.solve(self.hessian, leading), rest / self.diagonal]
 
 
 Evaluate = Callable[[Mapping[int, np.ndarray]], Mapping[int, Derivatives]]
@@ -27,20 +42,49 @@ def minimise(
     """Minimise one objective per start. `evaluate` gets the unfinished ones together, by number.
 
     An objective is finished, after a last step, once that step promises to lower it by less than
-    `tolerance` times its value.
+    `tolerance` times its value. One that doesn't get there is an error.
     """
-    best, lowest = list(starts), [np.inf] * len(starts)
-    trials = dict(enumerate(starts))
+    searches = [_Search(start) for start in starts]
+    unfinished = dict(enumerate(searches))
     for _ in range(MAX_ITERATIONS):
+        trials = {number: search.trial for number, search in unfinished.items()}
         for number, found in evaluate(trials).items():
-            if not found.loss <= lowest[number] * (1 + 1e-10):
-                trials[number] = (trials[number] + best[number]) / 2
-                continue
-            step = np.linalg.solve(found.hessian, -found.gradient)
-            best[number], lowest[number] = trials[number], found.loss
-            trials[number] = best[number] + step
-            if -found.gradient @ step / 2 <= tolerance * found.loss:
-                best[number] = trials.pop(number)
-        if not trials:
-            return best
+            if searches[number].advance(found) <= tolerance:
+                del unfinished[number]
+        if not unfinished:
+            return [search.trial for search in searches]
     raise InvalidModel(f"The fit did not converge in {MAX_ITERATIONS} iterations")
+
+
+class _Search:
+    """The best point of one objective so far, and the `trial` to evaluate next."""
+
+    def __init__(self, start: np.ndarray):
+        self.trial = self._best = start
+        self._lowest = self._promise = np.inf
+        self._gradient = np.zeros_like(start)
+        self._history = deque(maxlen=_REMEMBERED_STEPS)
+
+    def advance(self, found: Derivatives) -> float:
+        """Choose the next trial. Returns the share of the loss that it promises to save."""
+        if not found.loss <= self._lowest * (1 + 1e-10):
+            self.trial = (self.trial + self._best) / 2
+            return np.inf
+        moved, turned = self.trial - self._best, found.gradient - self._gradient
+        slow = _FAST_GAIN * (found.gradient @ found.solve(found.gradient)) / 2 > self._promise
+        if (slow or self._history) and moved @ turned > 0:
+            self._history.append((moved, turned))
+        step = -self._corrected(found)
+        self._best, self._lowest, self._gradient = self.trial, found.loss, found.gradient
+        self.trial, self._promise = self._best + step, -found.gradient @ step / 2
+        return self._promise / found.loss
+
+    def _corrected(self, found: Derivatives) -> np.ndarray:
+        direction, shares = found.gradient.copy(), []
+        for moved, turned in reversed(self._history):
+            shares.append(moved @ direction / (moved @ turned))
+            direction -= shares[-1] * turned
+        direction = found.solve(direction)
+        for moved, turned in self._history:
+            direction += (shares.pop() - turned @ direction / (moved @ turned)) * moved
+        return direction

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens.functions.columns import literal, literals, named, record
-from wardlens.model.risk_model import MAX_TERMS
 from wardlens.operators.frames import small_table
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, with_known_size
 from wardlens.operators.ranking import number_rows
 from wardlens.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
@@ -114,17 +112,13 @@ def one_hot(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add `width` and `active_indexes`, the sparse form of each row's indicators.
 
     A null or unseen value sets no indicator. The vocabulary may be of any size; a feature's values
-    are broadcast if they are no more than a model may hold.
+    are broadcast only if their bytes are within the threshold.
     """
-    sizes = dict(vocabulary.groupBy("feature").count().collect())
-    encoded, width = rows, sum(sizes.values())
+    encoded, width = rows, vocabulary.count()
     for name in CATEGORICAL_FEATURES:
         known = vocabulary.where(f"feature = '{name}'")
         known = known.selectExpr(f"value AS {name}", f"position AS {name}_position")
-        if sizes.get(name, 0) <= MAX_TERMS:
-            encoded = encoded.join(F.broadcast(known), name, "left")
-        else:
-            encoded = lookup_join(encoded, known, [name], "left")
+        encoded = lookup_join(encoded, with_known_size(known), [name], "left", unique=True)
     positions = ", ".join(f"{name}_position" for name in CATEGORICAL_FEATURES)
     return encoded.select(
         *rows.columns,

@@ -4,22 +4,23 @@ The log-odds are the sum over all terms of weight * (x - center) / spread. For t
 x is 1. For a numeric feature's name it is that feature's value. For `feature=value` it is 1 where
 the categorical feature equals the value, else 0; so an unknown category contributes nothing.
 
-One table thus holds scaling, vocabulary and classifier. Scoring turns it into a plain expression,
-which works on batches and streams and needs neither a join nor Python on the executors.
+One table thus holds scaling, vocabulary and classifier, for any number of categories. Scoring looks
+each category's effect up and adds the rest in a plain expression, without Python on the executors.
 """
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import InvalidModel, MissingInput
 from wardlens.functions.bands import risk_bucket
-from wardlens.functions.columns import literal, lookup, named
+from wardlens.functions.columns import identifier, literal, lookup, named
 from wardlens.functions.measures import sigmoid
 from wardlens.operators.frames import require_columns, small_table
+from wardlens.operators.lookups import with_looked_up
 from wardlens.schema import (
     CATEGORICAL_FEATURES,
     CLAIM_FEATURES,
@@ -28,15 +29,12 @@ from wardlens.schema import (
     NUMERIC_FEATURES,
     RISK_MODEL,
 )
-from wardlens.sources.tables import Source, read_table, write_table
+from wardlens.sources.tables import Source, has_table, read_table, write_table
 
 MODEL_VERSION = "1.0.0"
 DEFAULT_MODEL_PATH = "models/readmission_model"
 INTERCEPT = "intercept"
 
-# A model travels with every task, so its size is bounded.
-MAX_TERMS = 100_000
-
 
 class Term(NamedTuple):
     """One row of a model."""
@@ -61,8 +59,8 @@ class RiskModel:
 
     def __init__(self, terms: Iterable[Term]):
         self.terms = tuple(terms)
-        if not 0 < len(self.terms) <= MAX_TERMS:
-            raise InvalidModel(f"The model is empty or has more than {MAX_TERMS} terms")
+        if not self.terms:
+            raise InvalidModel("The model is empty")
         self.base = 0.0
         self.numeric: dict[str, Term] = {}
         self.categorical: dict[str, dict[str, float]] = {name: {} for name in CATEGORICAL_FEATURES}
@@ -91,7 +89,19 @@ class RiskModel:
             table = read_table(spark, source, "risk_model")
         except MissingInput:
             raise MissingInput(f"No readmission model in {source}. Train one first") from None
-        return cls(Term(*row) for row in table.take(MAX_TERMS + 1))
+        return cls(map(Term, *table.toArrow().to_pydict().values()))
+
+    @classmethod
+    def for_job(cls, spark: SparkSession, source: Source, model_path: str | None) -> "RiskModel":
+        """The model in `model_path`, else in MODEL_PATH, else the source's, else the default one.
+
+        A source that lists the model's path counts as `model_path`.
+        """
+        listed = isinstance(source, Mapping) and "risk_model" in source
+        chosen = model_path if listed else model_folder(model_path, default="")
+        if chosen or not (listed or has_table(spark, source, "risk_model")):
+            return cls.load(spark, chosen)
+        return cls.load(spark, source)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model as the folder's table `risk_model`, replacing an earlier one."""
@@ -105,40 +115,51 @@ class RiskModel:
         """What one more unit of a numeric feature adds to the log-odds."""
         return self.numeric[feature].slope if feature in self.numeric else 0.0
 
-    def contribution(self, feature: str, prefix: str = "") -> str:
-        """An expression for what the feature adds to `base`.
+    def with_effects(self, rows: DataFrame, features: Iterable[str] = FEATURES) -> DataFrame:
+        """Add FEATURE_effect for the categorical features, which `contribution` reads."""
+        for name in features:
+            if name in self.categorical:
+                rows = with_looked_up(rows, name, self.categorical[name], f"{name}_effect")
+        return rows
 
-        Features are read from columns, or with a prefix such as "record." from a struct's fields.
-        """
-        value = prefix + feature
-        if feature in self.categorical:
-            return lookup(self.categorical[feature], value, 0.0)
-        if feature not in self.numeric:
-            return literal(0.0)
-        term = self.numeric[feature]
-        return f"{literal(term.slope)} * (double({value}) - {literal(term.center)})"
+    def contribution(self, feature: str) -> str:
+        """An expression for what the feature adds to `base`, in rows `with_effects`."""
+        return f"{feature}_effect" if feature in self.categorical else self._scaled(feature)
 
-    def member_part(self, prefix: str = "") -> str:
+    def member_part(self) -> str:
         """An expression for `base` plus the contributions of the member's features."""
-        parts = (self.contribution(name, prefix) for name in MEMBER_FEATURES)
-        return f"({' + '.join([literal(self.base), *parts])})"
+        return f"({' + '.join([literal(self.base), *map(self.contribution, MEMBER_FEATURES)])})"
 
-    def claim_part(self, prefix: str = "") -> str:
+    def claim_part(self) -> str:
         """An expression for the contributions of the claim's own features."""
-        return f"({' + '.join(self.contribution(name, prefix) for name in CLAIM_FEATURES)})"
+        return f"({' + '.join(map(self.contribution, CLAIM_FEATURES))})"
+
+    def log_odds_among(self, values: Mapping[str, Collection[str]], prefix: str = "") -> str:
+        """An expression for the log-odds where each category is known to be one of a few `values`.
+
+        It needs no join, so with a prefix such as "record." it can read a struct inside an array.
+        """
 
-    def log_odds(self, prefix: str = "") -> str:
-        """An expression for the log-odds of readmission."""
-        return f"({self.member_part(prefix)} + {self.claim_part(prefix)})"
+        def contribution(name: str) -> str:
+            if name not in self.categorical:
+                return self._scaled(name, prefix)
+            effects = {value: self.categorical[name].get(value, 0.0) for value in values[name]}
+            return lookup(effects, prefix + name, 0.0)
 
-    def probability(self, prefix: str = "") -> str:
-        """An expression for the unrounded probability of readmission."""
-        return sigmoid(self.log_odds(prefix))
+        of_member = " + ".join([literal(self.base), *map(contribution, MEMBER_FEATURES)])
+        return f"(({of_member}) + ({' + '.join(map(contribution, CLAIM_FEATURES))}))"
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded `probability` to rows that hold the 13 features."""
         require_columns(rows, FEATURES)
-        return rows.select("*", *named(probability=self.probability()))
+        probability = named(probability=sigmoid(f"{self.member_part()} + {self.claim_part()}"))
+        return self.with_effects(rows).select(*map(identifier, rows.columns), *probability)
+
+    def _scaled(self, feature: str, prefix: str = "") -> str:
+        if feature not in self.numeric:
+            return literal(0.0)
+        term = self.numeric[feature]
+        return f"{literal(term.slope)} * (double({prefix}{feature}) - {literal(term.center)})"
 
 
 def model_folder(given: str | None = None, default: str = DEFAULT_MODEL_PATH) -> str:

@@ -4,9 +4,9 @@ A fit minimises the sum over rows of class weight times logistic loss, plus 1 /
 of squared weights, intercept excluded. Numeric features are standardized first, and every category
 that occurs gets an indicator.
 
-What a fit costs is its passes over the rows. With the usual hundred or so terms, Newton's method
-needs about six, and all models of a cross-validation or backtest can share them. MLlib's L-BFGS
-needs about fifty for each model but no Hessian, so it takes over when there are many categories.
+What a fit costs is its passes over the rows: about six with the usual hundred or so terms, and a
+few dozen with very many rare categories. All models of a cross-validation or backtest share them.
+The method is the same for any number of categories, and only the model grows with that number.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,13 +14,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.errors import InvalidModel, InvalidSetting
-from wardlens.functions.columns import lookup, named, one_of
+from wardlens.functions.columns import named
 from wardlens.model import logistic_loss, newton
 from wardlens.model.preprocessing import (
     ClassBalance,
@@ -29,17 +27,17 @@ from wardlens.model.preprocessing import (
     pool_moments,
     segment_moments,
 )
-from wardlens.model.risk_model import INTERCEPT, MAX_TERMS, RiskModel, Term
+from wardlens.model.risk_model import INTERCEPT, RiskModel, Term
+from wardlens.operators.lookups import with_looked_up
 from wardlens.schema import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES
 from wardlens.session import run_together
 from wardlens.sources.workspace import cached
 
-# The most Hessian entries that a task adds up in one pass, over all models: 8 MB.
-MAX_HESSIAN_ENTRIES = 2**20
-
 _LEADING_TERMS = 1 + len(NUMERIC_FEATURES)
+_TOLERANCE = 1e-10
 
-Categories = dict[str, list[str]]
+# Pairs of a feature and one of its values, commonest first.
+Categories = list[tuple[str, str]]
 
 
 class Fit(NamedTuple):
@@ -81,11 +79,7 @@ def fit_models(rows: DataFrame, segment: str, fits: Sequence[Fit]) -> list[RiskM
     if not all(0 < balance.positives < balance.rows for _, _, balance in problems):
         raise InvalidModel("Training needs both readmitted and not readmitted claims")
 
-    width = _LEADING_TERMS + sum(map(len, categories.values()))
-    if width**2 <= MAX_HESSIAN_ENTRIES:
-        solutions = _solve_by_newton(rows, pool_moments(moments)[0], categories, problems)
-    else:
-        solutions = [_solve_by_mllib(rows, categories, problem) for problem in problems]
+    solutions = _solve(rows, pool_moments(moments)[0], categories, problems) if problems else []
     return [
         _as_model(weights, problem.scaling, categories)
         for weights, problem in zip(solutions, problems, strict=True)
@@ -93,36 +87,27 @@ def fit_models(rows: DataFrame, segment: str, fits: Sequence[Fit]) -> list[RiskM
 
 
 def _learn_categories(rows: DataFrame) -> Categories:
-    """Each feature's values, commonest first, which keeps lookups short."""
-    counts = count_categories(rows).orderBy(F.desc("count"), "value").take(MAX_TERMS)
-    if _LEADING_TERMS + len(counts) > MAX_TERMS:
-        raise InvalidModel(f"The categorical features have too many values for {MAX_TERMS} terms")
-    return {
-        name: [row.value for row in counts if row.feature == name] for name in CATEGORICAL_FEATURES
-    }
-
-
-def _position(feature: str, values: list[str], first: int = 0) -> Column:
-    return F.expr(lookup({value: place for place, value in enumerate(values, first)}, feature))
+    counts = count_categories(rows).toArrow()
+    order = [("count", "descending"), ("feature_no", "ascending"), ("value", "ascending")]
+    return list(zip(*counts.sort_by(order).select(["feature", "value"]).to_pydict().values()))
 
 
-def _solve_by_newton(
+def _solve(
     rows: DataFrame, common: Scaling, categories: Categories, problems: Sequence[_Problem]
 ) -> list[np.ndarray]:
     """Each problem's weights. The rows are stored once, in `common` units, for all of them."""
-    positions, width = [], _LEADING_TERMS
-    for name, values in categories.items():
-        positions.append(_position(name, values, first=width).alias(name))
-        width += len(values)
-    encoded = rows.select("segment", LABEL, *named(intercept="1D", **common.scaled()), *positions)
-    at_once, solutions = MAX_HESSIAN_ENTRIES // width**2, []
+    positions = {name: {} for name in CATEGORICAL_FEATURES}
+    for position, (name, value) in enumerate(categories, _LEADING_TERMS):
+        positions[name][value] = float(position)
+    for name in positions:
+        rows = with_looked_up(rows, name, positions[name], f"{name}_position")
+    leading = named(intercept="1D", **common.scaled())
+    encoded = rows.select("segment", LABEL, *leading, *(f"{name}_position" for name in positions))
     with cached(logistic_loss.pack(encoded)) as blocks:
         partitions = blocks.select(F.spark_partition_id()).distinct().count()
-        for first in range(0, len(problems), at_once):
-            group = problems[first : first + at_once]
-            evaluate = partial(_penalised_losses, blocks, partitions, common, group)
-            solutions += newton.minimise(evaluate, [np.zeros(width)] * len(group), tolerance=1e-8)
-    return solutions
+        evaluate = partial(_penalised_losses, blocks, partitions, common, problems)
+        starts = [np.zeros(_LEADING_TERMS + len(categories))] * len(problems)
+        return newton.minimise(evaluate, starts, _TOLERANCE)
 
 
 def _penalised_losses(
@@ -133,29 +118,31 @@ def _penalised_losses(
     trials: Mapping[int, np.ndarray],
 ) -> dict[int, newton.Derivatives]:
     """One pass: each trial's objective and derivatives, in the units of its own scaling."""
-    converters, candidates = {}, {}
+    candidates = {}
     for number, weights in trials.items():
         fit, scaling, balance = problems[number]
-        converters[number] = _unit_converter(scaling, common, len(weights))
-        candidates[number] = logistic_loss.Candidate(
-            converters[number] @ weights, fit.segments, balance.weights
-        )
-    results = {}
-    for number, found in logistic_loss.derivatives(
-        blocks, partitions, _LEADING_TERMS, candidates
-    ).items():
-        weights, convert = trials[number], converters[number]
+        converted = _convert(_unit_converter(scaling, common, _LEADING_TERMS), weights)
+        candidates[number] = logistic_loss.Candidate(converted, fit.segments, balance.weights)
+    results = logistic_loss.derivatives(blocks, partitions, _LEADING_TERMS, candidates)
+    for number, found in results.items():
+        weights, paired = trials[number], len(found.hessian)
+        converter = _unit_converter(problems[number].scaling, common, paired)
         penalty = np.r_[0, np.full(len(weights) - 1, 1 / problems[number].fit.c)]
         results[number] = newton.Derivatives(
             found.loss + penalty @ weights**2 / 2,
-            convert.T @ found.gradient + penalty * weights,
-            convert.T @ found.hessian @ convert + np.diag(penalty),
+            _convert(converter.T, found.gradient) + penalty * weights,
+            converter.T @ found.hessian @ converter + np.diag(penalty[:paired]),
+            found.diagonal + penalty[paired:],
         )
     return results
 
 
+def _convert(converter: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return np.r_[converter @ vector[: len(converter)], vector[len(converter) :]]
+
+
 def _unit_converter(own: Scaling, common: Scaling, width: int) -> np.ndarray:
-    """The matrix that turns weights for `own` units into equivalent ones for `common` units."""
+    """The matrix that turns the first weights for `own` units into ones for `common` units."""
     converter = np.identity(width)
     for term, name in enumerate(NUMERIC_FEATURES, start=1):
         converter[term, term] = common.spreads[name] / own.spreads[name]
@@ -163,40 +150,11 @@ def _unit_converter(own: Scaling, common: Scaling, width: int) -> np.ndarray:
     return converter
 
 
-def _solve_by_mllib(rows: DataFrame, categories: Categories, problem: _Problem) -> np.ndarray:
-    fit, scaling, balance = problem
-    # Stating the number of values spares the encoder a pass of its own over the rows.
-    indexes = [
-        _position(name, values).alias(
-            f"{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": len(values)}}
-        )
-        for name, values in categories.items()
-    ]
-    indexed = rows.where(one_of("segment", fit.segments)).select(
-        *named(label=LABEL, weight=balance.weight(), **scaling.scaled()), *indexes
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{name}_index" for name in categories],
-        outputCols=list(categories),
-        dropLast=False,
-    )
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    # MLlib averages the loss over the rows, so its penalty is per row too.
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / (fit.c * balance.rows),
-        standardization=False,
-        maxIter=newton.MAX_ITERATIONS,
-        tol=1e-8,
-    ).fit(assembler.transform(encoder.fit(indexed).transform(indexed)))
-    return np.r_[fitted.intercept, fitted.coefficients.toArray()]
-
-
 def _as_model(weights: np.ndarray, scaling: Scaling, categories: Categories) -> RiskModel:
     inputs = [
         (INTERCEPT, 0.0, 1.0),
         *((name, scaling.centers[name], scaling.spreads[name]) for name in NUMERIC_FEATURES),
-        *((f"{name}={value}", 0.0, 1.0) for name in categories for value in categories[name]),
+        *((f"{name}={value}", 0.0, 1.0) for name, value in categories),
     ]
     pairs = zip(inputs, weights.tolist(), strict=True)
     return RiskModel(Term(*term, weight) for term, weight in pairs)

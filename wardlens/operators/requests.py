@@ -4,20 +4,22 @@ A request's records stay in an array on its row until a caller wants them one by
 shuffles or keeps state, so all of it runs unchanged on a stream.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions import json_text
-from wardlens.functions.columns import broken_rules, named, once, one_of, record
+from wardlens.functions.columns import broken_rules, literal, named, once, one_of, record
+from wardlens.functions.measures import sigmoid
 from wardlens.model.risk_model import RiskModel, prediction
 from wardlens.schema import CATEGORICAL_FEATURES, CATEGORIES, FEATURES, NUMERIC_FEATURES
 
 BATCH_ENDPOINT = "/predict/batch"
 MAX_BATCH_RECORDS = 500
 
-# The lowest and highest value that a request may give each numeric feature; None is no limit.
+# The lowest and highest value that a request may give each numeric feature. Amounts must be finite.
 FEATURE_LIMITS = {
     "age": (18, 100),
     "chronic_conditions_count": (0, 15),
@@ -25,8 +27,8 @@ FEATURE_LIMITS = {
     "length_of_stay": (1, 60),
     "prior_ed_visits_6m": (0, 30),
     "medication_adherence": (0, 1),
-    "allowed_amount": (0, None),
-    "paid_amount": (0, None),
+    "allowed_amount": (0, sys.float_info.max),
+    "paid_amount": (0, sys.float_info.max),
     "followup_within_7d": (0, 1),
 }
 WHOLE_FEATURES = (
@@ -88,9 +90,7 @@ def invalid_fields(prefix: str = "") -> str:
 
 def _numeric_rule(name: str, value: str) -> str:
     lowest, highest = FEATURE_LIMITS[name]
-    conditions = [f"{value} >= {lowest}"]
-    if highest is not None:
-        conditions.append(f"{value} <= {highest}")
+    conditions = [f"{value} >= {lowest}", f"{value} <= {literal(highest)}"]
     if name in WHOLE_FEATURES:
         conditions.append(f"{value} = rint({value})")
     return " AND ".join(conditions)
@@ -107,7 +107,8 @@ def assess_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
 
     The probability is null for an invalid record.
     """
-    checked = record(invalid_fields=invalid_fields("sent."), score=model.probability("sent."))
+    score = sigmoid(model.log_odds_among(CATEGORIES, "sent."))
+    checked = record(invalid_fields=invalid_fields("sent."), score=score)
     verdict = record(
         invalid_fields="checked.invalid_fields",
         probability="if(size(checked.invalid_fields) = 0, checked.score, NULL)",

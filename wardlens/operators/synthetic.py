@@ -71,6 +71,7 @@ TRUE_WEIGHTS = {
     "plan_type=Bronze": 0.22,
 }
 TRUE_RISK = RiskModel(Term(name, 0.0, 1.0, weight) for name, weight in TRUE_WEIGHTS.items())
+_TRUE_LOG_ODDS = TRUE_RISK.log_odds_among(TRUE_RISK.categorical)
 
 # The deviation of the noise on those log-odds, and the bounds of the chance that results.
 RISK_NOISE = 0.55
@@ -145,13 +146,13 @@ def readmissions(training_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
     """New labels for real feature rows, drawn from `TRUE_RISK`. Equal rows draw alike."""
     label = _readmission(Draws(seed, ", ".join(training_rows.columns)))
     return training_rows.select(
-        "claim_id", *named(base_probability=TRUE_RISK.probability(), readmitted_30d=label)
+        "claim_id", *named(base_probability=sigmoid(_TRUE_LOG_ODDS), readmitted_30d=label)
     )
 
 
 def _readmission(draw: Draws) -> str:
     """The label. Noise stands for what the features don't tell about a patient."""
-    chance = sigmoid(draw.normal("unobserved", TRUE_RISK.log_odds(), RISK_NOISE))
+    chance = sigmoid(draw.normal("unobserved", _TRUE_LOG_ODDS, RISK_NOISE))
     return draw.flag("readmitted", clamp(chance, *RISK_BOUNDS))
 
 

@@ -32,10 +32,10 @@ def validate_requests(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def score_request_records(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, model_path: str | None = None
 ) -> DataFrame:
     """Score and write all valid records; set bad ones aside instead of failing their batch."""
-    assessed = _assessed(spark, source)
+    assessed = _assessed(spark, source, model_path)
     outputs = {
         "scored_records": requests.scored_records(assessed),
         "quarantined_requests": requests.rejected_input(assessed),
@@ -45,10 +45,10 @@ def score_request_records(
 
 
 def answer_score_requests(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, model_path: str | None = None
 ) -> DataFrame:
     """Replay the service: answer or refuse each request as a whole, and write both as JSON."""
-    decided = requests.decide(_assessed(spark, source))
+    decided = requests.decide(_assessed(spark, source, model_path))
     folder = output_folder(spark, output, "answers")
     outputs = {"answers": requests.response_bodies(decided), "refusals": requests.refusals(decided)}
     writes = [
@@ -73,7 +73,7 @@ def _request_log(spark: SparkSession, source: Source) -> DataFrame:
     return use_all_cores(read_table(spark, source, "score_requests"))
 
 
-def _assessed(spark: SparkSession, source: Source) -> DataFrame:
+def _assessed(spark: SparkSession, source: Source, model_path: str | None) -> DataFrame:
     """Every request parsed and scored once, however many outputs are made from it."""
-    model = RiskModel.load(spark, source)
+    model = RiskModel.for_job(spark, source, model_path)
     return checkpoint(requests.assess_requests(_request_log(spark, source), model))

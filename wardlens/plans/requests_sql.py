@@ -31,8 +31,8 @@ _RULES = {
     **_whole("length_of_stay", 1, 60),
     **_whole("prior_ed_visits_6m", 0, 30),
     "medication_adherence": "medication_adherence BETWEEN 0 AND 1",
-    "allowed_amount": "allowed_amount >= 0",
-    "paid_amount": "paid_amount >= 0",
+    "allowed_amount": "allowed_amount >= 0 AND isfinite(allowed_amount)",
+    "paid_amount": "paid_amount >= 0 AND isfinite(paid_amount)",
     "followup_within_7d": "followup_within_7d IN (0, 1)",
     **{name: f"{name} IN {CATEGORIES[name]}" for name in CATEGORICAL_FEATURES},
 }

@@ -1,6 +1,7 @@
 """Jobs that score claims with the released model, measure it, and act on its scores.
 
-The released model is the source's table `risk_model`.
+The model is read from the folder `model_path`, else from the one in MODEL_PATH, else from the
+source's table `risk_model`, else from the default folder.
 """
 
 from functools import partial
@@ -16,70 +17,94 @@ from wardlens.sources.tables import Source, read_tables, write_table
 from wardlens.sources.workspace import output_folder
 
 
-def score_claims(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def score_claims(
+    spark: SparkSession, source: Source, output: str | None = None, *, model_path: str | None = None
+) -> DataFrame:
     """Score every complete claim, assign it a risk bucket, and write the scores."""
-    scores = claim_scores(*_inputs(spark, source))
+    scores = claim_scores(*_inputs(spark, source, model_path))
     return write_table(scores, f"{output_folder(spark, output, 'scores')}/scored_claims")
 
 
-def evaluate_released_model(spark: SparkSession, source: Source) -> DataFrame:
+def evaluate_released_model(
+    spark: SparkSession, source: Source, *, model_path: str | None = None
+) -> DataFrame:
     """Exact ROC area, confusion counts, accuracy, precision, recall and F1 on labelled claims."""
-    return evaluation.classification_metrics(_labelled(spark, source))
+    return evaluation.classification_metrics(_labelled(spark, source, model_path))
 
 
-def threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, source: Source, *, model_path: str | None = None
+) -> DataFrame:
     """Workload, precision and recall at every alert threshold."""
-    return evaluation.threshold_sweep(_labelled(spark, source))
+    return evaluation.threshold_sweep(_labelled(spark, source, model_path))
 
 
-def risk_decile_lift(spark: SparkSession, source: Source) -> DataFrame:
+def risk_decile_lift(
+    spark: SparkSession, source: Source, *, model_path: str | None = None
+) -> DataFrame:
     """Predicted against observed readmissions by risk decile, and the share each captures."""
-    return evaluation.decile_lift(_labelled(spark, source))
+    return evaluation.decile_lift(_labelled(spark, source, model_path))
 
 
-def model_quality_by_segment(spark: SparkSession, source: Source) -> DataFrame:
+def model_quality_by_segment(
+    spark: SparkSession, source: Source, *, model_path: str | None = None
+) -> DataFrame:
     """Whether the model works equally well across plans, regions, genders and age bands."""
-    scored = _labelled(spark, source, "plan_type", "region", "gender", "age")
+    scored = _labelled(spark, source, model_path, "plan_type", "region", "gender", "age")
     return evaluation.quality_by_segment(scored)
 
 
-def approx_monthly_roc_auc(spark: SparkSession, source: Source) -> DataFrame:
+def approx_monthly_roc_auc(
+    spark: SparkSession, source: Source, *, model_path: str | None = None
+) -> DataFrame:
     """The model's ROC area month by month, estimated from score histograms."""
-    return evaluation.approx_monthly_roc_auc(_labelled(spark, source, "service_date"))
+    return evaluation.approx_monthly_roc_auc(_labelled(spark, source, model_path, "service_date"))
 
 
-def recalibrate_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
+def recalibrate_risk_scores(
+    spark: SparkSession, source: Source, *, model_path: str | None = None
+) -> DataFrame:
     """The correction that turns the class-balanced scores into true readmission probabilities."""
-    return calibration.recalibrate(_labelled(spark, source))
+    return calibration.recalibrate(_labelled(spark, source, model_path))
 
 
-def explain_claim_scores(spark: SparkSession, source: Source, *, top: int = 3) -> DataFrame:
+def explain_claim_scores(
+    spark: SparkSession, source: Source, *, top: int = 3, model_path: str | None = None
+) -> DataFrame:
     """The features that raise each claim's risk score most."""
-    members, claims, model = _inputs(spark, source)
+    members, claims, model = _inputs(spark, source, model_path)
     rows = features.claim_features(members, claims, keep=["claim_id"])
     return insights.explain_scores(rows, model, top)
 
 
-def followup_worklist(spark: SparkSession, source: Source) -> DataFrame:
+def followup_worklist(
+    spark: SparkSession, source: Source, *, model_path: str | None = None
+) -> DataFrame:
     """The members to call first: their latest stay scores high and had no follow-up."""
-    scored = _scored(spark, source, "claim_id", "service_date", "followup_within_7d")
-    return insights.followup_worklist(scored)
+    keep = ["claim_id", "service_date", "followup_within_7d"]
+    return insights.followup_worklist(_per_member(spark, source, model_path, *keep))
 
 
-def provider_risk_adjusted_readmissions(spark: SparkSession, source: Source) -> DataFrame:
+def provider_risk_adjusted_readmissions(
+    spark: SparkSession, source: Source, *, model_path: str | None = None
+) -> DataFrame:
     """Each provider's readmissions against those expected from their patients' risk."""
-    return insights.risk_adjusted_readmissions(_labelled(spark, source, "provider_id"))
+    return insights.risk_adjusted_readmissions(_labelled(spark, source, model_path, "provider_id"))
 
 
-def cohort_risk_mix(spark: SparkSession, source: Source) -> DataFrame:
+def cohort_risk_mix(
+    spark: SparkSession, source: Source, *, model_path: str | None = None
+) -> DataFrame:
     """How predicted risk and the spend on high-risk stays spread over member cohorts."""
     cohort = ["plan_type", "region", "age", "chronic_conditions_count"]
-    return insights.cohort_risk_mix(_scored(spark, source, *cohort, "paid_amount"))
+    return insights.cohort_risk_mix(_per_member(spark, source, model_path, *cohort, "paid_amount"))
 
 
-def followup_opportunity(spark: SparkSession, source: Source) -> DataFrame:
+def followup_opportunity(
+    spark: SparkSession, source: Source, *, model_path: str | None = None
+) -> DataFrame:
     """Where, by the model, a seven-day follow-up for every patient would lower risk most."""
-    members, claims, model = _inputs(spark, source)
+    members, claims, model = _inputs(spark, source, model_path)
     keep = ["diagnosis_group", "admission_type", "followup_within_7d"]
     # Filtered here too, as no filter is pushed down through a salted join.
     scored = features.scored_claims(members, claims.where("followup_within_7d = 0"), model, keep)
@@ -97,15 +122,20 @@ def claim_scores(members: DataFrame, claims: DataFrame, model: RiskModel) -> Dat
     return scored.select("claim_id", "member_id", *named(**prediction()))
 
 
-def _inputs(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame, RiskModel]:
-    reads = [partial(read, spark, source) for read in (RiskModel.load, read_feature_tables)]
-    model, (members, claims) = run_together(spark, reads)
-    return members, claims, model
+def _inputs(
+    spark: SparkSession, source: Source, model_path: str | None
+) -> tuple[DataFrame, DataFrame, RiskModel]:
+    load = partial(RiskModel.for_job, spark, source, model_path)
+    model, tables = run_together(spark, [load, partial(read_feature_tables, spark, source)])
+    return *tables, model
 
 
-def _scored(spark: SparkSession, source: Source, *keep: str) -> DataFrame:
-    return features.scored_claims(*_inputs(spark, source), keep)
+def _per_member(
+    spark: SparkSession, source: Source, model_path: str | None, *keep: str
+) -> DataFrame:
+    return features.scored_claims(*_inputs(spark, source, model_path), keep, by_member=True)
 
 
-def _labelled(spark: SparkSession, source: Source, *keep: str) -> DataFrame:
-    return _scored(spark, source, LABEL, *keep).where(features.HAS_BINARY_LABEL)
+def _labelled(spark: SparkSession, source: Source, model_path: str | None, *keep: str) -> DataFrame:
+    scored = features.scored_claims(*_inputs(spark, source, model_path), [LABEL, *keep])
+    return scored.where(features.HAS_BINARY_LABEL)

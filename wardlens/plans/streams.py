@@ -16,20 +16,22 @@ from wardlens.streaming.arrivals import stream_table
 
 
 def score_request_stream(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, model_path: str | None = None
 ) -> DataFrame:
     """Score requests as they arrive, setting bad records aside."""
-    folder, model = output_folder(spark, output, "stream"), RiskModel.load(spark, source)
+    folder = output_folder(spark, output, "stream")
+    model = RiskModel.for_job(spark, source, model_path)
     arriving = stream_table(spark, source, "score_requests", folder)
     requests.score_requests(arriving, model, folder).awaitTermination()
     return requests.live_scores(spark, folder)
 
 
 def stream_hourly_risk_mix(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, model_path: str | None = None
 ) -> DataFrame:
     """Monitor the scoring stream by hour: traffic, rejected input and the mix of risk buckets."""
-    folder, model = output_folder(spark, output, "stream"), RiskModel.load(spark, source)
+    folder = output_folder(spark, output, "stream")
+    model = RiskModel.for_job(spark, source, model_path)
     arriving = stream_table(spark, source, "score_requests", folder)
     requests.track_hourly_risk(arriving, model, folder).awaitTermination()
     return requests.hourly_table(spark, folder).read()
@@ -71,10 +73,11 @@ def stream_validate_claim_feed(
 
 
 def stream_score_claims(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, model_path: str | None = None
 ) -> DataFrame:
     """Score new and corrected claims as they arrive, adding each member's features."""
-    folder, model = output_folder(spark, output, "stream"), RiskModel.load(spark, source)
+    folder = output_folder(spark, output, "stream")
+    model = RiskModel.for_job(spark, source, model_path)
     arriving = stream_table(spark, source, "claim_feed", folder)
     members = read_table(spark, source, "members")
     claims.score_feed(arriving, members, model, folder).awaitTermination()

@@ -107,10 +107,10 @@ def train_readmission_model(
 
 
 def compare_retrained_model(
-    spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED
+    spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED, model_path: str | None = None
 ) -> DataFrame:
     """Whether retraining pays: a new model against the released one on the same held-out rows."""
-    released = RiskModel.load(spark, source)
+    released = RiskModel.for_job(spark, source, model_path)
     run = experiments.train_and_test(_labelled_rows(spark, source), seed)
     return experiments.compare_models(run.test_rows, {"released": released, "retrained": run.model})
 
