@@ -14,17 +14,19 @@ from tests.support import (
     bag,
     claim,
     dicts,
+    duckdb_over,
     evaluate,
     file_lines,
     member,
     part_files,
+    read_json,
     settings,
     write_source,
 )
 from wardlens.errors import MissingColumns, MissingInput
 from wardlens.functions import csv_text
-from wardlens.plans import deliveries, exports
-from wardlens.schema import DATE, INT, MEMBERS
+from wardlens.plans import deliveries, exports, feed, quality, requests
+from wardlens.schema import DATE, DOUBLE, INT, MEMBERS, TIMESTAMP
 from wardlens.sources import csv_files
 from wardlens.sources.tables import read_table
 
@@ -107,7 +109,8 @@ def test_ingest_binds_by_name_and_quarantines_with_reasons(spark, tmp_path):
         (2, "M1", 41, None),
         (4, None, None, None),
     ]
-    assert bag(spark.read.parquet(f"{tmp_path}/quarantined_member_files")) == [
+    quarantined = spark.read.parquet(f"{tmp_path}/ingested_members/outcome=quarantined")
+    assert bag(quarantined.select("file_name", "line_no", "reason", "line_text")) == [
         ("a.csv", 5, "broken_quoting", '1,"'),
         ("a.csv", 6, "too_many_fields", "1,2,3,4,5,6"),
         ("b.csv", 2, "no_readable_header", "M2"),
@@ -156,3 +159,54 @@ def test_types_are_inferred_from_every_line(spark, tmp_path):
     found = csv_files.read_inferred(spark, f"{tmp_path}/a.csv")
     assert [kind for _, kind in found.dtypes] == ["bigint", "double", "double", "string", "string"]
     assert found.collect() == [(1, 2.0, 1.5, "2025-01-02", "3"), (2, None, 2.0, None, "x")]
+
+
+def test_feeds_requests_and_models_read_alike_from_csv(spark, tiny_tables, tmp_path):
+    tables = ("claims", "claim_feed", "score_requests", "risk_model")
+    for table in tables:
+        duckdb_over(tiny_tables).execute(f"COPY {table} TO '{tmp_path}/{table}.csv'")
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        for table in tables:
+            both = [read_table(spark, source, table) for source in (str(tmp_path), tiny_tables)]
+            not_text = [name for name, kind in both[0].dtypes if kind != "string"]
+            assert bag(both[0].select(*not_text)) == bag(both[1].select(*not_text))
+    answers, merged = (
+        [job(spark, source) for source in (str(tmp_path), tiny_tables)]
+        for job in (requests.answer_score_requests, feed.merge_claim_feed)
+    )
+    assert bag(answers[0]) == bag(answers[1])
+    assert bag(merged[0]["claim_id", "paid_amount"]) == bag(merged[1]["claim_id", "paid_amount"])
+
+
+def test_timestamps_and_doubles_have_rules_and_other_types_are_refused(spark):
+    times = ["1970-01-01 00:01:00", "1970-01-01T01:01:00.0+01:00", "1970-01-01T00:01:00Z", "60"]
+    seconds = f"unix_seconds({csv_text.read_as('x', TIMESTAMP)})"
+    assert evaluate(spark, seconds, times, "string") == [60, 60, 60, None]
+    assert evaluate(spark, csv_text.read_as("x", DOUBLE), ["-1.5E-3", "1d"], "string") == [-0.0015, None]
+    with pytest.raises(TypeError, match="no rule"):
+        csv_text.read_as("x", MEMBERS)
+
+
+def test_damaged_lines_fail_validation_instead_of_the_job(spark, tmp_path):
+    good = ",".join(map(str, member().values()))
+    short, long, unclosed = good.replace("M1", "M2").rpartition(",")[0], f"{good},x", 'M3,"40'
+    lines = ["\ufeff" + ",".join(member()), unclosed, good, short, long]
+    (tmp_path / "members.csv").write_text("\n".join(lines), encoding="utf-8")
+    source, report = write_source(tmp_path, claims=[claim()]), tmp_path / "reports/today.json"
+    checks = quality.validation_report(spark, source, f"{tmp_path}/out", report_path=str(report))
+    assert checks.where("check_name = 'no_missing_values'").first()[2:] == (17, False, "FAIL", 4, 1)
+    assert read_json(report)["summary"]["status"] == "FAIL"
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantined_lines")
+    assert bag(quarantined) == [(long, "members"), (unclosed, "members")]
+
+
+def test_an_export_of_bounded_files_serves_as_a_source(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_ROWS_PER_FILE", 2)
+    names = ["two\nlines", 'a "quoted",\nname\n', "plain"] * 20
+    rows = [claim(f"C{number:02d}", provider_name=name) for number, name in enumerate(names)]
+    source = write_source(tmp_path, claims=rows)
+    exported = exports.export_claims_by_service_date(spark, source, source)
+    assert dicts(exported.orderBy("row_no").drop("row_no")) == rows
+    assert len(part_files(tmp_path / "claims_by_service_date.csv")) >= 30
+    again = read_table(spark, {"claims": f"{source}/claims_by_service_date.csv"}, "claims")
+    assert dicts(again.orderBy("claim_id")) == rows

@@ -5,7 +5,15 @@ reader repairs anything else silently, and its casts accept values such as 1e3 o
 expressions refuse both, so that such lines and cells can be reported.
 """
 
-from pyspark.sql.types import DataType, DateType, IntegerType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    TimestampType,
+)
 
 from wardlens.functions.columns import literal
 
@@ -23,6 +31,9 @@ _NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++(?:\.0++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DOUBLE = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)? *+\z"
+_LOCAL_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
+_TIME = rf"{_LOCAL_TIME}(?:Z| UTC|[+-][0-9]{{2}}(?::?[0-9]{{2}})?)?\z"
 
 
 def well_quoted(line: str) -> str:
@@ -50,16 +61,23 @@ def read_as(cell: str, kind: DataType) -> str:
     """The cell's value in the given type, or null if it is unreadable as that type.
 
     Integers may be written as 3.0. Decimals are rounded to their scale, ties away from zero, and
-    must then fit their precision. Dates must be yyyy-MM-dd and on the calendar.
+    must then fit their precision. Dates must be yyyy-MM-dd and on the calendar. Timestamps follow
+    ISO 8601, and are in UTC unless they name an offset. Only doubles may have an exponent.
     """
     if isinstance(kind, StringType):
         return cell
     if isinstance(kind, DateType):
         pattern, text = _DATE, cell
-    elif isinstance(kind, IntegerType):
+    elif isinstance(kind, IntegralType):
         pattern, text = _WHOLE_NUMBER, f"substring_index({cell}, '.', 1)"
-    else:
+    elif isinstance(kind, DecimalType):
         pattern, text = _NUMBER, cell
+    elif isinstance(kind, DoubleType):
+        pattern, text = _DOUBLE, cell
+    elif isinstance(kind, TimestampType):
+        pattern, text = _TIME, f"regexp_replace({cell}, {literal(_LOCAL_TIME + '$')}, '$0Z')"
+    else:
+        raise TypeError(f"There is no rule for reading {kind.simpleString()} from CSV")
     return f"if({cell} RLIKE {literal(pattern)}, try_cast({text} AS {kind.simpleString()}), NULL)"
 
 

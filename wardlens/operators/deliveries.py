@@ -26,6 +26,8 @@ from wardlens.schema import TEXT
 
 LINE_KEY = ("file_name", "line_no")
 
+_FAULT = ("reason", "line_text")
+
 
 def _headers(lines: DataFrame) -> DataFrame:
     readable = lines.where(f"line_no = 1 AND line_text != '' AND {well_quoted('line_text')}")
@@ -60,35 +62,40 @@ def split_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def malformed_lines(split: DataFrame) -> DataFrame:
-    """The lines to quarantine, with their reason and text."""
-    return split.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "line_text")
-
-
 def text_cells(split: DataFrame, schema: StructType) -> DataFrame:
     """The well-formed lines' cells as text; null if absent or a missing mark.
 
     `split` must have been made for the schema's columns.
     """
-    cells = {}
-    for number, column in enumerate(schema):
-        cell = unless_missing(f"get(fields, get(positions, {number}))")
-        # In a number or a date a quote is unreadable, doubled or not.
-        cells[column.name] = unescape(cell) if column.dataType == TEXT else cell
-    return split_generated_code(split.where("reason IS NULL").select(*LINE_KEY, *named(**cells)))
+    return _cells(split.where("reason IS NULL"), schema).drop(*_FAULT)
 
 
-def typed_rows(split: DataFrame, schema: StructType) -> DataFrame:
-    """The well-formed lines in the schema's types.
+def typed_lines(split: DataFrame, schema: StructType) -> DataFrame:
+    """Every line: in the schema's types, or if it is malformed, with its `reason` and `line_text`.
 
     Missing and unreadable cells both become null. `missing_cells` counts only the former.
     """
     values = {field.name: read_as(field.name, field.dataType) for field in schema}
-    return text_cells(split, schema).select(
-        *LINE_KEY, *named(**values, missing_cells=null_count(schema.names))
+    return _cells(split, schema).select(
+        *LINE_KEY, *named(**values, missing_cells=null_count(schema.names)), *_FAULT
     )
 
 
+def typed_rows(split: DataFrame, schema: StructType) -> DataFrame:
+    """The well-formed `typed_lines`."""
+    return typed_lines(split.where("reason IS NULL"), schema).drop(*_FAULT)
+
+
+def _cells(split: DataFrame, schema: StructType) -> DataFrame:
+    cells = {"reason": "reason", "line_text": "if(reason IS NULL, NULL, line_text)"}
+    for number, column in enumerate(schema):
+        cell = unless_missing(f"get(usable, get(positions, {number}))")
+        # In a number or a date a quote is unreadable, doubled or not.
+        cells[column.name] = unescape(cell) if column.dataType == TEXT else cell
+    usable = split.selectExpr("*", "if(reason IS NULL, fields, NULL) AS usable")
+    return split_generated_code(usable.select(*LINE_KEY, *named(**cells)))
+
+
 def infer_schema(lines: DataFrame) -> DataFrame:
     """Per header field of each file: the narrowest of bigint, double and string that fits it."""
     column = ["file_name", "column_no"]

@@ -10,8 +10,9 @@ from wardlens.operators.marts import COHORT_ANALYSIS
 from wardlens.plans.quality import file_report, report_rows
 from wardlens.schema import CLAIMS, MEMBERS, TABLES
 from wardlens.session import run_together
+from wardlens.sources import files
 from wardlens.sources.published_marts import publish_marts, read_marts
-from wardlens.sources.tables import Source, read_table, read_tables, write_tables
+from wardlens.sources.tables import Source, read_table, read_tables, write_table
 from wardlens.sources.workspace import checkpoint, output_folder
 
 # The delivery from which each table is read.
@@ -39,7 +40,12 @@ def csv_files_to_marts(spark: SparkSession, source: Source, output: str | None =
 
 
 def validate_csv_files(
-    spark: SparkSession, source: Source, output: str | None = None, *, fail_on_error: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    report_path: str | None = None,
+    fail_on_error: bool = False,
 ) -> DataFrame:
     """Run the ten checks on a delivery as it arrives, and write the JSON report.
 
@@ -58,8 +64,8 @@ def validate_csv_files(
             union(map(deliveries.data_lines, delivered)).count,
         ],
     )
-    report = validation.summarize(*findings)
-    file_report(spark, report, output_folder(spark, output, "validation"), fail_on_error)
+    report, folder = validation.summarize(*findings), output_folder(spark, output, "validation")
+    file_report(spark, report, folder, fail_on_error, report_path)
     quarantined = line_count - report.member_rows - report.claim_rows
     return report_rows(spark, report).selectExpr("*", f"{quarantined}L AS quarantined_lines")
 
@@ -87,11 +93,11 @@ def _split(spark: SparkSession, source: Source, table: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, source: Source, table: str, folder: str) -> DataFrame:
-    """Write the typed table under a name that makes the folder a source for other jobs."""
-    split = _split(spark, source, table)
-    outputs = {
-        f"{table}.parquet": deliveries.typed_rows(split, TABLES[table]).drop("missing_cells"),
-        f"quarantined_{DELIVERIES[table]}": deliveries.malformed_lines(split),
-    }
-    typed, _ = write_tables(outputs, folder)
-    return typed
+    """Write accepted and quarantined lines in one pass. The folder is then a source for jobs."""
+    path, schema = f"{folder}/ingested_{table}", TABLES[table]
+    lines = deliveries.typed_lines(_split(spark, source, table), schema).drop("missing_cells")
+    outcome = "if(reason IS NULL, 'accepted', 'quarantined') AS outcome"
+    stored = write_table(lines.selectExpr("*", outcome), path, ["outcome"])
+    if not files.exists(spark, f"{path}/outcome=accepted"):
+        write_table(lines.limit(0), f"{path}/outcome=accepted")
+    return stored.where("outcome = 'accepted'").select(*deliveries.LINE_KEY, *schema.names)

@@ -11,7 +11,8 @@ from wardlens.operators.frames import small_table, union
 from wardlens.operators.validation import ValidationReport, validate
 from wardlens.schema import PRIMARY_KEYS
 from wardlens.sources import files
-from wardlens.sources.tables import Source, read_table, read_tables, write_table
+from wardlens.sources.csv_files import MALFORMED_LINE, read_cells
+from wardlens.sources.tables import Source, locate, read_table, read_tables, write_table
 from wardlens.sources.workspace import output_folder
 
 REPORT_FILE = "validation_report.json"
@@ -23,11 +24,25 @@ _REPORT_COLUMNS = (
 
 
 def validation_report(
-    spark: SparkSession, source: Source, output: str | None = None, *, fail_on_error: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    report_path: str | None = None,
+    fail_on_error: bool = False,
 ) -> DataFrame:
-    """Run the ten data-quality checks, write the JSON report and return a row per check."""
+    """Run the ten data-quality checks, write the JSON report and return a row per check.
+
+    A malformed CSV line counts as a row without values, and is written to quarantined_lines.
+    """
+    folder = output_folder(spark, output, "validation")
     report = validate(*read_tables(spark, source, "members", "claims"))
-    file_report(spark, report, output_folder(spark, output, "validation"), fail_on_error)
+    for table, key in PRIMARY_KEYS.items():
+        if (path := locate(spark, source, table)).endswith(".csv"):
+            lines = read_cells(spark, path).withColumnRenamed(MALFORMED_LINE, "line_text")
+            malformed = lines.where(f"line_text IS NOT NULL AND {key} IS NULL").select("line_text")
+            write_table(malformed, f"{folder}/quarantined_lines/table_name={table}")
+    file_report(spark, report, folder, fail_on_error, report_path)
     return report_rows(spark, report)
 
 
@@ -69,10 +84,14 @@ def readmission_flag_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def file_report(
-    spark: SparkSession, report: ValidationReport, folder: str, fail_on_error: bool
+    spark: SparkSession,
+    report: ValidationReport,
+    folder: str,
+    fail_on_error: bool,
+    report_path: str | None = None,
 ) -> None:
     """The quality gate: write the report first, and only then stop if it failed."""
-    path = f"{folder}/{REPORT_FILE}"
+    path = report_path or f"{folder}/{REPORT_FILE}"
     files.write_report(spark, path, report.as_document())
     if fail_on_error and report.failed_checks:
         raise ValidationFailed(report.failed_checks, path)

@@ -1,27 +1,47 @@
 """CSV files with a header: lossless ones written here, and deliveries written elsewhere."""
 
+import csv
 import uuid
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
+from wardlens.errors import ChangedInput
 from wardlens.functions.columns import identifier, named
-from wardlens.functions.csv_text import inferred_type, read_as, type_evidence, unless_missing
+from wardlens.functions.csv_text import (
+    inferred_type,
+    read_as,
+    split_fields,
+    type_evidence,
+    unless_missing,
+    well_quoted,
+)
 from wardlens.operators.joins import lookup_join, with_known_size
 from wardlens.operators.ranking import running_totals
+from wardlens.schema import BIGINT, TEXT
 from wardlens.sources.files import MARK_SUCCESS
 from wardlens.sources.workspace import checkpoint
 
 _DIALECT = {"header": True, "escape": '"'}
 
+# A file whose cells may hold line breaks can't be split, so one task must be able to read it.
+MAX_ROWS_PER_FILE = 1_000_000
+
+MALFORMED_LINE = "_malformed_line"
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing an earlier one.
 
     Outer white space is kept. Null is written as an empty cell, empty text as a pair of quotes.
     """
-    frame.write.options(**MARK_SUCCESS).csv(
+    frame.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **MARK_SUCCESS).csv(
         path,
         mode="overwrite",
         lineSep="\n",
@@ -48,22 +68,80 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like `read_csv`, with `row_no`: each row's place by file name and line, from 1."""
-    rows = checkpoint(
-        read_csv(spark, path, schema).select(
-            "*", *named(file_name="_metadata.file_name", position="monotonically_increasing_id()")
-        )
+
+    def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One task reads a whole file in order, however the files are shared out."""
+        seen = Counter()
+        for batch in batches:
+            places = []
+            for name, count in (run.values() for run in batch["file_name"].value_counts().tolist()):
+                places.append(seen[name] + 1 + np.arange(count))
+                seen[name] += count
+            yield batch.append_column("place", pa.array(np.concatenate(places)))
+
+    rows = read_csv(spark, path, schema).select("*", "_metadata.file_name")
+    sizes = checkpoint(rows.groupBy("file_name").count())
+    ends, _ = running_totals(sizes, ["file_name"], rows_so_far="count")
+    shifts = with_known_size(ends.selectExpr("file_name", "rows_so_far - count AS shift"))
+    placed = rows.mapInArrow(count_lines, StructType([*rows.schema, StructField("place", BIGINT)]))
+    return lookup_join(placed, shifts, ["file_name"], unique=True).selectExpr(
+        "place + shift AS row_no", *schema.names
     )
-    sizes = rows.groupBy("file_name").agg(*named(file_rows="count(*)", last="max(position)"))
-    ends, _ = running_totals(sizes, ["file_name"], rows_so_far="file_rows")
-    shifts = with_known_size(ends.selectExpr("file_name", "rows_so_far - last AS shift"))
-    return lookup_join(rows, shifts, ["file_name"]).selectExpr(
-        "position + shift AS row_no", *schema.names
+
+
+def read_cells(
+    spark: SparkSession,
+    path: str,
+    reader: DataStreamReader | None = None,
+    default_header: Sequence[str] = (),
+) -> DataFrame:
+    """Read CSV files of one layout as text, under the names in their header, perhaps as a stream.
+
+    Cells that a short line lacks are null. A line with too many fields or an unclosed quote is a
+    row of nulls, which no check passes, with its text in `MALFORMED_LINE`.
+    """
+    header, spans_lines = _layout(spark, path)
+    names = list(header or default_header)
+    names = [name if names.index(name) == at else f"{name}.{at}" for at, name in enumerate(names)]
+    stored = (
+        (reader or spark.read)
+        .schema(StructType([StructField(name, TEXT) for name in (*names, MALFORMED_LINE)]))
+        .options(columnNameOfCorruptRecord=MALFORMED_LINE, columnPruning=False, **_DIALECT)
+        .csv(path, multiLine=spans_lines, enforceSchema=names != list(header or default_header))
     )
+    line = MALFORMED_LINE
+    malformed = f"NOT {well_quoted(line)} OR array_size({split_fields(line)}) > {len(names)}"
+    cells = {name: f"if({malformed}, NULL, {identifier(name)})" for name in names}
+    return stored.select(*named(**cells, **{line: f"if({malformed}, {line}, NULL)"}))
+
 
+def _layout(spark: SparkSession, path: str) -> tuple[list[str], bool]:
+    """The files' one header, and whether quoted cells run over line breaks.
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Read well-formed CSV files of one layout as text, under the names in their header."""
-    return spark.read.csv(path, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    They do if every file's lines of odd quote count pair up into an opening and a closing one.
+    Otherwise each line is a record, and large files can be split.
+    """
+    odd = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
+    per_file = named(
+        header="min_by(value, place)",
+        odd=f"count_if({odd})",
+        opening=f"""count_if({odd} AND {well_quoted("concat(value, quote)")})""",
+        closing=f"""count_if({odd} AND {well_quoted("concat(quote, value)")})""",
+    )
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
+    layouts = (
+        spark.read.text(path)
+        .selectExpr("_metadata.file_path", place, "value", "chr(34) AS quote")
+        .where("value != ''")
+        .groupBy("file_path")
+        .agg(*per_file)
+        .groupBy(*named(header="ltrim('\\uFEFF', header)"))
+        .agg(*named(spans_lines="sum(odd) > 0 AND every(2 * least(opening, closing) >= odd)"))
+        .take(2)
+    )
+    if len(layouts) > 1:
+        raise ChangedInput(f"The files of {path} differ in their header. Ingest them first")
+    return (next(csv.reader([layouts[0].header])), layouts[0].spans_lines) if layouts else ([], False)
 
 
 def typed(cells: DataFrame, schema: StructType) -> DataFrame:
@@ -74,7 +152,7 @@ def typed(cells: DataFrame, schema: StructType) -> DataFrame:
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files without a declared schema. Columns of numbers are typed; dates stay text."""
-    stored = read_cells(spark, path)
+    stored = read_cells(spark, path).drop(MALFORMED_LINE)
     cells = {name: unless_missing(identifier(name)) for name in stored.columns}
     rules = (inferred_type("count(*)", **type_evidence(cell)) for cell in cells.values())
     kinds = dict(zip(cells, stored.selectExpr(*rules).first(), strict=True))
