@@ -12,6 +12,7 @@ from tests.support import (
     bag,
     batch_request,
     change,
+    claim,
     constant_model,
     duckdb_over,
     features,
@@ -20,6 +21,7 @@ from tests.support import (
     write_rows,
     write_source,
 )
+from wardlens.errors import ChangedInput
 from wardlens.plans import feed_sql, marts_sql, requests_sql, streams, streams_sql
 from wardlens.streaming import claims, requests
 from wardlens.streaming.arrivals import stream_table
@@ -74,6 +76,29 @@ def test_files_that_land_later_are_taken_in_once(spark, tmp_path):
     assert bag(quarantined) == [(2, ["claims_member_fk_integrity"])]
 
 
+def write_csv_rows(path, rows):
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(",".join(map(str, row)) + "\n" for row in [rows[0], *map(dict.values, rows)]))
+
+
+def test_a_csv_file_that_lands_later_is_taken_in_once(spark, tmp_path):
+    for count, name in enumerate(["a.csv", "b.csv"], start=1):
+        write_csv_rows(tmp_path / "claims.csv" / name, [claim()])
+        for _ in range(count):
+            mart = streams.stream_utilization_monthly(spark, str(tmp_path), f"{tmp_path}/out")
+            assert bag(mart.select("total_claims", "total_paid")) == [(count, 1200 * count)]
+
+
+def test_a_single_file_may_grow_but_not_change(spark, tmp_path):
+    for count in (1, 2, 2):
+        source = write_source(tmp_path, claims=[claim()] * count)
+        mart = streams.stream_utilization_monthly(spark, source, f"{tmp_path}/out")
+        assert mart.first().total_claims == count
+    write_source(tmp_path, claims=[claim(), claim("C2")])
+    with pytest.raises(ChangedInput, match="claims.parquet no longer holds"):
+        streams.stream_utilization_monthly(spark, source, f"{tmp_path}/out")
+
+
 def test_a_hot_keys_repeats_are_dropped_before_the_shuffle(spark, tmp_path):
     rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, NULL, id) AS key")
     rows.write.parquet(f"{tmp_path}/in")

@@ -4,9 +4,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.errors import ChangedInput
+from wardlens.operators.frames import require_columns
 from wardlens.schema import TABLES
-from wardlens.sources import files
+from wardlens.sources import csv_files, files
 from wardlens.sources.tables import Source, locate, read_table
+from wardlens.sources.workspace import stage
 
 # However large the backlog, one batch takes no more files than this.
 MAX_FILES_PER_BATCH = 1000
@@ -19,27 +22,47 @@ def stream_table(
 ) -> DataFrame:
     """Stream a table under its declared schema, working off what is there in about `batches` steps.
 
-    A folder of Parquet files is read where it lies, and files that land later are picked up. Any
-    other table is a finished log to replay: it is cut into files under `folder`, once.
+    A folder of Parquet or CSV files is read where it lies, and files that land later are picked up.
+    A single file is a log, and is cut into files under `folder`. Each later call adds the rows that
+    the log has gained; if it has lost or altered one that was taken in, that is an error.
     """
     path = locate(spark, source, name)
-    if path.endswith(".csv") or not files.is_folder(spark, path):
-        path = f"{folder}/{name}_replay"
-        if not files.is_complete(spark, path):
-            _cut_into_files(read_table(spark, source, name), path, batches)
+    if not files.is_folder(spark, path):
+        log, path = path, f"{folder}/{name}_replay"
+        _replay(read_table(spark, source, name), log, path, batches)
     per_batch = math.ceil(files.count_data_files(spark, path) / batches)
-    reader = spark.readStream.schema(TABLES[name]).options(
+    reader = spark.readStream.options(
         maxFilesPerTrigger=min(per_batch or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH),
         # By default, Spark ignores a file that lands with a time a week before the newest one's.
         maxFileAge="36500d",
     )
-    return reader.parquet(path)
+    if not path.endswith(".csv"):
+        return reader.schema(TABLES[name]).parquet(path)
+    cells = csv_files.read_cells(spark, path, reader, default_header=TABLES[name].names)
+    require_columns(cells, TABLES[name].names)
+    return csv_files.typed(cells, TABLES[name])
 
 
-def _cut_into_files(log: DataFrame, path: str, batches: int) -> None:
+def _replay(rows: DataFrame, log: str, path: str, batches: int) -> None:
+    """Bring the files at `path` up to the rows of the log."""
+    if not files.is_complete(rows.sparkSession, path):
+        _cut_into_files(rows, path, batches, "overwrite")
+        return
+    replayed = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if not replayed.exceptAll(rows).isEmpty():
+        raise ChangedInput(
+            f"{log} no longer holds every row that the stream has taken in. "
+            "Deliver new rows as new files in a folder, or start over with another output folder"
+        )
+    gained = stage(rows.exceptAll(replayed))
+    if not gained.isEmpty():
+        _cut_into_files(gained, path, batches, "append")
+
+
+def _cut_into_files(log: DataFrame, path: str, batches: int, mode: str) -> None:
     """Write enough files for several batches, and for each batch to keep the cores busy."""
     rows, cores = log.count(), log.sparkSession.sparkContext.defaultParallelism
     files_per_batch = max(1, min(cores, rows // batches // _MIN_ROWS_PER_FILE))
     rows_per_file = max(1, math.ceil(rows / (batches * files_per_batch)))
     writer = log.write.options(maxRecordsPerFile=rows_per_file, **files.MARK_SUCCESS)
-    writer.parquet(path, mode="overwrite")
+    writer.parquet(path, mode=mode)
