@@ -2,15 +2,18 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from tests.support import bag, change, claim, frame, member, physical_plan, write_source
+from tests.support import bag, change, claim, frame, measured, member, physical_plan, write_source
 from wardlens.operators.frames import small_table
+from wardlens.operators.marts import UTILIZATION_MONTHLY, utilization_monthly
 from wardlens.plans import feed, marts
 from wardlens.schema import INT, TEXT, struct
-from wardlens.sources import versioned_table
+from wardlens.sources import stored_marts, versioned_table
 from wardlens.sources.claim_store import ClaimStore
+from wardlens.sources.tables import read_table
 from wardlens.sources.versioned_table import VersionedTable
 
 PAIRS = struct(key=TEXT, value=INT)
@@ -25,7 +28,7 @@ def pairs(spark, *rows):
 
 
 def test_patches_replace_and_remove_by_key(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), PAIRS, "key")
+    table = VersionedTable(spark, str(tmp_path), PAIRS, "key", remembered=["value"])
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4), ("", 5)))
     table.upsert(pairs(spark, ("a", 6), (None, 7), ("c", 8), ("c", 8)))
     table.upsert(pairs(spark, ("d", 9)), also_remove=pairs(spark, (None, 0), ("b", 0), ("d", 0)))
@@ -35,12 +38,13 @@ def test_patches_replace_and_remove_by_key(spark, tmp_path):
     assert bag(table.read()) == latest
     assert "Join" not in physical_plan(table.read())
     assert bag(table.read(version=1, where="value IN (1, 3, 7)")) == [("b", 3), (None, 7)]
-    assert bag(table.changes(since=1, until=2)) == [("b", 3), ("d", 9), (None, 7)]
+    changes = table.changes(since=1, until=2).drop("version")
+    assert bag(changes) == [("b", 3, True), ("d", 9, False), (None, 7, True)]
 
 
 def test_many_patches_are_folded_into_a_snapshot(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, "key")
-    last = versioned_table.PATCHES_TO_COMPACT
+    last = versioned_table.MAX_LIVE_PATCHES
     for number in range(last + 1):
         table.upsert(pairs(spark, (str(number % 2), number)))
     assert sorted(row.value for row in table.read().collect()) == [last - 1, last]
@@ -50,10 +54,31 @@ def test_many_patches_are_folded_into_a_snapshot(spark, tmp_path):
 def test_small_patches_never_rewrite_a_large_table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, "key")
     table.upsert(spark.range(200_000).toDF("value").selectExpr("md5(string(value)) key", "value"))
-    for number in range(versioned_table.PATCHES_TO_COMPACT):
-        table.upsert(pairs(spark, ("a", number)))
+    for number in range(2 * versioned_table.MAX_LIVE_PATCHES + 3):
+        gone = pairs(spark, (str(number - 2), 0))
+        table.upsert(pairs(spark, ("a", -number), (str(number), -1)), also_remove=gone)
     assert [folder.name for folder in (tmp_path / "snapshots").iterdir()] == ["version=0"]
-    assert table.read().count() == 200_001
+    folders_read = {Path(file).parent for file in table.read().inputFiles()}
+    assert len(folders_read) < versioned_table.MAX_LIVE_PATCHES
+    assert table.read().count() == 200_003
+    assert bag(table.read(where="value < 0")) == [("33", -1), ("34", -1), ("a", -34)]
+    assert bag(table.read(version=10, where="value < 0")) == [("8", -1), ("9", -1), ("a", -9)]
+
+
+def test_one_changed_claim_costs_only_its_months(spark, sample_tables, tmp_path, without_broadcast):
+    claims = read_table(spark, sample_tables, "claims")
+    store, size = ClaimStore(spark, str(tmp_path)).start_from(claims), claims.count()
+    monthly = stored_marts.stored_mart(spark, str(tmp_path), UTILIZATION_MONTHLY)
+    stored_marts.refresh_monthly(monthly, store)
+    moved = claims.where("service_date = '2024-06-15' AND claim_id IS NOT NULL").first().claim_id
+    with measured(spark) as work:
+        store.apply(frame(spark, "claim_feed", [change(1, 0, "correct", moved)]))
+        stored_marts.refresh_monthly(monthly, store)
+    assert work["read"] < size / 3
+    with measured(spark) as work:
+        assert store.claims().count() == size
+    assert work["shuffled"] < size / 15
+    assert bag(monthly.read()) == bag(utilization_monthly(store.claims()))
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
@@ -112,7 +137,7 @@ def test_only_touched_months_are_read_and_rewritten(spark, moving_claims, tmp_pa
     mart = feed.refresh_utilization_from_feed(spark, moving_claims, str(tmp_path))
     expected = [("2025-02", True), ("2025-03", False), (None, True)]
     assert bag(mart.select("service_month", "touched")) == expected
-    patch = spark.read.parquet(f"{tmp_path}/utilization_monthly/patches")
+    patch = spark.read.parquet(f"{tmp_path}/utilization_monthly/patches/*")
     assert {row.service_month for row in patch.collect()} == {"2025-01", "2025-02", None}
     one_month = ClaimStore(spark, str(tmp_path)).claims(where="service_month = '2025-02'")
     assert "PartitionFilters: [isnotnull(service_month" in physical_plan(one_month)
@@ -123,14 +148,23 @@ def test_only_touched_months_are_read_and_rewritten(spark, moving_claims, tmp_pa
     assert bag(mart.where("touched").select("service_month", "total_paid")) == [("2025-03", 5.0)]
 
 
+@pytest.mark.parametrize(
+    "job", [feed.refresh_utilization_from_feed, feed.refresh_member_rollup_from_feed]
+)
+def test_a_feed_that_changes_nothing_touches_nothing(spark, moving_claims, tmp_path, job):
+    before = bag(job(spark, moving_claims, str(tmp_path)))
+    write_source(moving_claims, claim_feed=[change(9, 9, "void", "unknown")])
+    assert bag(job(spark, moving_claims, str(tmp_path))) == [(*row[:-1], False) for row in before]
+
+
 @pytest.mark.parametrize("stop_at", ["claims/patches", "member_rollup/patches", "nowhere"])
 def test_a_stopped_refresh_can_be_run_again(spark, moving_claims, tmp_path, monkeypatch, stop_at):
     write = versioned_table.write_table
 
-    def write_unless_stopped(rows, path, *layout):
+    def write_unless_stopped(rows, path, *layout, **options):
         if stop_at in path:
             raise Stopped
-        return write(rows, path, *layout)
+        return write(rows, path, *layout, **options)
 
     with monkeypatch.context() as patched:
         patched.setattr(versioned_table, "write_table", write_unless_stopped)

@@ -39,7 +39,7 @@ def refresh_utilization_from_feed(
     stored_marts.refresh_monthly(monthly, store)
     store.apply(feed)
     stored_marts.refresh_monthly(monthly, store)
-    return as_doubles(stored_marts.with_touched(monthly))
+    return as_doubles(stored_marts.with_touched(monthly, store.changed_by(feed)))
 
 
 def refresh_member_rollup_from_feed(
@@ -53,6 +53,6 @@ def refresh_member_rollup_from_feed(
     stored_marts.refresh_members(rollup, store, members)
     store.apply(feed)
     stored_marts.refresh_members(rollup, store, members)
-    refreshed = stored_marts.with_touched(rollup)
-    publish_mart(marts.COHORT_ANALYSIS, marts.cohort_analysis(refreshed), folder)
+    refreshed = stored_marts.with_touched(rollup, store.changed_by(feed))
+    publish_mart(marts.COHORT_ANALYSIS, marts.cohort_analysis(rollup.read()), folder)
     return as_doubles(refreshed)

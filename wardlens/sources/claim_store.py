@@ -6,11 +6,14 @@ from pyspark.sql.types import StructType
 from wardlens.functions.columns import named
 from wardlens.functions.dates import month_label
 from wardlens.operators.changes import IS_LIVE, winning_changes
+from wardlens.operators.joins import lookup_join, rows_with_keys
 from wardlens.schema import CHANGE, CLAIM_FEED, CLAIMS, TEXT, struct
 from wardlens.session import run_together
 from wardlens.sources.versioned_table import VersionedTable
+from wardlens.sources.workspace import stage
 
 _STORED = StructType(CLAIM_FEED.fields + struct(service_month=TEXT).fields)
+_TOUCHED = ("service_month", "member_id")
 
 
 class ClaimStore:
@@ -22,7 +25,13 @@ class ClaimStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(
-            spark, f"{folder}/claims", _STORED, "claim_id", partition_by=["service_month"]
+            spark,
+            f"{folder}/claims",
+            _STORED,
+            "claim_id",
+            partition="service_month",
+            remembered=["member_id", "change_type"],
+            indexed=["claim_id", "member_id"],
         )
         self.quarantine = VersionedTable(spark, f"{folder}/quarantined_feed", CLAIM_FEED, "feed_id")
 
@@ -38,8 +47,8 @@ class ClaimStore:
 
         Applying the same changes again, or in other batches or order, gives the same table.
         """
-        applied = self.table.read_unmerged().where("feed_id IS NOT NULL")
-        winners = _with_month(winning_changes(feed, applied))
+        applied = self.table.read_unmerged(feed).where("feed_id IS NOT NULL")
+        winners = stage(_with_month(winning_changes(feed, applied)))
         unusable = feed.where("claim_id IS NULL").distinct()
         writes = [lambda: self.table.upsert(winners), lambda: self.quarantine.upsert(unusable)]
         run_together(feed.sparkSession, writes)
@@ -49,8 +58,15 @@ class ClaimStore:
         return self.table.read(version, f"{IS_LIVE} AND ({where})").selectExpr(*CLAIMS.names)
 
     def changed_claims(self, since: int, until: int) -> DataFrame:
-        """The claims rows removed or added between two versions, with their `service_month`."""
-        return self.table.changes(since, until).where(IS_LIVE)
+        """The `service_month` and `member_id` of the rows removed or added between two versions."""
+        return self.table.changes(since, until).where(IS_LIVE).select(*_TOUCHED)
+
+    def changed_by(self, feed: DataFrame) -> DataFrame:
+        """The same for the rows that a feed's winning changes removed or added, once applied."""
+        history = self.table.changes()
+        written = rows_with_keys(history, winning_changes(feed), "feed_id").where("NOT is_marker")
+        own = lookup_join(history, written, ["claim_id", "version"], "left_semi")
+        return own.where(IS_LIVE).select(*_TOUCHED)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

@@ -5,43 +5,41 @@ between the two, so it can be stopped and repeated at any point, and marts catch
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from wardlens.functions.columns import literal, named, one_of
+from wardlens.functions.columns import among
 from wardlens.operators import marts
 from wardlens.operators.frames import small_table
-from wardlens.operators.joins import lookup_join
-from wardlens.schema import BIGINT, struct
+from wardlens.operators.joins import null_safe_join, rows_with_keys
 from wardlens.sources.claim_store import ClaimStore
 from wardlens.sources.versioned_table import VersionedTable
 from wardlens.sources.workspace import stage
 
 
 def stored_mart(spark: SparkSession, folder: str, mart: marts.Mart) -> VersionedTable:
-    """A mart stored by its first column. `refreshed_in` is the version that rewrote a row."""
-    schema = StructType(mart.schema.fields + struct(refreshed_in=BIGINT).fields)
-    return VersionedTable(spark, f"{folder}/{mart.name}", schema, key=mart.schema.names[0])
+    """A mart stored by its first column."""
+    return VersionedTable(spark, f"{folder}/{mart.name}", mart.schema, key=mart.schema.names[0])
 
 
-def with_touched(table: VersionedTable) -> DataFrame:
-    """The mart, with `touched` on the rows that its last refresh rewrote."""
-    touched = f"refreshed_in <=> {literal(table.latest_version())} AS touched"
-    return table.read().selectExpr("*", touched).drop("refreshed_in")
+def with_touched(table: VersionedTable, changed_claims: DataFrame) -> DataFrame:
+    """The mart, with `touched` on the rows that one of the changed claims belongs to."""
+    keys = changed_claims.selectExpr(table.key, "true AS touched").distinct()
+    flagged = null_safe_join(table.read(), keys, [table.key], "left")
+    return flagged.selectExpr(*table.schema.names, "touched IS TRUE AS touched")
 
 
 def refresh_monthly(table: VersionedTable, store: ClaimStore) -> None:
     """Build the monthly mart, or bring it up to date by reading the touched months' partitions."""
     since, until = table.latest_version(), store.table.latest_version()
     if since is None:
-        table.upsert(_stamped(marts.utilization_monthly(store.claims(until)), None), version=until)
+        table.upsert(marts.utilization_monthly(store.claims(until)), version=until)
     elif since < until:
         # The calendar bounds this list; as literals, the months prune partitions at planning time.
         months = store.changed_claims(since, until).select("service_month").distinct().collect()
         if months:
-            touched = one_of("coalesce(service_month, '')", [month or "" for (month,) in months])
+            touched = among("service_month", [month for (month,) in months])
             rows = marts.utilization_monthly(store.claims(until, where=touched))
             keys = small_table(table.spark, months, "service_month string")
-            table.upsert(_stamped(rows, until), also_remove=keys.coalesce(1), version=until)
+            table.upsert(rows, also_remove=keys.coalesce(1), version=until)
 
 
 def refresh_members(table: VersionedTable, store: ClaimStore, members: DataFrame) -> None:
@@ -51,15 +49,10 @@ def refresh_members(table: VersionedTable, store: ClaimStore, members: DataFrame
     """
     since, until = table.latest_version(), store.table.latest_version()
     if since is None:
-        rows = marts.member_rollup(members, store.claims(until))
-        table.upsert(_stamped(rows, None), version=until)
+        table.upsert(marts.member_rollup(members, store.claims(until)), version=until)
     elif since < until:
         touched = stage(store.changed_claims(since, until).select("member_id").distinct())
         if not touched.isEmpty():
-            their_claims = lookup_join(store.claims(until), touched, ["member_id"], "left_semi")
+            their_claims = rows_with_keys(store.claims(until), touched, "member_id")
             rows = marts.member_rollup(members, their_claims)
-            table.upsert(_stamped(rows, until), also_remove=touched, version=until)
-
-
-def _stamped(rows: DataFrame, version: int | None) -> DataFrame:
-    return rows.select("*", *named(refreshed_in=literal(version)))
+            table.upsert(rows, also_remove=touched, version=until)

@@ -1,9 +1,10 @@
 """A Parquet table that is changed by key, without rewriting the rows that stay.
 
 The table is a snapshot plus later patches, each in a numbered folder. A patch replaces all rows of
-the keys that it names. A folder counts only once its write has ended, and is never changed after
-that. So a stopped writer leaves the earlier version readable, and a change costs what it holds
-rather than what the table holds. There must be one writer at a time.
+the keys that it names, and holds a marker for each row that it replaced. A folder counts only once
+its write has ended, and is never changed after that. So a stopped writer leaves the earlier version
+readable, and a change costs what it holds rather than what the table holds. There must be one
+writer at a time.
 
 Nothing is deleted here. Folders older than a snapshot may be expired once no reader, and no mart
 that follows the table, is still at a version before that snapshot.
@@ -17,53 +18,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from wardlens.errors import MissingInput
-from wardlens.operators.frames import cast_to, union
-from wardlens.operators.joins import estimated_bytes, lookup_join
+from wardlens.functions.columns import among
+from wardlens.operators.frames import cast_to, small_table, union
+from wardlens.operators.joins import estimated_bytes, null_safe_join, rows_with_keys
 from wardlens.operators.ranking import ORIGIN, with_origin
 from wardlens.schema import BIGINT, struct
 from wardlens.sources import files
 from wardlens.sources.tables import write_table
 
-# Patches are folded into a new snapshot once they are this many and this large beside the old one.
-# A trickle of small changes therefore never causes a large table to be rewritten.
-PATCHES_TO_COMPACT = 16
+# At this many live patches, the newer ones are merged into one. They are folded into a snapshot
+# only if they are also this large beside it, so small changes never cause a large rewrite.
+MAX_LIVE_PATCHES = 16
 SHARE_TO_COMPACT = 0.2
 
+# A patch is known by the first and the last version that it holds.
+Patch = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The table in `folder`. A key may have several rows, and null is a key like any other."""
+    """The table in `folder`. A key may have several rows, and null is a key like any other.
+
+    Markers keep a replaced row's key, its `partition` column and its `remembered` columns. The
+    `indexed` columns get Bloom filters, so that a search for a few values reads few row groups.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
     key: str
-    partition_by: Sequence[str] = ()
+    partition: str | None = None
+    remembered: Sequence[str] = ()
+    indexed: Sequence[str] = ()
 
     def latest_version(self) -> int | None:
         """The number of the last finished write; None before the first."""
-        return max(self._versions("snapshots") + self._versions("patches"), default=None)
+        return max([*self._snapshots(), *(last for _, last in self._patches())], default=None)
 
     def read(self, version: int | None = None, where: str = "true") -> DataFrame:
-        """The rows as of a version, by default the latest. `where` reaches the snapshot's scan."""
+        """The rows as of a version, by default the latest. `where` reaches the snapshot's scan.
+
+        Only partitions in which a patch has replaced a row are joined with the patched keys.
+        """
         snapshot, patches = self._parts(version)
-        rows = self._snapshot(snapshot).where(where)
+        rows = self._read_snapshot(snapshot).where(where)
         if not patches:
             return rows
-        kept = self._by_patched_keys(rows, patches, "left_anti")
-        return kept.union(self._current_rows(patches).where(where))
-
-    def read_unmerged(self) -> DataFrame:
-        """The current rows and some that they replaced. Cheaper than `read`: it needs no join."""
+        patched, affected = self._read_patches(patches), "true"
+        if self.partition:
+            marked = patched.where("is_marker").select(self.partition).distinct().collect()
+            affected = among(self.partition, [value for (value,) in marked])
+        keys = patched.select(self.key)
+        kept = null_safe_join(rows.where(affected), keys, [self.key], "left_anti")
+        untouched = rows.where(f"{affected} IS NOT TRUE")
+        return union([untouched, kept, self._rows(self._newest(patches)).where(where)])
+
+    def read_unmerged(self, keys: DataFrame) -> DataFrame:
+        """The keys' current rows and some that those replaced. Cheaper than filtering `read`."""
         snapshot, patches = self._parts(None)
-        rows = self._snapshot(snapshot)
-        return rows.union(self._without_markers(self._patches(patches))) if patches else rows
+        rows = self._read_snapshot(snapshot).union(self._rows(self._read_patches(patches)))
+        return rows_with_keys(rows, keys, self.key)
 
-    def changes(self, since: int, until: int) -> DataFrame:
-        """The old and the new rows of every key that was patched between two versions."""
-        patches = [number for number in self._versions("patches") if since < number <= until]
-        replaced = self._by_patched_keys(self.read(since), patches, "left_semi")
-        return replaced.union(self._current_rows(patches))
+    def changes(self, since: int = 0, until: float = float("inf")) -> DataFrame:
+        """The rows and markers written between two versions, with `is_marker` and `version`."""
+        single = [(first, last) for first, last in self._patches() if first == last]
+        return self._read_patches([patch for patch in single if since < patch[0] <= until])
 
     def upsert(
         self, rows: DataFrame, also_remove: DataFrame | None = None, version: int | None = None
@@ -79,74 +98,99 @@ class VersionedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"Version {version} does not follow version {latest} of {self.folder}")
-        parts = [cast_to(rows, self.schema).withColumn("is_marker", F.lit(False))]
-        if also_remove is not None:
-            parts.append(also_remove.selectExpr(self.key, "true AS is_marker"))
-        write_table(union(parts), self._path("patches", version))
-        if self._worth_compacting():
-            self.compact()
+        markers = [] if also_remove is None else [also_remove.select(self.key)]
+        if self.partition or self.remembered:
+            markers = [self._replaced(union([rows.select(self.key), *markers]))]
+        parts = [
+            cast_to(rows, self.schema).withColumn("is_marker", F.lit(False)),
+            *(part.withColumn("is_marker", F.lit(True)) for part in markers),
+        ]
+        stamped = union(parts).selectExpr("*", f"{version}L AS version")
+        write_table(stamped, self._patch_path((version, version)), indexed=self.indexed)
+        self._keep_patches_few()
 
     def compact(self) -> None:
         """Fold the patches into a new snapshot. Earlier versions stay readable."""
-        _, patches = self._parts(None)
-        if patches:
-            self._write_snapshot(self.read(patches[-1]), patches[-1])
+        if self._parts(None)[1]:
+            self._write_snapshot(self.read(), self.latest_version())
 
-    def _worth_compacting(self) -> bool:
+    def _keep_patches_few(self) -> None:
+        snapshot, patches = self._parts(None)
+        if len(patches) < MAX_LIVE_PATCHES:
+            return
+        sizes = [estimated_bytes(self._read_patches([patch])) for patch in patches]
+        if sum(sizes) >= SHARE_TO_COMPACT * estimated_bytes(self._read_snapshot(snapshot)):
+            self.compact()
+            return
+        # A patch that outweighs all later ones stays as it is, so a row is rewritten few times.
+        light = (at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :]))
+        merged = patches[next(light, -2) :]
+        rows = self._newest(merged).union(self._read_patches(merged).where("is_marker"))
+        path = self._patch_path((merged[0][0], merged[-1][1]))
+        write_table(rows.hint("rebalance"), path, indexed=self.indexed)
+
+    def _replaced(self, keys: DataFrame) -> DataFrame:
+        """What markers keep of the keys' current rows."""
         snapshot, patches = self._parts(None)
-        if len(patches) < PATCHES_TO_COMPACT:
-            return False
-        patched = estimated_bytes(self._without_markers(self._patches(patches)))
-        return patched >= SHARE_TO_COMPACT * estimated_bytes(self._snapshot(snapshot))
-
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{kind}/version={version}"
-
-    def _versions(self, kind: str) -> list[int]:
-        names = files.complete_subfolders(self.spark, f"{self.folder}/{kind}")
-        return sorted(int(name.removeprefix("version=")) for name in names)
-
-    def _parts(self, version: int | None) -> tuple[int, list[int]]:
-        """The snapshot and the patches that make up a version."""
-        last = float("inf") if version is None else version
-        snapshots = [number for number in self._versions("snapshots") if number <= last]
-        if not snapshots:
+        kept = [self.key, *filter(None, [self.partition]), *self.remembered]
+        stored = self._read_snapshot(snapshot).selectExpr("*", "false is_marker", "-1L version")
+        found = rows_with_keys(stored.union(self._read_patches(patches)), keys, self.key)
+        return (self._last_of_each_key(found) if patches else found).select(*kept)
+
+    def _newest(self, patches: Sequence[Patch]) -> DataFrame:
+        """Each patched key's rows from the last patch that names it."""
+        rows = self._read_patches(patches)
+        return self._last_of_each_key(rows) if len(patches) > 1 else rows.where("NOT is_marker")
+
+    def _last_of_each_key(self, rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(self.key).agg(F.max("version").alias("version"))
+        return null_safe_join(rows.where("NOT is_marker"), last, [self.key, "version"], "left_semi")
+
+    def _rows(self, patch_rows: DataFrame) -> DataFrame:
+        return patch_rows.where("NOT is_marker").selectExpr(*self.schema.names)
+
+    def _snapshots(self) -> list[int]:
+        names = files.complete_subfolders(self.spark, f"{self.folder}/snapshots")
+        return [int(name.removeprefix("version=")) for name in names]
+
+    def _patches(self) -> list[Patch]:
+        names = files.complete_subfolders(self.spark, f"{self.folder}/patches")
+        return [tuple(map(int, name.split("-"))) for name in names]
+
+    def _parts(self, version: int | None) -> tuple[int, list[Patch]]:
+        """The snapshot and the fewest patches that make up a version."""
+        wanted = float("inf") if version is None else version
+        snapshot = max((number for number in self._snapshots() if number <= wanted), default=None)
+        if snapshot is None:
             raise MissingInput(f"No stored table in {self.folder}")
-        return snapshots[-1], [n for n in self._versions("patches") if snapshots[-1] < n <= last]
+        live, reached = [], snapshot
+        for first, last in sorted(self._patches(), key=lambda patch: (patch[0], -patch[1])):
+            if reached < first and last <= wanted:
+                live.append((first, last))
+                reached = last
+        return snapshot, live
+
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.folder}/snapshots/version={version}"
+
+    def _patch_path(self, patch: Patch) -> str:
+        return f"{self.folder}/patches/{patch[0]}-{patch[1]}"
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:
-        rows = cast_to(rows, self.schema)
-        if self.partition_by:
+        rows, partition_by = cast_to(rows, self.schema), list(filter(None, [self.partition]))
+        if self.partition:
             # Ranges gather each partition into few files, yet spread a large one over many tasks.
-            ranges = with_origin(rows).repartitionByRange(*self.partition_by, self.key, ORIGIN)
+            ranges = with_origin(rows).repartitionByRange(self.partition, self.key, ORIGIN)
             rows = ranges.drop(ORIGIN)
-        write_table(rows, self._path("snapshots", version), self.partition_by)
+        write_table(rows, self._snapshot_path(version), partition_by, indexed=self.indexed)
 
-    def _snapshot(self, version: int) -> DataFrame:
-        stored = self.spark.read.schema(self.schema).parquet(self._path("snapshots", version))
+    def _read_snapshot(self, version: int) -> DataFrame:
+        stored = self.spark.read.schema(self.schema).parquet(self._snapshot_path(version))
         return stored.selectExpr(*self.schema.names)
 
-    def _patches(self, versions: Sequence[int]) -> DataFrame:
+    def _read_patches(self, patches: Sequence[Patch]) -> DataFrame:
         extra = struct(is_marker=BooleanType(), version=BIGINT)
-        reader = self.spark.read.schema(StructType(self.schema.fields + extra.fields))
-        paths = [self._path("patches", version) for version in versions]
-        return self._keyed(reader.option("basePath", f"{self.folder}/patches").parquet(*paths))
-
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        """Add `_key`. Inside an array, a null key equals another in a join."""
-        return rows.selectExpr("*", f"array({self.key}) AS _key")
-
-    def _without_markers(self, patch_rows: DataFrame) -> DataFrame:
-        return patch_rows.where("NOT is_marker").selectExpr(*self.schema.names)
-
-    def _by_patched_keys(self, rows: DataFrame, patches: Sequence[int], how: str) -> DataFrame:
-        keys = self._patches(patches).select("_key")
-        return lookup_join(self._keyed(rows), keys, ["_key"], how).drop("_key")
-
-    def _current_rows(self, patches: Sequence[int]) -> DataFrame:
-        """Each patched key's rows from the last patch that names it."""
-        rows = self._patches(patches)
-        if len(patches) > 1:
-            newest = rows.groupBy("_key").agg(F.max("version").alias("version"))
-            rows = lookup_join(rows, newest, ["_key", "version"], "left_semi")
-        return self._without_markers(rows)
+        schema = StructType(self.schema.fields + extra.fields)
+        if not patches:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self._patch_path, patches))
