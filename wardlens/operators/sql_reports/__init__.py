@@ -27,6 +27,9 @@ def report_text(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def run_report(spark: SparkSession, name: str) -> DataFrame:
-    """Run a report on whatever the names `members` and `claims` stand for in the session."""
-    return spark.sql(report_text(name))
+def run_report(spark: SparkSession, name: str, **tables: DataFrame) -> DataFrame:
+    """Run a report on the given tables, or on whatever their names stand for in the session."""
+    if not tables:
+        return spark.sql(report_text(name))
+    inputs = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in tables)
+    return spark.sql(f"WITH {inputs} (\n{report_text(name)}\n)", **tables)

@@ -1,9 +1,9 @@
-"""Jobs that run the SQL reports. Each leaves its input tables registered as views, by name."""
+"""Jobs that run the SQL reports. They leave the session's views as they are."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.sql_reports import run_report
-from wardlens.sources.tables import Source, read_table
+from wardlens.sources.tables import Source, read_tables
 
 
 def sql_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,6 +32,4 @@ def sql_followup_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _report(spark: SparkSession, source: Source, name: str, tables: list[str]) -> DataFrame:
-    for table in tables:
-        read_table(spark, source, table).createOrReplaceTempView(table)
-    return run_report(spark, name)
+    return run_report(spark, name, **dict(zip(tables, read_tables(spark, source, *tables))))

@@ -1,20 +1,32 @@
 """Typed members and claims tables in Spark's catalog, for the SQL reports."""
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
+from wardlens.errors import InvalidSetting
 from wardlens.functions.columns import identifier, literal
 from wardlens.schema import MAX_LENGTHS, PRIMARY_KEYS, TABLES
+from wardlens.sources import files
 
 
 class Warehouse:
-    """A catalog database whose tables are stored under `folder`."""
+    """A catalog database whose tables are stored under `folder`.
+
+    Unless it is named, each folder has one database, whose name follows from the folder's.
+    """
 
-    def __init__(self, spark: SparkSession, database: str, folder: str):
-        self.spark, self.database, self.folder = spark, identifier(database), folder
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+        digest = hashlib.sha256(files.qualified(spark, folder).encode()).hexdigest()
+        self.spark, self.folder = spark, unquote(files.qualified(spark, folder))
+        self.database = identifier(database or f"claims_warehouse_{digest[:12]}")
 
     def declare(self) -> None:
-        """Create the database and both tables where they are absent."""
+        """Create the database and both tables where they are absent. Refuse tables elsewhere."""
+        for table in PRIMARY_KEYS:
+            self._require_own(table)
         location = literal(self.folder)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         for table in PRIMARY_KEYS:
@@ -31,6 +43,14 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} AS SELECT * FROM {name}")
         return self.spark.table(name)
 
+    def _require_own(self, table: str) -> None:
+        name = f"{self.database}.{table}"
+        if self.spark.catalog.tableExists(name):
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+            stored = details.where("col_name = 'Location'").first()
+            if not stored or unquote(stored.data_type) != unquote(f"{self.folder}/{table}.parquet"):
+                raise InvalidSetting(f"{name} exists outside {self.folder}. Name another database")
+
 
 def _declaration(column: StructField) -> str:
     length = MAX_LENGTHS.get(column.name)
