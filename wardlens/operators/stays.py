@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from wardlens.functions.columns import named
+from wardlens.functions.columns import breaks, named
 from wardlens.functions.measures import total
 from wardlens.operators.joins import next_occurrence
 
@@ -36,22 +36,31 @@ def readmission_flag_audit(claims: DataFrame) -> DataFrame:
 def care_episodes(claims: DataFrame, max_stay_days: int = MAX_STAY_DAYS) -> DataFrame:
     """Merge each member's overlapping stays and same-day transfers into episodes of care.
 
-    An episode is `readmitted` if the member's next one starts within 30 days of its end. A stay of
-    over `max_stay_days` is taken to have a placeholder date, and left out like a negative one.
-    Stays are first reduced to one row per member and day, so the calendar bounds each timeline.
+    Every claim with a member id is in one episode. A stay whose discharge is missing, precedes it
+    or lies over `max_stay_days` later has an unknown end: it counts for its first day only, and in
+    `unknown_ends`. A member's claims without a service date form a last episode without dates.
+
+    An episode is `readmitted` if the member's next one starts within 30 days of its end. Stays are
+    first reduced to one row per member and day, so the calendar bounds each timeline.
     """
     plausible = f"datediff(discharge_date, service_date) BETWEEN 0 AND {max_stay_days}"
-    days = (
-        claims.where(f"member_id IS NOT NULL AND {plausible}")
-        .groupBy("member_id", "service_date")
-        .agg(*named(until="max(discharge_date)", claim_rows="count(*)", paid="sum(paid_amount)"))
+    day_totals = named(
+        until=f"max(if({plausible}, discharge_date, service_date))",
+        claim_rows="count(*)",
+        unknown_ends=f"count_if({breaks(plausible)})",
+        paid="sum(paid_amount)",
+    )
+    stays = claims.where("member_id IS NOT NULL")
+    days = stays.groupBy("member_id", "service_date").agg(*day_totals)
+    timeline = (
+        "PARTITION BY member_id ORDER BY service_date NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING"
     )
-    timeline = "PARTITION BY member_id ORDER BY service_date ROWS BETWEEN UNBOUNDED PRECEDING"
     still_in_care = f"service_date <= max(until) OVER ({timeline} AND 1 PRECEDING)"
     extent = named(
         start_date="min(service_date)",
         end_date="max(until)",
         claim_rows="sum(claim_rows)",
+        unknown_ends="sum(unknown_ends)",
         total_paid=total("paid"),
     )
     episodes = (

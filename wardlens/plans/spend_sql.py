@@ -76,23 +76,27 @@ GROUP BY plan_type, began, claim_count, paid
 
 CARE_EPISODES = """
 WITH stays AS (
-    FROM claims WHERE member_id IS NOT NULL AND discharge_date - service_date BETWEEN 0 AND 365
+    SELECT member_id, service_date, paid_amount, coalesce(service_date, 'infinity') AS day,
+           (discharge_date - service_date BETWEEN 0 AND 365) IS TRUE AS has_end,
+           CASE WHEN has_end THEN discharge_date ELSE service_date END AS until
+    FROM claims WHERE member_id IS NOT NULL
 ),
 starts AS (
-    SELECT DISTINCT member_id, service_date AS start_date
+    SELECT DISTINCT member_id, day, service_date AS start_date
     FROM stays own
     WHERE NOT EXISTS (
         FROM stays other
         WHERE other.member_id = own.member_id
-          AND other.service_date < own.service_date AND other.discharge_date >= own.service_date
+          AND other.service_date < own.service_date AND other.until >= own.service_date
     )
 )
 SELECT stays.member_id, (row_number() OVER timeline)::INT AS episode_no, start_date,
-       max(discharge_date) AS end_date, count(*) AS claim_rows,
+       max(until) AS end_date, count(*) AS claim_rows,
+       count(*) FILTER (NOT has_end) AS unknown_ends,
        coalesce(sum(paid_amount), 0)::DOUBLE AS total_paid,
        (lead(start_date) OVER timeline - end_date)::INT AS days_to_next,
        coalesce(days_to_next <= 30, false) AS readmitted
-FROM stays ASOF JOIN starts ON stays.member_id = starts.member_id AND service_date >= start_date
+FROM stays ASOF JOIN starts ON stays.member_id = starts.member_id AND stays.day >= starts.day
 GROUP BY stays.member_id, start_date
 WINDOW timeline AS (PARTITION BY stays.member_id ORDER BY start_date)
 """
