@@ -56,9 +56,9 @@ def remove_on_exit(spark: SparkSession, scratch_folder: str) -> None:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and root, so that it means the same on every machine."""
+    """The path as a URI with scheme and root, which is the same however the path was spelled."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toUri().toString().replace(":///", ":/", 1)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -48,7 +48,8 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
             stored = details.where("col_name = 'Location'").first()
-            if not stored or unquote(stored.data_type) != unquote(f"{self.folder}/{table}.parquet"):
+            location = stored and files.qualified(self.spark, unquote(stored.data_type))
+            if location != files.qualified(self.spark, f"{self.folder}/{table}.parquet"):
                 raise InvalidSetting(f"{name} exists outside {self.folder}. Name another database")
 
 
