@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, physical_plan, settings
-from wardlens.operators import joins, ranking
+from wardlens.operators import joins, ranking, sieves
 
 LOPSIDED_KEY = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN -1 WHEN 2 THEN 7 WHEN 3 THEN 7 ELSE id END"
 
@@ -62,6 +62,15 @@ def test_few_facts_pick_their_partners_out_of_a_large_lookup(spark, how):
         assert bag(joined) == bag(facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("words, most_passed", [(2**19, 2010), (4, 100_000)])
+def test_a_sieve_of_any_size_loses_no_partner(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(sieves, "_WORDS", words)
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "id")
+    suspect, clear = sieves.sift(rows, rows.where("id % 50 = 0"), ["key"])
+    assert suspect.where("id % 50 = 0").count() == 2000
+    assert 100_000 - clear.count() == suspect.count() <= most_passed
+
+
 def test_next_occurrence_equals_a_search(spark):
     rows = spark.range(0, 9000, 1, 4).selectExpr(
         "id", "if(id % 3 = 0, 1, id % 700) AS key", "nullif(pmod(hash(id), 90), 3) AS began"

@@ -22,6 +22,7 @@ from wardlens.functions.columns import among
 from wardlens.operators.frames import cast_to, small_table, union
 from wardlens.operators.joins import estimated_bytes, null_safe_join, rows_with_keys
 from wardlens.operators.ranking import ORIGIN, with_origin
+from wardlens.operators.sieves import sift
 from wardlens.schema import BIGINT, struct
 from wardlens.sources import files
 from wardlens.sources.tables import write_table
@@ -58,7 +59,8 @@ class VersionedTable:
     def read(self, version: int | None = None, where: str = "true") -> DataFrame:
         """The rows as of a version, by default the latest. `where` reaches the snapshot's scan.
 
-        Only partitions in which a patch has replaced a row are joined with the patched keys.
+        A row is joined with the patched keys only if a patch has replaced a row of its partition,
+        and a Bloom filter doesn't rule its key out.
         """
         snapshot, patches = self._parts(version)
         rows = self._read_snapshot(snapshot).where(where)
@@ -69,9 +71,10 @@ class VersionedTable:
             marked = patched.where("is_marker").select(self.partition).distinct().collect()
             affected = among(self.partition, [value for (value,) in marked])
         keys = patched.select(self.key)
-        kept = null_safe_join(rows.where(affected), keys, [self.key], "left_anti")
+        suspect, clear = sift(rows.where(affected), keys, [self.key])
+        kept = null_safe_join(suspect, keys, [self.key], "left_anti")
         untouched = rows.where(f"{affected} IS NOT TRUE")
-        return union([untouched, kept, self._rows(self._newest(patches)).where(where)])
+        return union([untouched, clear, kept, self._rows(self._newest(patches)).where(where)])
 
     def read_unmerged(self, keys: DataFrame) -> DataFrame:
         """The keys' current rows and some that those replaced. Cheaper than filtering `read`."""
