@@ -21,9 +21,10 @@ from wardlens.llm.arrays import binary_array, list_array
 from wardlens.llm.components import connected_components
 from wardlens.llm.group_links import spanning_links
 from wardlens.llm.minhash import MinHash
-from wardlens.llm.rows import without_ids
+from wardlens.llm.rows import with_row, without
 from wardlens.llm.tasks import Columns, map_slices, materialize, spread, texts_of
 from wardlens.operators.joins import lookup_join
+from wardlens.operators.sieves import sift
 
 _SIGNATURES = "doc_id long, n_shingles long, digest binary, buckets array<long>, sketch binary"
 
@@ -60,7 +61,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns."""
     texts = texts_of(docs)
-    return without_ids(docs, _components(texts, _signatures(texts, method), method, tile_documents))
+    later = _components(texts, _signatures(texts, method), method, tile_documents)
+    return without(with_row(docs).drop("text"), later, ["doc_id"]).select("row.*")
 
 
 def _signatures(texts: DataFrame, method: MinHash) -> DataFrame:
@@ -87,7 +89,7 @@ def _components(
     """The `component_id` of each document that is not the first of its group."""
     signatures = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
     copies = _copies(signatures)
-    originals = lookup_join(signatures, copies, ["doc_id", "digest"], "left_anti")
+    originals = without(signatures, copies, ["doc_id", "digest"])
     candidates = _candidates(materialize(originals.drop("digest")))
     in_buckets = candidates.selectExpr(
         "explode(buckets) AS group_id",
@@ -117,12 +119,14 @@ def _candidates(originals: DataFrame) -> DataFrame:
     """The documents that share buckets, with only those `buckets` and the sum of their sizes."""
     entries = originals.selectExpr("doc_id", "explode(buckets) AS bucket")
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    sharing = (
-        lookup_join(entries, shared, ["bucket"], unique=True)
+    entries, _ = sift(entries, shared, ["bucket"])
+    sharing = materialize(
+        lookup_join(materialize(entries), shared, ["bucket"], unique=True)
         .groupBy("doc_id")
         .agg(*named(buckets="collect_set(bucket)", centrality="sum(count)"))
     )
-    return materialize(originals.drop("buckets").join(sharing, "doc_id").distinct())
+    sketches, _ = sift(originals.drop("buckets"), sharing, ["doc_id"])
+    return materialize(sketches.join(sharing, "doc_id").distinct())
 
 
 def _with_texts(families: DataFrame, candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -132,5 +136,7 @@ def _with_texts(families: DataFrame, candidates: DataFrame, texts: DataFrame) ->
     weights = candidates.groupBy("doc_id").agg(
         *named(centrality="max(centrality)", n_shingles="max(n_shingles)")
     )
-    payloads = texts.where("doc_id IS NOT NULL").selectExpr("doc_id", "binary(text) AS payload")
-    return materialize(payloads.join(materialize(members.join(weights, "doc_id")), "doc_id"))
+    members = materialize(members.join(weights, "doc_id"))
+    payloads, _ = sift(texts.selectExpr("doc_id", "binary(text) AS payload"), members, ["doc_id"])
+    # The members grow with the corpus, so they are never broadcast.
+    return materialize(payloads.join(members.hint("merge"), "doc_id"))

@@ -1,8 +1,11 @@
-"""Filtering and rewriting documents while their other columns pass through, whatever their names."""
+"""Picking and dropping documents while their other columns pass through, whatever their names."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from wardlens.operators.frames import require_columns
+from wardlens.operators.sieves import sift
 
 
 def with_row(docs: DataFrame) -> DataFrame:
@@ -11,9 +14,10 @@ def with_row(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "struct(*) AS row")
 
 
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` the other table lacks. A row without an id stays."""
-    return with_row(docs).join(unwanted.select("doc_id"), "doc_id", "left_anti").select("row.*")
+def without(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows without a partner in a stored table. Only those that may have one are shuffled."""
+    suspect, clear = sift(rows, unwanted, on)
+    return clear.unionByName(suspect.join(unwanted.select(*on), list(on), "left_anti"))
 
 
 def sample_ids(rows: DataFrame, count: int) -> list[int]:
