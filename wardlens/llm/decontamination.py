@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from wardlens.errors import InvalidSetting
 from wardlens.functions.columns import named
 from wardlens.llm.array_columns import count_up, let
-from wardlens.llm.rows import with_row
+from wardlens.llm.rows import with_row, without
 from wardlens.llm.tasks import materialize, spread, texts_of
 from wardlens.operators.frames import require_columns
+from wardlens.operators.sieves import sift
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -74,7 +75,7 @@ def drop_contaminated(
     found = _matches(spread(texts_of(docs)), benchmark, window_words, min_hit_percent)
     unwanted = materialize(found.where("contaminated").select("row_key"))
     rows = with_row(docs).selectExpr(_ROW_KEY, "row")
-    return rows.join(unwanted, "row_key", "left_anti").select("row.*")
+    return without(rows, unwanted, ["row_key"]).select("row.*")
 
 
 def winnow(words: Column, span: int) -> Column:
@@ -115,7 +116,8 @@ def _matches(
     # Once written, the true size of each table decides whether Spark broadcasts it.
     seeds = materialize(windows.select("fingerprint", "lead", "length").distinct())
     items = materialize(windows.groupBy("passage").agg(F.collect_set("item_id").alias("item_ids")))
-    hits = _fingerprints(texts, spans or [window_words], window_words).join(seeds, "fingerprint")
+    fingerprints = _fingerprints(texts, spans or [window_words], window_words)
+    hits = sift(fingerprints, seeds, ["fingerprint"])[0].join(seeds, "fingerprint")
     extended = hits.where("picked >= lead").selectExpr(
         "row_key",
         "n_words",

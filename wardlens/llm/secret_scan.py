@@ -2,6 +2,7 @@
 
 Each rule's pattern becomes a Boolean query of trigrams. The index tells which documents satisfy it,
 and the pattern runs on those alone. A rule without a mandatory trigram runs on every document.
+The candidates travel to the texts as bitmaps of bounded size, so no text is ever shuffled.
 """
 
 import operator
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import identifier
+from wardlens.functions.columns import identifier, named
 from wardlens.llm.array_columns import let, running
 from wardlens.llm.rows import with_row
 from wardlens.llm.tasks import materialize, spread, texts_of
@@ -21,6 +22,9 @@ from wardlens.llm.trigram_queries import ALWAYS, trigram_query
 _NO_SPANS = "cast(array() AS array<struct<start: int, rule: int, end: int, kind: string>>)"
 _PAGE_CHARS = 1024
 
+# Segments this far apart share a bitmap. Past 16 million ids, that adds some false candidates.
+_BITMAPS = 2**18
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -95,10 +99,15 @@ def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame |
     """Each `row` beside its sorted `spans`."""
     queries = {f"rule_{number}": trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {name: query for name, query in queries.items() if query != ALWAYS}
-    rows = with_row(spread(docs)).selectExpr("row", f"{SEGMENT} AS segment", f"{DOCUMENT_BIT} AS bit")
+    rows = with_row(spread(docs)).selectExpr(
+        "row", f"pmod({SEGMENT}, {_BITMAPS}) AS bitmap", f"{DOCUMENT_BIT} AS bit"
+    )
     if indexed:
         candidates = find_candidates(build_index(docs) if index is None else index, indexed)
-        rows = rows.join(materialize(candidates), "segment", "left")
+        bitmaps = candidates.groupBy(*named(bitmap=f"pmod(segment, {_BITMAPS})")).agg(
+            *named(**{name: f"bit_or({name})" for name in indexed})
+        )
+        rows = rows.join(F.broadcast(materialize(bitmaps)), "bitmap", "left")
     found = [F.expr(_NO_SPANS)]
     for number, (name, rule) in enumerate(zip(queries, rules)):
         is_candidate = F.expr(f"({name} & bit) != 0" if name in indexed else "true")
