@@ -1,9 +1,9 @@
 """Scoring quality by which of two dictionaries compresses a text better.
 
 One Zstandard dictionary is trained on good texts and one on bad ones. A text's advantage is the
-bytes that the good dictionary saves over the bad one, per byte of text. A logistic curve, fitted on
-labelled texts that neither dictionary has seen, turns the advantage into a probability. Several
-such judges, each calibrated on another part of the labelled texts, are averaged.
+bytes that the good dictionary saves over the bad one, per byte of text. Several such pairs are
+trained, each without one part of the labelled texts, and their advantages are averaged. A logistic
+curve, fitted on what each pair makes of the part that it hasn't seen, gives the probability.
 """
 
 from collections.abc import Sequence
@@ -41,55 +41,50 @@ class Example(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Judge:
-    """Two dictionaries, and the curve from a text's advantage to the chance that it is good."""
+class DictionaryPair:
+    """A good and a bad dictionary, and the bytes that the good one usually saves per byte."""
 
     good: bytes = b""
     bad: bytes = b""
-    usual_advantage: float = 0.0
-    slope: float = 0.0
-    intercept: float = 0.0
+    usual_saving: float = 0.0
 
     @classmethod
-    def fit(cls, training: list[Example], calibration: list[Example], size: int) -> "Judge":
-        """Train dictionaries of `size` bytes on some examples, and the curve on others."""
+    def fit(cls, training: list[Example], unseen: Sequence[bytes], size: int) -> "DictionaryPair":
+        """Train dictionaries of `size` bytes on some examples, and find what is usual on others."""
         pieces = {True: [], False: []}
         for example in training:
             pieces[example.good] += _pieces(example.text)
         good, bad = (train_dictionary(pieces[label], size, _LEVEL) for label in (True, False))
-        texts, labels = zip(*calibration)
-        usual = float(np.median(cls(good, bad).advantages(texts)))
-        curve = _fit_curve(cls(good, bad, usual).advantages(texts), np.array(labels))
-        return cls(good, bad, usual, *curve)
+        return cls(good, bad, float(np.median(cls(good, bad).advantages(unseen))))
 
     def advantages(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The bytes that the good dictionary saves on each text, per byte."""
+        """The bytes that the good dictionary saves on each text beyond the usual, per byte."""
         saved = _compressed_sizes(texts, self.bad) - _compressed_sizes(texts, self.good)
         sizes = np.array([len(text) for text in texts], np.int64)
-        return (saved + _PRIOR_BYTES * self.usual_advantage) / (sizes + _PRIOR_BYTES)
-
-    def chances(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The chance that each text is good."""
-        return _sigmoid(self.slope * self.advantages(texts) + self.intercept)
+        return (saved - self.usual_saving * sizes) / (sizes + _PRIOR_BYTES)
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The judges whose chances are averaged."""
+    """Dictionary pairs, and the curve from their mean advantage to the chance of a good text."""
 
-    judges: tuple[Judge, ...]
+    pairs: tuple[DictionaryPair, ...] = (DictionaryPair(),)
+    slope: float = 0.0
+    intercept: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For every row: `doc_id`, and the `score` of its whole text, from 0 to 1.
+        """For every row: `doc_id`, the `advantage` of its whole text, and its `score` from 0 to 1.
 
-        Only the text counts. One that is null or empty gets the score of the usual advantage.
+        Only the text counts. One that is null or empty has the advantage 0, as a usual text does.
         """
-        return map_slices(spread(texts_of(docs)), self._score_batch, "doc_id long, score double")
+        schema = "doc_id long, advantage double, score double"
+        return map_slices(spread(texts_of(docs)), self._score_batch, schema)
 
     def _score_batch(self, batch: pa.RecordBatch) -> Columns:
         texts = as_bytes(batch["text"]).to_pylist()
-        scores = np.mean([judge.chances(texts) for judge in self.judges], axis=0)
-        return {"doc_id": batch["doc_id"], "score": scores}
+        advantages = np.mean([pair.advantages(texts) for pair in self.pairs], axis=0)
+        scores = _sigmoid(self.slope * advantages + self.intercept)
+        return {"doc_id": batch["doc_id"], "advantage": advantages, "score": scores}
 
 
 def fit_classifier(
@@ -103,19 +98,20 @@ def fit_classifier(
     """Learn from `labels` (`doc_id`, `quality` 0 or 1). Other and conflicting labels are ignored.
 
     At most `sample_rows` labelled documents are drawn, and those of over `max_text_bytes` are left
-    out, which bounds the training data. There is a judge for each of `folds` parts of it. Without
-    any labelled text, every score is 0.5.
+    out, which bounds the training data. There is a dictionary pair for each of `folds` parts of it.
+    Without any labelled text, every score is 0.5.
     """
     examples = _labelled_sample(docs, labels, sample_rows, max_text_bytes)
-    judges = [
-        Judge.fit(
-            [example for number, example in enumerate(examples) if number % folds != fold],
-            examples[fold::folds],
-            dictionary_bytes,
-        )
-        for fold in range(min(folds, len(examples)))
-    ]
-    return CompressionClassifier(tuple(judges or [Judge()]))
+    if not examples:
+        return CompressionClassifier()
+    pairs, advantages, truths = [], [], []
+    for fold in range(min(folds, len(examples))):
+        training = [example for number, example in enumerate(examples) if number % folds != fold]
+        unseen, good = zip(*examples[fold::folds])
+        pairs.append(DictionaryPair.fit(training, unseen, dictionary_bytes))
+        advantages.extend(pairs[-1].advantages(unseen))
+        truths.extend(good)
+    return CompressionClassifier(tuple(pairs), *_fit_curve(np.array(advantages), np.array(truths)))
 
 
 def _labelled_sample(

@@ -43,6 +43,7 @@ class QualityRules:
     Base rules: it has `min_words` words, and at most `max_repeat_percent` of them lie in runs of
     three words that occur twice. A short text strays from its reference by chance alone, so each
     limit on a distance is widened by `noise_allowance` times the divergence that chance explains.
+    The two limits are one budget: the squared shares of them that a text uses may add up to 1.
     """
 
     min_words: int = 50
@@ -256,16 +257,18 @@ def _judge(
     word_distance[[lang not in known for lang in batch["lang"].to_pylist()]] = np.nan
     class_distance[measures.too_short] = word_distance[measures.too_short] = np.nan
 
-    def exceeds(distance: np.ndarray, limit: float, bins: int, draws: np.ndarray) -> np.ndarray:
-        by_chance = (bins - 1) / (8 * np.log(2) * np.maximum(draws, 1))
-        return distance**2 > limit**2 + rules.noise_allowance * by_chance
+    def used(distance: np.ndarray, limit: float, bins: int) -> np.ndarray:
+        by_chance = (bins - 1) / (8 * np.log(2) * np.maximum(n_words, 1))
+        return np.nan_to_num(distance) ** 2 / (limit**2 + rules.noise_allowance * by_chance)
 
     word_bins = 1 + max((len(reference.words) for reference in references), default=0)
+    by_characters = used(class_distance, rules.max_class_distance, len(CLASSES))
+    by_words = used(word_distance, rules.max_word_distance, word_bins)
     faults = {
         "too_short": measures.too_short,
         "repetitive": measures.repetitive,
-        "odd_characters": exceeds(class_distance, rules.max_class_distance, len(CLASSES), n_words),
-        "odd_words": exceeds(word_distance, rules.max_word_distance, word_bins, n_words),
+        "odd_characters": (by_characters + by_words > 1) & (by_characters >= by_words),
+        "odd_words": by_characters + by_words > 1,
     }
     reason = np.select(list(faults.values()), list(faults), "")
     by_class = dict(zip(CLASSES, classes.T))
