@@ -139,6 +139,17 @@ def _model(rng):
     return [dict(zip(("term", "center", "spread", "weight"), term)) for term in terms]
 
 
+def _coverage(rng, members):
+    periods = []
+    for number in range(900):
+        start = date(2024, 1, 1) + timedelta(rng.randrange(700))
+        end = None if number % 9 == 1 else start + timedelta(rng.randrange(-20, 200))
+        holder = HOT_MEMBER if number % 3 == 0 else rng.choice(members)["member_id"]
+        period = {"member_id": holder, "plan_type": "Gold", "cover_start": start, "cover_end": end}
+        periods.append({"coverage_id": number, **_dirty(rng, period)})
+    return periods + periods[:20]
+
+
 def write_awkward_tables(folder):
     rng = random.Random(11)
     members = [_member(rng, number) for number in [*range(400), *range(20, 35)]]
@@ -155,6 +166,7 @@ def write_awkward_tables(folder):
         "claim_files": _delivery(rng, "claims", CLAIMS, claims),
         "score_requests": _requests(rng),
         "risk_model": _model(rng),
+        "member_coverage": _coverage(random.Random(12), members),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)

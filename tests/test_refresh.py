@@ -45,6 +45,20 @@ def test_a_synthetic_run_and_gated_refreshes_after_it(spark, tiny_tables, tmp_pa
     assert snapshot(output) == before
 
 
+def test_an_audited_delivery_is_summed_up_from_its_outputs(spark, tiny_tables, tmp_path):
+    claims = spark.read.parquet(f"{tiny_tables}/audited_claims.parquet").toPandas()
+    run = refresh.refresh_audited_delivery(spark, tiny_tables, str(tmp_path)).first()
+    assert (run.status, run.failed_checks, run.outputs_written) == ("PASS", [], 9)
+    assert (run.mart_claims, run.mart_paid) == (len(claims), float(claims.paid_amount.sum()))
+    assert run.rows_used_for_testing == math.ceil(len(claims) / 5)
+    assert run.mart_rows[1::2] == [claims.diagnosis_group.nunique(), claims.member_id.nunique()]
+
+    dirty = {f"audited_{table}": f"{tiny_tables}/{table}.parquet" for table in PRIMARY_KEYS}
+    run = refresh.refresh_audited_delivery(spark, dirty, str(tmp_path)).first()
+    assert run.status == "FAIL" and "no_missing_values" in run.failed_checks
+    assert run[4:] == (1, *[None] * 7)
+
+
 def test_a_rehearsal_is_as_large_as_its_source(spark, tiny_tables):
     run = refresh.synthetic_run_end_to_end(spark, tiny_tables).first()
     sizes = "SELECT (SELECT count(*) FROM members), (SELECT count(*) FROM claims)"

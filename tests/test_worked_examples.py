@@ -4,11 +4,13 @@ import math
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pytest import approx
 
 from tests.support import bag, change, claim, features, file_lines, member, request, write_source
+from wardlens.errors import ValidationFailed
 from wardlens.plans import (
     dashboard,
     deliveries,
@@ -249,6 +251,52 @@ def test_a_delivery_becomes_the_cohort_mart(spark, delivery):
     ]
 
 
+def test_each_file_gets_a_receipt_before_the_job_fails(spark, delivery):
+    issued = deliveries.csv_file_receipts(spark, delivery)
+    assert bag(issued.drop("failed_checks")) == [
+        ("claims", "a.csv", True, 2, 0, 2, [1, 1, 1], "FAIL"),
+        ("claims", "b.csv", True, 2, 0, 2, [1, 1, 1], "FAIL"),
+        ("members", "m.csv", True, 2, 1, 1, [1], "FAIL"),
+    ]
+    raw = Path(delivery, "raw")
+    for table in ("member_files", "claim_files"):
+        (raw / f"{table}.csv").mkdir(parents=True)
+        for line in sorted(spark.read.parquet(f"{delivery}/{table}.parquet").collect()):
+            with open(raw / f"{table}.csv" / line.file_name, "a") as file:
+                print(line.line_text, file=file)
+    with pytest.raises(ValidationFailed, match="claims_unique_claim_id, no_missing_values"):
+        deliveries.csv_file_receipts(spark, str(raw), report_path=f"{raw}/out", fail_on_error=True)
+    assert bag(spark.read.json(f"{raw}/out", issued.schema)) == bag(issued)
+
+
+def test_an_unscored_claim_names_what_it_lacks(spark, delivery):
+    scores = deliveries.release_and_score_delivery(spark, delivery).drop("member_file_name")
+    of_member = ["age", "chronic_conditions_count", "risk_score_baseline", "plan_type"]
+    assert bag(scores) == [
+        ("a.csv", 2, "C1", "M1", 2, [], 0.5, "medium", "1.0.0"),
+        ("a.csv", 3, "C2", "M1", 2, ["paid_amount"], None, None, None),
+        ("b.csv", 2, "C1", "M9", None, of_member, None, None, None),
+        ("b.csv", 3, "C3", "M2", 3, ["age"], None, None, None),
+    ]
+
+
+def test_uncovered_stays_get_their_nearest_covered_days(spark, source):
+    periods = [
+        {"member_id": "M1", "cover_start": january(first), "cover_end": january(last)}
+        for first, last in [(5, 12), (6, 7), (20, 25), (16, 14)]
+    ]
+    claims = [claim(f"{day:02d}", service_date=january(day)) for day in (4, 5, 12, 15, 26)]
+    claims += [claim("x", "M2"), claim("y", service_date=None)]
+    found = quality.claims_without_cover(spark, source(member_coverage=periods, claims=claims))
+    assert bag(found.drop("member_id", "service_date", "paid_amount")) == [
+        ("04", None, january(5), "before_cover"),
+        ("15", january(12), january(20), "in_gap"),
+        ("26", january(25), None, "after_cover"),
+        ("x", None, None, "never_covered"),
+        ("y", None, None, "not_checkable"),
+    ]
+
+
 def test_one_stray_or_missing_cell_widens_an_inferred_type(spark, source):
     lines = file_lines("m", ['a,"b,c",d,e,f', "1,1,1,9223372036854775808,1", "-2,2.0,x,1"])
     folder = source(member_files=lines, claim_files=file_lines("c", ["a"]))

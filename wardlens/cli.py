@@ -6,6 +6,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,9 +20,9 @@ Job = Callable[..., DataFrame]
 _COMMAND_DEFAULTS = {"gated-refresh": {"fail_on_error": True}}
 
 
-def find_jobs() -> dict[str, Job]:
-    """The jobs in `wardlens.plans`, by command name."""
-    modules = [
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
+    """The jobs in the modules, by default in all of `wardlens.plans`, by command name."""
+    modules = modules or [
         import_module(f"{plans.__name__}.{module.name}")
         for module in pkgutil.iter_modules(plans.__path__)
     ]
@@ -41,11 +42,11 @@ def _is_job(function: Callable) -> bool:
     return signature.return_annotation is DataFrame and positional <= {"spark", "source", "output"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="wardlens", description="Claims analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -71,14 +72,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, required=True)
     else:
-        kind = parameter.annotation if parameter.annotation in (int, float) else str
+        kind = {int: int, int | None: int, float: float}.get(parameter.annotation, str)
         hint = None if parameter.default is None else f"default: {parameter.default}"
         command.add_argument(flag, type=kind, default=parameter.default, help=hint)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> int:
     """Run one job. Returns 1 if it stopped for a stated reason, such as a failed quality gate."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, save, show, master = (options.pop(name) for name in ("job", "save", "show", "master"))
     if tables := options.pop("table", None):
         options["source"] = dict(tables)

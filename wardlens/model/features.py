@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wardlens.errors import MissingColumns
-from wardlens.functions.columns import none_null
+from wardlens.functions.columns import broken_rules, none_null
 from wardlens.functions.measures import sigmoid
 from wardlens.model.risk_model import RiskModel
 from wardlens.operators.frames import as_doubles
@@ -44,6 +44,19 @@ def scored_claims(
     return summed.selectExpr("*", f"{sigmoid('log_odds')} AS probability")
 
 
+def scores_or_gaps(members: DataFrame, claims: DataFrame, model: RiskModel) -> DataFrame:
+    """Every pair, and every claim without one, with its `missing_features` or its `probability`.
+
+    The tables may share no column but `member_id`.
+    """
+    pairs = model.score(lookup_join(claims, members, ["member_id"], "left"))
+    return pairs.selectExpr(
+        "* EXCEPT (probability)",
+        f"{broken_rules({name: f'{name} IS NOT NULL' for name in FEATURES})} AS missing_features",
+        f"if({none_null(FEATURES)}, probability, NULL) AS probability",
+    )
+
+
 def training_frame(members: DataFrame, claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The claim id, the features and the label of each labelled pair, with decimals as doubles."""
     pairs = claim_features(members, claims, ["claim_id", LABEL, *keep])

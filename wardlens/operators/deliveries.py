@@ -25,12 +25,13 @@ from wardlens.operators.joins import lookup_join, with_known_size
 from wardlens.schema import TEXT
 
 LINE_KEY = ("file_name", "line_no")
+IS_READABLE_HEADER = f"line_no = 1 AND line_text != '' AND {well_quoted('line_text')}"
 
 _FAULT = ("reason", "line_text")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    readable = lines.where(f"line_no = 1 AND line_text != '' AND {well_quoted('line_text')}")
+    readable = lines.where(IS_READABLE_HEADER)
     return readable.select("file_name", *named(header=split_fields("line_text")))
 
 

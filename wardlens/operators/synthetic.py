@@ -5,6 +5,7 @@ and provider's attributes from their numbers, and no table has to be joined to a
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardlens.errors import InvalidSetting
 from wardlens.functions.columns import lookup, named
@@ -13,6 +14,7 @@ from wardlens.functions.measures import clamp, sigmoid
 from wardlens.model.risk_model import RiskModel, Term
 from wardlens.operators.frames import cast_to, split_generated_code
 from wardlens.operators.ranking import in_file_order
+from wardlens.operators.sampling import sample_with_replacement
 from wardlens.schema import CATEGORIES, CLAIMS, MEMBERS
 
 PROVIDER_COUNT = 80
@@ -108,15 +110,39 @@ def claims(
     """Claims of uniformly drawn members and providers over 2023 and 2024, by service date."""
     if count > 0 and min(member_count, provider_count) < 1:
         raise InvalidSetting("Claims need at least one member and one provider")
+    member_no = f"1 + {Draws(seed, 'claim_no').below('member', max(member_count, 1))}"
+    dated = _by_service_date(spark.range(1, count + 1).toDF("claim_no"), seed)
+    patients = _with_member(dated.select("*", *named(member_no=member_no)), seed)
+    return cast_to(_with_stay(patients, seed, provider_count), CLAIMS)
+
+
+def claims_for(members: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Claims of uniformly drawn rows of a members table, with the attributes that shaped them.
+
+    Rows without an id, an age or a count of conditions are never drawn. With none left there are no
+    claims.
+    """
+    traits = [MEMBERS[name] for name in ("age", "chronic_conditions_count", "plan_type")]
+    candidates = members.select("member_id", *(trait.name for trait in traits))
+    candidates = candidates.dropna(subset=["member_id", "age", "chronic_conditions_count"])
+    drawn = sample_with_replacement(candidates, count, seed).withColumnRenamed("draw_no", "claim_no")
+    stays = _with_stay(_by_service_date(drawn, seed), seed, PROVIDER_COUNT)
+    return cast_to(stays, StructType(CLAIMS.fields + traits))
+
+
+def _by_service_date(numbers: DataFrame, seed: int) -> DataFrame:
+    """Date and sort the rows while they are narrow. Every other column is drawn afterwards."""
+    day = _date(Draws(seed, "claim_no"), "service_date")
+    return in_file_order(numbers.select("*", *named(service_date=day)), ["service_date", "claim_no"])
+
+
+def _with_stay(patients: DataFrame, seed: int, provider_count: int) -> DataFrame:
+    """Add the remaining columns of claim `claim_no` to its date and its member's attributes."""
     draw = Draws(seed, "claim_no")
-    numbers = spark.range(1, count + 1).toDF("claim_no")
-    dated = numbers.select("*", *named(service_date=_date(draw, "service_date")))
-    # Only number and date are shuffled; every other column is drawn after the sort.
-    stays = in_file_order(dated, ["service_date", "claim_no"]).select(
+    stays = patients.select(
         "*",
         *named(
             claim_id=_numbered("C", "claim_no", digits=7),
-            member_no=f"1 + {draw.below('member', max(member_count, 1))}",
             provider_no=f"1 + {draw.below('provider', max(provider_count, 1))}",
             diagnosis_group=_category(draw, "diagnosis_group"),
             procedure_group=_category(draw, "procedure_group"),
@@ -127,7 +153,7 @@ def claims(
         ),
     )
     stays = stays.select("*", *named(base_cost=lookup(BASE_COSTS, "diagnosis_group")))
-    treated = _with_provider(_with_member(split_generated_code(stays), seed), seed).select(
+    treated = _with_provider(split_generated_code(stays), seed).select(
         "*",
         *named(
             discharge_date="service_date + length_of_stay",
@@ -139,7 +165,7 @@ def claims(
         paid_amount=f"allowed_amount * {_amount(draw, 'paid_share')}",
         readmitted_30d=_readmission(draw),
     )
-    return cast_to(treated.select("*", *outcomes), CLAIMS)
+    return treated.select("*", *outcomes)
 
 
 def readmissions(training_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

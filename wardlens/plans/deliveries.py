@@ -3,14 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlens.operators import constraints, deliveries, validation
+from wardlens.errors import ValidationFailed
+from wardlens.functions.columns import named
+from wardlens.model.features import scores_or_gaps
+from wardlens.model.risk_model import RiskModel, prediction
+from wardlens.operators import constraints, deliveries, receipts, validation
 from wardlens.operators.frames import as_doubles, union
 from wardlens.operators.marts import COHORT_ANALYSIS
 from wardlens.plans.quality import file_report, report_rows
-from wardlens.schema import CLAIMS, MEMBERS, TABLES
+from wardlens.schema import CLAIM_FEATURES, CLAIMS, MEMBER_FEATURES, MEMBERS, TABLES
 from wardlens.session import run_together
 from wardlens.sources import files
+from wardlens.sources.csv_files import read_inferred
 from wardlens.sources.published_marts import publish_marts, read_marts
 from wardlens.sources.tables import Source, read_table, read_tables, write_table
 from wardlens.sources.workspace import checkpoint, output_folder
@@ -70,6 +76,59 @@ def validate_csv_files(
     return report_rows(spark, report).selectExpr("*", f"{quarantined}L AS quarantined_lines")
 
 
+def csv_file_receipts(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    report_path: str | None = None,
+    fail_on_error: bool = False,
+) -> DataFrame:
+    """Answer each delivered file with a receipt, and write the receipts as JSON lines."""
+    path = report_path or f"{output_folder(spark, output, 'receipts')}/file_receipts.json"
+    issued = checkpoint(receipts.file_receipts(*read_tables(spark, source, *DELIVERIES.values())))
+    issued.write.json(path, mode="overwrite")
+    failed = issued.where("status = 'FAIL'")
+    if fail_on_error and not failed.isEmpty():
+        checks = failed.selectExpr("explode(failed_checks)").distinct().collect()
+        names = [name for name in validation.CHECKS if (name,) in checks]
+        raise ValidationFailed(names or ["readable_lines"], path)
+    return issued
+
+
+def score_delivery(
+    spark: SparkSession, source: Source, output: str | None = None, *, model_path: str | None = None
+) -> DataFrame:
+    """Score a delivery with a saved model, and name the missing features of each unscored claim.
+
+    The model's folder is `model_path`, else MODEL_PATH, else the default one.
+    """
+    model, folder = RiskModel.load(spark, model_path), output_folder(spark, output, "delivery")
+    ingests = [partial(_ingest, spark, source, table, folder) for table in DELIVERIES]
+    members, claims = run_together(spark, ingests)
+    partner = {f"member_{name}": name for name in deliveries.LINE_KEY}
+    own = [*deliveries.LINE_KEY, "claim_id", "member_id"]
+    pairs = scores_or_gaps(
+        members.select("member_id", *named(**partner), *MEMBER_FEATURES),
+        claims.select(*own, *CLAIM_FEATURES),
+        model,
+    )
+    results = named(**prediction(), outcome="if(probability IS NULL, 'unscored', 'scored')")
+    rows = pairs.select(*own, *partner, "missing_features", *results).withColumn(
+        "model_version", F.expr("if(outcome = 'scored', model_version, NULL)")
+    )
+    return write_table(rows, f"{folder}/delivery_scores", ["outcome"]).drop("outcome")
+
+
+def release_and_score_delivery(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Score a delivery with a copy of the source's model, which is kept beside the scores."""
+    folder = output_folder(spark, output, "delivery")
+    RiskModel.load(spark, source).save(spark, f"{folder}/released_model")
+    return score_delivery(spark, source, folder, model_path=f"{folder}/released_model")
+
+
 def infer_csv_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Each file's column types as inferred from all its values, to show where deliveries drift."""
     return union(
@@ -80,6 +139,11 @@ def infer_csv_schema(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def preview_csv(spark: SparkSession, *, path: str) -> DataFrame:
+    """The rows of any CSV file or folder, with the type of each column inferred."""
+    return read_inferred(spark, path)
+
+
 def schema_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """Per declared database constraint, the number of delivered rows that would violate it."""
     members, claims = (

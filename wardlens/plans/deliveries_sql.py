@@ -4,8 +4,16 @@ from pyspark.sql.types import StructField
 
 from wardlens.functions.csv_text import MISSING_MARKS
 from wardlens.plans.marts_sql import COHORT_ANALYSIS
-from wardlens.plans.quality_sql import null_cells, report_with
-from wardlens.schema import DATE, INT, MAX_LENGTHS, PRIMARY_KEYS, TABLES, TEXT
+from wardlens.plans.quality_sql import (
+    CLAIM_RULES,
+    ENROLLED,
+    failed,
+    null_cells,
+    nulls_among,
+    report_with,
+)
+from wardlens.plans.scoring_sql import BUCKET, PROBABILITY
+from wardlens.schema import DATE, FEATURES, INT, MAX_LENGTHS, PRIMARY_KEYS, TABLES, TEXT
 
 NUMBER = r"' *[+-]?[0-9]+(\.[0-9]+)? *'"
 
@@ -128,3 +136,55 @@ FROM (
     FROM claims ANTI JOIN members USING (member_id)
 ) counts(table_name, column_name, constraint_name, violations)
 """
+
+
+def _receipts(table: str, rules: dict[str, str]) -> str:
+    key, lines = PRIMARY_KEYS[table], _DELIVERIES[table]
+    rules = {
+        f"{table}_unique_{key}": f"count({key}) OVER (PARTITION BY {key}) = 1",
+        "no_missing_values": "gaps = 0",
+        **rules,
+    }
+    tallies = ", ".join(f"count(*) FILTER ('{name}' IN faults)" for name in rules)
+    return f"""
+SELECT * EXCLUDE (tallies),
+       list_where({list(rules)}, list_transform(tallies, lambda n: n > 0)) AS failed_checks,
+       list_filter(tallies, lambda n: n > 0) AS failed_rows,
+       if(header_readable AND quarantined_lines + bad_rows = 0, 'PASS', 'FAIL') AS status
+FROM (
+    SELECT '{table}' AS table_name, file_name,
+           file_name IN (SELECT file_name FROM ({_split(lines)}) WHERE line_no = 1) header_readable,
+           count(faults) AS data_rows,
+           count(*) FILTER (line_no <> 1 AND line_text <> '') - count(faults) AS quarantined_lines,
+           count(*) FILTER (len(faults) > 0) AS bad_rows, [{tallies}] AS tallies
+    FROM {lines} LEFT JOIN (
+        SELECT file_name, line_no, {failed(rules)} AS faults
+        FROM {table} JOIN (
+            SELECT file_name, line_no, {nulls_among(TABLES[table].names)} AS gaps FROM {table}_cells
+        ) USING (file_name, line_no)
+    ) USING (file_name, line_no)
+    GROUP BY file_name
+)
+"""
+
+
+FILE_RECEIPTS = f"""
+{_BOTH_TABLES}
+{_receipts("members", {"member_age_in_range": "age BETWEEN 18 AND 100"})}
+UNION ALL
+{_receipts("claims", {"claims_member_fk_integrity": ENROLLED, **CLAIM_RULES})}
+"""
+
+DELIVERY_SCORES = f"""
+{_BOTH_TABLES},
+pairs AS (
+    SELECT *, {failed({name: f"{name} IS NOT NULL" for name in FEATURES})} AS missing_features
+    FROM claims LEFT JOIN (
+        SELECT * RENAME (file_name AS member_file_name, line_no AS member_line_no) FROM members
+    ) USING (member_id)
+)
+SELECT file_name, line_no, claim_id, member_id, member_file_name, member_line_no, missing_features,
+       round(p, 4) AS risk_probability, if(p IS NULL, NULL, {BUCKET}) AS risk_bucket,
+       if(p IS NULL, NULL, '1.0.0') AS model_version
+FROM (SELECT *, if(len(missing_features) = 0, {PROBABILITY}, NULL) AS p FROM pairs)
+"""

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import ValidationFailed
-from wardlens.operators import profiling, quarantine, stays
+from wardlens.operators import coverage, profiling, quarantine, stays
 from wardlens.operators.frames import small_table, union
 from wardlens.operators.validation import ValidationReport, validate
 from wardlens.schema import PRIMARY_KEYS
@@ -63,6 +63,11 @@ def orphan_claims(spark: SparkSession, source: Source) -> DataFrame:
     return profiling.orphan_claims(*read_tables(spark, source, "members", "claims"))
 
 
+def claims_without_cover(spark: SparkSession, source: Source) -> DataFrame:
+    """The claims for stays that began before the member's cover, in a gap of it, or after it."""
+    return coverage.claims_without_cover(*read_tables(spark, source, "member_coverage", "claims"))
+
+
 def repeated_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Repeated member and claim ids, telling plain copies from conflicting versions."""
     return _for_both_tables(spark, source, profiling.repeated_keys)

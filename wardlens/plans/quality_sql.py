@@ -165,3 +165,22 @@ FROM stays stay
 ASOF LEFT JOIN stays later
     ON later.member_id = stay.member_id AND stay.discharge_date < later.service_date
 """
+
+CLAIMS_WITHOUT_COVER = """
+WITH periods AS (
+    SELECT member_id AS holder, cover_start, coalesce(cover_end, 'infinity') AS until
+    FROM member_coverage WHERE cover_start <= until
+)
+SELECT claim_id, member_id, service_date, paid_amount, last_covered_date, next_covered_date,
+       CASE WHEN member_id IS NULL OR service_date IS NULL THEN 'not_checkable'
+            WHEN last_covered_date IS NULL AND next_covered_date IS NULL THEN 'never_covered'
+            WHEN last_covered_date IS NULL THEN 'before_cover'
+            WHEN next_covered_date IS NULL THEN 'after_cover' ELSE 'in_gap' END AS reason
+FROM claims, LATERAL (
+    SELECT count(*) FILTER (service_date BETWEEN cover_start AND until) AS covering,
+           max(until) FILTER (until < service_date) AS last_covered_date,
+           min(cover_start) FILTER (cover_start > service_date) AS next_covered_date
+    FROM periods WHERE holder = member_id
+)
+WHERE covering = 0
+"""

@@ -19,7 +19,7 @@ from wardlens.plans import quality, synthetic, training
 from wardlens.session import run_together
 from wardlens.sources import files
 from wardlens.sources.published_marts import publish_marts, read_marts
-from wardlens.sources.tables import Source, read_tables
+from wardlens.sources.tables import Source, locate, read_tables
 from wardlens.sources.workspace import output_folder, stage
 
 _TRAINING_OUTPUTS = (training.MODEL_FOLDER, training.METRICS_FILE, training.SAMPLE_REQUEST_FILE)
@@ -32,6 +32,12 @@ _QUARANTINE_SUMMARY = (
     "target_prevalence double, roc_auc double, mart_claims bigint, mart_paid double, "
     "cohort_members bigint"
 )
+_AUDITED_SUMMARY = (
+    "status string, member_rows bigint, claim_rows bigint, failed_checks array<string>, "
+    "outputs_written int, rows_used_for_training bigint, rows_used_for_testing bigint, "
+    "target_prevalence double, roc_auc double, mart_rows array<bigint>, mart_claims bigint, "
+    "mart_paid double"
+)
 _SYNTHETIC_SUMMARY = (
     "member_rows bigint, claim_rows bigint, status string, passed_checks int, "
     "rows_used_for_training bigint, rows_used_for_testing bigint, target_prevalence double, "
@@ -68,6 +74,22 @@ def gated_refresh(
     return small_table(spark, stages, _STAGE_COLUMNS)
 
 
+def refresh_audited_delivery(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    seed: int = DEFAULT_SEED,
+    fail_on_error: bool = False,
+) -> DataFrame:
+    """Take `audited_members` and `audited_claims` through the gate; sum up what was written."""
+    folder = output_folder(spark, output, "refresh")
+    tables = {name: locate(spark, source, f"audited_{name}") for name in ("members", "claims")}
+    stages = gated_refresh(spark, tables, folder, seed=seed, fail_on_error=fail_on_error)
+    outcome = named(failed_checks="max(failed_checks)", outputs_written="sum(outputs_written)")
+    return _summary(spark, folder, _AUDITED_SUMMARY, stages.agg(*outcome))
+
+
 def quarantine_and_refresh(
     spark: SparkSession, source: Source, output: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -117,22 +139,22 @@ def refresh(members: DataFrame, claims: DataFrame, folder: str, seed: int = DEFA
 
 
 def _summary(spark: SparkSession, folder: str, columns: str, *counts: DataFrame) -> DataFrame:
-    """One row of figures, all read from the outputs that a refresh has written."""
+    """One row of figures from a refresh's written outputs. Those behind a closed gate are null."""
     report = files.read_json(spark, f"{folder}/{quality.REPORT_FILE}")
-    marts = read_marts(spark, folder)
-    volume = named(mart_claims="sum(total_claims)", mart_paid="double(sum(total_paid))")
-    totals = side_by_side(
-        marts[UTILIZATION_MONTHLY.name].agg(*volume),
-        marts[COHORT_ANALYSIS.name].agg(*named(cohort_members="sum(members)")),
-        *counts,
-    )
+    schema, totals = StructType.fromDDL(columns), list(counts)
     figures: dict[str, Any] = {
         "member_rows": report["row_counts"]["members"],
         "claim_rows": report["row_counts"]["claims"],
-        "marts_written": len(marts),
         **report["summary"],
-        **files.read_json(spark, f"{folder}/{training.METRICS_FILE}"),
-        **totals.first().asDict(),
     }
-    schema = StructType.fromDDL(columns)
-    return small_table(spark, [[figures[name] for name in schema.names]], schema)
+    if figures["status"] == "PASS":
+        marts = read_marts(spark, folder)
+        volume = named(mart_claims="sum(total_claims)", mart_paid="double(sum(total_paid))")
+        totals.append(marts[UTILIZATION_MONTHLY.name].agg(*volume))
+        totals.append(marts[COHORT_ANALYSIS.name].agg(*named(cohort_members="sum(members)")))
+        figures |= files.read_json(spark, f"{folder}/{training.METRICS_FILE}")
+        figures["marts_written"] = len(marts)
+        if "mart_rows" in schema.names:
+            figures["mart_rows"] = run_together(spark, [mart.count for mart in marts.values()])
+    figures |= side_by_side(*totals).first().asDict()
+    return small_table(spark, [[figures.get(name) for name in schema.names]], schema)

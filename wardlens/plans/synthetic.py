@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.functions.draws import DEFAULT_SEED
 from wardlens.operators import sampling, synthetic
 from wardlens.plans.training import training_frame
-from wardlens.schema import TABLES
+from wardlens.schema import CLAIMS, TABLES
 from wardlens.session import run_together
 from wardlens.sources.csv_files import read_csv, write_csv
 from wardlens.sources.tables import Source, read_table, read_tables
@@ -46,6 +46,26 @@ def generate_claims(
     return generate_tables(spark, output, seed=seed, **table_sizes(spark, source))
 
 
+def generate_claims_for_members(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    claims: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Write synthetic claims for the source's own members; by default as many as it has claims."""
+    count = read_table(spark, source, "claims").count() if claims is None else claims
+    made = synthetic.claims_for(read_table(spark, source, "members"), count, seed)
+    _write(made.select(*CLAIMS.names), output_folder(spark, output, "synthetic"), "claims")
+    return made
+
+
+def generate_providers(spark: SparkSession, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The providers that synthetic claims of the same seed name."""
+    return synthetic.providers(spark, seed=seed)
+
+
 def generate_readmissions(
     spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -61,6 +61,9 @@ CLAIM_FEED = StructType(CHANGE.fields + CLAIMS.fields)
 FILE_LINES = struct(file_name=TEXT, line_no=BIGINT, line_text=TEXT)
 SCORE_REQUESTS = struct(request_id=BIGINT, received_at=TIMESTAMP, endpoint=TEXT, payload=TEXT)
 RISK_MODEL = struct(term=TEXT, center=DOUBLE, spread=DOUBLE, weight=DOUBLE)
+MEMBER_COVERAGE = struct(
+    coverage_id=BIGINT, member_id=TEXT, plan_type=TEXT, cover_start=DATE, cover_end=DATE
+)
 PREDICTION = struct(risk_probability=DOUBLE, risk_bucket=TEXT, model_version=TEXT)
 
 TABLES = {
@@ -71,6 +74,7 @@ TABLES = {
     "claim_files": FILE_LINES,
     "score_requests": SCORE_REQUESTS,
     "risk_model": RISK_MODEL,
+    "member_coverage": MEMBER_COVERAGE,
 }
 PRIMARY_KEYS = {"members": "member_id", "claims": "claim_id"}
 

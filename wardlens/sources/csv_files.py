@@ -1,6 +1,7 @@
 """CSV files with a header: lossless ones written here, and deliveries written elsewhere."""
 
 import csv
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -25,7 +26,7 @@ from wardlens.functions.csv_text import (
 from wardlens.operators.joins import lookup_join, with_known_size
 from wardlens.operators.ranking import running_totals
 from wardlens.schema import BIGINT, TEXT
-from wardlens.sources.files import MARK_SUCCESS
+from wardlens.sources.files import MARK_SUCCESS, qualified
 from wardlens.sources.workspace import checkpoint
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -164,13 +165,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as rows of `file_name`, `line_no` (from 1) and `line_text`.
 
     A large file is read in blocks by many tasks. A line's number is its place in its block plus
-    the lines of the earlier blocks, so no file passes through a single task.
+    the lines of the earlier blocks, so no file passes through a single task. A file in a subfolder,
+    whose name may not be unique, goes by its whole path.
     """
     block = ["file_name", "block_start"]
+    depth = len(re.findall("/+", qualified(spark, path)))
+    direct = f"regexp_count(_metadata.file_path, '/+') <= {depth + 1}"
     lines = checkpoint(
         spark.read.text(path).select(
             *named(
-                file_name="_metadata.file_path",
+                file_name=f"if({direct}, _metadata.file_name, _metadata.file_path)",
                 block_start="_metadata.file_block_start",
                 position="monotonically_increasing_id()",
                 line_text="value",
