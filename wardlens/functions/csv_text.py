@@ -81,6 +81,11 @@ def read_as(cell: str, kind: DataType) -> str:
     return f"if({cell} RLIKE {literal(pattern)}, try_cast({text} AS {kind.simpleString()}), NULL)"
 
 
+def read_plain_number(cell: str) -> str:
+    """The cell as a double if it is a number without an exponent, else null."""
+    return f"if({cell} RLIKE {literal(_NUMBER)}, try_cast({cell} AS DOUBLE), NULL)"
+
+
 def type_evidence(cell: str) -> dict[str, str]:
     """Aggregates that count a column's cells: `present`, `numbers` and 64-bit `integers`."""
     integer = f"try_cast(if({cell} RLIKE {literal(_INTEGER)}, {cell}, NULL) AS BIGINT)"

@@ -9,8 +9,7 @@ the marked content of a string, or the JSON text of anything else.
 from collections.abc import Iterable
 
 from wardlens.functions.columns import literal
-from wardlens.functions.csv_text import read_as
-from wardlens.schema import DOUBLE
+from wardlens.functions.csv_text import read_plain_number
 
 _MARK = "_"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -60,7 +59,7 @@ def as_text(token: str) -> str:
 def as_number(token: str) -> str:
     """A JSON number, a string that holds a plain number, or a boolean as 1 or 0; else null."""
     return (
-        f"CASE WHEN startswith({token}, '{_MARK}') THEN {read_as(f'substr({token}, 2)', DOUBLE)} "
+        f"CASE WHEN startswith({token}, '{_MARK}') THEN {read_plain_number(f'substr({token}, 2)')} "
         f"WHEN {token} = 'true' THEN 1D WHEN {token} = 'false' THEN 0D "
         f"ELSE try_cast({token} AS DOUBLE) END"
     )
