@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import corpus_with_copies, documents, plain_ids, with_clashing_columns
 from wardlens.errors import InvalidSetting
 from wardlens.llm import jobs
-from wardlens.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from wardlens.llm.packing import assemble_sequences, cut_into_pieces, pack_documents, pack_pieces
 from wardlens.llm.packing_plan import best_fit, plan_sequences
 from wardlens.llm.tokens import Encoder
 
@@ -76,7 +76,7 @@ def test_sequences_hold_every_id_once(spark, capacity):
 
 
 def test_empty_table_and_pieces_that_cannot_fit(spark):
-    assert jobs.pack_documents(documents(spark, [])).count() == 0
+    assert pack_documents(documents(spark, []), Encoder.load(spark, None, 0)).count() == 0
     with pytest.raises(InvalidSetting):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 9 AS length"), capacity=8)
 

@@ -107,15 +107,9 @@ def secret_spans(spark: SparkSession, source: Source) -> DataFrame:
 def packed_pieces(
     spark: SparkSession, source: Source, *, tokenizer: str | None = None, capacity: int = 2048
 ) -> DataFrame:
-    """Per piece of a document: its place in the training sequences."""
-    return pack_documents(read_corpus_table(spark, source, "documents"), tokenizer, capacity)
-
-
-def pack_documents(
-    docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0
-) -> DataFrame:
-    """The place of every piece of the documents, with a checksum for its ids."""
-    pieces = cut_into_pieces(docs, Encoder.load(docs.sparkSession, tokenizer, end_id), capacity)
+    """Per piece of a document: a checksum of its ids, and its place in the training sequences."""
+    docs = read_corpus_table(spark, source, "documents")
+    pieces = cut_into_pieces(docs, Encoder.load(spark, tokenizer, end_id=0), capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 

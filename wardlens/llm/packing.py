@@ -5,8 +5,10 @@ hands each piece the slot that its rank among the pieces names. The plan is one
 corpus, so no room is lost at the edges of partitions.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,19 @@ from wardlens.llm.packing_plan import Pattern, plan_sequences
 from wardlens.llm.tasks import Columns, map_slices, materialize, spread, texts_of
 from wardlens.llm.tokens import Encoder
 from wardlens.operators.frames import require_columns, small_table
-from wardlens.operators.ranking import number_rows
+from wardlens.session import shuffle_partitions
+
+_RUNS_PER_TASK = 8
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = "length long, first_rank long, last_rank long, first_sequence long, copies long, base long"
 
 
+def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataFrame:
+    """Every piece of the documents, with its ids and its place in a sequence."""
+    return pack_pieces(cut_into_pieces(docs, encoder, capacity), capacity)
+
+
 def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataFrame:
     """Encode each row and cut it into pieces of `capacity` ids, of which the first may be shorter.
 
@@ -51,11 +60,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     if None in counts:
         raise InvalidSetting(f"{counts[None]} pieces have no length from 1 to {capacity}")
     rows = pieces.selectExpr("length", "struct(*) AS row")
-    ranked, _ = number_rows(rows, ["length", "row.doc_id", "row.piece"], "rank")
     slots = small_table(pieces.sparkSession, _slots(plan_sequences(counts, capacity)), _SLOTS)
     # A length is used up within a few patterns, so the capacity alone bounds the slots.
     return (
-        ranked.join(F.broadcast(slots), "length")
+        _ranked_by_length(rows, counts)
+        .join(F.broadcast(slots), "length")
         .where("rank BETWEEN first_rank AND last_rank")
         .selectExpr(
             "row.*",
@@ -95,6 +104,26 @@ def _cut(encoder: Encoder, capacity: int, batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _ranked_by_length(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Add `rank`, from 1. A common length is salted into runs that are numbered side by side.
+
+    There are at most as many runs as lengths, plus a few per task.
+    """
+    spark = rows.sparkSession
+    run_size = max(sum(counts.values()) / (_RUNS_PER_TASK * shuffle_partitions(spark)), 1)
+    salts = [(length, math.ceil(count / run_size)) for length, count in counts.items()]
+    salted = rows.join(F.broadcast(small_table(spark, salts, "length long, salts int")), "length")
+    salted = salted.selectExpr("length", "row", "pmod(hash(row.doc_id, row.piece), salts) AS salt")
+    runs = sorted(salted.groupBy("length", "salt").count().collect())
+    earlier = accumulate((size for _, _, size in runs), initial=0)
+    starts = [(length, salt, before) for (length, salt, _), before in zip(runs, earlier)]
+    starts = small_table(spark, starts, "length long, salt int, before long")
+    place = "row_number() OVER (PARTITION BY length, salt ORDER BY row.doc_id, row.piece)"
+    return salted.join(F.broadcast(starts), ["length", "salt"]).selectExpr(
+        "length", "row", f"before + {place} AS rank"
+    )
+
+
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """Per length of each pattern, the run of ranks that fills it. Ranks rise with the length."""
     places, first_sequence, rank = [], 0, 1
