@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.decontamination import drop_contaminated
-from wardlens.llm.jobs import pack_documents, read_corpus_table
+from wardlens.llm.jobs import read_corpus_table
 from wardlens.llm.near_dedup import drop_near_duplicates
+from wardlens.llm.packing import pack_documents
 from wardlens.llm.quality_rules import fit_references, keep_good_documents
 from wardlens.llm.secret_scan import redact_secrets
 from wardlens.llm.tasks import materialize
+from wardlens.llm.tokens import Encoder
 from wardlens.session import start_session
 
 
@@ -45,8 +47,9 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return pack_documents(docs)
+    """Cut the documents into pieces of token ids, and place each in a sequence of 2,048."""
+    packed = pack_documents(docs, Encoder.load(spark, None, end_id=0))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
