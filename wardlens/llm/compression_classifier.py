@@ -28,7 +28,7 @@ _LEVEL = 3
 _PIECE_BYTES = 512
 
 # A text of few bytes says little, so it is measured as if it had this many usual bytes more.
-_PRIOR_BYTES = 256
+_PRIOR_BYTES = 64
 
 _NEWTON_STEPS = 50
 
