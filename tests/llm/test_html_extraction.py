@@ -102,7 +102,7 @@ def test_odd_rows(spark):
         ("<div>" * 20_000, ""),
         (LAYOUTS[0], story),
         (LAYOUTS[0], story),
-        (f"<article>{STORY}{'<p>😀 Again, and on.' * 20_000}", story + "\n😀 Again, and on." * 20_000),
+        (f"<article>{STORY}{'<p>😀 Again, on.' * 20_000}", story + "\n😀 Again, on." * 20_000),
     ]
     rows = [(row // 2 or None, None, page) for row, (page, _) in enumerate(cases)]
     pages = small_table(spark, rows, "page_id long, url string, html string")

@@ -32,7 +32,7 @@ class BoostedTrees:
         cls,
         inputs: np.ndarray,
         labels: np.ndarray,
-        trees: int = 100,
+        trees: int = 140,
         depth: int = 6,
         learning_rate: float = 0.25,
         rows_per_tree: int = 2500,
@@ -45,7 +45,7 @@ class BoostedTrees:
         """
         random = np.random.default_rng(seed)
         cuts = np.array([_cut_points(row) for row in inputs])
-        bins = np.array([np.searchsorted(points, row) for points, row in zip(cuts, inputs)], np.uint8)
+        bins = np.array(list(map(np.searchsorted, cuts, inputs)), np.uint8)
         total, fitted = np.zeros(len(labels)), []
         for _ in range(trees):
             chances = 1 / (1 + np.exp(-total))

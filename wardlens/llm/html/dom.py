@@ -20,6 +20,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _SILENT = frozenset("audio button canvas datalist object select svg template video".split())
 _FRAME = frozenset(["html", "head", "body"])
 
+# The attributes that say what an element is for.
+_NAMING = ("id", "class", "role", "aria-label", "itemprop")
+
 # The open elements that a start tag closes. Any block closes a paragraph.
 _CLOSES = {
     "li": {"p", "li"},
@@ -48,7 +51,7 @@ class Forest:
     """The nodes of several pages in document order. A subtree is a run of consecutive nodes.
 
     A page's root is its own parent. A text node has the tag of its parent; an element has no text.
-    `names` holds an element's id, class and role.
+    `names` holds an element's id, class, role and the like.
     """
 
     parents: list[int] = field(default_factory=list)
@@ -105,23 +108,25 @@ class _PageReader:
             self._close()
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS or (tag in ("br", "hr") and self.open[-1][2]):
+        is_block = _is_block(tag)
+        if is_block or (tag in ("br", "hr") and self.open[-1][2]):
             self._end_block()
-        if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
+        if tag in _VOID or (not is_block and tag != "a" and attributes.endswith("/")):
             return
-        while tag in _BLOCKS and self.open[-1][0] in _CLOSES.get(tag, ("p",)):
+        while is_block and self.open[-1][0] in _CLOSES.get(tag, ("p",)):
             self._close()
         _, node, shown = self.open[-1]
         names, hidden = _read_attributes(attributes) if attributes else ("", False)
         shown = shown and not hidden and tag not in _SILENT
-        if shown and tag not in _BLOCKS:
+        if shown and not is_block:
             self.in_link = self.in_link or (tag == "a" and "href" in attributes.lower())
             return
+        names = names if tag in _BLOCKS else f"{tag} {names}"
         self.open.append((tag, self.forest.add(node, tag, names) if shown else node, shown))
         self.open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if _is_block(tag):
             self._end_block()
         elif tag == "a":
             self.in_link = False
@@ -142,11 +147,16 @@ class _PageReader:
         self.pieces, self.link_chars = [], 0
 
 
+def _is_block(tag: str) -> bool:
+    """Custom elements, whose names have a hyphen, mostly serve as containers."""
+    return tag in _BLOCKS or "-" in tag
+
+
 def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """An element's id, class and role as one text, and whether it is hidden."""
+    """An element's naming attributes as one text, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or ("style" in values and _NOT_SHOWN.search(values["style"]))
-    return " ".join([values[name] for name in ("id", "class", "role") if name in values]), bool(hidden)
+    return " ".join([values[name] for name in _NAMING if name in values]), bool(hidden)
 
 
 def _decode(text: str) -> str:

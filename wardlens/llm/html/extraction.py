@@ -43,7 +43,7 @@ def extract_main_text(
 
 
 def fit_model(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
-    """Train on pairs of a page and its main text, with one block per line. They must fit in memory."""
+    """Train on pairs of a page and its main text, a block per line. They must fit in memory."""
     examples = list(examples)
     if not examples:
         raise InvalidModel("Training an extractor takes at least one labelled page")
@@ -55,7 +55,7 @@ def fit_model(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
 
 
 @cache
-def default_model(pages: int = 1500) -> BoostedTrees:
+def default_model(pages: int = 2500) -> BoostedTrees:
     """The model trained on so many generated layouts. It is the same in every run."""
     return fit_model(example_pages(pages))
 

@@ -25,12 +25,12 @@ TAG_GROUPS = {
 # Words that page authors use in ids, classes and roles, by the part of a page that they name.
 NAME_GROUPS = {
     "content": "article body content entry main post prose story text",
-    "header": "banner brand head header logo masthead topbar",
+    "header": "brand head header logo masthead topbar",
     "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
-    "advert": "ad ads adsense advert advertisement adverts promo promoted sponsor sponsored",
+    "advert": "ad ads adsense advert advertisement adverts banner promo sponsor sponsored",
     "tools": "form login newsletter search share sharing signup social subscribe tags toolbar",
     "comments": "comment commentlist comments discussion feedback replies reply respond responses",
 }
@@ -60,6 +60,13 @@ class Tree:
         """How many of each node's ancestors are flagged, the node included."""
         return np.cumsum(flags - np.bincount(self.end[flags], minlength=len(flags) + 1)[:-1])
 
+    def outermost(self, sizes: np.ndarray) -> np.ndarray:
+        """For each node, its highest ancestor below the root that merely wraps it, or itself."""
+        wrapper = np.where((sizes == sizes[self.parent]) & (self.depth > 1), self.parent, self.node)
+        while (wrapper[wrapper] != wrapper).any():
+            wrapper = wrapper[wrapper]
+        return wrapper
+
     def before(self, values: np.ndarray) -> np.ndarray:
         """The sum over the earlier nodes of each node's page."""
         totals = offsets_of(values)
@@ -70,13 +77,13 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     """One row per feature and one column per node."""
     own_chars = np.array([len(text) for text in forest.texts])
     is_text, parent = own_chars > 0, tree.parent
-    element = np.where(is_text, parent, tree.node)
     group = np.array([_TAG_GROUP.get(tag, len(TAG_GROUPS)) for tag in forest.tags])
     bits = np.array([_name_bits(names) if names else 0 for names in forest.names])
     tagged = {name: group == number for number, name in enumerate(TAG_GROUPS)}
     named = {name: bits >> number & 1 > 0 for number, name in enumerate(NAME_GROUPS)}
 
     chars, blocks = tree.below(own_chars), tree.below(is_text)
+    element = tree.outermost(blocks)
     link_density = _share(tree.below(forest.link_chars), chars)
     stops = tree.below([text.count(".") + text.count(",") for text in forest.texts])
     density = [chars, blocks, _share(chars, tree.end - tree.node), _share(stops, chars)]
@@ -100,13 +107,14 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     prose = tree.below((own_chars - forest.link_chars) * ~aside)
     prose_share = _share(prose, prose[tree.root])
     beside_title = np.zeros(len(parent), bool)
-    beside_title[parent[tagged["title"] & ~is_text]] = True
+    beside_title[parent[element[tagged["title"] & ~is_text]]] = True
     place = [
         tree.depth,
         prose_share,
         prose_share[parent[element]],
         tree.above(prose_share <= 0.5),
-        tree.above(~holds_title),
+        tree.above(~holds_title & (element == tree.node)),
+        beside_title[parent[element]],
         tree.above(beside_title) > 0,
         tree.before(tagged["title"] & is_text),
         _share(tree.before(own_chars), chars[tree.root]),

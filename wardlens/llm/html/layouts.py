@@ -11,6 +11,13 @@ from collections.abc import Iterator
 from wardlens.llm.html.features import NAME_GROUPS
 
 _ELEMENTS = {"header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside"}
+_PARAGRAPHS = {
+    "<p>{}</p>": 16,
+    "<div>{}</div>": 3,
+    "{}<br><br>": 2,
+    "<div><p>{}</p></div>": 1,
+    "<div><div><p>{}</p></div></div>": 1,
+}
 _WRAPPERS = ("", "page", "wrap", "container", "row", "site content", "main", "layout with-sidebar")
 
 
@@ -33,10 +40,12 @@ class _Page:
         self.element_share, self.has_names = draw.choice(
             [(1, True), (1, True), (0.5, True), (0, True), (0, True), (1, False), (0, False)]
         )
-        self.main_blocks = []
+        self.main_blocks, self.telling_share = [], 1.0
 
     def html(self) -> str:
         article = self._article()
+        # Outside the article, even a page with telling names has some that tell nothing.
+        self.telling_share = 0.8
         after = self._some(0.3, self._tools, self._advert, self._sidebar, self._comments)
         columns = [self._wrap(self._some(0.15, self._menu, self._advert) + article + after)]
         if self._chance(0.4 * self.element_share):
@@ -58,7 +67,9 @@ class _Page:
         title = f"<{level}>{self._main(1, 12)}</{level}>" if self._chance(0.93) else ""
         if tag == "article" and self._chance(0.2):
             title = f"<header>{title}</header>"
-        paragraph = self.draw.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [8, 1.5, 1])[0]
+        elif self._chance(0.2):
+            title = f"<div{self._name('header') * self._chance(0.5)}>{title}</div>"
+        paragraph = self.draw.choices(list(_PARAGRAPHS), _PARAGRAPHS.values())[0]
         blocks = [self._block(paragraph) for _ in range(int(2 ** self.draw.uniform(0, 5)))]
         if self.has_names:
             for part in (self._advert, self._sidebar, self._tools, self._notice, self._menu):
@@ -74,6 +85,8 @@ class _Page:
         elif self.element_share:
             body += self._some(0.15, self._footer, self._sidebar, self._menu)
         name = self._name("content") if self._chance(0.8 if tag == "div" else 0.3) else ""
+        if tag == "div" and self._chance(0.25):
+            return title + (body if self._chance(0.45) else f"<div{name}>{body}</div>")
         return f"<{tag}{name}>{title}{body}</{tag}>"
 
     def _block(self, paragraph: str) -> str:
@@ -132,7 +145,11 @@ class _Page:
             author = f"<div>{author}</div>" * (signed or not self.has_names)
             return f"<{tag}{name}>{author}<p{body}>{self._text(3, 150)}</p></{tag}>"
 
-        return self._part("comments", self._heading() + self._repeat(1, 8, comment))
+        def bare_comment() -> str:
+            return f"<p>{self._text(3, 150)}</p>"
+
+        thread = self._repeat(1, 8, comment if self._chance(0.8) else bare_comment)
+        return self._part("comments", self._heading() + thread)
 
     def _footer(self) -> str:
         return self._part("footer", self._line(3, 50) + self._links(3) * self._chance(0.4))
@@ -141,12 +158,15 @@ class _Page:
         if kind in _ELEMENTS and self._chance(self.element_share):
             name = self._name(kind) * self._chance(0.3)
             return f"<{_ELEMENTS[kind]}{name}>{content}</{_ELEMENTS[kind]}>"
-        return f"<div{self._name(kind)}>{content}</div>"
+        plain = self.has_names and "<" not in content
+        tag = self.draw.choices(["div", "section", "p"], [6, self.element_share, 3 * plain])[0]
+        return f"<{tag}{self._name(kind)}>{content}</{tag}>"
 
     def _name(self, kind: str) -> str:
         word = self.draw.choice(NAME_GROUPS[kind].split())
         name = self.draw.choices(["{}", "site-{}", "post-{}"], [6, 3, 1])[0].format(word)
-        return f' {self.draw.choice(["class", "id"])}="{name}"' * self.has_names
+        telling = self.has_names and self._chance(self.telling_share)
+        return f' {self.draw.choice(["class", "id"])}="{name}"' * telling
 
     def _wrap(self, content: str) -> str:
         while self._chance(0.35):
