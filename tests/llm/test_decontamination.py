@@ -10,11 +10,12 @@ from tests.llm.corpus import (
     text_tables,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql, bag, physical_plan, settings
+from tests.support import assert_matches_sql, bag, physical_plan
 from wardlens.llm import jobs
 from wardlens.llm.decontamination import drop_contaminated, find_contamination
 from wardlens.llm.jobs_sql import BENCHMARK_OVERLAP
 from wardlens.operators.frames import small_table
+from wardlens.session import settings
 
 
 def benchmark(spark, items):
@@ -53,7 +54,8 @@ def test_hits_match_brute_force(spark, vocabulary, broadcast_limit):
         words = (writer.draw.choice(items)[1] or "").split(" ")
         quoted = " ".join(words[number % 3 : writer.draw.randint(10, 40)])
         quoted = quoted.upper() if number % 5 == 0 else quoted.replace(" ", " -\n")
-        rows.append((number, f"{writer.prose(number % 7)} {quoted} {writer.prose(number % 4 * 90)}"))
+        before, after = writer.prose(number % 7), writer.prose(number % 4 * 90)
+        rows.append((number, f"{before} {quoted} {after}"))
     rows += [rows[20], (None, rows[21][1]), (rows[22][0], rows[23][1])]
     docs, expected = with_clashing_columns(documents(spark, rows)), brute_force(rows, items)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):

@@ -13,13 +13,14 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_matches_sql, bag, settings
+from tests.support import assert_matches_sql, bag
 from wardlens.llm import jobs
 from wardlens.llm.components import connected_components
 from wardlens.llm.jobs_sql import NEAR_DUPLICATES
 from wardlens.llm.minhash import MinHash
 from wardlens.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from wardlens.operators.frames import small_table
+from wardlens.session import settings
 
 
 def shingles(text):

@@ -54,7 +54,7 @@ def test_exact_complements_beat_best_fit():
 
 def test_the_plan_does_not_grow_with_the_corpus():
     lengths = np.random.default_rng(0).lognormal(6.3, 1, 300_000).astype(int) % 2048 + 1
-    counts = {length: count * 100_003 + length for length, count in Counter(lengths.tolist()).items()}
+    counts = {size: count * 100_003 + size for size, count in Counter(lengths.tolist()).items()}
     plan = plan_sequences(counts, 2048)
     assert len(plan) < 3 * 2048
     assert sequence_count(plan) < 1.001 * sum(size * count for size, count in counts.items()) / 2048

@@ -13,7 +13,7 @@ SECRET = "password=not-a-real-one"
 
 
 def write_source(spark, folder, texts, item):
-    rows = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, None, None, len(text or "")) for doc_id, text in texts.items()]
     docs = with_clashing_columns(small_table(spark, rows, SCHEMA))
     docs.write.parquet(f"{folder}/documents.parquet")
     benchmark = small_table(spark, [(1, item)], "item_id long, text string")

@@ -102,11 +102,12 @@ def test_without_references_only_the_base_rules_apply(spark, writers):
     assert fit_references(documents(spark, [])) == []
     assert judge_documents(documents(spark, []), []).count() == 0
     docs = documents(spark, [(1, writers["aa"].prose(80)), (2, None)])
-    result = judge_documents(docs, fit_references(docs))
-    assert bag(result.select("doc_id", "kept", "word_distance")) == [(1, True, None), (2, False, None)]
+    result = judge_documents(docs, fit_references(docs)).select("doc_id", "kept", "word_distance")
+    assert bag(result) == [(1, True, None), (2, False, None)]
 
 
 def test_job_agrees_with_the_labels(spark, sample_tables):
     labels = spark.read.parquet(f"{sample_tables}/labels.parquet")
-    judged = jobs.quality_verdicts(spark, sample_tables).where("n_words >= 50").join(labels, "doc_id")
+    judged = jobs.quality_verdicts(spark, sample_tables).join(labels, "doc_id")
+    judged = judged.where("n_words >= 50")
     assert judged.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.99

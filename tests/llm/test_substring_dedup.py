@@ -11,20 +11,21 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_matches_sql, bag, physical_plan, settings
+from tests.support import assert_matches_sql, bag, physical_plan
 from wardlens.llm import jobs
 from wardlens.llm.arrays import offsets_of
 from wardlens.llm.fm_index import FMIndex
 from wardlens.llm.jobs_sql import REPEATED_PASSAGES
 from wardlens.llm.substring_dedup import remove_repeated_passages
 from wardlens.llm.wavelet_tree import WaveletTree
+from wardlens.session import settings
 
 
 def brute_force(rows, size):
     def windows(words):
         return [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
 
-    aged = [(math.inf if doc_id is None else doc_id, doc_id, words_of(text)) for doc_id, text in rows]
+    aged = [(math.inf if key is None else key, key, words_of(text)) for key, text in rows]
     earliest = {}
     for age, _, words in sorted(aged, key=lambda row: row[0], reverse=True):
         earliest.update(dict.fromkeys(windows(words), age))

@@ -76,7 +76,8 @@ def test_one_document_is_read_by_its_offset_and_the_dictionary_pays(spark, encod
     store = TokenStore.write(documents(spark, list(enumerate(texts))), encoder, str(tmp_path))
     ids, entries = plain_ids(texts, 2), store.index(spark).orderBy("doc_id").collect()
     entry = entries[1234]
-    frame = (tmp_path / "shards" / entry.shard).read_bytes()[entry.byte_offset :][: entry.byte_length]
+    shard = (tmp_path / "shards" / entry.shard).read_bytes()
+    frame = shard[entry.byte_offset : entry.byte_offset + entry.byte_length]
     dictionary = zstandard.ZstdCompressionDict((tmp_path / "dictionary.zstd").read_bytes())
     content = zstandard.ZstdDecompressor(dictionary).decompress(frame)
     assert np.frombuffer(content, "<u2").tolist() == ids[1234]

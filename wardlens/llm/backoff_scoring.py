@@ -166,7 +166,7 @@ class _Model:
 
 
 class _Codec:
-    """Compresses a column of integers one byte position at a time, and sorted keys by their gaps."""
+    """Compresses a column of integers one byte position at a time, and sorted keys by gaps."""
 
     def __init__(self):
         self._compressor = zstandard.ZstdCompressor(level=1)

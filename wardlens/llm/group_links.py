@@ -102,8 +102,8 @@ def _compare_tiles(tiles: DataFrame, similar: Similar) -> DataFrame:
 
 def _link_tiles(similar: Similar, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch, runs in _whole_tile_pairs(batches):
-        nodes, tiles, payloads = batch["node"].to_numpy(), batch["tile"].to_numpy(), batch["payload"]
-        roots = np.arange(runs[-1])
+        nodes, tiles = batch["node"].to_numpy(), batch["tile"].to_numpy()
+        payloads, roots = batch["payload"], np.arange(runs[-1])
         for start, end in zip(runs, runs[1:]):
             split = start + np.searchsorted(tiles[start:end], tiles[end - 1])
             columns = payloads[split:end]

@@ -74,9 +74,9 @@ def page_texts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Per document: the words that it shares with benchmark items, and whether they are too many."""
-    docs, benchmark = (read_corpus_table(spark, source, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark).selectExpr(
+    """Per document: the words that it shares with benchmark items, and if they are too many."""
+    docs = read_corpus_table(spark, source, "documents")
+    return find_contamination(docs, read_corpus_table(spark, source, "benchmark")).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

@@ -1,6 +1,8 @@
 """The results of some text jobs in DuckDB SQL: plain definitions for tests on small tables."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _BETWEEN_BLANKS = r"'[^\x20\x09-\x0D]+'"
 _LETTERS_AND_DIGITS = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
@@ -10,14 +12,15 @@ WITH split AS (
 ), places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 13, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM places
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), judged AS (
     SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
     FROM windows
 ), marked AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
@@ -61,7 +64,8 @@ BENCHMARK_OVERLAP = f"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, {_LETTERS_AND_DIGITS}) AS words FROM documents
 ), items AS (
-    SELECT item_id::VARCHAR AS item_id, regexp_extract_all({_LOWERED}, {_LETTERS_AND_DIGITS}) AS words
+    SELECT item_id::VARCHAR AS item_id,
+        regexp_extract_all({_LOWERED}, {_LETTERS_AND_DIGITS}) AS words
     FROM benchmark
 ), windows AS (
     SELECT item_id, words[place : place + 12] AS passage
@@ -75,7 +79,8 @@ WITH split AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), candidates AS (
     SELECT doc_id, place, run[1 : size] AS passage
-    FROM runs JOIN (SELECT DISTINCT passage[1] AS word, len(passage) AS size FROM windows) USING (word)
+    FROM runs
+    JOIN (SELECT DISTINCT passage[1] AS word, len(passage) AS size FROM windows) USING (word)
 ), hits AS (
     SELECT doc_id, item_id, unnest(range(place, place + len(passage))) AS hit
     FROM candidates JOIN windows USING (passage)

@@ -28,8 +28,8 @@ from wardlens.operators.sieves import sift
 
 _SIGNATURES = "doc_id long, n_shingles long, digest binary, buckets array<long>, sketch binary"
 
-# A document of more shingles than this takes the room of several in a tile.
-_SHINGLES_PER_PLACE = 512
+# A text of more bytes than this takes the room of several in a tile.
+_BYTES_PER_PLACE = 4096
 
 
 def near_duplicate_groups(
@@ -90,7 +90,7 @@ def _components(
     signatures = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
     copies = _copies(signatures)
     originals = without(signatures, copies, ["doc_id", "digest"])
-    candidates = _candidates(materialize(originals.drop("digest")))
+    candidates = _candidates(materialize(originals.drop("digest", "n_shingles")))
     in_buckets = candidates.selectExpr(
         "explode(buckets) AS group_id",
         "doc_id",
@@ -100,7 +100,7 @@ def _components(
     )
     families = connected_components(spanning_links(in_buckets, method.sketches_agree))
     in_families = _with_texts(families, candidates, texts).withColumn(
-        "share", F.expr(f"greatest(n_shingles / {_SHINGLES_PER_PLACE}, 1D) / {tile_documents}")
+        "share", F.expr(f"greatest(size / {_BYTES_PER_PLACE}, 1D) / {tile_documents}")
     )
     confirmed = spanning_links(in_families, method.texts_agree)
     return connected_components(confirmed.union(copies.select("doc_id", "other_id")))
@@ -133,10 +133,9 @@ def _with_texts(families: DataFrame, candidates: DataFrame, texts: DataFrame) ->
     """Every member of a family, the first included, with its text as `payload`."""
     founders = families.selectExpr("component_id AS doc_id", "component_id").distinct()
     members = families.union(founders).withColumnRenamed("component_id", "group_id")
-    weights = candidates.groupBy("doc_id").agg(
-        *named(centrality="max(centrality)", n_shingles="max(n_shingles)")
-    )
+    weights = candidates.groupBy("doc_id").agg(*named(centrality="max(centrality)"))
     members = materialize(members.join(weights, "doc_id"))
-    payloads, _ = sift(texts.selectExpr("doc_id", "binary(text) AS payload"), members, ["doc_id"])
+    wanted, _ = sift(texts, members, ["doc_id"])
+    payloads = wanted.selectExpr("doc_id", "binary(text) AS payload", "octet_length(text) AS size")
     # The members grow with the corpus, so they are never broadcast.
     return materialize(payloads.join(members.hint("merge"), "doc_id"))

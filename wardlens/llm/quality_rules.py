@@ -119,7 +119,7 @@ def judge_documents(
 
     A null text has no words and fails. A distance is null, and no reason to reject, if the text is
     too short or there is no reference; the word distance also if the row's language has none. Each
-    row is judged alone, whatever its id. Columns other than `doc_id`, `text` and `lang` are ignored.
+    row is judged alone, whatever its id. Only `doc_id`, `text` and `lang` are read.
     """
     return map_slices(spread(_with_language(docs)), partial(_judge, references, rules), _VERDICTS)
 
@@ -238,8 +238,12 @@ def _tally(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[C
                 ("class", [name.encode() for name in CLASSES], measures.classes[chosen].sum(0)),
                 ("total", [b""], [words.counts[chosen].sum()]),
             ):
-                lang = pa.repeat(languages.dictionary[code], len(items))
-                yield {"lang": lang, "kind": pa.repeat(kind, len(items)), "item": items, "n": counts}
+                yield {
+                    "lang": pa.repeat(languages.dictionary[code], len(items)),
+                    "kind": pa.repeat(kind, len(items)),
+                    "item": items,
+                    "n": counts,
+                }
 
 
 def _judge(

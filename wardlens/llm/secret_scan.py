@@ -43,7 +43,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -53,7 +54,11 @@ BASE_RULES = (
 
 # The publicly documented shapes of further credentials.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END)?"),
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    ),
     SecretRule("forge_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("payment_key", r"(?<!\w)[sr]k_live_[A-Za-z0-9]{16,}"),
@@ -72,7 +77,7 @@ def find_secrets(
 
     Places count code points from 0, and the end is exclusive. Spans are in order of start, then of
     rule; those of different rules may overlap. `index` is a stored `build_index` of the same rows.
-    A null text has no spans. Each row is searched alone, whatever its id. Other columns are ignored.
+    A null text has no spans. Each row is searched alone, whatever its id or other columns.
     """
     return _with_spans(texts_of(docs), rules, index).selectExpr(
         "row.doc_id", "transform(spans, span -> struct(span.kind, span.start, span.end)) AS spans"
@@ -127,8 +132,8 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
         return lengths(F.regexp_extract_all(text, F.lit(rule.pattern), group))
 
     def span(end: Column, length: Column) -> Column:
-        fields = {"start": end - length, "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        fields = {"start": end - length, "rule": number, "end": end, "kind": rule.kind}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
     def place(matched: Column) -> Column:
         gaps = F.slice(lengths(F.split(text, rule.pattern)), 1, F.size(matched))
