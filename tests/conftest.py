@@ -5,9 +5,9 @@ import os
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings, write_source
+from tests.support import write_source
 from wardlens.schema import TABLES
-from wardlens.session import start_session
+from wardlens.session import settings, start_session
 
 
 @pytest.fixture(scope="session")

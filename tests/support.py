@@ -137,21 +137,6 @@ def bag(result):
     return sorted(map(tuple, result.collect()), key=repr)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def duckdb_over(folder):
     connection = duckdb.connect()
     for table in TABLES:

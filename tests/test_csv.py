@@ -20,13 +20,13 @@ from tests.support import (
     member,
     part_files,
     read_json,
-    settings,
     write_source,
 )
 from wardlens.errors import MissingColumns, MissingInput
 from wardlens.functions import csv_text
 from wardlens.plans import deliveries, exports, feed, quality, requests
 from wardlens.schema import DATE, DOUBLE, INT, MEMBERS, TIMESTAMP
+from wardlens.session import settings
 from wardlens.sources import csv_files
 from wardlens.sources.tables import read_table
 
@@ -182,7 +182,8 @@ def test_timestamps_and_doubles_have_rules_and_other_types_are_refused(spark):
     times = ["1970-01-01 00:01:00", "1970-01-01T01:01:00.0+01:00", "1970-01-01T00:01:00Z", "60"]
     seconds = f"unix_seconds({csv_text.read_as('x', TIMESTAMP)})"
     assert evaluate(spark, seconds, times, "string") == [60, 60, 60, None]
-    assert evaluate(spark, csv_text.read_as("x", DOUBLE), ["-1.5E-3", "1d"], "string") == [-0.0015, None]
+    doubles = evaluate(spark, csv_text.read_as("x", DOUBLE), ["-1.5E-3", "1d"], "string")
+    assert doubles == [-0.0015, None]
     with pytest.raises(TypeError, match="no rule"):
         csv_text.read_as("x", MEMBERS)
 

@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import evaluate, settings
+from tests.support import evaluate
 from wardlens.functions import bands, columns, dates, measures
+from wardlens.session import settings
 
 
 def test_age_bands(spark):

@@ -4,19 +4,12 @@ import re
 
 import pytest
 
-from tests.support import (
-    claim,
-    constant_model,
-    measured,
-    member,
-    physical_plan,
-    settings,
-    write_source,
-)
+from tests.support import claim, constant_model, measured, member, physical_plan, write_source
 from wardlens.functions.columns import literal, named
 from wardlens.operators.changes import winning_changes
 from wardlens.operators.quarantine import check_claims
 from wardlens.plans import dashboard, marts, quality, requests, scoring, synthetic
+from wardlens.session import settings
 from wardlens.sources.tables import read_table
 
 

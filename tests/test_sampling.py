@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
-from tests.support import bag, frame, member, settings
+from tests.support import bag, frame, member
 from wardlens.operators import sampling
 from wardlens.plans import synthetic, training
+from wardlens.session import settings
 from wardlens.sources.tables import read_tables
 
 

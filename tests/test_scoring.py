@@ -17,7 +17,6 @@ from tests.support import (
     member,
     physical_plan,
     request,
-    settings,
     write_source,
 )
 from wardlens.errors import InvalidModel, MissingColumns, MissingInput
@@ -26,6 +25,7 @@ from wardlens.model import calibration, evaluation
 from wardlens.model.risk_model import RiskModel, Term, model_folder, prediction
 from wardlens.operators.frames import small_table
 from wardlens.plans import requests, scoring, scoring_sql, streams, training
+from wardlens.session import settings
 
 
 def scored_rows(spark, rows, score="probability"):
@@ -82,8 +82,8 @@ def test_a_trained_model_scores_where_it_lies(spark, tiny_tables, tmp_path, monk
     ids=lambda job: job.__name__,
 )
 def test_requests_and_streams_take_a_model_path(spark, tmp_path, job):
-    tables = {"score_requests": [request(1, features())], "claim_feed": [change(1, 0, "submit", "C")]}
-    source = write_source(tmp_path, members=[member()], **tables)
+    log, feed = [request(1, features())], [change(1, 0, "submit", "C")]
+    source = write_source(tmp_path, members=[member()], score_requests=log, claim_feed=feed)
     constant_model(0.85).save(spark, f"{tmp_path}/model")
     scores = job(spark, source, model_path=f"{tmp_path}/model")
     assert bag(scores.select("risk_probability", "risk_bucket")) == [(0.85, "high")]

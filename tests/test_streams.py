@@ -78,7 +78,8 @@ def test_files_that_land_later_are_taken_in_once(spark, tmp_path):
 
 def write_csv_rows(path, rows):
     path.parent.mkdir(exist_ok=True)
-    path.write_text("".join(",".join(map(str, row)) + "\n" for row in [rows[0], *map(dict.values, rows)]))
+    lines = [rows[0].keys(), *(row.values() for row in rows)]
+    path.write_text("".join(",".join(map(str, line)) + "\n" for line in lines))
 
 
 def test_a_csv_file_that_lands_later_is_taken_in_once(spark, tmp_path):

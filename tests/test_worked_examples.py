@@ -88,7 +88,8 @@ def test_a_feed_preview_shows_both_months_of_a_moved_claim(spark, source):
     claims = [paid(100, "C1"), paid(300, "C2"), paid(5, "C3", service_date=date(2025, 6, 1))]
     moved = change(2, 5, "correct", "C1", service_date=january(9), paid_amount=Decimal(80))
     changes = [moved, change(3, 1, "void", "C1"), change(4, 1, "void", "unknown")]
-    assert bag(feed.preview_feed_restatements(spark, source(claims=claims, claim_feed=changes))) == [
+    folder = source(claims=claims, claim_feed=changes)
+    assert bag(feed.preview_feed_restatements(spark, folder)) == [
         ("2025-01", 0, 1, 0.0, 80.0, None),
         ("2025-03", 1, 0, 400.0, 300.0, -25.0),
     ]
@@ -406,7 +407,7 @@ def test_small_providers_count_in_the_level_of_expected_readmissions(spark, sour
 
 def test_drift_counts_a_redelivered_request_once(spark, source):
     claims = [claim(length_of_stay=days, admission_type="Emergency") for days in (2, 6)]
-    log = [request(number, features(length_of_stay=days)) for number, days in enumerate([1, 3, 5, 6])]
+    log = [request(days, features(length_of_stay=days)) for days in (1, 3, 5, 6)]
     folder = source(members=[member()], claims=claims, score_requests=[*log, log[0]])
     drift = requests.request_feature_drift(spark, folder)
     assert bag(drift.where("feature IN ('length_of_stay', 'admission_type', 'plan_type')")) == [

@@ -15,7 +15,7 @@ _REASON = """CASE WHEN member_id IS NULL OR service_date IS NULL THEN 'not_check
 
 
 def covered_spans(periods: DataFrame) -> DataFrame:
-    """Per member, the `spans` of covered days, as day numbers `first` and `last` that never overlap.
+    """Per member, the separate `spans` of covered days, as day numbers `first` and `last`.
 
     A period without an end lasts for ever; one that ends before it starts covers nothing. Periods
     are first reduced to one per member and first day, so the calendar bounds each member's list.
@@ -40,12 +40,12 @@ def covered_spans(periods: DataFrame) -> DataFrame:
 
 
 def claims_without_cover(periods: DataFrame, claims: DataFrame) -> DataFrame:
-    """The claims whose stay began on an uncovered day, with the nearest covered days and a reason."""
+    """The claims whose stay began on an uncovered day, with the nearest covered days and why."""
     stays = claims.select("claim_id", "member_id", "service_date", "paid_amount")
     day = "unix_date(service_date)"
     nearest = named(
-        last_covered_date=f"date_from_unix_date(array_max(filter(spans.last, one -> one < {day})))",
-        next_covered_date=f"date_from_unix_date(array_min(filter(spans.first, one -> one > {day})))",
+        last_covered_date=f"date_from_unix_date(array_max(filter(spans.last, at -> at < {day})))",
+        next_covered_date=f"date_from_unix_date(array_min(filter(spans.first, at -> at > {day})))",
     )
     return (
         lookup_join(stays, covered_spans(periods), ["member_id"], "left", unique=True)

@@ -20,8 +20,9 @@ def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame
     """
     fingerprint = f"xxhash64({', '.join(on)})"
     word = f"{fingerprint} & {_WORDS - 1}"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({fingerprint}, {at}) & 63))" for at in (32, 40))
+    bits = " | ".join(f"shiftleft(1L, int(({fingerprint} >> {at}) & 63))" for at in (32, 40))
     sieve = keys.groupBy(*named(_word=word)).agg(*named(_set=f"bit_or({bits})"))
-    tested = rows.select("*", *named(_word=word, _bits=bits)).join(F.broadcast(sieve), "_word", "left")
+    hashed = rows.select("*", *named(_word=word, _bits=bits))
+    tested = hashed.join(F.broadcast(sieve), "_word", "left")
     passes, columns = "(coalesce(_set, 0L) & _bits) = _bits", list(map(identifier, rows.columns))
     return tested.where(passes).select(*columns), tested.where(f"NOT {passes}").select(*columns)

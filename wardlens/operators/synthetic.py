@@ -125,15 +125,15 @@ def claims_for(members: DataFrame, count: int, seed: int = DEFAULT_SEED) -> Data
     traits = [MEMBERS[name] for name in ("age", "chronic_conditions_count", "plan_type")]
     candidates = members.select("member_id", *(trait.name for trait in traits))
     candidates = candidates.dropna(subset=["member_id", "age", "chronic_conditions_count"])
-    drawn = sample_with_replacement(candidates, count, seed).withColumnRenamed("draw_no", "claim_no")
+    drawn = sample_with_replacement(candidates, count, seed).toDF("claim_no", *candidates.columns)
     stays = _with_stay(_by_service_date(drawn, seed), seed, PROVIDER_COUNT)
     return cast_to(stays, StructType(CLAIMS.fields + traits))
 
 
 def _by_service_date(numbers: DataFrame, seed: int) -> DataFrame:
     """Date and sort the rows while they are narrow. Every other column is drawn afterwards."""
-    day = _date(Draws(seed, "claim_no"), "service_date")
-    return in_file_order(numbers.select("*", *named(service_date=day)), ["service_date", "claim_no"])
+    day = named(service_date=_date(Draws(seed, "claim_no"), "service_date"))
+    return in_file_order(numbers.select("*", *day), ["service_date", "claim_no"])
 
 
 def _with_stay(patients: DataFrame, seed: int, provider_count: int) -> DataFrame:

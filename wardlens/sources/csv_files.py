@@ -142,7 +142,8 @@ def _layout(spark: SparkSession, path: str) -> tuple[list[str], bool]:
     )
     if len(layouts) > 1:
         raise ChangedInput(f"The files of {path} differ in their header. Ingest them first")
-    return (next(csv.reader([layouts[0].header])), layouts[0].spans_lines) if layouts else ([], False)
+    header, spans_lines = layouts[0] if layouts else ("", False)
+    return next(csv.reader([header])), spans_lines
 
 
 def typed(cells: DataFrame, schema: StructType) -> DataFrame:

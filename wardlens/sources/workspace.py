@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,19 @@ from wardlens.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """The folder that all executors can reach.
+
+    Only a local session may do without the setting. It gets a folder that lasts as long as it does.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise InvalidSetting("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
+    scratch = Path(tempfile.mkdtemp(prefix="wardlens-")).as_uri()
+    files.remove_on_exit(spark, scratch)
+    context.setCheckpointDir(scratch)
     return context.getCheckpointDir()
 
 

@@ -1,14 +1,13 @@
 """Starting a streaming query, and writing its batches so that a repeated batch does no harm."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardlens.operators.frames import small_table
-from wardlens.session import SHUFFLE_PARTITIONS, is_local
+from wardlens.session import SHUFFLE_PARTITIONS, is_local, settings
 from wardlens.sources import files
 from wardlens.sources.tables import write_table
 from wardlens.sources.versioned_table import VersionedTable
@@ -36,25 +35,17 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with settings(stream.sparkSession, _state_defaults(stream.sparkSession)):
         return writer.start(checkpointLocation=progress_folder)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open. A query copies them as it starts."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open. A query copies them as it starts."""
     defaults = dict(_STATE_DEFAULTS)
     if is_local(spark):
         # Each shuffle partition gets a state store, and adaptive execution can't merge them.
         defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {name: defaults[name] for name in defaults if spark.conf.get(name, None) is None}
 
 
 def maintain(table: VersionedTable, aggregate: DataFrame, every: str | None) -> StreamingQuery:
