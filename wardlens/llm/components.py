@@ -10,9 +10,9 @@ from wardlens.operators.joins import lookup_join
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (`doc_id`, `other_id`): `component_id`, the smallest id that `doc_id` reaches.
 
-    Documents that are the smallest of their component have no row. In each round, a document takes
+    Documents that are the smallest of their component have no row. In each pass, a document takes
     its smallest neighbour as its parent, moves up to its grandparent, and hands its other links to
-    the parents of their ends. Paths halve each round, and nobody's neighbours are ever gathered, so
+    the parents of their ends. Paths halve each time, and nobody's neighbours are ever gathered, so
     one document may be linked to most others.
     """
     links = materialize(_downwards(links))
