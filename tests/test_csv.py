@@ -154,6 +154,12 @@ def test_a_csv_file_serves_as_a_table(spark, tmp_path):
         read_table(spark, str(tmp_path), "claims")
 
 
+def test_blank_and_repeated_header_fields_get_names_of_their_own(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",age,Age\n0,41,42\n")
+    found = deliveries.preview_csv(spark, path=f"{tmp_path}/a.csv")
+    assert dicts(found) == [{"_0": 0, "age": 41, "Age_2": 42}]
+
+
 def test_types_are_inferred_from_every_line(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,with gap,a.b,day,stray\n1,2,1.5,2025-01-02,3\n 2,NA,2,,x\n")
     found = csv_files.read_inferred(spark, f"{tmp_path}/a.csv")

@@ -10,7 +10,7 @@ from wardlens.operators.joins import lookup_join, rows_with_keys
 from wardlens.schema import CHANGE, CLAIM_FEED, CLAIMS, TEXT, struct
 from wardlens.session import run_together
 from wardlens.sources.versioned_table import VersionedTable
-from wardlens.sources.workspace import stage
+from wardlens.sources.workspace import cached
 
 _STORED = StructType(CLAIM_FEED.fields + struct(service_month=TEXT).fields)
 _TOUCHED = ("service_month", "member_id")
@@ -48,10 +48,10 @@ class ClaimStore:
         Applying the same changes again, or in other batches or order, gives the same table.
         """
         applied = self.table.read_unmerged(feed).where("feed_id IS NOT NULL")
-        winners = stage(_with_month(winning_changes(feed, applied)))
         unusable = feed.where("claim_id IS NULL").distinct()
-        writes = [lambda: self.table.upsert(winners), lambda: self.quarantine.upsert(unusable)]
-        run_together(feed.sparkSession, writes)
+        with cached(_with_month(winning_changes(feed, applied))) as winners:
+            writes = [lambda: self.table.upsert(winners), lambda: self.quarantine.upsert(unusable)]
+            run_together(feed.sparkSession, writes)
 
     def claims(self, version: int | None = None, where: str = "true") -> DataFrame:
         """The claims as of a version. A condition on `service_month` prunes partitions."""

@@ -102,13 +102,15 @@ def read_cells(
     row of nulls, which no check passes, with its text in `MALFORMED_LINE`.
     """
     header, spans_lines = _layout(spark, path)
-    names = list(header or default_header)
-    names = [name if names.index(name) == at else f"{name}.{at}" for at, name in enumerate(names)]
+    header, names = header or list(default_header), []
+    for place, name in enumerate(header):
+        usable = name and name.lower() not in map(str.lower, names)
+        names.append(name if usable else f"{name}_{place}")
     stored = (
         (reader or spark.read)
         .schema(StructType([StructField(name, TEXT) for name in (*names, MALFORMED_LINE)]))
         .options(columnNameOfCorruptRecord=MALFORMED_LINE, columnPruning=False, **_DIALECT)
-        .csv(path, multiLine=spans_lines, enforceSchema=names != list(header or default_header))
+        .csv(path, multiLine=spans_lines, enforceSchema=names != header)
     )
     line = MALFORMED_LINE
     malformed = f"NOT {well_quoted(line)} OR array_size({split_fields(line)}) > {len(names)}"
