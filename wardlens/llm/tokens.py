@@ -97,7 +97,7 @@ class _FragmentMemory:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(fragments.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._look_up(_listed(fragments.dictionary)), pa.large_binary())
         ids, offsets = byte_view(encoded.take(fragments.indices))
         return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
@@ -123,7 +123,7 @@ class _FragmentMemory:
         lines = self._encode_each([b"".join(words[at : at + _WORDS_PER_CALL]) for at in starts])
         ids = np.frombuffer(b"".join(lines.values()), ID_TYPE)
         offsets = np.append(np.flatnonzero(np.isin(ids, self._opening_ids)), len(ids))
-        return dict(zip(words, binary_array(ids, offsets).to_pylist(), strict=True))
+        return dict(zip(words, _listed(binary_array(ids, offsets)), strict=True))
 
 
 @lru_cache(maxsize=2)
@@ -133,6 +133,11 @@ def _memory_of(definition: str, specials_as_text: bool) -> _FragmentMemory:
     return _FragmentMemory(definition, specials_as_text)
 
 
+def _listed(values: pa.Array) -> list[bytes]:
+    """Like `to_pylist`, which is several times slower as it makes a scalar of every value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _parts_words(tokenizer: Tokenizer) -> bool:
     """Whether a token always ends where `_word_cuts` cuts."""
     splitter = tokenizer.pre_tokenizer
