@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import bag, claim, member, part_files, write_source
 from wardlens.errors import MissingInput
-from wardlens.operators.marts import MARTS, all_marts, member_rollup
+from wardlens.operators.marts import MARTS, all_marts, claim_summaries, member_rollup
 from wardlens.plans import dashboard, marts, reports
 from wardlens.sources.published_marts import publish_mart, publish_marts, read_marts
 from wardlens.sources.tables import read_tables
@@ -72,7 +72,7 @@ def test_published_marts_keep_values_and_order(spark, awkward_tables, tiny_table
     publish_marts(*read_tables(spark, tiny_tables, "members", "claims"), str(tmp_path))
     members, claims = read_tables(spark, awkward_tables, "members", "claims")
     publish_marts(members, claims, str(tmp_path))
-    built = all_marts(claims, member_rollup(members, claims))
+    built = all_marts(claims, claim_summaries(claims), member_rollup(members, claims))
     published = read_marts(spark, str(tmp_path))
     for mart in MARTS:
         expected = mart.arrange(built[mart.name])
@@ -89,7 +89,7 @@ def test_published_marts_keep_values_and_order(spark, awkward_tables, tiny_table
 
 def test_kpis_stop_when_a_mart_is_missing(spark, tiny_tables, tmp_path):
     members, claims = read_tables(spark, tiny_tables, "members", "claims")
-    built = all_marts(claims, member_rollup(members, claims))
+    built = all_marts(claims, claim_summaries(claims), member_rollup(members, claims))
     for mart in MARTS[:-1]:
         publish_mart(mart, built[mart.name], str(tmp_path))
     with pytest.raises(MissingInput, match=": cohort_analysis"):

@@ -7,6 +7,7 @@ a sum is 0 and a mean null. Builders return unsorted rows, and `Mart.arrange` pu
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,6 +140,22 @@ MONTHLY_MEASURES = {
     "readmission_rate": rate("readmitted_30d"),
     "total_paid": total("paid_amount"),
 }
+_COST_MEASURES = {
+    "claim_count": "count(claim_id)",
+    "total_allowed": total("allowed_amount"),
+    "total_paid": total("paid_amount"),
+    "avg_paid_per_claim": mean("paid_amount"),
+    "readmission_rate": rate("readmitted_30d"),
+}
+_PROVIDER_MEASURES = {
+    "claim_count": "count(claim_id)",
+    "avg_paid_per_claim": mean("paid_amount"),
+    "avg_length_of_stay": mean("length_of_stay"),
+    "readmission_rate": rate("readmitted_30d"),
+    "followup_rate": rate("followup_within_7d"),
+    "unrounded_rate": "try_divide(sum(readmitted_30d), count(readmitted_30d))",
+    "unrounded_paid": "try_divide(sum(paid_amount), count(paid_amount))",
+}
 
 
 def monthly_totals(claims: DataFrame) -> DataFrame:
@@ -155,26 +172,23 @@ def utilization_monthly(claims: DataFrame) -> DataFrame:
 
     Claims without a date form one row with a null month, so the mart accounts for all spend.
     """
+    return _with_unique_members(monthly_totals(claims), claims)
+
+
+def _with_unique_members(totals: DataFrame, claims: DataFrame) -> DataFrame:
     # In one aggregation with the other figures, their sums would be shuffled along with every id.
     members = (
         claims.groupBy(*named(month=month_start("service_date")))
         .agg(*named(unique_members="count(DISTINCT member_id)"))
         .selectExpr(f"{month_label('month')} AS service_month", "unique_members")
     )
-    months = side_by_side(monthly_totals(claims), members, by=["service_month"])
+    months = side_by_side(totals, members, by=["service_month"])
     return months.selectExpr(*UTILIZATION_MONTHLY.schema.names)
 
 
 def cost_drivers(claims: DataFrame, by: Sequence[str] = ("diagnosis_group",)) -> DataFrame:
     """Volume, amounts and readmission rate per group. Claims with a null key are left out."""
-    measures = named(
-        claim_count="count(claim_id)",
-        total_allowed=total("allowed_amount"),
-        total_paid=total("paid_amount"),
-        avg_paid_per_claim=mean("paid_amount"),
-        readmission_rate=rate("readmitted_30d"),
-    )
-    return claims.where(none_null(by)).groupBy(*by).agg(*measures)
+    return claims.where(none_null(by)).groupBy(*by).agg(*named(**_COST_MEASURES))
 
 
 def provider_performance(claims: DataFrame, min_claims: int = MIN_PROVIDER_CLAIMS) -> DataFrame:
@@ -182,15 +196,7 @@ def provider_performance(claims: DataFrame, min_claims: int = MIN_PROVIDER_CLAIM
 
     The two `unrounded_` columns only decide the published order.
     """
-    measures = named(
-        claim_count="count(claim_id)",
-        avg_paid_per_claim=mean("paid_amount"),
-        avg_length_of_stay=mean("length_of_stay"),
-        readmission_rate=rate("readmitted_30d"),
-        followup_rate=rate("followup_within_7d"),
-        unrounded_rate="try_divide(sum(readmitted_30d), count(readmitted_30d))",
-        unrounded_paid="try_divide(sum(paid_amount), count(paid_amount))",
-    )
+    measures = named(**_PROVIDER_MEASURES)
     providers = claims.where(none_null(PROVIDER_KEYS)).groupBy(*PROVIDER_KEYS).agg(*measures)
     return providers.where(f"claim_count >= {min_claims}")
 
@@ -229,17 +235,46 @@ def cohort_analysis(rollup: DataFrame) -> DataFrame:
     return rollup.where(none_null(["plan_type", "region"])).groupBy(*COHORT_KEYS).agg(*measures)
 
 
-def all_marts(claims: DataFrame, rollup: DataFrame) -> dict[str, DataFrame]:
-    """The five marts by name. The member mart feeds two of them, so the caller may keep it."""
+def claim_summaries(claims: DataFrame) -> DataFrame:
+    """The figures of every month, diagnosis group and provider, from one scan of the claims.
+
+    A row has the keys of one of the three and nulls for the others. `is_month` tells the row of the
+    undated claims from those of a null diagnosis or provider.
+    """
+    sets = [["month"], ["diagnosis_group"], list(PROVIDER_KEYS)]
+    measures = MONTHLY_MEASURES | _COST_MEASURES | _PROVIDER_MEASURES
+    return (
+        claims.withColumn("month", F.expr(month_start("service_date")))
+        .groupingSets(sets, *chain(*sets))
+        .agg(*named(is_month="grouping(month) = 0", **measures))
+    )
+
+
+def summed_marts(summaries: DataFrame, rollup: DataFrame) -> dict[str, DataFrame]:
+    """The five marts by name, but for each month's distinct members, which no sum can give.
+
+    `summaries` feeds three of them and `rollup` two, so the caller should keep both.
+    """
+    months = summaries.where("is_month")
+    diagnoses = summaries.where("diagnosis_group IS NOT NULL")
+    providers = summaries.where(none_null(PROVIDER_KEYS))
+    busy = providers.where(f"claim_count >= {MIN_PROVIDER_CLAIMS}")
+    label = f"{month_label('month')} AS service_month"
     return {
-        UTILIZATION_MONTHLY.name: utilization_monthly(claims),
-        COST_DRIVERS.name: cost_drivers(claims),
-        PROVIDER_PERFORMANCE.name: provider_performance(claims),
+        UTILIZATION_MONTHLY.name: months.selectExpr(label, *MONTHLY_MEASURES),
+        COST_DRIVERS.name: diagnoses.select("diagnosis_group", *_COST_MEASURES),
+        PROVIDER_PERFORMANCE.name: busy.select(*PROVIDER_KEYS, *_PROVIDER_MEASURES),
         MEMBER_ROLLUP.name: rollup,
         COHORT_ANALYSIS.name: cohort_analysis(rollup),
     }
 
 
+def all_marts(claims: DataFrame, summaries: DataFrame, rollup: DataFrame) -> dict[str, DataFrame]:
+    """The `summed_marts`, completed by a scan of the claims' dates and member ids."""
+    built, monthly = summed_marts(summaries, rollup), UTILIZATION_MONTHLY.name
+    return built | {monthly: _with_unique_members(built[monthly], claims)}
+
+
 def control_totals(marts: dict[str, DataFrame]) -> DataFrame:
     """One row per mart: its number of rows and the sums of its count and paid columns."""
     return union(

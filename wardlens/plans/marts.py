@@ -53,7 +53,6 @@ def publish_dashboard_marts(
 def mart_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each mart's totals against the claims table, exposing dropped and double-counted rows."""
     members, claims = read_tables(spark, source, "members", "claims")
-    built = marts.all_marts(claims, checkpoint(marts.member_rollup(members, claims)))
-    # No total depends on the distinct members per month, so their shuffle is left out.
-    built[marts.UTILIZATION_MONTHLY.name] = marts.monthly_totals(claims)
-    return as_doubles(marts.reconcile(claims, built))
+    summaries = checkpoint(marts.claim_summaries(claims))
+    rollup = checkpoint(marts.member_rollup(members, claims))
+    return as_doubles(marts.reconcile(claims, marts.summed_marts(summaries, rollup)))

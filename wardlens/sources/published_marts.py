@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import MissingInput
-from wardlens.operators.marts import MARTS, Mart, all_marts, member_rollup
+from wardlens.operators.marts import MARTS, Mart, all_marts, claim_summaries, member_rollup
 from wardlens.session import run_together
 from wardlens.sources import files
 from wardlens.sources.csv_files import read_csv, write_csv
@@ -23,8 +23,11 @@ def publish_mart(mart: Mart, rows: DataFrame, folder: str) -> None:
 
 def publish_marts(members: DataFrame, claims: DataFrame, folder: str) -> None:
     """Build and write all five marts side by side."""
-    with cached(member_rollup(members, claims)) as rollup:
-        built = all_marts(claims, rollup)
+    with (
+        cached(claim_summaries(claims)) as summaries,
+        cached(member_rollup(members, claims)) as rollup,
+    ):
+        built = all_marts(claims, summaries, rollup)
         writes = [partial(publish_mart, mart, built[mart.name], folder) for mart in MARTS]
         run_together(claims.sparkSession, writes)
 
