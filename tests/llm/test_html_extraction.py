@@ -41,6 +41,14 @@ LAYOUTS = [
     f"<article>{STORY}<aside>{CHATTER}</aside><div class=comments>{CHATTER * 3}</div></article>",
     f"<nav>{LINKS}</nav>{STORY}<footer>{CHATTER}</footer>",
     STORY,
+    f"<nav>{LINKS}</nav><article class='post comments-open tag-menu'><h1>{BLOCKS[0]}</h1>"
+    f"<div class='entry-content has-ads'>{STORY.partition('</h1>')[2]}</div></article>",
+    f"<div id=topnav>{LINKS}</div><div id=maincontent>{STORY}<div class=adbox>{CHATTER}</div>"
+    f"<div id=usercomments>{CHATTER * 3}</div></div><div id=cookiebar>{CHATTER}</div>",
+    f"<article>{STORY}<span class=sponsored>Sail for less, all winter long.</span></article>",
+    f"<nav>{LINKS}</nav><div class='story'>"
+    + STORY.replace("</p>", f"</p></div><div class=ad>{CHATTER}</div><div class=story>", 1),
+    f"<article>{STORY}<section><h2>Replies</h2><article>{CHATTER}</article></section></article>",
 ]
 
 
@@ -66,6 +74,20 @@ def test_blocks_of_broken_and_tricky_markup(page, blocks):
     assert blocks_of(page) == blocks
 
 
+@pytest.mark.parametrize(
+    "page, names",
+    [
+        (" <span class=ad>Sail <b>now</b></span> ", "ad"),
+        ("<i class=icon></i><span class=ad>Sail now</span>", "ad"),
+        ("<span class=ad>Sail</span> now", ""),
+        ("Sail <span class=ad>now</span>", ""),
+    ],
+)
+def test_an_inline_element_names_only_a_block_that_it_encloses(page, names):
+    forest = Forest.of([page])
+    assert (forest.texts[-1], forest.names[-1]) == ("Sail now", names)
+
+
 @pytest.mark.parametrize("page", LAYOUTS, ids=range(len(LAYOUTS)))
 def test_handwritten_layouts(page):
     assert main_texts([page], default_model()) == ["\n".join(BLOCKS)]

@@ -51,7 +51,8 @@ class Forest:
     """The nodes of several pages in document order. A subtree is a run of consecutive nodes.
 
     A page's root is its own parent. A text node has the tag of its parent; an element has no text.
-    `names` holds an element's id, class, role and the like.
+    `names` holds an element's id, class, role and the like. A text node has those of an inline
+    element that encloses all of it.
     """
 
     parents: list[int] = field(default_factory=list)
@@ -81,6 +82,24 @@ class Forest:
         return len(self.parents) - 1
 
 
+@dataclass
+class _Block:
+    """A block of text while it is being read, and the named inline element that it began in."""
+
+    pieces: list[str] = field(default_factory=list)
+    link_chars: int = 0
+    open_wrapper: str = ""
+    names: str = ""
+
+    def add(self, text: str, in_link: bool) -> None:
+        if text.isspace() and not self.pieces:
+            return
+        if self.names and not (self.open_wrapper or text.isspace()):
+            self.names = ""
+        self.pieces.append(_decode(text) if "&" in text else text)
+        self.link_chars += len(text) * in_link
+
+
 class _PageReader:
     """Adds one page to a forest."""
 
@@ -90,14 +109,13 @@ class _PageReader:
         # Per open element: its tag, the node that takes its text, and whether it is shown.
         self.open = [("body", forest.roots[-1], True)]
         self.open_tags = Counter()
-        self.pieces, self.link_chars, self.in_link = [], 0, False
+        self.block, self.in_link = _Block(), False
 
     def read(self, page: str) -> None:
         parts = [*_MARKUP.split(page), None, None, None, None]
         for text, _, slash, tag, attributes in zip(*[iter(parts)] * 5):
             if text and self.open[-1][2]:
-                self.pieces.append(_decode(text) if "&" in text else text)
-                self.link_chars += len(text) * self.in_link
+                self.block.add(text, self.in_link)
             if tag and (tag := tag.lower()) not in _FRAME:
                 if slash:
                     self._end(tag)
@@ -120,6 +138,8 @@ class _PageReader:
         shown = shown and not hidden and tag not in _SILENT
         if shown and not is_block:
             self.in_link = self.in_link or (tag == "a" and "href" in attributes.lower())
+            if names and not (self.block.pieces or self.block.open_wrapper):
+                self.block.open_wrapper, self.block.names = tag, names
             return
         names = names if tag in _BLOCKS else f"{tag} {names}"
         self.open.append((tag, self.forest.add(node, tag, names) if shown else node, shown))
@@ -130,6 +150,8 @@ class _PageReader:
             self._end_block()
         elif tag == "a":
             self.in_link = False
+        if tag == self.block.open_wrapper:
+            self.block.open_wrapper = ""
         if self.open_tags[tag]:
             while self._close() != tag:
                 pass
@@ -141,10 +163,10 @@ class _PageReader:
         return tag
 
     def _end_block(self) -> None:
-        if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            node = self.open[-1][1]
-            self.forest.add(node, self.forest.tags[node], "", text, min(self.link_chars, len(text)))
-        self.pieces, self.link_chars = [], 0
+        block, self.block = self.block, _Block()
+        if block.pieces and (text := " ".join("".join(block.pieces).split())):
+            node, links = self.open[-1][1], min(block.link_chars, len(text))
+            self.forest.add(node, self.forest.tags[node], block.names, text, links)
 
 
 def _is_block(tag: str) -> bool:
@@ -156,7 +178,8 @@ def _read_attributes(attributes: str) -> tuple[str, bool]:
     """An element's naming attributes as one text, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or ("style" in values and _NOT_SHOWN.search(values["style"]))
-    return " ".join([values[name] for name in _NAMING if name in values]), bool(hidden)
+    names = [values[name].strip("\"'") for name in _NAMING if name in values]
+    return " ".join(names), bool(hidden)
 
 
 def _decode(text: str) -> str:

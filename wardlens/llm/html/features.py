@@ -35,11 +35,24 @@ NAME_GROUPS = {
     "comments": "comment commentlist comments discussion feedback replies reply respond responses",
 }
 
+# Words that say nothing alone, but are run together with those above, as in "cookiebar".
+_FILLERS = """area bar block box by container google inner item left list page panel posts reader
+    right section site slot sub thread top unit user wrap wrapper""".split()
+
+# Names that tell an element's state or topic, not its part: "has-ads", "comments-open", "tag-menu".
+_STATE_NAME = re.compile(
+    r"""(?<![\w-])(?:(?:has|is|no|with|without|show|hide|category|tag)[-_][\w-]+
+                    |[\w-]+[-_](?:open|closed|enabled|disabled)(?![\w-]))""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 _TAG_GROUP = {tag: group for group, tags in enumerate(TAG_GROUPS.values()) for tag in tags.split()}
 _NAME_BIT = {
     word: 1 << group for group, words in enumerate(NAME_GROUPS.values()) for word in words.split()
 }
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_KNOWN_WORD = f"({'|'.join([*_NAME_BIT, *_FILLERS])})"
+_COMPOUND = re.compile(f"{_KNOWN_WORD}{_KNOWN_WORD}{_KNOWN_WORD}?")
 
 
 class Tree:
@@ -91,23 +104,32 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     landmark, heads = tagged["article"] | tagged["main"], tagged["header"] | named["header"]
     marked = tagged["furniture"] | tagged["form"] | (bits >> 2 > 0)
     holds_title = tree.below(tagged["title"] | tagged["main"]) > 0
+    # An article that adverts cut into several containers is measured as a whole.
+    first_part = _first_parts(forest, holds_title & named["content"] & ~marked)
+    holds_title = holds_title[first_part]
     aside = tree.above(marked & ~holds_title) > 0
     in_landmark = tree.above(landmark & ~aside) > 0
+    nested = tree.above(tagged["article"] & ~is_text) > 1
     context = [
         marked,
         aside,
         in_landmark,
         *(tree.above(flags) > 0 for flags in (marked, heads, tagged["article"], named["comments"])),
         tree.above(named["content"] & ~marked) > 0,
+        tree.above(np.bincount(first_part)[first_part] > 1) > 0,
+        nested,
+        _share(tree.below(own_chars * nested), chars),
+        (tree.below(nested) > 0)[parent[element]] & ~holds_title[parent[element]],
     ]
     for flags in (tagged["title"], tagged["article"], landmark, named["content"]):
-        inside = tree.below(flags & ~aside) > 0
+        inside = tree.below(flags & ~aside)[first_part] > 0
         context += [inside, inside[parent[element]], inside[tree.root]]
 
     prose = tree.below((own_chars - forest.link_chars) * ~aside)
-    prose_share = _share(prose, prose[tree.root])
+    prose_share = _share(np.bincount(first_part, prose)[first_part], prose[tree.root])
     beside_title = np.zeros(len(parent), bool)
     beside_title[parent[element[tagged["title"] & ~is_text]]] = True
+    beside_title = beside_title[first_part]
     place = [
         tree.depth,
         prose_share,
@@ -152,10 +174,24 @@ def _sibling_figures(
     ]
 
 
+def _first_parts(forest: Forest, opening: np.ndarray) -> np.ndarray:
+    """For each node, the first `opening` sibling of the same tag and names, or itself."""
+    keys = list(zip(forest.parents, forest.tags, forest.names))
+    first = {keys[node]: node for node in np.flatnonzero(opening)[::-1]}
+    return np.array([first.get(key, node) for node, key in enumerate(keys)])
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
 @lru_cache(2**14)
 def _name_bits(names: str) -> int:
-    return sum({_NAME_BIT.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
+    """One bit for each of the `NAME_GROUPS` that has a word in the names."""
+    words = map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names)))
+    return sum({_NAME_BIT.get(part, 0) for word in words for part in _parts(word)})
+
+
+def _parts(word: str) -> tuple[str | None, ...]:
+    compound = word not in _NAME_BIT and _COMPOUND.fullmatch(word)
+    return compound.groups() if compound else (word,)

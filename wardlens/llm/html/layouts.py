@@ -18,7 +18,7 @@ _PARAGRAPHS = {
     "<div><p>{}</p></div>": 1,
     "<div><div><p>{}</p></div></div>": 1,
 }
-_WRAPPERS = ("", "page", "wrap", "container", "row", "site content", "main", "layout with-sidebar")
+_WRAPPERS = ("", "page", "wrap", "container", "row", "site content", "main", "layout sidebar-left")
 
 
 def example_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -77,6 +77,8 @@ class _Page:
         if self._chance(0.15):
             runs = ("".join(blocks[start : start + 4]) for start in range(0, len(blocks), 4))
             blocks = [f"<section>{run}</section>" for run in runs if run]
+        if tag == "div" and self.has_names and self._chance(0.15):
+            return self._interrupted([title + blocks[0], *blocks[1:]])
         body = "".join(blocks)
         if self._chance(0.3):
             body = f"<div{self._name('content')}>{body}</div>"
@@ -84,11 +86,21 @@ class _Page:
             body += self._some(0.15, self._footer, self._comments)
         elif self.element_share:
             body += self._some(0.15, self._footer, self._sidebar, self._menu)
+        if tag == "article":
+            body += self._some(0.1, self._nested_comments)
         name = self._name("content") if self._chance(0.8 if tag == "div" else 0.3) else ""
         if tag == "div" and self._chance(0.25):
             return title + (body if self._chance(0.45) else f"<div{name}>{body}</div>")
         return f"<{tag}{name}>{title}{body}</{tag}>"
 
+    def _interrupted(self, blocks: list[str]) -> str:
+        """An article in several containers of one name, with other parts between them."""
+        name, size = self._name("content"), self.draw.randint(1, 8)
+        runs = ("".join(blocks[start : start + size]) for start in range(0, len(blocks), size))
+        return "".join(
+            f"<div{name}>{run}</div>{self._some(0.4, self._advert, self._tools)}" for run in runs
+        )
+
     def _block(self, paragraph: str) -> str:
         kind = self.draw.choices(
             ["p", "linked", "h2", "ul", "blockquote", "pre", "table"], [30, 4, 3, 2, 1, 1, 1]
@@ -151,6 +163,15 @@ class _Page:
         thread = self._repeat(1, 8, comment if self._chance(0.8) else bare_comment)
         return self._part("comments", self._heading() + thread)
 
+    def _nested_comments(self) -> str:
+        """Comments as HTML5 suggests them: articles within the article, without telling names."""
+
+        def comment() -> str:
+            author = f"<footer>{self._text(1, 4)}</footer>" * self._chance(0.6)
+            return f"<article>{author}<p>{self._text(3, 150)}</p></article>"
+
+        return f"<section>{self._heading()}{self._repeat(1, 8, comment)}</section>"
+
     def _footer(self) -> str:
         return self._part("footer", self._line(3, 50) + self._links(3) * self._chance(0.4))
 
@@ -159,6 +180,8 @@ class _Page:
             name = self._name(kind) * self._chance(0.3)
             return f"<{_ELEMENTS[kind]}{name}>{content}</{_ELEMENTS[kind]}>"
         plain = self.has_names and "<" not in content
+        if plain and kind == "advert" and self._chance(0.4):
+            return f"<span{self._name(kind)}>{content}</span><br>"
         tag = self.draw.choices(["div", "section", "p"], [6, self.element_share, 3 * plain])[0]
         return f"<{tag}{self._name(kind)}>{content}</{tag}>"
 
