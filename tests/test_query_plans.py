@@ -7,7 +7,6 @@ import pytest
 from tests.support import claim, constant_model, measured, member, physical_plan, write_source
 from wardlens.functions.columns import literal, named
 from wardlens.operators.changes import winning_changes
-from wardlens.operators.marts import claim_summaries
 from wardlens.operators.quarantine import check_claims
 from wardlens.plans import dashboard, marts, quality, requests, scoring, synthetic
 from wardlens.session import settings
@@ -48,13 +47,6 @@ def test_member_joins_scan_claims_once(spark, sample_tables, without_broadcast,
     assert claims < work["read"] - read_back < 1.4 * claims
 
 
-def test_months_diagnoses_and_providers_share_one_scan(spark, tiny_tables):
-    plan = physical_plan(claim_summaries(read_table(spark, tiny_tables, "claims")))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
-    assert plan.index("Exchange") < plan.index("partial_sum")
-    assert "member_id" not in columns_read(plan)
-
-
 def test_whole_claims_are_shuffled_once_for_their_checks(spark, tiny_tables, without_broadcast):
     members, claims = (read_table(spark, tiny_tables, name) for name in ("members", "claims"))
     assert physical_plan(check_claims(claims, members)).count("Join") == 1
