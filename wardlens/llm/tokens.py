@@ -3,7 +3,6 @@
 import os
 import re
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -14,6 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlens.errors import InvalidSetting, MissingInput
 from wardlens.llm.arrays import as_bytes, binary_array, byte_view
+from wardlens.llm.worker_memory import worker_cache
 from wardlens.sources import files
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -126,7 +126,7 @@ class _FragmentMemory:
         return dict(zip(words, _listed(binary_array(ids, offsets)), strict=True))
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def _memory_of(definition: str, specials_as_text: bool) -> _FragmentMemory:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -13,7 +13,7 @@ from wardlens.functions.columns import literal, named, record
 from wardlens.functions.dates import month_label, month_start
 from wardlens.functions.measures import share
 from wardlens.operators.frames import union
-from wardlens.operators.ranking import SLICE, running_totals, slice_by
+from wardlens.operators.ranking import SLICE, STRETCH, deal_stretches, running_totals
 from wardlens.schema import LABEL
 
 ALERT_THRESHOLD = 0.5
@@ -21,7 +21,6 @@ METRICS = ("roc_auc", "accuracy", "precision", "recall", "f1_score")
 
 # Scores in one of this many equal bins differ by less than 0.001.
 _SCORE_BINS = 2048
-_STRETCHES = 256
 
 _LABEL_COUNTS = {"positives": f"count_if({LABEL} = 1)", "negatives": f"count_if({LABEL} = 0)"}
 _TIED_PAIRS = "0.5D * positives * negatives"
@@ -37,8 +36,13 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
     The ROC area is exact, with ties counting half, and null if a class is absent. Pairs are counted
     within slices of the score order and then across slices, so a large group spans many tasks.
     """
+    return _metrics(deal_stretches(scored.select(*by, "probability", LABEL), "probability"), by)
+
+
+def _metrics(dealt: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The metrics of rows that are dealt by stretches of the score. Only totals move again."""
     flagged = f"probability >= {literal(ALERT_THRESHOLD)}"
-    ties = _count_labels(scored, *by, "probability").select(
+    ties = _count_labels(dealt, SLICE, STRETCH, *by, "probability").select(
         "*",
         *named(
             true_positives=f"if({flagged}, positives, 0)",
@@ -46,11 +50,12 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
             ordered_pairs=_TIED_PAIRS,
         ),
     )
-    # Slices bound a task's work whatever the scores are. Cutting them finer spreads them evenly.
-    stretch = f"{SLICE} * {_STRETCHES + 1}L + floor(probability * {_STRETCHES}) AS stretch"
-    sliced = slice_by(ties, [*by, "probability"]).selectExpr(*ties.columns, stretch)
-    stretches = _merge_ranges(sliced, ["stretch", *by], "probability")
-    return _merge_ranges(stretches, by, "stretch").select(
+    parts = _merge_ranges(ties, [SLICE, STRETCH, *by], "probability")
+    sums = {name: f"sum({name})" for name in parts.columns if name not in (SLICE, STRETCH, *by)}
+    all_tied = "0.5D * sum(positives) * sum(negatives)"
+    sums["ordered_pairs"] = f"if({STRETCH} % 2 = 0, sum(ordered_pairs), {all_tied})"
+    stretches = parts.groupBy(STRETCH, *by).agg(*named(**sums))
+    return _merge_ranges(stretches, by, STRETCH).select(
         *by,
         *named(
             rows_used="positives + negatives",
@@ -101,13 +106,15 @@ def approx_monthly_roc_auc(scored: DataFrame) -> DataFrame:
 
 def quality_by_segment(scored: DataFrame) -> DataFrame:
     """The model's quality within each plan, region, gender and age band."""
-    dimensions = {name: name for name in ("plan_type", "region", "gender")}
-    segments = ", ".join(
-        record(dimension=literal(name), segment=value)
-        for name, value in {**dimensions, "age_band": age_band()}.items()
+    dimensions = ("plan_type", "region", "gender", "age_band")
+    segments = ", ".join(record(dimension=literal(name), segment=name) for name in dimensions)
+    rows = scored.withColumn("age_band", F.expr(age_band()))
+    # All dimensions share the order of the scores, so rows are stacked only after their shuffle.
+    dealt = deal_stretches(
+        rows.select(*dimensions, "probability", LABEL), "probability", weight=len(dimensions)
     )
-    stacked = scored.selectExpr(f"inline(array({segments}))", "probability", LABEL)
-    return classification_metrics(stacked, ["dimension", "segment"]).selectExpr(
+    stacked = dealt.selectExpr(SLICE, STRETCH, f"inline(array({segments}))", "probability", LABEL)
+    return _metrics(stacked, ["dimension", "segment"]).selectExpr(
         "dimension",
         "segment",
         "rows_used AS claim_rows",

@@ -28,7 +28,7 @@ from wardlens.schema import (
     struct,
 )
 from wardlens.session import run_together
-from wardlens.sources.workspace import checkpoint, stage
+from wardlens.sources.workspace import stage
 
 C_VALUES = (0.001, 0.01, 0.1, 1.0, 10.0)
 MIN_ROWS_PER_LABEL = 100
@@ -48,10 +48,8 @@ def train_and_test(rows: DataFrame, seed: int) -> TrainingRun:
     """Fit on a stratified 80% of the labelled rows, and measure on the other 20%."""
     split = stratified_split(rows, LABEL, seed)
     counts = split.selectExpr("count_if(split_name = 'train') AS train", f"avg({LABEL}) AS rate")
-    train, held_out = (split.where(f"split_name = '{side}'") for side in ("train", "test"))
-    model, test, overall = run_together(
-        rows.sparkSession, [partial(fit_model, train), partial(checkpoint, held_out), counts.first]
-    )
+    train, test = (split.where(f"split_name = '{side}'") for side in ("train", "test"))
+    model, overall = run_together(rows.sparkSession, [partial(fit_model, train), counts.first])
     sample = test.select(*FEATURES).orderBy(F.xxhash64(*FEATURES))
     measured, example = run_together(
         rows.sparkSession, [classification_metrics(model.score(test)).first, sample.first]

@@ -8,7 +8,7 @@ NumPy and Arrow, so the executors don't need this package installed.
 import math
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,11 @@ from wardlens.model.newton import Derivatives
 # The terms whose curvature is summed pair by pair. For rarer ones, the diagonal is a good guide.
 _PAIRED_TERMS = 128
 
-_BATCHES_PER_BLOCK = 5
+# Spark hands a task up to 10,000 blocks at once. Blocks this small keep that to about 10 MB.
+_ROWS_PER_BLOCK = 8
+
+_BATCHES_PACKED_TOGETHER = 8
+_ROWS_IN_CACHE = 2**14
 _SUMS_PER_MERGE = 16
 _SUMS = "model bigint, sums binary"
 
@@ -35,24 +39,27 @@ class Candidate(NamedTuple):
     class_weights: tuple[float, float]
 
 
-def pack(encoded: DataFrame) -> DataFrame:
-    """Turn rows into blocks that each hold one segment's rows as a matrix of doubles.
+def pack(encoded: DataFrame, leading: int) -> DataFrame:
+    """Turn rows into blocks that each hold a few rows of one segment as a matrix of doubles.
 
-    The columns must be: segment, label, the values of the leading terms, and then the
-    positions of the indicator terms that are 1.
+    The columns must be: segment, label, the values of the `leading` terms, and then the
+    positions of the indicator terms that are 1. Rows with the same indicators become neighbours.
     """
 
     def into_blocks(batches: Batches) -> Batches:
-        while some := list(islice(batches, _BATCHES_PER_BLOCK)):
+        while some := list(islice(batches, _BATCHES_PACKED_TOGETHER)):
             segments, *columns = (c.to_numpy() for c in pa.Table.from_batches(some).columns)
-            matrix = np.array(columns, dtype=float)
+            matrix = np.stack(columns, axis=1, dtype=float)
+            order = np.lexsort(columns[leading + 1 :])
             for segment in np.unique(segments).tolist():
-                block = matrix[:, segments == segment]
-                yield pa.record_batch(
-                    {"segment": [segment], "size": [block.shape[1]], "block": [block.tobytes()]}
-                )
+                own = matrix[order[segments[order] == segment]]
+                offsets = np.r_[0 : own.nbytes : _ROWS_PER_BLOCK * own[0].nbytes, own.nbytes]
+                buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(own)]
+                blocks = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+                keys, fields = (np.full(len(blocks), value) for value in (segment, len(columns)))
+                yield pa.record_batch({"segment": keys, "fields": fields, "block": blocks})
 
-    return encoded.mapInArrow(into_blocks, "segment bigint, size bigint, block binary")
+    return encoded.mapInArrow(into_blocks, "segment bigint, fields bigint, block binary")
 
 
 def derivatives(
@@ -67,22 +74,32 @@ def derivatives(
     paired = min(width, _PAIRED_TERMS)
     side = paired + 1
 
-    def add(sums: np.ndarray, block: np.ndarray, weights: np.ndarray, by_label: tuple) -> None:
-        """Add a block to `sums`: the loss, the gradient, the diagonal, and each pair once."""
+    def add(
+        sums: np.ndarray, block: np.ndarray, runs: np.ndarray, weights: np.ndarray, by_label: tuple
+    ) -> None:
+        """Add a block to `sums`: the loss, the gradient, the diagonal, and each pair once.
+
+        Rows with the same indicators start at `runs`. The indicators' sums take a run as one row.
+        """
         label, values = block[0], block[1 : leading + 1]
-        positions = block[leading + 1 :].astype(int)
+        positions = block[leading + 1 :].take(runs, axis=1).astype(int)
         gradient, diagonal = sums[1 : 2 * width + 1].reshape(2, width)
         pairs = sums[2 * width + 1 :].reshape(side, side)
         row_weight = np.where(label == 1, by_label[1], by_label[0])
-        log_odds = weights[:leading] @ values + weights[positions].sum(axis=0)
+        effects = np.repeat(weights[positions].sum(axis=0), np.diff(runs, append=len(label)))
+        log_odds = weights[:leading] @ values + effects
         softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
         chance = np.exp(log_odds - softplus)
         residual, variance = row_weight * (chance - label), row_weight * chance * (1 - chance)
         weighted = values * variance
+        curvature = weighted @ values.T
         sums[0] += row_weight @ (softplus - label * log_odds)
         gradient[:leading] += values @ residual
-        diagonal[:leading] += (weighted * values).sum(axis=1)
-        pairs[:leading, :leading] += np.triu(weighted @ values.T, 1)
+        diagonal[:leading] += curvature.diagonal()
+        pairs[:leading, :leading] += np.triu(curvature, 1)
+        residual, variance, weighted = (
+            np.add.reduceat(by_row, runs, axis=-1) for by_row in (residual, variance, weighted)
+        )
         # All unpaired terms fall into one last row and column, which is thrown away.
         slots = np.minimum(positions, paired)
         for feature, (position, slot) in enumerate(zip(positions, slots)):
@@ -96,13 +113,26 @@ def derivatives(
         for number, sums in totals.items():
             yield pa.record_batch({"model": [number], "sums": [sums.tobytes()]})
 
+    def matrices(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+        """Runs of one segment's blocks, as matrices with a column per row."""
+        for batch in filter(len, batches):
+            segments, packed = batch["segment"].to_numpy(), batch["block"].cast(pa.large_binary())
+            _, offsets, data = packed.buffers()
+            offsets = np.frombuffer(offsets, np.int64)[packed.offset :].tolist()
+            cuts = [0, *(np.flatnonzero(np.diff(segments)) + 1), len(batch)]
+            for start, end in pairwise(cuts):
+                numbers = np.frombuffer(data[offsets[start] : offsets[end]])
+                rows = numbers.reshape(-1, batch["fields"][0].as_py())
+                for part in np.array_split(rows, math.ceil(len(rows) / _ROWS_IN_CACHE)):
+                    yield int(segments[start]), part.T.copy()
+
     def sum_blocks(batches: Batches) -> Batches:
         totals = defaultdict(lambda: np.zeros(1 + 2 * width + side**2))
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            block = np.frombuffer(row["block"]).reshape(-1, row["size"])
+        for segment, block in matrices(batches):
+            runs = np.flatnonzero(np.diff(block[leading + 1 :], prepend=-1).any(axis=0))
             for number, (weights, segments, by_label) in models.items():
-                if row["segment"] in segments:
-                    add(totals[number], block, weights, by_label)
+                if segment in segments:
+                    add(totals[number], block, runs, weights, by_label)
         return emit(totals)
 
     def merge(batches: Batches) -> dict[int, np.ndarray]:

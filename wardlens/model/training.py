@@ -103,7 +103,7 @@ def _solve(
         rows = with_looked_up(rows, name, positions[name], f"{name}_position")
     leading = named(intercept="1D", **common.scaled())
     encoded = rows.select("segment", LABEL, *leading, *(f"{name}_position" for name in positions))
-    with cached(logistic_loss.pack(encoded)) as blocks:
+    with cached(logistic_loss.pack(encoded, _LEADING_TERMS)) as blocks:
         partitions = blocks.select(F.spark_partition_id()).distinct().count()
         evaluate = partial(_penalised_losses, blocks, partitions, common, problems)
         starts = [np.zeros(_LEADING_TERMS + len(categories))] * len(problems)

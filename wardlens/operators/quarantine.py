@@ -6,7 +6,7 @@ Each function adds `failed_checks`, the names of the checks that the row fails i
 from pyspark.sql import DataFrame
 
 from wardlens.functions.columns import broken_rules, none_null
-from wardlens.operators.joins import flag_matches, null_safe_join, with_known_size
+from wardlens.operators.joins import flag_matches, sparse_join, with_known_size
 from wardlens.operators.validation import CLAIM_RULES, MEMBER_RULES
 from wardlens.schema import CLAIMS, MEMBERS
 
@@ -39,12 +39,12 @@ def flag_enrolled(claims: DataFrame, members: DataFrame) -> DataFrame:
 def flag_claim_keys(claims: DataFrame, members: DataFrame) -> DataFrame:
     """Add `repeated` and `enrolled`, which are worked out on the two id columns alone.
 
-    Whole rows then meet only the faulty pairs of ids, in a single join.
+    Whole rows then meet only the faulty pairs of ids, and sound rows stay out of that shuffle.
     """
     ids = ["claim_id", "member_id"]
     flagged = flag_enrolled(flag_repeats(claims.select(*ids), "claim_id"), members)
     faults = with_known_size(flagged.where("repeated OR NOT enrolled").distinct())
-    return null_safe_join(claims, faults, ids, "left").selectExpr(
+    return sparse_join(claims, faults, ids).selectExpr(
         *claims.columns, "repeated IS TRUE AS repeated", "enrolled IS NOT FALSE AS enrolled"
     )
 

@@ -4,6 +4,7 @@ The table is cut into consecutive slices of the order. Each slice is counted up
 totals of the slices before it are added. Only those totals, one row per slice, leave the executors.
 """
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 from itertools import accumulate
@@ -12,15 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import literals, named
-from wardlens.session import shuffle_partitions
-from wardlens.sources.workspace import checkpoint
+from wardlens.session import shuffle_partitions, tasks_for
+from wardlens.sources.workspace import checkpoint, stage
 
 ORIGIN = "_origin"
 SLICE = "_slice"
+STRETCH = "_stretch"
 
 # Spark numbers part files with five digits; beyond that their names no longer sort in order.
 _MAX_ORDERED_FILES = 100_000
 
+# Cuts are placed by a sample of this many rows per task. It only steers where rows go.
+_PROBES_PER_TASK = 400
+
 Order = Sequence[Column | str]
 Amount = int | Decimal
 
@@ -47,6 +52,34 @@ def slice_by(frame: DataFrame, order: Order) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def deal_stretches(frame: DataFrame, column: str, weight: int = 1) -> DataFrame:
+    """Add `STRETCH`, which rises with a column of doubles, and deal the rows to tasks by `SLICE`.
+
+    Ties share a stretch. An even stretch lies whole in one slice. An odd one holds a single value,
+    which may be very common, and spans many slices. Grouping by `SLICE` and further keys needs no
+    other shuffle. The tasks grow in number with the rows, of which each counts `weight` times.
+    """
+    rows = stage(frame)
+    count = rows.count()
+    tasks = tasks_for(frame.sparkSession, count * weight)
+    probe = rows.select(column).sample(min(1.0, _PROBES_PER_TASK * tasks / max(count, 1)), seed=0)
+    shares = [task / tasks for task in range(1, tasks)]
+    found = sorted({value + 0.0 for value in probe.approxQuantile(column, shares, 0.1 / tasks)})
+    # A binary search for the last cut that a row reaches. Spark sorts NaN above every number.
+    depth = len(found).bit_length()
+    cuts = f"array({literals([-math.inf, *found, *[math.nan] * (2**depth - 1 - len(found))])})"
+    rows = rows.selectExpr("*", "0 AS _cut")
+    for step in (2**level for level in reversed(range(depth))):
+        further = f"if({column} >= {cuts}[_cut + {step}], _cut + {step}, _cut) AS _cut"
+        rows = rows.selectExpr("* EXCEPT (_cut)", further)
+    rows = rows.selectExpr("*", f"int({column} <=> {cuts}[_cut]) AS _on_cut").selectExpr(
+        "* EXCEPT (_cut, _on_cut)",
+        f"2 * _cut - _on_cut AS {STRETCH}",
+        f"pmod(_cut + _on_cut * spark_partition_id(), {tasks}) AS {SLICE}",
+    )
+    return rows.repartitionById(tasks, SLICE)
+
+
 def number_rows(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """Number the rows from 1 in a new first column. Returns them with their count."""
     in_order = slice_by(frame, order).sortWithinPartitions(*order)

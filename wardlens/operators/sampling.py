@@ -11,6 +11,7 @@ from wardlens.errors import InvalidSetting
 from wardlens.functions.columns import named
 from wardlens.functions.draws import Draws
 from wardlens.operators.ranking import ORIGIN, number_rows, with_origin
+from wardlens.operators.sieves import sift
 from wardlens.session import shuffle_partitions
 from wardlens.sources.workspace import stage
 
@@ -24,11 +25,27 @@ PartSizes = Callable[[Mapping[int, int]], Mapping[int, Sequence[int]]]
 def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
     """Stage the rows and add `_draw`, a random number that differs even between identical rows.
 
-    A row draws from its content and its number among its copies. Copies are counted, not gathered,
-    and a large group of them is multiplied out again by many tasks.
+    A row draws from its content and its number among its copies. Only a hash of the content is
+    shuffled to find the rows that may have copies; all others stay where they are.
     """
     content = Draws(seed, ", ".join(rows.columns)).bits("content")
-    groups = stage(rows.groupBy(*rows.columns).agg(*named(_copies="count(*)", _content=content)))
+    hashed = stage(rows.select("*", *named(_content=content)))
+    repeated = stage(hashed.groupBy("_content").count().where("count > 1").select("_content"))
+    if repeated.isEmpty():
+        numbered = hashed.selectExpr("*", "1L AS _copy")
+    else:
+        doubtful, single = sift(hashed, repeated, ["_content"])
+        numbered = single.selectExpr("*", "1L AS _copy").union(_number_copies(doubtful))
+    draw = f"shiftrightunsigned(xxhash64(_content, _copy), {64 - _DRAW_BITS}) AS _draw"
+    return numbered.selectExpr(*rows.columns, draw)
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add `_copy`, which numbers identical rows from 1.
+
+    Copies are counted, not gathered, and a large group is multiplied out again by many tasks.
+    """
+    groups = stage(rows.groupBy(*rows.columns).agg(*named(_copies="count(*)")))
     runs = groups.where(f"_copies <= {_COPIES_PER_TASK}").selectExpr("*", "1L AS _first")
     large = groups.where(f"_copies > {_COPIES_PER_TASK}")
     if large.count():
@@ -36,8 +53,7 @@ def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
         tasks = shuffle_partitions(rows.sparkSession)
         runs = runs.union(large.selectExpr("*", starts).repartition(tasks, "_first"))
     numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK - 1}, _copies))) AS _copy"
-    draw = f"shiftrightunsigned(xxhash64(_content, _copy), {64 - _DRAW_BITS}) AS _draw"
-    return runs.selectExpr("*", numbers).selectExpr(*rows.columns, draw)
+    return runs.selectExpr(*rows.columns, numbers)
 
 
 def random_parts(rows: DataFrame, stratum: str, sizes: PartSizes, seed: int) -> DataFrame:

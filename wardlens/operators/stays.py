@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from wardlens.functions.columns import breaks, named
 from wardlens.functions.measures import total
 from wardlens.operators.joins import next_occurrence
+from wardlens.session import tasks_for
 
 READMISSION_WINDOW_DAYS = 30
 MAX_STAY_DAYS = 365
@@ -41,7 +42,8 @@ def care_episodes(claims: DataFrame, max_stay_days: int = MAX_STAY_DAYS) -> Data
     `unknown_ends`. A member's claims without a service date form a last episode without dates.
 
     An episode is `readmitted` if the member's next one starts within 30 days of its end. Stays are
-    first reduced to one row per member and day, so the calendar bounds each timeline.
+    first reduced to one row per member and day, so the calendar bounds each timeline. The claims
+    are counted first, and the timelines dealt over tasks in proportion.
     """
     plausible = f"datediff(discharge_date, service_date) BETWEEN 0 AND {max_stay_days}"
     day_totals = named(
@@ -52,6 +54,7 @@ def care_episodes(claims: DataFrame, max_stay_days: int = MAX_STAY_DAYS) -> Data
     )
     stays = claims.where("member_id IS NOT NULL")
     days = stays.groupBy("member_id", "service_date").agg(*day_totals)
+    days = days.repartition(tasks_for(claims.sparkSession, claims.count()), "member_id")
     timeline = (
         "PARTITION BY member_id ORDER BY service_date NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING"
     )
