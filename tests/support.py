@@ -196,7 +196,7 @@ def physical_plan(result):
 
 @contextmanager
 def measured(spark):
-    """Afterwards, holds the rows that the block's jobs `read` from files and `shuffled`."""
+    """Afterwards, holds the block's rows: `read` from files, `shuffled` and `written`."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, {}
     context.setJobGroup(group, "measured")
     try:
@@ -205,10 +205,14 @@ def measured(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    jobs = tracker.getJobIdsForGroup(group)
+    listed = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first. They did no work, and no others may be missing.
+    stages = [store.lastStageAttempt(stage) for stage in listed if tracker.getStageInfo(stage)]
+    assert len(listed) - len(stages) <= sum(store.job(job).numSkippedStages() for job in jobs)
     work["read"] = sum(stage.inputRecords() for stage in stages)
     work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    work["written"] = sum(stage.outputRecords() for stage in stages)
 
 
 def read_json(path):
