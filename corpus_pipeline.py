@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the source
 tables. All stages but the last return the columns that they were given. A null text fails the
-quality rules, and an empty table passes through every stage.
+quality rules, and an empty table passes through every stage. Each stage first frees the memory
+that the executors still hold, so that the needs of the stages don't add up.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py SOURCE OUTPUT
 """
@@ -18,28 +19,32 @@ from wardlens.llm.near_dedup import drop_near_duplicates
 from wardlens.llm.packing import pack_documents
 from wardlens.llm.quality_rules import fit_references, keep_good_documents
 from wardlens.llm.secret_scan import redact_secrets
-from wardlens.llm.tasks import materialize
+from wardlens.llm.tasks import materialize, release_executor_memory
 from wardlens.llm.tokens import Encoder
 from wardlens.session import start_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive, or unlike any language of the corpus."""
+    release_executor_memory(spark)
     return keep_good_documents(docs, fit_references(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id from each group of copies and near copies."""
+    release_executor_memory(spark)
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have a twentieth of their words or more from the benchmark."""
+    release_executor_memory(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a marker, and bring `n_chars` up to date. Every document stays."""
+    release_executor_memory(spark)
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -48,6 +53,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces of token ids, and place each in a sequence of 2,048."""
+    release_executor_memory(spark)
     packed = pack_documents(docs, Encoder.load(spark, None, end_id=0))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 

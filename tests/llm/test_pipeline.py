@@ -55,3 +55,17 @@ def test_run_packs_the_survivors(spark, planted):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, {}, None)).count() == 0
+
+
+def test_every_stage_first_frees_what_earlier_ones_left_in_memory(spark, tmp_path):
+    source = write_source(spark, tmp_path, {}, "an item")
+    docs, java = spark.read.parquet(f"{source}/documents.parquet"), spark._jvm.java
+    client = spark.sparkContext._gateway._gateway_client
+    for name, apply_stage in corpus_pipeline.STAGES:
+        leftover = java.lang.Object()
+        watch = java.lang.ref.WeakReference(leftover)
+        # Once it has survived a full collection, only another one removes it.
+        java.lang.System.gc()
+        client.garbage_collect_object(leftover._target_id, False)
+        apply_stage(spark, docs, source)
+        assert watch.get() is None, name
