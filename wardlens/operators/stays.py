@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardlens.functions.columns import breaks, named
-from wardlens.functions.measures import total
-from wardlens.operators.joins import next_occurrence
+from wardlens.operators.joins import has_hot_key, next_occurrence
 from wardlens.session import tasks_for
 
 READMISSION_WINDOW_DAYS = 30
@@ -41,38 +40,64 @@ def care_episodes(claims: DataFrame, max_stay_days: int = MAX_STAY_DAYS) -> Data
     or lies over `max_stay_days` later has an unknown end: it counts for its first day only, and in
     `unknown_ends`. A member's claims without a service date form a last episode without dates.
 
-    An episode is `readmitted` if the member's next one starts within 30 days of its end. Stays are
-    first reduced to one row per member and day, so the calendar bounds each timeline. The claims
-    are counted first, and the timelines dealt over tasks in proportion.
+    An episode is `readmitted` if the member's next one starts within 30 days of its end. Its totals
+    are differences of running sums, so one sort of the timelines does all, without a hash table.
     """
-    plausible = f"datediff(discharge_date, service_date) BETWEEN 0 AND {max_stay_days}"
-    day_totals = named(
-        until=f"max(if({plausible}, discharge_date, service_date))",
-        claim_rows="count(*)",
-        unknown_ends=f"count_if({breaks(plausible)})",
-        paid="sum(paid_amount)",
+    timeline = "PARTITION BY member_id ORDER BY service_date NULLS LAST"
+    so_far = f"OVER ({timeline} ROWS UNBOUNDED PRECEDING)"
+    running = named(
+        first_start=f"min(service_date) {so_far}",
+        next_start=f"lead(service_date) OVER ({timeline})",
+        is_last=f"lead(claim_rows) OVER ({timeline}) IS NULL",
+        in_care_until=f"max(until) {so_far}",
+        claims_so_far=f"sum(claim_rows) {so_far}",
+        unknown_so_far=f"sum(unknown_ends) {so_far}",
+        paid_so_far=f"coalesce(sum(paid) {so_far}, 0)",
     )
-    stays = claims.where("member_id IS NOT NULL")
-    days = stays.groupBy("member_id", "service_date").agg(*day_totals)
-    days = days.repartition(tasks_for(claims.sparkSession, claims.count()), "member_id")
-    timeline = (
-        "PARTITION BY member_id ORDER BY service_date NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING"
+    closing = (
+        _timelines(claims, max_stay_days)
+        .select("member_id", "service_date", *running)
+        .where(f"is_last OR service_date IS NOT NULL AND {breaks('next_start <= in_care_until')}")
     )
-    still_in_care = f"service_date <= max(until) OVER ({timeline} AND 1 PRECEDING)"
+
+    def gained(running_sum: str) -> str:
+        return f"{running_sum} - coalesce(lag({running_sum}) OVER ({timeline}), 0)"
+
+    start = f"coalesce(lag(next_start) OVER ({timeline}), first_start)"
     extent = named(
-        start_date="min(service_date)",
-        end_date="max(until)",
-        claim_rows="sum(claim_rows)",
-        unknown_ends="sum(unknown_ends)",
-        total_paid=total("paid"),
-    )
-    episodes = (
-        days.selectExpr("*", f"if({still_in_care}, 0, 1) AS opens")
-        .selectExpr("*", f"int(sum(opens) OVER ({timeline} AND CURRENT ROW)) AS episode_no")
-        .groupBy("member_id", "episode_no")
-        .agg(*extent)
+        episode_no=f"row_number() OVER ({timeline})",
+        start_date=f"if(service_date IS NULL, NULL, {start})",
+        end_date="if(service_date IS NULL, NULL, in_care_until)",
+        claim_rows=gained("claims_so_far"),
+        unknown_ends=gained("unknown_so_far"),
+        total_paid=f"cast({gained('paid_so_far')} AS DECIMAL(22, 2))",
+        days_to_next="datediff(next_start, in_care_until)",
     )
-    next_start = "lead(start_date) OVER (PARTITION BY member_id ORDER BY episode_no)"
-    return episodes.selectExpr("*", f"datediff({next_start}, end_date) AS days_to_next").selectExpr(
+    return closing.select("member_id", *extent).selectExpr(
         "*", f"(days_to_next <= {READMISSION_WINDOW_DAYS}) IS TRUE AS readmitted"
     )
+
+
+def _timelines(claims: DataFrame, max_stay_days: int) -> DataFrame:
+    """The stays, dealt by member over tasks that grow in number with the claims.
+
+    A member with very many stays is first reduced to one row per day, which the calendar bounds.
+    """
+    plausible = f"datediff(discharge_date, service_date) BETWEEN 0 AND {max_stay_days}"
+    figures = named(
+        until=f"if({plausible}, discharge_date, service_date)",
+        claim_rows="1L",
+        unknown_ends=f"bigint({breaks(plausible)})",
+        paid="paid_amount",
+    )
+    day_totals = named(
+        until="max(until)",
+        claim_rows="sum(claim_rows)",
+        unknown_ends="sum(unknown_ends)",
+        paid="sum(paid)",
+    )
+    stays = claims.where("member_id IS NOT NULL").select("member_id", "service_date", *figures)
+    tasks = tasks_for(claims.sparkSession, claims.count())
+    is_hot = has_hot_key(stays, "member_id", tasks)
+    days = stays.where(is_hot).groupBy("member_id", "service_date").agg(*day_totals)
+    return stays.where(f"NOT {is_hot}").union(days).repartition(tasks, "member_id")
