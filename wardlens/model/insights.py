@@ -33,9 +33,11 @@ def explain_scores(rows: DataFrame, model: RiskModel, top: int = 3) -> DataFrame
     centres = {
         part: f"if(min({part}) = max({part}), min({part}), avg({part}))" for part in contributions
     }
-    means = parts.agg(*named(**centres)).first()
+    # Counting the ids makes both passes need the same columns, so they share the rows' shuffle.
+    means = parts.selectExpr(record(**centres, claims="count(claim_id)", ids="count(member_id)"))
+    parts = parts.withColumn("means", means.scalar())
     # Negated, so that the greatest effects sort first. An array without nulls sorts much faster.
-    negated = (f"coalesce({literal(means[part])} - {part}, 0D)" for part in contributions)
+    negated = (f"coalesce(means.{part} - {part}, 0D)" for part in contributions)
     ranked = parts.selectExpr(*shown, f"array({', '.join(negated)}) AS negated")
     ranked = split_generated_code(ranked).selectExpr("*", "sort_array(negated) AS ranked")
     for place in range(top):
