@@ -5,8 +5,8 @@ Each function adds `failed_checks`, the names of the checks that the row fails i
 
 from pyspark.sql import DataFrame
 
-from wardlens.functions.columns import broken_rules, none_null
-from wardlens.operators.joins import flag_matches, sparse_join, with_known_size
+from wardlens.functions.columns import broken_rules, named, none_null
+from wardlens.operators.joins import fits_broadcast, flag_matches, sparse_join, with_known_size
 from wardlens.operators.validation import CLAIM_RULES, MEMBER_RULES
 from wardlens.schema import CLAIMS, MEMBERS
 
@@ -36,15 +36,33 @@ def flag_enrolled(claims: DataFrame, members: DataFrame) -> DataFrame:
     return flag_matches(claims, members, "member_id", "enrolled")
 
 
+def _unknown_members(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """The member ids, null included, that are not `enrolled`. Only distinct ids are shuffled."""
+    listed = members.selectExpr("member_id", "member_id IS NOT NULL AS enrolled")
+    mentions = listed.union(claims.selectExpr("member_id", "false AS enrolled"))
+    per_id = mentions.groupBy("member_id").agg(*named(enrolled="max(enrolled)"))
+    return with_known_size(per_id.where("NOT enrolled"))
+
+
 def flag_claim_keys(claims: DataFrame, members: DataFrame) -> DataFrame:
-    """Add `repeated` and `enrolled`, which are worked out on the two id columns alone.
+    """Add `repeated` and `enrolled`, which are worked out on each id column alone.
 
-    Whole rows then meet only the faulty pairs of ids, and sound rows stay out of that shuffle.
+    Claims then meet only the faulty ids, and sound rows stay out of every shuffle. If those ids are
+    too many to broadcast, they are paired up first, so that no whole row is shuffled twice.
     """
     ids = ["claim_id", "member_id"]
-    flagged = flag_enrolled(flag_repeats(claims.select(*ids), "claim_id"), members)
-    faults = with_known_size(flagged.where("repeated OR NOT enrolled").distinct())
-    return sparse_join(claims, faults, ids).selectExpr(
+    repeated = repeated_ids(claims, "claim_id").selectExpr("*", "true AS repeated")
+    unknown = _unknown_members(claims, members)
+
+    def with_faults(rows: DataFrame) -> DataFrame:
+        return sparse_join(sparse_join(rows, repeated, ["claim_id"]), unknown, ["member_id"])
+
+    if fits_broadcast(repeated) and fits_broadcast(unknown):
+        flagged = with_faults(claims)
+    else:
+        pairs = with_faults(claims.select(*ids)).where("repeated OR NOT enrolled").distinct()
+        flagged = sparse_join(claims, with_known_size(pairs), ids)
+    return flagged.selectExpr(
         *claims.columns, "repeated IS TRUE AS repeated", "enrolled IS NOT FALSE AS enrolled"
     )
 

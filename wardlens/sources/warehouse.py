@@ -10,6 +10,7 @@ from wardlens.errors import InvalidSetting
 from wardlens.functions.columns import identifier, literal
 from wardlens.schema import MAX_LENGTHS, PRIMARY_KEYS, TABLES
 from wardlens.sources import files
+from wardlens.sources.workspace import stage
 
 
 class Warehouse:
@@ -37,8 +38,14 @@ class Warehouse:
             )
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's content, and let SQL in this session reach it by its bare name."""
+        """Replace a table's content, and let SQL in this session reach it by its bare name.
+
+        Rows that come from the table's own files are copied aside first.
+        """
         name = f"{self.database}.{table}"
+        self.spark.catalog.refreshTable(name)
+        if _file_names(rows) & _file_names(self.spark.table(name)):
+            rows = stage(rows)
         rows.selectExpr(*TABLES[table].names).write.insertInto(name, overwrite=True)
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} AS SELECT * FROM {name}")
         return self.spark.table(name)
@@ -53,6 +60,11 @@ class Warehouse:
                 raise InvalidSetting(f"{name} exists outside {self.folder}. Name another database")
 
 
+def _file_names(rows: DataFrame) -> set[str]:
+    """Spark's file names are unique, so they tell a file by whichever path it is reached."""
+    return {path.rpartition("/")[2] for path in rows.inputFiles()}
+
+
 def _declaration(column: StructField) -> str:
     length = MAX_LENGTHS.get(column.name)
     kind = f"VARCHAR({length})" if length else column.dataType.simpleString()
