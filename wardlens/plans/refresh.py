@@ -112,10 +112,14 @@ def synthetic_run(
     members: int = synthetic.DEFAULT_MEMBERS,
     claims: int = synthetic.DEFAULT_CLAIMS,
     seed: int = DEFAULT_SEED,
+    compressed: bool = False,
 ) -> DataFrame:
-    """Make synthetic tables of the given sizes, then validate, train and publish from the files."""
+    """Make synthetic tables of the given sizes, then validate, train and publish from the files.
+
+    The tables' CSV files are by far the largest output, unless they are `compressed` with gzip.
+    """
     folder = output_folder(spark, output, "run")
-    written = synthetic.write_synthetic_tables(spark, folder, members, claims, seed)
+    written = synthetic.write_synthetic_tables(spark, folder, members, claims, seed, compressed)
     # The stages scan the tables many times, so the CSV files are parsed once, into Parquet.
     refresh(*run_together(spark, [partial(stage, table) for table in written]), folder, seed)
     return _summary(spark, folder, _SYNTHETIC_SUMMARY)
@@ -124,8 +128,9 @@ def synthetic_run(
 def synthetic_run_end_to_end(
     spark: SparkSession, source: Source, output: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Rehearse the whole run on synthetic tables as large as the source's."""
-    return synthetic_run(spark, output, seed=seed, **synthetic.table_sizes(spark, source))
+    """Rehearse the whole run on synthetic tables as large as the source's, kept as gzipped CSV."""
+    sizes = synthetic.table_sizes(spark, source)
+    return synthetic_run(spark, output, seed=seed, compressed=True, **sizes)
 
 
 def refresh(members: DataFrame, claims: DataFrame, folder: str, seed: int = DEFAULT_SEED) -> None:

@@ -88,17 +88,23 @@ def table_sizes(spark: SparkSession, source: Source) -> dict[str, int]:
 
 
 def write_synthetic_tables(
-    spark: SparkSession, folder: str, member_count: int, claim_count: int, seed: int
+    spark: SparkSession,
+    folder: str,
+    member_count: int,
+    claim_count: int,
+    seed: int,
+    compressed: bool = False,
 ) -> list[DataFrame]:
     """Write members and claims under `folder`/synthetic, and return them as read from the files."""
     tables = {
         "members": synthetic.members(spark, member_count, seed),
         "claims": synthetic.claims(spark, claim_count, member_count, seed),
     }
-    return run_together(spark, [partial(_write, tables[name], folder, name) for name in tables])
+    writes = [partial(_write, rows, folder, name, compressed) for name, rows in tables.items()]
+    return run_together(spark, writes)
 
 
-def _write(rows: DataFrame, folder: str, table: str) -> DataFrame:
+def _write(rows: DataFrame, folder: str, table: str, compressed: bool = False) -> DataFrame:
     path = f"{folder}/synthetic/{table}.csv"
-    write_csv(rows, path)
+    write_csv(rows, path, compressed)
     return read_csv(rows.sparkSession, path, TABLES[table])
