@@ -3,8 +3,10 @@
 Every function takes rows with an unrounded `probability` and a 0/1 `readmitted_30d`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from wardlens.functions.columns import literal, named, record
 from wardlens.functions.dates import month_label, month_start
 from wardlens.functions.measures import share
 from wardlens.operators.frames import union
-from wardlens.operators.ranking import SLICE, STRETCH, deal_stretches, running_totals
+from wardlens.operators.ranking import STRETCH, deal_stretches, running_totals
 from wardlens.schema import LABEL
 
 ALERT_THRESHOLD = 0.5
@@ -41,17 +43,8 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def _metrics(dealt: DataFrame, by: Sequence[str]) -> DataFrame:
     """The metrics of rows that are dealt by stretches of the score. Only totals move again."""
-    flagged = f"probability >= {literal(ALERT_THRESHOLD)}"
-    ties = _count_labels(dealt, SLICE, STRETCH, *by, "probability").select(
-        "*",
-        *named(
-            true_positives=f"if({flagged}, positives, 0)",
-            false_positives=f"if({flagged}, negatives, 0)",
-            ordered_pairs=_TIED_PAIRS,
-        ),
-    )
-    parts = _merge_ranges(ties, [SLICE, STRETCH, *by], "probability")
-    sums = {name: f"sum({name})" for name in parts.columns if name not in (SLICE, STRETCH, *by)}
+    parts = _count_in_tasks(dealt, [STRETCH, *by])
+    sums = {name: f"sum({name})" for name in parts.columns if name not in (STRETCH, *by)}
     all_tied = "0.5D * sum(positives) * sum(negatives)"
     sums["ordered_pairs"] = f"if({STRETCH} % 2 = 0, sum(ordered_pairs), {all_tied})"
     stretches = parts.groupBy(STRETCH, *by).agg(*named(**sums))
@@ -72,6 +65,45 @@ def _metrics(dealt: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _count_in_tasks(dealt: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per task and keys: the confusion counts, and the `ordered_pairs` among the task's rows.
+
+    A task holds its bounded share of the rows as plain arrays. Grouping them by score instead takes
+    a hash table entry for nearly every row. The executors need only NumPy and Arrow.
+    """
+    counts = ("positives", "negatives", "true_positives", "false_positives")
+
+    def numbered(values: pa.Array) -> np.ndarray:
+        return values.dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (filled := list(filter(len, batches))):
+            return
+        rows = pa.Table.from_batches(filled)
+        group, span = np.zeros(len(rows), np.int64), len(rows) + 1
+        for key in keys:
+            group = numbered(pa.array(group * span + numbered(rows[key].combine_chunks())))
+        scores, known = rows["probability"].to_numpy(), rows["probability"].is_valid().to_numpy()
+        rank = np.where(known, np.unique(scores, return_inverse=True)[1] + 1, 0)
+        ties, tie = np.unique(group * span + rank, return_inverse=True)
+        labels, flagged = rows[LABEL].to_numpy(), known & ~(scores < ALERT_THRESHOLD)
+        flags = (labels == 1, labels == 0, flagged & (labels == 1), flagged & (labels == 0))
+        per_tie = {name: np.bincount(tie, flag) for name, flag in zip(counts, flags)}
+        owner = ties // span
+        totals = {name: np.bincount(owner, per_tie[name]).astype(np.int64) for name in counts}
+        of_earlier_groups = np.cumsum(totals["negatives"]) - totals["negatives"]
+        lower = np.cumsum(per_tie["negatives"]) - per_tie["negatives"] / 2
+        pairs = np.bincount(owner, per_tie["positives"] * (lower - of_earlier_groups[owner]))
+        example = np.zeros(len(pairs), np.int64)
+        example[group] = np.arange(len(rows))
+        names = {key: rows[key].take(example) for key in keys}
+        yield from pa.table({**names, **totals, "ordered_pairs": pairs}).to_batches()
+
+    kinds = [*dealt.select(*keys).dtypes, *((name, "bigint") for name in counts)]
+    layout = ", ".join(map(" ".join, [*kinds, ("ordered_pairs", "double")]))
+    return dealt.select(*keys, "probability", LABEL).mapInArrow(count, layout)
+
+
 def _count_labels(scored: DataFrame, *keys: str, **derived_keys: str) -> DataFrame:
     return scored.groupBy(*keys, *named(**derived_keys)).agg(*named(**_LABEL_COUNTS))
 
@@ -113,7 +145,7 @@ def quality_by_segment(scored: DataFrame) -> DataFrame:
     dealt = deal_stretches(
         rows.select(*dimensions, "probability", LABEL), "probability", weight=len(dimensions)
     )
-    stacked = dealt.selectExpr(SLICE, STRETCH, f"inline(array({segments}))", "probability", LABEL)
+    stacked = dealt.selectExpr(STRETCH, f"inline(array({segments}))", "probability", LABEL)
     return _metrics(stacked, ["dimension", "segment"]).selectExpr(
         "dimension",
         "segment",

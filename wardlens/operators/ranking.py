@@ -26,6 +26,9 @@ _MAX_ORDERED_FILES = 100_000
 # Cuts are placed by a sample of this many rows per task. It only steers where rows go.
 _PROBES_PER_TASK = 400
 
+# A very common value is dealt out by runs of this many stored rows, however large their file.
+_ROWS_PER_RUN = 2**14
+
 Order = Sequence[Column | str]
 Amount = int | Decimal
 
@@ -72,10 +75,11 @@ def deal_stretches(frame: DataFrame, column: str, weight: int = 1) -> DataFrame:
     for step in (2**level for level in reversed(range(depth))):
         further = f"if({column} >= {cuts}[_cut + {step}], _cut + {step}, _cut) AS _cut"
         rows = rows.selectExpr("* EXCEPT (_cut)", further)
+    run = f"pmod(hash(monotonically_increasing_id() DIV {_ROWS_PER_RUN}), {tasks})"
     rows = rows.selectExpr("*", f"int({column} <=> {cuts}[_cut]) AS _on_cut").selectExpr(
         "* EXCEPT (_cut, _on_cut)",
         f"2 * _cut - _on_cut AS {STRETCH}",
-        f"pmod(_cut + _on_cut * spark_partition_id(), {tasks}) AS {SLICE}",
+        f"pmod(_cut + _on_cut * {run}, {tasks}) AS {SLICE}",
     )
     return rows.repartitionById(tasks, SLICE)
 
