@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.functions.columns import literal, named
+from wardlens.functions.columns import literal, literals, named
 from wardlens.functions.measures import sigmoid
 from wardlens.model.evaluation import METRICS, classification_metrics
 from wardlens.model.risk_model import RiskModel
@@ -83,8 +83,10 @@ def cross_validate(
         for fold in range(folds)
         for c in c_values
     }
-    models = dict(zip(fits, fit_models(folded, "fold", list(fits.values())), strict=True))
-    scored = _score_by_key(folded, models, struct(fold=INT, c=DOUBLE), on="fold")
+    # Each row is scored once per setting, so a score travels with just the number of its fit.
+    numbered = [(fold, number) for number, (fold, _) in enumerate(fits)]
+    models = dict(zip(numbered, fit_models(folded, "fold", list(fits.values())), strict=True))
+    scored = _score_by_key(folded, models, struct(fold=INT, fit_no=INT), on="fold")
     summary = named(
         folds=str(folds),
         rows_used="sum(rows_used)",
@@ -93,8 +95,8 @@ def cross_validate(
         max_auc="max(roc_auc)",
     )
     return (
-        classification_metrics(scored, ["c", "fold"])
-        .groupBy("c")
+        classification_metrics(scored, ["fit_no"])
+        .groupBy(*named(c=f"double(array({literals(c for _, c in fits)})[fit_no])"))
         .agg(*summary)
         .selectExpr("*", "row_number() OVER (ORDER BY mean_auc DESC, c) = 1 AS chosen")
     )

@@ -9,7 +9,8 @@ few dozen with very many rare categories. All models of a cross-validation or ba
 The method is the same for any number of categories, and only the model grows with that number.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -35,6 +36,7 @@ from wardlens.sources.workspace import cached
 
 _LEADING_TERMS = 1 + len(NUMERIC_FEATURES)
 _TOLERANCE = 1e-10
+_START_TOLERANCE = 1e-6
 
 # Pairs of a feature and one of its values, commonest first.
 Categories = list[tuple[str, str]]
@@ -105,9 +107,22 @@ def _solve(
     encoded = rows.select("segment", LABEL, *leading, *(f"{name}_position" for name in positions))
     with cached(logistic_loss.pack(encoded, _LEADING_TERMS)) as blocks:
         partitions = blocks.select(F.spark_partition_id()).distinct().count()
-        evaluate = partial(_penalised_losses, blocks, partitions, common, problems)
-        starts = [np.zeros(_LEADING_TERMS + len(categories))] * len(problems)
-        return newton.minimise(evaluate, starts, _TOLERANCE)
+        evaluate = partial(_penalised_losses, blocks, partitions, common)
+        starts = _starts(evaluate, problems, _LEADING_TERMS + len(categories))
+        return newton.minimise(partial(evaluate, problems), starts, _TOLERANCE)
+
+
+def _starts(evaluate: Callable, problems: Sequence[_Problem], width: int) -> list[np.ndarray]:
+    """Where to begin. Fits that differ only in c start from the rough solution of a middle one."""
+    families = defaultdict(list)
+    for problem in sorted(problems, key=lambda problem: problem.fit.c):
+        families[problem.fit.segments].append(problem)
+    starts = [np.zeros(width)] * len(families)
+    if len(families) < len(problems):
+        middle = [family[len(family) // 2] for family in families.values()]
+        starts = newton.minimise(partial(evaluate, middle), starts, _START_TOLERANCE)
+    by_segments = dict(zip(families, starts, strict=True))
+    return [by_segments[problem.fit.segments] for problem in problems]
 
 
 def _penalised_losses(
@@ -117,14 +132,19 @@ def _penalised_losses(
     problems: Sequence[_Problem],
     trials: Mapping[int, np.ndarray],
 ) -> dict[int, newton.Derivatives]:
-    """One pass: each trial's objective and derivatives, in the units of its own scaling."""
-    candidates = {}
+    """One pass: each trial's objective and derivatives, in the units of its own scaling.
+
+    Trials with the same rows and weights differ only by their penalty, so they are summed once.
+    """
+    candidates, firsts, summed_as = {}, {}, {}
     for number, weights in trials.items():
         fit, scaling, balance = problems[number]
+        first = summed_as[number] = firsts.setdefault((fit.segments, weights.tobytes()), number)
         converted = _convert(_unit_converter(scaling, common, _LEADING_TERMS), weights)
-        candidates[number] = logistic_loss.Candidate(converted, fit.segments, balance.weights)
-    results = logistic_loss.derivatives(blocks, partitions, _LEADING_TERMS, candidates)
-    for number, found in results.items():
+        candidates[first] = logistic_loss.Candidate(converted, fit.segments, balance.weights)
+    sums, results = logistic_loss.derivatives(blocks, partitions, _LEADING_TERMS, candidates), {}
+    for number, first in summed_as.items():
+        found = sums[first]
         weights, paired = trials[number], len(found.hessian)
         converter = _unit_converter(problems[number].scaling, common, paired)
         penalty = np.r_[0, np.full(len(weights) - 1, 1 / problems[number].fit.c)]
