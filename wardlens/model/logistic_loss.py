@@ -8,7 +8,7 @@ NumPy and Arrow, so the executors don't need this package installed.
 import math
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
-from itertools import islice, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ _PAIRED_TERMS = 128
 # Spark hands a task up to 10,000 blocks at once. Blocks this small keep that to about 10 MB.
 _ROWS_PER_BLOCK = 8
 
-_BATCHES_PACKED_TOGETHER = 8
+_ROWS_PACKED_TOGETHER = 2**15
 _ROWS_IN_CACHE = 2**14
 _SUMS_PER_MERGE = 16
 _SUMS = "model bigint, sums binary"
@@ -44,11 +44,23 @@ def pack(encoded: DataFrame, leading: int) -> DataFrame:
 
     The columns must be: segment, label, the values of the `leading` terms, and then the
     positions of the indicator terms that are 1. Rows with the same indicators become neighbours.
+    A task packs a fixed number of rows at a time, whatever the size of its partition or batches.
     """
 
+    def portions(batches: Batches) -> Iterator[pa.Table]:
+        waiting = []
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([*waiting, batch])
+            while len(rows) > _ROWS_PACKED_TOGETHER:
+                yield rows.slice(0, _ROWS_PACKED_TOGETHER)
+                rows = rows.slice(_ROWS_PACKED_TOGETHER)
+            waiting = rows.to_batches()
+        if waiting:
+            yield pa.Table.from_batches(waiting)
+
     def into_blocks(batches: Batches) -> Batches:
-        while some := list(islice(batches, _BATCHES_PACKED_TOGETHER)):
-            segments, *columns = (c.to_numpy() for c in pa.Table.from_batches(some).columns)
+        for rows in portions(batches):
+            segments, *columns = (column.to_numpy() for column in rows.columns)
             matrix = np.stack(columns, axis=1, dtype=float)
             order = np.lexsort(columns[leading + 1 :])
             for segment in np.unique(segments).tolist():
@@ -58,6 +70,7 @@ def pack(encoded: DataFrame, leading: int) -> DataFrame:
                 blocks = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
                 keys, fields = (np.full(len(blocks), value) for value in (segment, len(columns)))
                 yield pa.record_batch({"segment": keys, "fields": fields, "block": blocks})
+        pa.default_memory_pool().release_unused()
 
     return encoded.mapInArrow(into_blocks, "segment bigint, fields bigint, block binary")
 
