@@ -44,9 +44,9 @@ class TrainingRun:
     sample_request: dict[str, Any]
 
 
-def train_and_test(rows: DataFrame, seed: int) -> TrainingRun:
+def train_and_test(rows: DataFrame, seed: int, distinct: bool = False) -> TrainingRun:
     """Fit on a stratified 80% of the labelled rows, and measure on the other 20%."""
-    split = stratified_split(rows, LABEL, seed)
+    split = stratified_split(rows, LABEL, seed, distinct=distinct)
     counts = split.selectExpr("count_if(split_name = 'train') AS train", f"avg({LABEL}) AS rate")
     train, test = (split.where(f"split_name = '{side}'") for side in ("train", "test"))
     model, overall = run_together(rows.sparkSession, [partial(fit_model, train), counts.first])

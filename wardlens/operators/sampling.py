@@ -22,7 +22,7 @@ _BITS_PER_PASS = 10
 PartSizes = Callable[[Mapping[int, int]], Mapping[int, Sequence[int]]]
 
 
-def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
+def _with_draw(rows: DataFrame, seed: int, distinct: bool) -> DataFrame:
     """Stage the rows and add `_draw`, a random number that differs even between identical rows.
 
     A row draws from its content and its number among its copies. Only a hash of the content is
@@ -30,8 +30,8 @@ def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
     """
     content = Draws(seed, ", ".join(rows.columns)).bits("content")
     hashed = stage(rows.select("*", *named(_content=content)))
-    repeated = stage(hashed.groupBy("_content").count().where("count > 1").select("_content"))
-    if repeated.isEmpty():
+    repeated = hashed.groupBy("_content").count().where("count > 1").select("_content")
+    if distinct or (repeated := stage(repeated)).isEmpty():
         numbered = hashed.selectExpr("*", "1L AS _copy")
     else:
         doubtful, single = sift(hashed, repeated, ["_content"])
@@ -56,14 +56,17 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     return runs.selectExpr(*rows.columns, numbers)
 
 
-def random_parts(rows: DataFrame, stratum: str, sizes: PartSizes, seed: int) -> DataFrame:
+def random_parts(
+    rows: DataFrame, stratum: str, sizes: PartSizes, seed: int, distinct: bool = False
+) -> DataFrame:
     """Deal each stratum's rows at random into parts of exact size, numbered from 0 in `part`.
 
     `stratum` is an integer column without nulls. `sizes` turns the strata's row counts into each
     stratum's part sizes. Every row gets a random number, and the numbers at which the parts end
-    are found by counting; the rows are never sorted.
+    are found by counting; the rows are never sorted. Rows that are known to be `distinct` are dealt
+    the same, without the search for copies.
     """
-    drawn = _with_draw(rows, seed)
+    drawn = _with_draw(rows, seed, distinct)
     passed = [
         f"int({stratum} = {cut.stratum} AND _draw >= {cut.prefix << cut.open_bits}L)"
         for cut in _find_cuts(drawn, stratum, sizes)
@@ -121,7 +124,9 @@ def _find_cuts(drawn: DataFrame, stratum: str, sizes: PartSizes) -> list[_Cut]:
         counts = count_prefixes(drawn.where(ranges), open_bits)
 
 
-def stratified_split(rows: DataFrame, label: str, seed: int, test_percent: int = 20) -> DataFrame:
+def stratified_split(
+    rows: DataFrame, label: str, seed: int, test_percent: int = 20, distinct: bool = False
+) -> DataFrame:
     """Add `split_name`, train or test, keeping the ratio of a 0/1 label on both sides.
 
     The test side gets `test_percent` of the rows, rounded up.
@@ -136,7 +141,7 @@ def stratified_split(rows: DataFrame, label: str, seed: int, test_percent: int =
 
     if not 0 < test_percent < 100:
         raise InvalidSetting("test_percent must lie between 0 and 100")
-    return random_parts(rows, label, sizes, seed).selectExpr(
+    return random_parts(rows, label, sizes, seed, distinct).selectExpr(
         *rows.columns, "if(part = 0, 'test', 'train') AS split_name"
     )
 

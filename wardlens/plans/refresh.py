@@ -139,7 +139,7 @@ def refresh(members: DataFrame, claims: DataFrame, folder: str, seed: int = DEFA
     Raises `ValidationFailed` after writing the report, leaving earlier model and marts untouched.
     """
     quality.file_report(claims.sparkSession, validate(members, claims), folder, fail_on_error=True)
-    training.train_and_save(members, claims, folder, seed)
+    training.train_and_save(members, claims, folder, seed, unique_ids=True)
     publish_marts(members, claims, folder)
 
 

@@ -136,10 +136,14 @@ def train_and_save(
     model_path: str | None = None,
     metrics_path: str | None = None,
     sample_request_path: str | None = None,
+    unique_ids: bool = False,
 ) -> dict[str, Any]:
-    """Train, write the three outputs to their paths or else the folder, and return the metrics."""
+    """Train, write the three outputs to their paths or else the folder, and return the metrics.
+
+    Where both tables have been shown to have `unique_ids`, no training row can have a copy.
+    """
     spark = claims.sparkSession
-    run = experiments.train_and_test(features.labelled_rows(members, claims), seed)
+    run = experiments.train_and_test(features.labelled_rows(members, claims), seed, unique_ids)
     run.model.save(spark, model_path or f"{folder}/{MODEL_FOLDER}")
     files.write_report(spark, metrics_path or f"{folder}/{METRICS_FILE}", run.metrics)
     sample_request_path = sample_request_path or f"{folder}/{SAMPLE_REQUEST_FILE}"
