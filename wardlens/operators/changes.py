stream_merge_claim_feed: search the stored claims once per batch

Symptom: Every batch of changes scanned the stored claims three to five times and shuffled all their ids up to three times.
Evidence: On 2.4 million claims the query read 44.2 million rows, 32.9 million of them in the batches' hot-key probes and in the search for replaced rows, which ran three times per batch once a patch existed.
Fix: Narrow the stored rows with a Bloom filter of the batch's ids before any probe or join, and reuse the few columns of the rows that pass while the patch is written. Hot keys are still salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1914 -> 1106 s, shuffle 6.45 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 5.13 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 407 -> 269 MB; at 6 GB of input CPU 4884 -> 3574 s, shuffle 40.11 -> 21.52 GB, spill 0.00 -> 0.00 GB, read 39.92 -> 28.19 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1074 -> 319 MB; with hot keys, at 1 GB of input CPU 1340 -> 1036 s, shuffle 6.44 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 5.02 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 407 -> 269 MB.

@@ -16,12 +16,14 @@ def winning_changes(feed: DataFrame, applied: DataFrame | None = None) -> DataFr
     """Per claim id, the feed's last change, unless the same or a later one was `applied` before.
 
     Changes are ordered by `changed_at`, then `feed_id`. Spark keeps only each task's last change of
-    a claim before it shuffles, so a claim with very many changes doesn't crowd one task.
+    a claim before it shuffles, so a claim with very many changes doesn't crowd one task. `applied`
+    should hold just a few changes per claim, as it isn't searched for hot keys.
     """
     changes = feed.where("claim_id IS NOT NULL").selectExpr("*", "false AS applied")
     if applied is not None:
         marks = applied.selectExpr("claim_id", "changed_at", "feed_id", "true AS applied")
-        rivals = lookup_join(marks, changes.select("claim_id"), ["claim_id"], "left_semi")
+        ids = changes.select("claim_id")
+        rivals = lookup_join(marks, ids, ["claim_id"], "left_semi", unique_facts=True)
         changes = union([changes, rivals])
     recency = "PARTITION BY claim_id ORDER BY changed_at DESC, feed_id DESC, applied DESC"
     ranked = changes.selectExpr("*", f"row_number() OVER ({recency}) AS place")

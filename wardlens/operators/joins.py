@@ -84,19 +84,32 @@ def lookup_join(
     return _salted_join(facts, lookup, on, how, hot_facts, {} if unique else _hot_keys(lookup, on))
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in `keys`, null included. A few keys filter the scan itself."""
-    listed = [value for (value,) in keys.select(key).take(_MAX_LISTED_KEYS + 1)]
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str, exact: bool = True) -> DataFrame:
+    """The rows whose key occurs in `keys`, null included. A few keys filter the scan itself.
+
+    Unless `exact`, some other rows may come along. In return, the rows are read once and are not
+    shuffled, however many keys there are.
+    """
+    keys = keys.select(key)
+    listed = [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
     if len(listed) <= _MAX_LISTED_KEYS:
         return rows.where(among(key, listed))
-    return null_safe_join(rows, keys.select(key), [key], "left_semi")
+    if exact or fits_broadcast(keys):
+        return null_safe_join(rows, keys, [key], "left_semi")
+    # Equal values of different types, such as int and bigint, have different hashes.
+    alike = keys.select(F.col(key).try_cast(rows.schema[key].dataType))
+    candidates, _ = sift(rows, alike, [key])
+    return candidates
 
 
-def null_safe_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, unique_facts: bool = False
+) -> DataFrame:
     """A `lookup_join` in which null equals null. For a left or inner join, keys must not repeat."""
     boxed = f"struct({', '.join(on)}) AS _key"
     facts, lookup = facts.selectExpr("*", boxed), lookup.selectExpr("*", boxed).drop(*on)
-    return lookup_join(facts, lookup, ["_key"], how, unique=True).drop("_key")
+    joined = lookup_join(facts, lookup, ["_key"], how, unique=True, unique_facts=unique_facts)
+    return joined.drop("_key")
 
 
 def sparse_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -10,7 +10,8 @@ Nothing is deleted here. Folders older than a snapshot may be expired once no re
 that follows the table, is still at a version before that snapshot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from wardlens.operators.sieves import sift
 from wardlens.schema import BIGINT, struct
 from wardlens.sources import files
 from wardlens.sources.tables import write_table
+from wardlens.sources.workspace import cached
 
 # At this many live patches, the newer ones are merged into one. They are folded into a snapshot
 # only if they are also this large beside it, so small changes never cause a large rewrite.
@@ -77,10 +79,10 @@ class VersionedTable:
         return union([untouched, clear, kept, self._rows(self._newest(patches)).where(where)])
 
     def read_unmerged(self, keys: DataFrame) -> DataFrame:
-        """The keys' current rows and some that those replaced. Cheaper than filtering `read`."""
+        """The keys' current rows, among some replaced and some unrelated ones. Needs one scan."""
         snapshot, patches = self._parts(None)
         rows = self._read_snapshot(snapshot).union(self._rows(self._read_patches(patches)))
-        return rows_with_keys(rows, keys, self.key)
+        return rows_with_keys(rows, keys, self.key, exact=False)
 
     def changes(self, since: int = 0, until: float = float("inf")) -> DataFrame:
         """The rows and markers written between two versions, with `is_marker` and `version`."""
@@ -101,15 +103,12 @@ class VersionedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"Version {version} does not follow version {latest} of {self.folder}")
-        markers = [] if also_remove is None else [also_remove.select(self.key)]
+        removed = [] if also_remove is None else [also_remove.select(self.key)]
         if self.partition or self.remembered:
-            markers = [self._replaced(union([rows.select(self.key), *markers]))]
-        parts = [
-            cast_to(rows, self.schema).withColumn("is_marker", F.lit(False)),
-            *(part.withColumn("is_marker", F.lit(True)) for part in markers),
-        ]
-        stamped = union(parts).selectExpr("*", f"{version}L AS version")
-        write_table(stamped, self._patch_path((version, version)), indexed=self.indexed)
+            with self._replaced(union([rows.select(self.key), *removed])) as replaced:
+                self._write_patch(rows, [replaced], version)
+        else:
+            self._write_patch(rows, removed, version)
         self._keep_patches_few()
 
     def compact(self) -> None:
@@ -132,21 +131,32 @@ class VersionedTable:
         path = self._patch_path((merged[0][0], merged[-1][1]))
         write_table(rows.hint("rebalance"), path, indexed=self.indexed)
 
-    def _replaced(self, keys: DataFrame) -> DataFrame:
-        """What markers keep of the keys' current rows."""
+    @contextmanager
+    def _replaced(self, keys: DataFrame) -> Iterator[DataFrame]:
+        """What markers keep of the keys' current rows.
+
+        The table is scanned once. The joins see only the rows that may have one of the keys, whose
+        few columns are cached for the length of the block.
+        """
         snapshot, patches = self._parts(None)
         kept = [self.key, *filter(None, [self.partition]), *self.remembered]
         stored = self._read_snapshot(snapshot).selectExpr("*", "false is_marker", "-1L version")
-        found = rows_with_keys(stored.union(self._read_patches(patches)), keys, self.key)
-        return (self._last_of_each_key(found) if patches else found).select(*kept)
+        history = stored.union(self._read_patches(patches)).select(*kept, "is_marker", "version")
+        with cached(rows_with_keys(history, keys, self.key, exact=False)) as found:
+            if patches:
+                yield self._last_of_each_key(found, keys).select(*kept)
+            else:
+                yield null_safe_join(found, keys, [self.key], "left_semi").select(*kept)
 
     def _newest(self, patches: Sequence[Patch]) -> DataFrame:
         """Each patched key's rows from the last patch that names it."""
         rows = self._read_patches(patches)
         return self._last_of_each_key(rows) if len(patches) > 1 else rows.where("NOT is_marker")
 
-    def _last_of_each_key(self, rows: DataFrame) -> DataFrame:
+    def _last_of_each_key(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         last = rows.groupBy(self.key).agg(F.max("version").alias("version"))
+        if keys is not None:
+            last = null_safe_join(last, keys, [self.key], "left_semi", unique_facts=True)
         return null_safe_join(rows.where("NOT is_marker"), last, [self.key, "version"], "left_semi")
 
     def _rows(self, patch_rows: DataFrame) -> DataFrame:
@@ -187,6 +197,14 @@ class VersionedTable:
             rows = ranges.drop(ORIGIN)
         write_table(rows, self._snapshot_path(version), partition_by, indexed=self.indexed)
 
+    def _write_patch(self, rows: DataFrame, markers: Sequence[DataFrame], version: int) -> None:
+        parts = [
+            cast_to(rows, self.schema).withColumn("is_marker", F.lit(False)),
+            *(part.withColumn("is_marker", F.lit(True)) for part in markers),
+        ]
+        stamped = union(parts).selectExpr("*", f"{version}L AS version")
+        write_table(stamped, self._patch_path((version, version)), indexed=self.indexed)
+
     def _read_snapshot(self, version: int) -> DataFrame:
         stored = self.spark.read.schema(self.schema).parquet(self._snapshot_path(version))
         return stored.selectExpr(*self.schema.names)
