@@ -12,11 +12,12 @@ from tests.support import (
     duckdb_over,
     frame,
     measured,
+    member,
     write_source,
 )
 from wardlens.operators import joins
 from wardlens.operators.frames import small_table
-from wardlens.plans import feed_sql
+from wardlens.plans import feed, feed_sql
 from wardlens.schema import BIGINT, INT, struct
 from wardlens.sources.claim_store import ClaimStore
 from wardlens.sources.versioned_table import VersionedTable
@@ -71,3 +72,36 @@ def test_null_keys_and_keys_of_a_narrower_type_pass_the_sieve(spark, tmp_path, m
     table.upsert(small_table(spark, [(1, 1), (2, 2), (None, 3)], schema))
     table.upsert(small_table(spark, [(1, 4), (None, 5)], "key int, value int"))
     assert bag(table.changes().where("is_marker").select("key", "value")) == [(1, 1), (None, 3)]
+
+
+def test_a_member_refresh_merges_claims_and_mart_once(spark, tmp_path, many_keys):
+    size, output = 20_000, f"{tmp_path}/out"
+    claims = [claim(f"C{n}", f"M{n}") for n in range(size)]
+    source = write_source(
+        tmp_path / "in",
+        members=[member()],
+        claims=claims,
+        claim_feed=[change(n, 0, "correct", f"C{n}") for n in range(100)],
+    )
+    ClaimStore(spark, output).start_from(frame(spark, "claims", claims))
+    with measured(spark) as work:
+        mart = feed.refresh_member_rollup_from_feed(spark, source, output).collect()
+    assert len(mart) == size - 99
+    # Five passes over the claims and six over the mart.
+    assert work["read"] < 11.5 * size
+    # Every member is shuffled to build the first mart and to flag the result, but not to update it.
+    assert work["shuffled"] < 2.5 * size
+
+
+def test_a_sieve_that_passes_everything_rewrites_only_touched_members(spark, tmp_path, full_sieve):
+    claims = [claim("C1", "left"), claim("C2", None), claim("C3", "twice"), claim("C3", "twice")]
+    claims += [claim(None, "twice"), claim("C4", "idle"), dict.fromkeys(claim())]
+    moved = change(1, 0, "correct", "C1", member_id="twice")
+    changes = [moved, moved, change(2, 0, "correct", "C2", member_id="")]
+    changes += [change(3, 0, "submit", None, member_id="idle")]
+    members = [member(name) for name in ("left", "twice", "twice", "idle", None)]
+    source = write_source(tmp_path / "in", members=members, claims=claims, claim_feed=changes)
+    mart = feed.refresh_member_rollup_from_feed(spark, source, str(tmp_path))
+    assert_matches_sql(mart, duckdb_over(source), feed_sql.REFRESHED_MEMBER_ROLLUP)
+    written = spark.read.parquet(f"{tmp_path}/member_rollup/patches/*").where("NOT is_marker")
+    assert bag(written.select("member_id")) == [("",), ("twice",), ("twice",)]

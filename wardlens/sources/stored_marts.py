@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.functions.columns import among
 from wardlens.operators import marts
 from wardlens.operators.frames import small_table
-from wardlens.operators.joins import null_safe_join, rows_with_keys
+from wardlens.operators.joins import lookup_join, null_safe_join, rows_with_keys
 from wardlens.sources.claim_store import ClaimStore
 from wardlens.sources.versioned_table import VersionedTable
 from wardlens.sources.workspace import stage
@@ -20,10 +20,15 @@ def stored_mart(spark: SparkSession, folder: str, mart: marts.Mart) -> Versioned
     return VersionedTable(spark, f"{folder}/{mart.name}", mart.schema, key=mart.schema.names[0])
 
 
-def with_touched(table: VersionedTable, changed_claims: DataFrame) -> DataFrame:
-    """The mart, with `touched` on the rows that one of the changed claims belongs to."""
+def with_touched(
+    table: VersionedTable, changed_claims: DataFrame, rows: DataFrame | None = None
+) -> DataFrame:
+    """The mart, with `touched` on the rows that one of the changed claims belongs to.
+
+    A caller that has read the table already passes its `rows`.
+    """
     keys = changed_claims.selectExpr(table.key, "true AS touched").distinct()
-    flagged = null_safe_join(table.read(), keys, [table.key], "left")
+    flagged = null_safe_join(table.read() if rows is None else rows, keys, [table.key], "left")
     return flagged.selectExpr(*table.schema.names, "touched IS TRUE AS touched")
 
 
@@ -53,6 +58,8 @@ def refresh_members(table: VersionedTable, store: ClaimStore, members: DataFrame
     elif since < until:
         touched = stage(store.changed_claims(since, until).select("member_id").distinct())
         if not touched.isEmpty():
-            their_claims = rows_with_keys(store.claims(until), touched, "member_id")
-            rows = marts.member_rollup(members, their_claims)
+            # Other members are dropped once summed, so claims needn't be shuffled by member.
+            claims = rows_with_keys(store.claims(until), touched, "member_id", exact=False)
+            summed = marts.member_rollup(members, claims)
+            rows = lookup_join(summed, touched, ["member_id"], "left_semi", unique_facts=True)
             table.upsert(rows, also_remove=touched, version=until)
