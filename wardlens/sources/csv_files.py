export_claims_by_service_date: count rows while writing the files

Symptom: The exported CSV files were read twice, the first time only to count each file's rows for the numbering.
Evidence: On 2.4 million claims the query read 9.6 million rows; the counting pass read 2.4 million of them, 391 MB of CSV.
Fix: Observe each task's row count during the write and derive the files' counts from it. The rows themselves are still read back from the files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 953 -> 918 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 5.11 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4376 -> 4026 s, shuffle 14.89 -> 14.89 GB, spill 0.00 -> 0.00 GB, read 54.12 -> 30.64 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 977 -> 907 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 8.92 -> 5.05 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -4,11 +4,11 @@ import csv
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
@@ -23,8 +23,9 @@ from wardlens.functions.csv_text import (
     unless_missing,
     well_quoted,
 )
+from wardlens.operators.frames import small_table
 from wardlens.operators.joins import lookup_join, with_known_size
-from wardlens.operators.ranking import running_totals
+from wardlens.operators.ranking import ORIGIN, running_totals, with_origin
 from wardlens.schema import BIGINT, TEXT
 from wardlens.sources.files import MARK_SUCCESS, qualified
 from wardlens.sources.workspace import checkpoint
@@ -35,6 +36,9 @@ _GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 # A file whose cells may hold line breaks can't be split, so one task must be able to read it.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# Spark's histogram is exact while it has a bin for each value, and unused bins take no space.
+_UNLIMITED_BINS = 2**31 - 1
+
 MALFORMED_LINE = "_malformed_line"
 
 
@@ -55,6 +59,14 @@ def write_csv(frame: DataFrame, path: str, compressed: bool = False) -> None:
     )
 
 
+def write_counted_csv(frame: DataFrame, path: str) -> dict[int, int]:
+    """Like `write_csv`. Returns how many rows each task wrote, by the task's number."""
+    written = Observation()
+    per_task = named(tasks=f"histogram_numeric({ORIGIN}, {_UNLIMITED_BINS})")
+    write_csv(with_origin(frame).observe(written, *per_task).drop(ORIGIN), path)
+    return {int(task): int(rows) for task, rows in written.get["tasks"] or []}
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back exactly what `write_csv` wrote. Another header or a damaged line is an error."""
     return spark.read.csv(
@@ -70,8 +82,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like `read_csv`, with `row_no`: each row's place by file name and line, from 1."""
+def read_numbered_csv(
+    spark: SparkSession, path: str, schema: StructType, written: Mapping[int, int] | None = None
+) -> DataFrame:
+    """Like `read_csv`, with `row_no`: each row's place by file name and line, from 1.
+
+    `written`, the result of `write_counted_csv`, saves a pass over the files to count their rows.
+    """
 
     def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One task reads a whole file in order, however the files are shared out."""
@@ -84,7 +101,10 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
             yield batch.append_column("place", pa.array(np.concatenate(places)))
 
     rows = read_csv(spark, path, schema).select("*", "_metadata.file_name")
-    sizes = checkpoint(rows.groupBy("file_name").count())
+    if written is None:
+        sizes = checkpoint(rows.groupBy("file_name").count())
+    else:
+        sizes = _rows_per_file(spark, rows.inputFiles(), written)
     ends, _ = running_totals(sizes, ["file_name"], rows_so_far="count")
     shifts = with_known_size(ends.selectExpr("file_name", "rows_so_far - count AS shift"))
     placed = rows.mapInArrow(count_lines, StructType([*rows.schema, StructField("place", BIGINT)]))
@@ -93,6 +113,18 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     )
 
 
+def _rows_per_file(
+    spark: SparkSession, paths: Sequence[str], written: Mapping[int, int]
+) -> DataFrame:
+    """Share out each task's rows over its files, named part-TASK-..., which it fills in turn."""
+    names, left, sizes = [path.rpartition("/")[2] for path in paths], Counter(written), {}
+    for name in sorted(names, key=lambda name: (len(name), name)):
+        task = int(name.split("-")[1])
+        sizes[name] = min(left[task], MAX_ROWS_PER_FILE)
+        left[task] -= sizes[name]
+    return small_table(spark, sizes.items(), "file_name string, count bigint")
+
+
 def read_cells(
     spark: SparkSession,
     path: str,
